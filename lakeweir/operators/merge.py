@@ -19,7 +19,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from lakeweir.errors import MergeError
 from lakeweir.functions.columns import quote, quoted, same_key
@@ -30,6 +30,7 @@ UPDATE, DELETE, INSERT = "update", "delete", "insert"
 BEFORE, AFTER = "before", "after"
 
 _MATCHED, _CLAUSE = "_matched", "_clause"
+_COLUMNS_EQUAL = re.compile(r"\s*(\w+)\.(\w+)\s*(?:=|<=>)\s*(\w+)\.(\w+)\s*")
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,13 @@ class Merge:
     target_alias: str = "target"
     source_alias: str = "source"
 
+    def source_rows(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch that take part in the merge."""
+        return self.using(batch) if self.using else batch
+
     def bind(self, batch: DataFrame, schema: StructType) -> BoundMerge:
         """Tie the rule to a batch and to the columns of the target."""
-        return BoundMerge(self, self.using(batch) if self.using else batch, schema)
+        return BoundMerge(self, self.source_rows(batch), schema)
 
 
 def upsert(
@@ -110,6 +115,20 @@ def insert_new(keys: Sequence[str], order_by: Sequence[str]) -> Merge:
     )
 
 
+def replace_keys(keys: Sequence[str], marker: str) -> Merge:
+    """Replace all rows of some keys by any number of new rows.
+
+    The batch holds the new rows, and for each key one more row in which ``marker`` is null. That
+    row deletes what the key had, so the column must be filled in all others.
+    """
+    is_marker = f"source.{quote(marker)} IS NULL"
+    return Merge(
+        on=f"{same_key('target', 'source', keys)} AND {is_marker}",
+        matched=[Clause(DELETE)],
+        not_matched=[Clause(INSERT, condition=f"NOT {is_marker}")],
+    )
+
+
 def merge_rows(target: DataFrame, batch: DataFrame, merge: Merge) -> DataFrame:
     """The rows that the target would hold after the merge."""
     bound = merge.bind(batch, target.schema)
@@ -157,14 +176,20 @@ class BoundMerge:
 
     def check_matches(self, target: DataFrame) -> None:
         """Refuse the merge if two source rows compete for one target row."""
-        if self.rule.unique_source or not self._reads_matches:
+        if self.rule.unique_source or not self._reads_matches or self._has_unique_join_key():
             return
-        pairs = self._join(self._matched_keys(target), "inner")
+        pairs = self._join(self.matched_keys(target), "inner")
         key = [f"{quote(self.rule.target_alias)}.{name}" for name in quoted(self.keys)]
         counts = pairs.groupBy(*key).agg(F.count("*").alias("source_rows"))
         if clashes := counts.where("source_rows > 1").take(1):
             raise MergeError(f"several source rows match one target row: {clashes[0].asDict()}")
 
+    def matched_keys(self, target: DataFrame) -> DataFrame:
+        """The :attr:`keys` of the target rows that have a match, each once."""
+        # With a small source Spark filters first and then drops repeats, so the target is not
+        # shuffled. With a large one, dropping repeats first flattens the target's hot keys.
+        return self._join(target.select(*quoted(self.keys)).distinct(), "semi")
+
     def outcomes(self, target: DataFrame) -> DataFrame:
         """The outcome of every target row."""
         if self.rule.not_matched_by_source or not self._reads_matches:
@@ -183,7 +208,7 @@ class BoundMerge:
 
     def inserts(self, target: DataFrame) -> DataFrame:
         """The rows that are inserted. Only the key columns of the target are read."""
-        matches = self._matched_keys(target).alias(self.rule.target_alias)
+        matches = self.matched_keys(target).alias(self.rule.target_alias)
         source = self.source.alias(self.rule.source_alias)
         unmatched = source.join(matches, F.expr(self.rule.on), "anti")
         decided = self._decide(unmatched, self.rule.not_matched, has_target=False)
@@ -209,15 +234,34 @@ class BoundMerge:
         """False if it does not matter which source row, or how many, a target row matches."""
         return list(self.rule.matched) not in ([], [Clause(DELETE)])
 
+    def _has_unique_join_key(self) -> bool:
+        """Whether the source alone rules out a double match, which saves a pass over the target.
+
+        That is so if the condition only equates columns, and no two source rows agree in them.
+        """
+        types = {
+            (alias.lower(), field.name.lower()): field.dataType
+            for alias, schema in [
+                (self.rule.target_alias, self.schema),
+                (self.rule.source_alias, self.source.schema),
+            ]
+            for field in schema
+        }
+        join_key = []
+        for part in re.split(r"\band\b", self.rule.on.lower().replace("`", "")):
+            if not (equal := _COLUMNS_EQUAL.fullmatch(part)):
+                return False
+            left, right = equal.group(1, 2), equal.group(3, 4)
+            if left[0] == right[0] or not _compare_exactly(types.get(left), types.get(right)):
+                return False
+            join_key.append(left[1] if left[0] == self.rule.source_alias.lower() else right[1])
+        counts = self.source.groupBy(*quoted(join_key)).agg(F.count("*").alias("_copies"))
+        return counts.where("_copies > 1").isEmpty()
+
     def _join(self, target: DataFrame, how: str) -> DataFrame:
         source = self.source.withColumn(_MATCHED, F.lit(True)).alias(self.rule.source_alias)
         return target.alias(self.rule.target_alias).join(source, F.expr(self.rule.on), how)
 
-    def _matched_keys(self, target: DataFrame) -> DataFrame:
-        # With a small source Spark filters first and then drops repeats, so the target is not
-        # shuffled. With a large one, dropping repeats first flattens the target's hot keys.
-        return self._join(target.select(*quoted(self.keys)).distinct(), "semi")
-
     def _of_matched(self, target: DataFrame) -> DataFrame:
         matches = self._join(target, "inner" if self._reads_matches else "semi")
         return self._decide(matches, self.rule.matched)
@@ -269,6 +313,12 @@ class BoundMerge:
         }
 
 
+def _compare_exactly(left: DataType | None, right: DataType | None) -> bool:
+    """False if a cast could make two different values of one side equal one of the other."""
+    both_integers = isinstance(left, IntegralType) and isinstance(right, IntegralType)
+    return both_integers or (left is not None and left == right)
+
+
 def _is_newer(version: Sequence[str]) -> str:
     stored = [f"target.{name}" for name in quoted(version)]
     incoming = [f"source.{name}" for name in quoted(version)]

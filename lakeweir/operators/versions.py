@@ -23,7 +23,7 @@ def version_periods(
     """Turn changes, one per key and time, into rows with ``valid_from`` and ``valid_to``.
 
     A change that repeats the values before it starts no version. A delete ends a version and
-    starts none. The changes are scanned more than once, so pass a scan or a cached frame.
+    starts none. The changes are scanned more than once, so pass a scan or a staged frame.
     """
     changed_at = F.col(quote(time))
     state = F.when(~is_delete.eqNullSafe(True), F.struct(*quoted(values)))

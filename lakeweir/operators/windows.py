@@ -49,7 +49,7 @@ class SlicedWindow:
     ) -> SlicedWindow:
         """Slice the groups of ``keys``; without keys all rows are one group.
 
-        The rows are counted here and scanned again later, so pass a scan or a cached frame.
+        The rows are counted here and scanned again later, so pass a scan or a staged frame.
         Input no larger than one slice is left whole.
         """
         total = rows.count()
@@ -117,20 +117,24 @@ class SlicedWindow:
         rows = self.rows.withColumn(name, local)
         if not self.is_sliced:
             return replace(self, rows=rows)
-        slice_id = [_GROUP, _SLICE] if self.keys else [_SLICE]
         # Only groups with a cut are summarised, which makes at most 2 * MAX_CUTS rows.
         carries = (
             self.rows.where(_IS_CUT)
-            .groupBy(*slice_id)
+            .groupBy(*self._slice_id)
             .agg(summary.alias(_CARRY))
             .withColumn(_CARRY, carry)
         )
-        joined = rows.join(F.broadcast(carries), slice_id, "left")
+        # The window has partitioned the rows by slice, so this join does not shuffle them again.
+        joined = rows.join(carries, self._slice_id, "left")
         combined = joined.withColumn(name, combine(F.col(name), F.col(_CARRY)))
         return replace(self, rows=combined.drop(_CARRY))
 
+    @property
+    def _slice_id(self) -> list[str]:
+        return [_GROUP, _SLICE] if self.keys else [_SLICE]
+
     def _within(self, descending: bool) -> WindowSpec:
-        group = quoted(self.keys) + ([_SLICE] if self.is_sliced else [])
+        group = self._slice_id if self.is_sliced else quoted(self.keys)
         direction = F.desc if descending else F.asc
         return Window.partitionBy(*group).orderBy(*map(direction, quoted(self.order_by)))
 
@@ -155,6 +159,7 @@ def _slice(
     cuts = F.sort_array(F.collect_set(position)).alias(_CUTS)
     if keys:
         group = F.struct(*quoted(keys)).alias(_GROUP)
+        # At most MAX_CUTS keys and positions, whatever the size of the input.
         cuts_per_group = F.broadcast(sample.groupBy(group).agg(cuts))
         rows = rows.select("*", group).join(cuts_per_group, _GROUP, "left")
     else:

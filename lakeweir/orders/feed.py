@@ -108,6 +108,10 @@ class OrderFeed:
         """The Parquet files, as a store that a job can read."""
         return ArchiveStore(self.inventory(), self.changes())
 
+    def csv_files(self) -> ArchiveStore:
+        """The tab-separated files, as a store that a job with a ``line_parser`` can read."""
+        return ArchiveStore(self.inventory(), self.csv_lines())
+
     def deliveries(self, schedule: Schedule, content: DataFrame | None = None) -> list[DataFrame]:
         """For each run, the content of the files modified since the run before.
 

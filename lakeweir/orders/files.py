@@ -24,7 +24,7 @@ def list_landing_files(spark: SparkSession, data_dir: str, folder: str = RAW_FOL
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of files whose columns were added, dropped or moved, by each file's header."""
-    columns = conf_schema("change_record").columns.add("couponcode", "string")
+    columns = conf_schema("coupon_change_record").columns
     return delimited.parse_by_header(OrderFeed(spark, data_dir).csv_lines(), columns)
 
 
@@ -48,6 +48,16 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected lines that are sound by their own file's header, as records to load after all.
+
+    These are the lines of files that added a column, which a check by position must refuse.
+    """
+    lines, columns = OrderFeed(spark, data_dir).csv_lines(), conf_schema("change_record").columns
+    _, rejected = delimited.split_valid(lines, columns)
+    return delimited.recover_by_header(rejected, lines, columns)
+
+
 def csv_options_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all changes as quoted, semicolon-separated files, and read them back with a job."""
     lake = OrderLake(spark)

@@ -74,6 +74,15 @@ FROM (
     FROM ({q.RECORD_LINES}))
 WHERE bad IS NOT NULL"""
 
+_ALL_REQUIRED = " AND ".join(f"{name} IS NOT NULL" for name in q.FIELDS[1:])
+QUARANTINE_RECOVERY = f"""
+SELECT * EXCLUDE (couponcode) FROM ({CSV_READ_BY_HEADER})
+SEMI JOIN ({CSV_REJECTED_LINES}) USING (file_id, line_no)
+SEMI JOIN (
+    SELECT file_id, line_no FROM ({q.RECORD_LINES}) JOIN ({_HEADERS}) USING (file_id)
+    WHERE len(f) = len(names)) USING (file_id, line_no)
+WHERE {_ALL_REQUIRED}"""
+
 CSV_OPTIONS_ROUND_TRIP = q.CHANGES
 
 MISSED_FILES_AUDIT = """

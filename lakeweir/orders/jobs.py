@@ -9,8 +9,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeweir.functions.columns import all_present
 from lakeweir.operators.bounded import pin
+from lakeweir.operators.merge import upsert
 from lakeweir.orders.feed import (
+    FILE_ORDER,
+    IS_DELETE,
+    KEY,
     LINE_ID,
     MARCH_11,
     MARCH_21,
@@ -20,7 +25,7 @@ from lakeweir.orders.feed import (
     Schedule,
     until,
 )
-from lakeweir.orders.lake import OrderLake, target_rows
+from lakeweir.orders.lake import OrderLake, conf_schema, target_rows
 from lakeweir.plans.job import Job, Target
 from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sources.archive import ArchiveStore
@@ -67,7 +72,7 @@ def parquet_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_preview_job(spark: SparkSession, data_dir: str, since: datetime = MARCH_21) -> DataFrame:
     """Run a job that has no target from a stored checkpoint, and show its first 20 records."""
     store = OrderFeed(spark, data_dir).change_files()
-    job = OrderLake(spark).job("parquet_preview", store=store)
+    job = OrderLake(spark).job("parquet_preview", archive=store)
     job.checkpoint.save({LAST_TIME: since.replace(tzinfo=UTC).timestamp()})
     run = job.run()
     return run.preview(order_by=LINE_ID) if run else store.content.limit(0)
@@ -135,6 +140,37 @@ def uncommitted_trial_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.groupBy("run_no").agg(*[F.max(name).alias(name) for name in report.columns[1:]])
 
 
+def schema_evolution_job(spark: SparkSession, data_dir: str, since: datetime = MARCH_11) -> DataFrame:
+    """Start keeping the coupon that some files carry, by adding it to the table's schema file.
+
+    The second run widens the order table in place. Lines that it does not change have no coupon.
+    """
+    files, lake = OrderFeed(spark, data_dir).csv_files(), OrderLake(spark)
+    for moment, table_schema in [(since, "order_line"), (None, "coupon_order_line")]:
+        archive = files.where(until("modified_at", moment))
+        job = lake.job("csv_evolving_merge", archive=archive, table_schema=table_schema)
+        job.run()
+    return target_rows(job)
+
+
+def change_feed_replica_job(
+    spark: SparkSession, data_dir: str, runs: Schedule = THREE_RUNS
+) -> DataFrame:
+    """Keep a copy of an order table in step through its change feed, and return the copy.
+
+    A job that follows only appends would miss every update and delete. This one copies the table
+    after its first merge, and later catches up with all other merges in one run.
+    """
+    feed, lake = OrderFeed(spark, data_dir), OrderLake(spark)
+    definition = TableDefinition(conf_schema("order_line").columns, change_feed=True)
+    orders = lake.table("orders").create(definition)
+    for run_no, batch in enumerate(feed.deliveries(runs), start=1):
+        orders.merge(batch.where(all_present(KEY)), upsert(KEY, FILE_ORDER, delete_when=IS_DELETE))
+        if run_no in (1, len(runs)):
+            lake.job("replicate_orders").run()
+    return lake.table("replica").read()
+
+
 def _append_job(
     lake: OrderLake, store: ArchiveStore, table: str = "changes", budget: int | None = None
 ) -> Job:

@@ -1,6 +1,7 @@
 """What the queries of :mod:`.jobs` return, in DuckDB SQL."""
 
 from lakeweir.orders import shared_sql as q
+from lakeweir.orders.files_sql import CSV_READ_BY_HEADER
 
 _HAD_SNAPSHOT = f"EXISTS ({q.snapshot_at(q.MARCH_11)})"
 _FIRST_READ = q.visible_at(q.MARCH_11)
@@ -69,3 +70,15 @@ SELECT run_no,
     sum(if(list_contains(in_main, delivery), records, 0))::BIGINT AS main_rows,
     sum(if(list_contains(in_trial, delivery), records, 0))::BIGINT AS trial_rows
 FROM runs LEFT JOIN files ON true GROUP BY run_no"""
+
+SCHEMA_EVOLUTION_JOB = q.upserted(
+    f"SELECT *, NULL::VARCHAR AS couponcode FROM ({q.NO_ORDERS})",
+    [
+        q.as_stored(q.newest(q.delivered(CSV_READ_BY_HEADER, *run)), coupon)
+        for run, coupon in zip(q.TWO_RUNS, ["NULL::VARCHAR", "couponcode"])
+    ],
+)
+
+CHANGE_FEED_REPLICA_JOB = q.merged_with_deletes(
+    q.NO_ORDERS, q.where(q.CHANGES, q.KEYED), q.THREE_RUNS
+)

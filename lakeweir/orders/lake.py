@@ -23,7 +23,7 @@ from lakeweir.schemas.avro import DeclaredSchema
 from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.table import Table
 from lakeweir.sinks.warehouse import Warehouse
-from lakeweir.sources.files import FileStore
+from lakeweir.sources.archive import ArchiveStore
 from lakeweir.sources.tables import VersionedTable
 from lakeweir.workspace import new_folder
 
@@ -72,7 +72,7 @@ class OrderLake:
         self,
         name: str,
         *,
-        store: FileStore | None = None,
+        archive: ArchiveStore | None = None,
         sources: Mapping[str, VersionedTable] | None = None,
         **variables: Any,
     ) -> Job:
@@ -88,7 +88,7 @@ class OrderLake:
         text = json.dumps(_fill_in(template, values))
         own_schemes = [scheme_of(values[key]) for key in ("csv_landing", "parquet_landing")]
         spec = JobSpec.parse(text, (*LANDING_SCHEMES, *own_schemes))
-        return build_job(spec, self.warehouse(sources), store)
+        return build_job(spec, self.warehouse(sources), archive)
 
 
 def target_rows(job: Job) -> DataFrame:

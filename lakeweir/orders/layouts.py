@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.functions.text import parse_strictly
 from lakeweir.operators.latest import latest_per_key
-from lakeweir.orders.feed import FILE_ORDER, IS_DELETE, KEY, STATE, VALUES, OrderFeed
+from lakeweir.orders.feed import (
+    FILE_ORDER,
+    IS_DELETE,
+    KEY,
+    STATE,
+    THREE_RUNS,
+    VALUES,
+    OrderFeed,
+    Schedule,
+)
 from lakeweir.orders.lake import OrderLake
 
+# Order lines are kept for two years, counted back from March 2025.
+RETENTION_START = date(2023, 3, 1)
+
 
 def overwrite_partitions(
     spark: SparkSession, data_dir: str, region: str | None = None
@@ -27,8 +42,7 @@ def overwrite_partitions(
 
 def repartition_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the order table into a zstd table partitioned by order year and shipping type."""
-    orders = OrderFeed(spark, data_dir).opening_orders()
-    dated = orders.withColumn("order_year", F.year(parse_strictly(F.col("orderdate"), "date")))
+    dated = _with_order_year(OrderFeed(spark, data_dir).opening_orders())
     layout = {"partition_by": ["order_year", "shippingtype"], "compression": "zstd"}
     return OrderLake(spark).create_orders(dated, **layout).read()
 
@@ -40,3 +54,41 @@ def update_moves_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     tidy = f"upper(nullif(trim({STATE}), ''))"
     orders.update({STATE: tidy}, where=f"{STATE} IS DISTINCT FROM {tidy}")
     return orders.read()
+
+
+def delete_expired_orders(
+    spark: SparkSession, data_dir: str, keep_from: date = RETENTION_START
+) -> DataFrame:
+    """Delete the order lines from before a date, in a table that is partitioned by order year.
+
+    Earlier years vanish, the year of the date is rewritten, and later ones are not touched. Lines
+    without a real date stay.
+    """
+    dated = _with_order_year(OrderFeed(spark, data_dir).opening_orders())
+    orders = OrderLake(spark).create_orders(dated, partition_by=["order_year"])
+    orders.delete(f"order_year <= {keep_from.year} AND orderdate < '{keep_from.isoformat()}'")
+    return orders.read()
+
+
+def compact_small_files(spark: SparkSession, data_dir: str, runs: Schedule = THREE_RUNS) -> DataFrame:
+    """Combine the small files that appends leave in each state's partition.
+
+    The result has the rows and files per state, ``before`` and ``after`` the compaction.
+    """
+    feed = OrderFeed(spark, data_dir)
+    orders = OrderLake(spark).create_orders(feed.opening_orders(), partition_by=[STATE])
+    for batch in feed.deliveries(runs):
+        orders.append(batch.select(*KEY, *VALUES))
+    versions = {"before": orders.current_snapshot(), "after": orders.compact_small_files()}
+    stages = [
+        orders.read(version).select(F.lit(stage).alias("stage"), STATE, F.input_file_name().alias("file"))
+        for stage, version in versions.items()
+    ]
+    per_file = reduce(DataFrame.unionByName, stages).groupBy("stage", STATE, "file").count()
+    return per_file.groupBy("stage", STATE).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("files")
+    )
+
+
+def _with_order_year(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("order_year", F.year(parse_strictly(F.col("orderdate"), "date")))

@@ -17,3 +17,7 @@ SELECT *, year({q.typed("orderdate", "DATE")})::INTEGER AS order_year FROM silve
 UPDATE_MOVES_PARTITIONS = """
 SELECT * REPLACE (nullif(upper(trim(destinationstate, ' ')), '') AS destinationstate)
 FROM silver_orders"""
+
+DELETE_EXPIRED_ORDERS = f"""
+SELECT * FROM ({REPARTITION_TARGET})
+WHERE order_year IS NULL OR TRY_CAST(orderdate AS DATE) >= DATE '2023-03-01'"""

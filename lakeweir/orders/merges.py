@@ -114,6 +114,23 @@ def merge_recency_guard(
     return orders.read()
 
 
+def merge_with_tombstones(
+    spark: SparkSession, data_dir: str, runs: Schedule = THREE_RUNS
+) -> DataFrame:
+    """Remember deletes with their time, so that a late, older change cannot revive an order line.
+
+    A deleted line stays in the table, marked, and is left out of the result.
+    """
+    feed = OrderFeed(spark, data_dir)
+    never_changed = {CHANGE_TIME: F.lit(None).cast("timestamp_ntz"), "is_deleted": F.lit(False)}
+    orders = OrderLake(spark).create_orders(feed.opening_orders().withColumns(never_changed))
+    rule = upsert(KEY, FILE_ORDER, only_if_newer=[CHANGE_TIME])
+    for batch in feed.deliveries(runs):
+        marked = batch.where(all_present(KEY)).withColumn("is_deleted", F.expr(IS_DELETE))
+        orders.merge(marked, rule)
+    return orders.read().where("NOT is_deleted").drop("is_deleted")
+
+
 def merge_null_safe_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all changes and then replay them. Null keys match, so the replay adds no rows."""
     feed = OrderFeed(spark, data_dir)

@@ -6,6 +6,7 @@ from lakeweir.orders import shared_sql as q
 
 _ALL_WINNERS = q.as_stored(q.newest(q.CHANGES))
 _KEYED_CHANGES = q.where(q.CHANGES, q.KEYED)
+_IS_NEWER = "t.replicadmstimestamp IS NULL OR t.replicadmstimestamp < s.replicadmstimestamp"
 
 MERGE_COPY_ON_WRITE = f"""
 WITH s AS ({q.newest(q.delivered(q.CHANGES, q.MARCH_30, q.END))}),
@@ -45,14 +46,7 @@ WHERE s.quantity IS NULL OR s.quantity > 0
 UNION ALL
 SELECT s.* EXCLUDE (op) FROM s ANTI JOIN silver_orders t ON {q.SAME_KEY} WHERE {q.LIVE}"""
 
-
-def _with_deletes(target: str, run: tuple[str, str]) -> str:
-    winners = q.newest(q.delivered(q.CHANGES, *run))
-    kept = f"SELECT t.* FROM ({target}) t ANTI JOIN ({winners}) s ON {q.SAME_KEY} AND s.op = 'D'"
-    return q.upserted(kept, [q.as_stored(q.where(winners, q.LIVE))])
-
-
-MERGE_WITH_DELETES = _with_deletes(_with_deletes(q.OPENING, q.TWO_RUNS[0]), q.TWO_RUNS[1])
+MERGE_WITH_DELETES = q.merged_with_deletes(q.OPENING, q.CHANGES, q.TWO_RUNS)
 
 MERGE_RECENCY_GUARD = q.upserted(
     "SELECT *, NULL::TIMESTAMP AS replicadmstimestamp FROM silver_orders",
@@ -60,8 +54,18 @@ MERGE_RECENCY_GUARD = q.upserted(
         q.as_stored(q.newest(q.delivered(_KEYED_CHANGES, *run)), "replicadmstimestamp")
         for run in q.THREE_RUNS
     ],
-    when="t.replicadmstimestamp IS NULL OR t.replicadmstimestamp < s.replicadmstimestamp",
+    when=_IS_NEWER,
+)
+
+_WITH_TOMBSTONES = q.upserted(
+    "SELECT *, NULL::TIMESTAMP AS replicadmstimestamp, true AS is_live FROM silver_orders",
+    [
+        q.as_stored(q.newest(q.delivered(_KEYED_CHANGES, *run)), "replicadmstimestamp", q.LIVE)
+        for run in q.THREE_RUNS
+    ],
+    when=_IS_NEWER,
 )
+MERGE_WITH_TOMBSTONES = f"SELECT * EXCLUDE (is_live) FROM ({_WITH_TOMBSTONES}) WHERE is_live"
 
 MERGE_NULL_SAFE_KEYS = q.upserted(
     q.OPENING,

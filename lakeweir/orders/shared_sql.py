@@ -69,6 +69,15 @@ def merged(target: str, rows: str, runs: Sequence[tuple[str, str]]) -> str:
     return upserted(target, [as_stored(newest(delivered(rows, *run))) for run in runs])
 
 
+def merged_with_deletes(target: str, rows: str, runs: Sequence[tuple[str, str]]) -> str:
+    """Like :func:`merged`, but a newest change that is a delete removes its order line."""
+    for run in runs:
+        winners = newest(delivered(rows, *run))
+        kept = f"SELECT t.* FROM ({target}) t ANTI JOIN ({winners}) s ON {SAME_KEY} AND s.op = 'D'"
+        target = upserted(kept, [as_stored(where(winners, LIVE))])
+    return target
+
+
 def state_totals(orders: str, stage: str) -> str:
     """Rows and units per state."""
     return f"""SELECT '{stage}' AS stage, destinationstate, count(*) AS row_count,

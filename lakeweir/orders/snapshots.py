@@ -43,3 +43,8 @@ def snapshot_net_changes(
     table = OrderFeed(spark, data_dir).source_table()
     changes = table.net_changes(table.as_of(start).current_snapshot(), table.current_snapshot())
     return changes.selectExpr("row_id", "change_type", "* EXCEPT (row_id, change_type)")
+
+
+def snapshot_withdrawn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a rollback took back after readers could see them, to clear them downstream."""
+    return OrderFeed(spark, data_dir).source_table().read_withdrawn()

@@ -32,3 +32,8 @@ WITH at_start AS ({q.visible_at(q.MARCH_11)}), at_end AS ({q.visible_at(q.END)})
 SELECT row_id, 'insert' AS change_type, {q.RECORD} FROM at_end ANTI JOIN at_start USING (row_id)
 UNION ALL
 SELECT row_id, 'delete', {q.RECORD} FROM at_start ANTI JOIN at_end USING (row_id)"""
+
+SNAPSHOT_WITHDRAWN_ROWS = f"""
+SELECT row_id, added_in, {q.RECORD} FROM bronze_orders
+WHERE added_in IN (SELECT snapshot_id FROM bronze_history)
+    AND added_in NOT IN ({q.lineage_at(q.END)})"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -15,11 +16,14 @@ from lakeweir.plans.job import Job, Run, Target
 from lakeweir.plans.spec import FileInput, JobSpec, Output, TableInput
 from lakeweir.schemas.avro import DeclaredSchema
 from lakeweir.sinks.definition import TableDefinition
+from lakeweir.sinks.table import Table
 from lakeweir.sinks.warehouse import Warehouse
+from lakeweir.sources.archive import ArchiveStore
+from lakeweir.sources.batch import Source
 from lakeweir.sources.files import FileSource, FileStore
-from lakeweir.sources.folder import FileFormat, FolderStore
+from lakeweir.sources.folder import FolderStore
 from lakeweir.sources.formats import LineFormat, SparkFormat
-from lakeweir.sources.tables import TableSource
+from lakeweir.sources.tables import ChangeFeedSource, TableSource
 
 
 def run_spec(spark: SparkSession, spec_path: str) -> Run | None:
@@ -27,20 +31,18 @@ def run_spec(spark: SparkSession, spec_path: str) -> Run | None:
     return build_job(JobSpec.load(spark, spec_path), Warehouse(spark)).run()
 
 
-def build_job(spec: JobSpec, warehouse: Warehouse, store: FileStore | None = None) -> Job:
+def build_job(spec: JobSpec, warehouse: Warehouse, archive: ArchiveStore | None = None) -> Job:
     """Load the files that a spec names and assemble its job. Nothing is written.
 
-    :param store: where a file job finds its files, if not in the folder that the spec names.
+    :param archive: where a file job finds its files, if not in the folder that the spec names.
     """
     spark, settings = warehouse.spark, spec.input
     checkpoint, quarantine_table = Checkpoint(spark, spec.checkpoint_path), None
     if isinstance(settings, TableInput):
-        table = warehouse.source(settings.table)
-        source = TableSource(table, settings.follow_rollbacks, settings.snapshot_column)
+        source = _table_source(warehouse, settings)
     else:
-        store = store or FolderStore(spark, settings.path, _file_format(spark, settings))
         budget = None if spec.full_refresh else settings.max_bytes_per_run
-        source = FileSource(store, checkpoint.ledger_folder, budget)
+        source = FileSource(_file_store(spark, settings, archive), checkpoint.ledger_folder, budget)
         if settings.quarantine_table:
             quarantine_table = warehouse.folder_table(settings.quarantine_table)
     query = spec.transform_query
@@ -57,13 +59,23 @@ def build_job(spec: JobSpec, warehouse: Warehouse, store: FileStore | None = Non
     )
 
 
-def _file_format(spark: SparkSession, settings: FileInput) -> FileFormat:
+def _table_source(warehouse: Warehouse, settings: TableInput) -> Source:
+    table = warehouse.source(settings.table)
+    if not settings.read_changes:
+        return TableSource(table, settings.follow_rollbacks, settings.snapshot_column)
+    if not isinstance(table, Table):
+        raise SpecError("read_changes", f"{settings.table} is no folder table")
+    return ChangeFeedSource(table)
+
+
+def _file_store(spark: SparkSession, settings: FileInput, archive: ArchiveStore | None) -> FileStore:
     schema = DeclaredSchema.load(spark, settings.schema).columns if settings.schema else None
     options = settings.csv_options
     if not settings.line_parser:
-        return SparkFormat(settings.type, options, schema)
+        return archive or FolderStore(spark, settings.path, SparkFormat(settings.type, options, schema))
     sep = options.get("sep", options.get("delimiter", ",")).replace("\\t", "\t")
-    return LineFormat(schema, sep, settings.line_parser, settings.file_id_pattern)
+    lines = LineFormat(schema, sep, settings.line_parser, validate=bool(settings.quarantine_table))
+    return replace(archive, decode=lines.parse) if archive else FolderStore(spark, settings.path, lines)
 
 
 def _target(warehouse: Warehouse, output: Output) -> Target:
@@ -71,12 +83,13 @@ def _target(warehouse: Warehouse, output: Output) -> Target:
     if output.merge_query:
         statement = storage.read_text(spark, output.merge_query)
         merge = read_merge_statement(spark, statement, output.table)
-    return Target(table, output.mode, merge, None if table.exists() else _definition(spark, output))
+    definition = _definition(spark, output) if output.add_columns or not table.exists() else None
+    return Target(table, output.mode, merge, definition, output.add_columns)
 
 
 def _definition(spark: SparkSession, output: Output) -> TableDefinition:
     if not output.schema:
-        raise SpecError("schema", f"{output.table} does not exist, so the spec needs a schema file")
+        raise SpecError("schema", f"creating or widening {output.table} takes a schema file")
     return TableDefinition(
         schema=DeclaredSchema.load(spark, output.schema).columns,
         partition_by=output.partition_by,

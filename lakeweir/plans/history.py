@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import all_present, quoted, same_key
+from lakeweir.functions.columns import all_present, quoted
 from lakeweir.operators.latest import latest_per_key
-from lakeweir.operators.merge import DELETE, INSERT, Clause, Merge
+from lakeweir.operators.merge import replace_keys
 from lakeweir.operators.versions import version_periods
 from lakeweir.sinks.definition import MERGE_ON_READ, TableDefinition
 from lakeweir.sinks.table import Table
-from lakeweir.workspace import cached
+from lakeweir.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -45,20 +45,12 @@ class VersionHistory:
 
         touched = batch.select(*quoted(self.keys)).distinct()
         known = self.journal.read().join(touched, list(self.keys), "semi")
-        with cached(latest_per_key(known, moment, self.tie_breakers)) as changes:
+        with staged(latest_per_key(known, moment, self.tie_breakers)) as changes:
             is_delete = F.expr(self.delete_when)
             periods = version_periods(changes, self.keys, self.time, self.values, is_delete)
             if self.versions.exists():
-                self._replace(touched, periods)
+                replacements = periods.unionByName(touched, allowMissingColumns=True)
+                self.versions.merge(replacements, replace_keys(self.keys, marker="valid_from"))
             else:
                 definition = TableDefinition(periods.schema, table_type=MERGE_ON_READ)
                 self.versions.create(definition, periods)
-
-    def _replace(self, touched: DataFrame, periods: DataFrame) -> None:
-        """One merge, in which a bare key deletes its old versions and the new ones are inserted."""
-        rule = Merge(
-            on=f"{same_key('target', 'source', self.keys)} AND source.valid_from IS NULL",
-            matched=[Clause(DELETE)],
-            not_matched=[Clause(INSERT, condition="source.valid_from IS NOT NULL")],
-        )
-        self.versions.merge(periods.unionByName(touched, allowMissingColumns=True), rule)

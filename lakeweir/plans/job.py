@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lakeweir.errors import CheckpointError, SpecError
+from lakeweir.errors import CheckpointError, SpecError, TableError
 from lakeweir.operators.merge import Merge
 from lakeweir.plans.checkpoint import Checkpoint
 from lakeweir.sinks.catalog import CatalogTable
@@ -31,12 +31,14 @@ class Target:
 
     :param merge: the rule of the mode ``merge``.
     :param definition: what to create the table with, if it is missing at the first write.
+    :param add_columns: give an existing table the columns of ``definition`` that it lacks.
     """
 
     table: Table | CatalogTable
     mode: str = APPEND
     merge: Merge | None = None
     definition: TableDefinition | None = None
+    add_columns: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in WRITE_MODES:
@@ -48,6 +50,8 @@ class Target:
         """Write one batch."""
         if self.definition:
             self.table.create_if_missing(self.definition)
+            if self.add_columns:
+                self.table.add_missing_columns(self.definition.schema)
         if self.mode == MERGE:
             self.table.merge(rows, self.merge, receipt)
         elif self.mode == OVERWRITE:
@@ -99,6 +103,24 @@ class Job:
         """Load batches until the backlog is empty, and return their number."""
         return sum(1 for _ in self._runs())
 
+    def roll_back(self, snapshot: int) -> None:
+        """Undo the job's runs after a version of its target, so that their input is pending again.
+
+        The table and the checkpoint go back together: if the process dies between the two, the
+        next start finds the receipt and finishes the step.
+        """
+        table, writer = self.target and self.target.table, self.checkpoint.path
+        if not isinstance(table, Table):
+            raise TableError("only a job that writes to a folder table can be rolled back")
+        kept = table.receipt(writer, snapshot)
+        later = (table.receipt(writer, n) for n in range(snapshot, table.current_snapshot() + 1))
+        undone = next((note for note in later if note != kept), None)
+        if undone is None:
+            raise TableError(f"{writer} wrote nothing to {table.path} after version {snapshot}")
+        last_note = table.receipt(writer)
+        table.restore(snapshot, self._receipt(self.checkpoint.load(), undone["from"], last_note))
+        self.checkpoint.save(undone["from"])
+
     def _runs(self) -> Iterator[Run]:
         # The receipt is read first: a run that overtakes this one then fails this one's commit.
         note = self.target.table.receipt(self.checkpoint.path) if self.target else None
@@ -115,7 +137,7 @@ class Job:
             if batch.rejected is not None:
                 self._set_aside(batch.rejected)
             if self.target:
-                receipt = Receipt(self.checkpoint.path, {"from": position, "to": batch.position}, note)
+                receipt = self._receipt(position, batch.position, note)
                 self.target.write(rows, receipt if self.commit_checkpoint else None)
                 note = receipt.note
             position = batch.position
@@ -123,6 +145,9 @@ class Job:
             logger.info("%s: loaded a batch", self.checkpoint.path)
             yield Run(rows, position)
 
+    def _receipt(self, start: Position, end: Position, last_note: object) -> Receipt:
+        return Receipt(self.checkpoint.path, {"from": start, "to": end}, replaces=last_note)
+
     def _stored_position(self) -> Position:
         try:
             return self.checkpoint.load()

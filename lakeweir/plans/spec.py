@@ -14,7 +14,7 @@ from lakeweir.errors import SpecError
 from lakeweir.functions.paths import LANDING_SCHEMES, check_scheme, scheme_of
 from lakeweir.plans.job import APPEND, MERGE, WRITE_MODES
 from lakeweir.sinks.definition import COPY_ON_WRITE, DEFAULT_COMPRESSION, MERGE_ON_READ
-from lakeweir.sources.formats import LINE_PARSERS, VALIDATED
+from lakeweir.sources.formats import LINE_PARSERS
 
 FILE_TYPES = ("csv", "parquet")
 TABLE_TYPE = "table"
@@ -34,7 +34,6 @@ class FileInput:
     csv_options: Settings
     schema: str | None
     line_parser: str | None
-    file_id_pattern: str | None
     quarantine_table: str | None
     max_bytes_per_run: int | None
 
@@ -46,6 +45,7 @@ class TableInput:
     table: str
     follow_rollbacks: bool
     snapshot_column: str | None
+    read_changes: bool
     type: str = TABLE_TYPE
 
 
@@ -61,6 +61,7 @@ class Output:
     table_type: str
     compression: str
     change_feed: bool
+    add_columns: bool
     properties: Mapping[str, str]
 
 
@@ -125,6 +126,7 @@ def _input(settings: Settings, schemes: Sequence[str]) -> FileInput | TableInput
         table=_table_name(settings, "table"),
         follow_rollbacks=settings.get("follow_rollbacks") is True,
         snapshot_column=settings.get("snapshot_column"),
+        read_changes=settings.get("read_changes") is True,
     )
 
 
@@ -139,8 +141,8 @@ def _file_input(settings: Settings, source_type: str, schemes: Sequence[str]) ->
         if source_type != "csv" or line_parser not in LINE_PARSERS:
             raise SpecError("line_parser", f"line_parser is one of {LINE_PARSERS}, for csv only")
         _required(settings, "schema")
-    if line_parser == VALIDATED:
-        _required(settings, "quarantine_table")
+    elif settings.get("quarantine_table"):
+        raise SpecError("quarantine_table", "only a line_parser can set bad lines aside")
 
     budget = settings.get("max_bytes_per_run")
     if budget is not None and (type(budget) is not int or budget <= 0):
@@ -151,7 +153,6 @@ def _file_input(settings: Settings, source_type: str, schemes: Sequence[str]) ->
         csv_options=settings.get("csv_options", {}) if source_type == "csv" else {},
         schema=settings.get("schema"),
         line_parser=line_parser,
-        file_id_pattern=settings.get("file_id_pattern"),
         quarantine_table=settings.get("quarantine_table"),
         max_bytes_per_run=budget,
     )
@@ -174,6 +175,7 @@ def _output(settings: Settings) -> Output:
         table_type=MERGE_ON_READ if merges_on_read else COPY_ON_WRITE,
         compression=str(settings.get("compression", DEFAULT_COMPRESSION)),
         change_feed=settings.get("change_feed") is True,
+        add_columns=settings.get("add_columns") is True,
         properties=settings.get("properties", {}),
     )
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeweir.functions.columns import quoted
+from lakeweir.functions.columns import quote, quoted
 from lakeweir.operators.bounded import no_rows
 from lakeweir.operators.merge import Merge
 from lakeweir.operators.merge_statement import write_merge_statement
@@ -44,6 +44,14 @@ class CatalogTable:
         writer.create()
         return self
 
+    def add_missing_columns(self, schema: StructType) -> None:
+        """Add the columns of a schema that the table lacks."""
+        present = {name.lower() for name in self.read().columns}
+        missing = [field for field in schema if field.name.lower() not in present]
+        if missing:
+            columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in missing)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
+
     def receipt(self, writer: str) -> None:
         """Always None."""
 
@@ -77,7 +85,7 @@ class CatalogTable:
 
     def merge(self, batch: DataFrame, rule: Merge, receipt: Receipt | None = None) -> None:
         """Have the table format run the merge."""
-        with private_view(rule.bind(batch, self.read().schema).source) as source:
+        with private_view(rule.source_rows(batch)) as source:
             self.spark.sql(write_merge_statement(rule, self.name, source))
 
     def _fit(self, rows: DataFrame) -> DataFrame:

@@ -28,6 +28,13 @@ class RowFolder(NamedTuple):
     partitions: Sequence[str]
 
 
+class Piece(NamedTuple):
+    """The files that one write put into one partition."""
+
+    path: str
+    partition: str
+
+
 class KeyFolder(NamedTuple):
     """The keys whose earlier rows one merge-on-read merge replaced."""
 
@@ -72,10 +79,15 @@ class Commit:
     change_folder: str | None = None
     receipts: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def pieces(self) -> set[Piece]:
+        """Where the rows are."""
+        return {Piece(path, partition) for path, present in self.data for partition in present}
+
     @property
     def partitions(self) -> set[str]:
         """The relative folders of the partitions that have files."""
-        return {partition for folder in self.data for partition in folder.partitions}
+        return {piece.partition for piece in self.pieces}
 
     def successor(self, kind: str, receipt: Receipt | None) -> Commit:
         """The next version, so far with the same rows."""
@@ -95,15 +107,19 @@ class Commit:
         """This version without the rows that it now has for the given keys."""
         return replace(self, retired=(*self.retired, keys), generation=self.generation + 1)
 
-    def only(self, partitions: Collection[str]) -> Commit:
-        """This version cut down to the given partitions."""
+    def keeping(self, pieces: Collection[Piece]) -> Commit:
+        """This version cut down to the given pieces."""
         folders = [
-            RowFolder(path, [partition for partition in present if partition in partitions])
+            RowFolder(path, [partition for partition in present if (path, partition) in pieces])
             for path, present in self.data
         ]
         data = tuple(folder for folder in folders if folder.partitions)
         return replace(self, data=data, retired=self.retired if data else ())
 
+    def only(self, partitions: Collection[str]) -> Commit:
+        """This version cut down to the given partitions."""
+        return self.keeping({piece for piece in self.pieces if piece.partition in partitions})
+
     def without(self, partitions: Collection[str]) -> Commit:
         """This version without the given partitions."""
         return self.only(self.partitions.difference(partitions))

@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakeweir import storage
 from lakeweir.functions.columns import quoted, same_key
+from lakeweir.functions.times import to_utc
 from lakeweir.operators.bounded import no_rows
 from lakeweir.sinks import partitions
 from lakeweir.sinks.commits import Commit, KeyFolder, RowFolder
@@ -26,6 +27,7 @@ from lakeweir.sinks.definition import TableDefinition
 _GENERATION = StructField("_generation", LongType())
 _VERSION = StructField("_version", LongType())
 _WRITE = StructField("_write", StringType())
+_PLACE_OF_FILE = r"/((?:rows|retired|changes)/[^/]+/_write=\w+)/((?:_part[^/]+/)*)[^/]+$"
 
 
 class TableFolders:
@@ -88,6 +90,19 @@ class TableFolders:
             "_version AS commit_version", "change_type", *quoted(definition.schema.names)
         )
 
+    def listing(self) -> DataFrame:
+        """Every stored file, needed or not, with the ``path`` of its write and its ``partition``."""
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        with storage.batched_listing(self._spark):
+            files = reader.load(storage.literal(self._table_path))
+        return files.select(
+            F.col("path").alias("file_path"),
+            F.col("length").alias("size_bytes"),
+            to_utc(F.col("modificationTime")).alias("modified_at"),
+            F.regexp_extract("path", _PLACE_OF_FILE, 1).alias("path"),
+            F.rtrim(F.regexp_extract("path", _PLACE_OF_FILE, 2), F.lit("/")).alias("partition"),
+        )
+
     def _write(
         self, rows: DataFrame, path: str, definition: TableDefinition, levels: Sequence[str] = ()
     ) -> None:

@@ -51,8 +51,7 @@ def _merge_on_read(
     folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
 ) -> Commit:
     """Retire the keys of the changed rows, and write the rows that these keys have now."""
-    changed = merge.changes(target).select(*[f"{BEFORE}.{key}" for key in quoted(merge.keys)])
-    keys = folders.write_keys(changed.distinct(), draft)
+    keys = folders.write_keys(_changed_keys(merge, target), draft)
     retired = folders.read_keys([keys], draft.definition)
     if merge.changes_exactly_the_matches:
         part, inserts = target, merge.inserts(retired)
@@ -65,6 +64,15 @@ def _merge_on_read(
     return draft.adding(folders.write_rows(rows, draft))
 
 
+def _changed_keys(merge: BoundMerge, target: DataFrame) -> DataFrame:
+    if merge.changes_exactly_the_matches:
+        return merge.matched_keys(target)
+    # Grouping by the struct does not lean on the join's partitioning, which would keep Spark from
+    # splitting a hot key in the join.
+    key = F.struct(*[F.col(BEFORE)[name].alias(name) for name in merge.keys])
+    return merge.changes(target).select(key.alias("key")).distinct().select("key.*")
+
+
 def _touched_partitions(changes: DataFrame, draft: Commit) -> set[str]:
     """One folder name per partition, from a scan of just the columns that decide this."""
     fields = draft.definition.partition_fields

@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
+from dataclasses import replace
 from datetime import datetime
-from functools import reduce
+from functools import cache, partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lakeweir.errors import CommitConflict, TableError
 from lakeweir.operators.bounded import constant_rows, no_rows
-from lakeweir.operators.merge import DELETE, INSERT, UPDATE, Clause, Merge
+from lakeweir.operators.merge import DELETE, INSERT, UPDATE, BoundMerge, Clause, Merge
 from lakeweir.schemas.conform import fit_exactly
+from lakeweir.sinks import maintenance
 from lakeweir.sinks.commits import Commit, CommitLog, Receipt, RowFolder
 from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.folders import TableFolders
 from lakeweir.sinks.strategies import store_merge
-from lakeweir.workspace import cached
+from lakeweir.workspace import staged
 
 COMMIT_ATTEMPTS = 20
 
 _ADDS_ONLY = ("create", "append")
+_CHANGES_NO_ROW = ("alter", "compact")
 
 
 class Table:
@@ -31,7 +35,7 @@ class Table:
 
     Every write makes one new version and returns its number. Readers see all of a write or none
     of it. A writer that finds the table changed under it works out its write again, so
-    concurrent jobs end as if they had run in turn. Nothing is ever deleted, and all versions
+    concurrent jobs end as if they had run in turn. No file is ever deleted, and all versions
     stay readable.
     """
 
@@ -69,9 +73,10 @@ class Table:
         """Whether one version is, or was made from, the other."""
         return 0 <= ancestor <= snapshot
 
-    def receipt(self, writer: str) -> Any:
-        """The note that a writer left with its last write, or None."""
-        return self.log.read().receipts.get(writer) if self.exists() else None
+    def receipt(self, writer: str, snapshot: int | None = None) -> Any:
+        """The note that a writer left with its last write up to a version, or None."""
+        snapshot = self.current_snapshot() if snapshot is None else snapshot
+        return None if snapshot is None else self.log.read(snapshot).receipts.get(writer)
 
     def history(self) -> DataFrame:
         """One row per version: ``snapshot_id``, ``made_current_at`` and ``commit_kind``."""
@@ -102,10 +107,10 @@ class Table:
         derived = [
             self._derive_changes(commit)
             for commit in commits
-            if not commit.change_folder and commit.kind != "compact"
+            if not commit.change_folder and commit.kind not in _CHANGES_NO_ROW
         ]
         feed = self.folders.read_changes(stored, self.definition)
-        return reduce(DataFrame.unionByName, derived, feed)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), derived, feed)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> int:
         """Add rows. Columns are matched by name; a surplus or missing one is refused."""
@@ -123,33 +128,79 @@ class Table:
 
     def merge(self, batch: DataFrame, rule: Merge, receipt: Receipt | None = None) -> int:
         """Merge a batch, by copy-on-write or merge-on-read as the table is defined."""
-        bound = rule.bind(batch, self.definition.schema)
-        with cached(bound.source):
-            return self._commit(
-                "merge", receipt, lambda draft: store_merge(self.folders, draft, bound)
-            )
+        source = rule.source_rows(batch)
+        with ExitStack() as stack:
+            stable_source = cache(lambda: stack.enter_context(staged(source)))
+
+            def apply(draft: Commit) -> Commit:
+                is_read_once = not draft.data and not draft.definition.change_feed
+                rows = source if is_read_once else stable_source()
+                merge = BoundMerge(rule, rows, draft.definition.schema)
+                return store_merge(self.folders, draft, merge)
+
+            return self._commit("merge", receipt, apply)
 
     def update(self, values: Mapping[str, str], where: str | None = None) -> int:
         """Set columns to SQL expressions, rewriting only partitions that lose or gain rows."""
-        rule = Merge(on="false", not_matched_by_source=[Clause(UPDATE, values, where)])
-        bound = rule.bind(no_rows(self.spark, StructType()), self.definition.schema)
-        return self._commit("update", None, lambda draft: store_merge(self.folders, draft, bound))
+        return self._change_rows(Clause(UPDATE, values, where))
 
-    def compact(self) -> int:
-        """Rewrite the rows into one folder, so that readers need no earlier file."""
+    def delete(self, where: str) -> int:
+        """Remove the rows that meet a SQL condition, rewriting only their partitions."""
+        return self._change_rows(Clause(DELETE, condition=where))
+
+    def add_missing_columns(self, schema: StructType) -> None:
+        """Add the columns of a schema that the table lacks. No file is rewritten; old rows read null."""
+
+        def missing(definition: TableDefinition) -> list[StructField]:
+            present = {name.lower() for name in definition.schema.names}
+            return [StructField(f.name, f.dataType) for f in schema if f.name.lower() not in present]
+
+        def widen(draft: Commit) -> Commit:
+            wider = StructType([*draft.definition.schema, *missing(draft.definition)])
+            return replace(draft, definition=replace(draft.definition, schema=wider))
+
+        if missing(self.definition):
+            self._commit("alter", None, widen)
+
+    def restore(self, snapshot: int, receipt: Receipt | None = None) -> int:
+        """Make the rows of an earlier version current again, as a new version.
+
+        This is refused if it would undo the write of a job or stream, which counts its input as
+        loaded. The exception is the writer of ``receipt``; see ``Job.roll_back``.
+        """
+        past = self.log.read(snapshot)
 
-        def rewrite(draft: Commit) -> Commit:
-            rows = self.folders.read(draft)
-            if not draft.definition.partition_by:
-                rows = rows.hint("rebalance")
-            return draft.emptied().adding(self.folders.write_rows(rows, draft))
+        def go_back(draft: Commit) -> Commit:
+            wrote = {name for name, note in draft.receipts.items() if note != past.receipts.get(name)}
+            if others := wrote - {receipt and receipt.writer}:
+                raise TableError(f"{sorted(others)} wrote to {self.path} after version {snapshot}")
+            return replace(draft, data=past.data, retired=past.retired)
 
-        return self._commit("compact", None, rewrite)
+        return self._commit("restore", receipt, go_back)
+
+    def compact(self) -> int:
+        """Rewrite all rows into one folder, so that readers need no earlier file."""
+        return self._commit("compact", None, partial(maintenance.rewrite_all, self.folders))
+
+    def compact_small_files(self, small_bytes: int = maintenance.SMALL_FILE_BYTES) -> int:
+        """Combine the small files of each partition, and leave the large ones as they are."""
+        combine = partial(maintenance.rewrite_small_files, self.folders, small_bytes=small_bytes)
+        return self._commit("compact", None, combine)
 
     def pending_deltas(self) -> int:
         """How many merges readers must still resolve; :meth:`compact` brings this to 0."""
         return len(self.log.read().retired)
 
+    def obsolete_files(self, keep_from: int | None = None) -> DataFrame:
+        """The files that no version from ``keep_from`` on needs; by default, not the newest.
+
+        They belong to older versions or to failed writes, but also to writes that are still going
+        on, so a clean-up must spare those with a recent ``modified_at``.
+        """
+        newest = self.log.read().version
+        kept = self._commits((newest if keep_from is None else keep_from) - 1, newest)
+        return maintenance.files_outside(self.folders, kept)
+
     def _create(self, definition: TableDefinition, rows: DataFrame | None) -> bool:
         first = Commit(version=0, kind="create", definition=definition)
         if rows is not None:
@@ -165,17 +216,27 @@ class Table:
         kept: Callable[[Commit, RowFolder], Commit],
     ) -> int:
         """Commit rows that do not depend on the table, so that a retry can reuse their files."""
-        rows = fit_exactly(rows, self.definition.schema)
         written: dict[int, RowFolder] = {}
 
         def add(draft: Commit) -> Commit:
             if draft.generation not in written:
-                written[draft.generation] = self.folders.write_rows(rows, draft)
+                fitted = fit_exactly(rows, draft.definition.schema)
+                written[draft.generation] = self.folders.write_rows(fitted, draft)
             folder = written[draft.generation]
             return kept(draft, folder).adding(folder)
 
         return self._commit(kind, receipt, add)
 
+    def _change_rows(self, clause: Clause) -> int:
+        """An update or delete is a merge in which no row has a match."""
+        rule = Merge(on="false", not_matched_by_source=[clause])
+        nothing = no_rows(self.spark, StructType())
+
+        def apply(draft: Commit) -> Commit:
+            return store_merge(self.folders, draft, rule.bind(nothing, draft.definition.schema))
+
+        return self._commit(clause.action, None, apply)
+
     def _commit(
         self, kind: str, receipt: Receipt | None, change: Callable[[Commit], Commit]
     ) -> int:
@@ -196,5 +257,7 @@ class Table:
         if commit.kind in _ADDS_ONLY:
             added = [commit.added] if commit.added else []
             return marked(self.folders.read_rows(added, commit.definition), INSERT)
-        old, new = self.read(commit.version - 1), self.folders.read(commit)
+        before = self.log.read(commit.version - 1)
+        unchanged = before.pieces & commit.pieces if before.retired == commit.retired else set()
+        old, new = (self.folders.read(c.keeping(c.pieces - unchanged)) for c in (before, commit))
         return marked(old.exceptAll(new), DELETE).unionByName(marked(new.exceptAll(old), INSERT))

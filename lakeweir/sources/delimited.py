@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from lakeweir.functions.columns import quote, quoted
 from lakeweir.functions.text import ascii_lower, has_form, parse_strictly
@@ -20,7 +20,7 @@ from lakeweir.functions.text import ascii_lower, has_form, parse_strictly
 TAB = "\t"
 LINE_ID = ("file_id", "line_no")
 
-_FIELDS = "_fields"
+_FIELDS, _PLACES, _WIDTH, _FAULT = "_fields", "_places", "_width", "_fault"
 
 
 def parse_by_position(lines: DataFrame, schema: StructType, sep: str = TAB) -> DataFrame:
@@ -29,7 +29,7 @@ def parse_by_position(lines: DataFrame, schema: StructType, sep: str = TAB) -> D
     Surplus fields are dropped. A missing, empty or ill-formatted field is null and leaves the
     other fields of its record intact.
     """
-    return _record_lines(lines, sep).select(*LINE_ID, *_values_in_order(schema))
+    return _record_lines(lines, sep).select(*LINE_ID, *_values(schema, by_header=False))
 
 
 def parse_by_header(lines: DataFrame, schema: StructType, sep: str = TAB) -> DataFrame:
@@ -38,29 +38,28 @@ def parse_by_header(lines: DataFrame, schema: StructType, sep: str = TAB) -> Dat
     Names match ignoring ASCII case, and a column that a file lacks is null. Files without a
     header line give no records.
     """
-    places = [F.array_position("names", name.lower()).cast("int") - 1 for name in schema.names]
-    layouts = _headers(lines, sep, lower=True).select("file_id", F.array(*places).alias("places"))
-    values = [
-        _value(F.get(_FIELDS, F.col("places")[number]), field)
-        for number, field in enumerate(schema)
-    ]
-    return _record_lines(lines.join(layouts, "file_id"), sep).select(*LINE_ID, *values)
+    placed = lines.join(_layouts(lines, schema, sep), "file_id")
+    return _record_lines(placed, sep).select(*LINE_ID, *_values(schema, by_header=True))
 
 
 def split_valid(
-    lines: DataFrame, schema: StructType, sep: str = TAB
+    lines: DataFrame, schema: StructType, sep: str = TAB, *, by_header: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Divide the non-empty lines after the header into valid records and rejected lines.
 
     A rejected line keeps its text and has a ``reason``: ``field_count``, or else what is wrong
-    with its leftmost bad field, ``column_name``. That is ``empty`` for a required field without
+    with its first bad field, ``column_name``. That is ``empty`` for a required field without
     text, and ``format`` for text that is no value of the field's type.
+
+    :param by_header: hold each line to its file's header instead of to the order of the schema.
     """
-    faults = [F.when(F.size(_FIELDS) != len(schema), _fault("field_count", None))]
-    for number, field in enumerate(schema):
-        text = F.get(_FIELDS, number)
+    if by_header:
+        lines = lines.join(_layouts(lines, schema, sep), "file_id", "left")
+    width = F.col(_WIDTH) if by_header else len(schema)
+    faults = [F.when(~F.size(_FIELDS).eqNullSafe(width), _fault("field_count", None))]
+    for field, text in zip(schema, _texts(schema, by_header)):
         if not field.nullable:
-            faults.append(F.when(text == "", _fault("empty", field.name)))
+            faults.append(F.when(text.isNull() | (text == ""), _fault("empty", field.name)))
         is_unreadable = (text != "") & F.isnull(quote(field.name))
         faults.append(F.when(is_unreadable, _fault("format", field.name)))
 
@@ -68,14 +67,24 @@ def split_valid(
     # them under the parsing and split the line again for every field that they test.
     checked = (
         _record_lines(lines, sep)
-        .select(*LINE_ID, "line_text", _FIELDS, *_values_in_order(schema))
-        .withColumn("fault", F.explode(F.array(F.coalesce(*faults))))
+        .select("*", *_values(schema, by_header))
+        .withColumn(_FAULT, F.explode(F.array(F.coalesce(*faults))))
     )
-    valid = checked.where("fault IS NULL").select(*LINE_ID, *quoted(schema.names))
-    rejected = checked.where("fault IS NOT NULL").select(*LINE_ID, "fault.*", "line_text")
+    valid = checked.where(F.isnull(_FAULT)).select(*LINE_ID, *quoted(schema.names))
+    rejected = checked.where(F.isnotnull(_FAULT)).select(*LINE_ID, f"{_FAULT}.*", "line_text")
     return valid, rejected
 
 
+def recover_by_header(
+    rejected: DataFrame, lines: DataFrame, schema: StructType, sep: str = TAB
+) -> DataFrame:
+    """The records in rejected lines that are valid by their own file's header among ``lines``."""
+    headers = lines.where("line_no = 1").select(*LINE_ID, "line_text")
+    to_check = headers.union(rejected.select(headers.columns))
+    recovered, _ = split_valid(to_check, schema, sep, by_header=True)
+    return recovered
+
+
 def header_drift(lines: DataFrame, expected: Sequence[str], sep: str = TAB) -> DataFrame:
     """The columns that are ``missing`` from, ``added`` to or ``moved`` in each file's header."""
     wanted = F.lit([name.lower() for name in expected])
@@ -140,12 +149,23 @@ def _headers(lines: DataFrame, sep: str, *, lower: bool = False) -> DataFrame:
     return lines.where("line_no = 1").select("file_id", names.alias("names"))
 
 
-def _value(text: Column, field: StructField) -> Column:
-    return parse_strictly(text, field.dataType.simpleString()).alias(field.name)
+def _layouts(lines: DataFrame, schema: StructType, sep: str) -> DataFrame:
+    """For each file, the width of its header and the places of the schema's columns in it."""
+    places = [F.array_position("names", name.lower()).cast("int") - 1 for name in schema.names]
+    return _headers(lines, sep, lower=True).select(
+        "file_id", F.size("names").alias(_WIDTH), F.array(*places).alias(_PLACES)
+    )
+
 
+def _texts(schema: StructType, by_header: bool) -> list[Column]:
+    return [F.get(_FIELDS, F.col(_PLACES)[n] if by_header else n) for n in range(len(schema))]
 
-def _values_in_order(schema: StructType) -> list[Column]:
-    return [_value(F.get(_FIELDS, number), field) for number, field in enumerate(schema)]
+
+def _values(schema: StructType, by_header: bool) -> list[Column]:
+    return [
+        parse_strictly(text, field.dataType.simpleString()).alias(field.name)
+        for field, text in zip(schema, _texts(schema, by_header))
+    ]
 
 
 def _fault(reason: str, column: str | None) -> Column:

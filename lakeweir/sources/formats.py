@@ -7,15 +7,14 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir.sources import delimited
 from lakeweir.sources.folder import FileSelection, Records
 from lakeweir.sources.lines import read_lines
 
-BY_POSITION, BY_HEADER, VALIDATED = "position", "header", "validated"
-LINE_PARSERS = (BY_POSITION, BY_HEADER, VALIDATED)
+BY_POSITION, BY_HEADER = "position", "header"
+LINE_PARSERS = (BY_POSITION, BY_HEADER)
 
 
 @dataclass(frozen=True)
@@ -38,31 +37,25 @@ class SparkFormat:
 class LineFormat:
     """Unquoted delimited files with a header, read strictly; see :mod:`.delimited`.
 
-    Records carry ``file_id`` and ``line_no``, which give changes with equal times an order.
+    Records carry ``file_id``, the URI of their file, and ``line_no``. Together these give changes
+    with equal times an order.
 
-    :param parser: ``position`` or ``header`` to turn bad fields into nulls, or ``validated`` to
-        go by position and reject bad lines.
-    :param file_id_pattern: a regular expression whose first group finds a file's number in its
-        path. Without it, ``file_id`` is the file's URI.
+    :param parser: find the columns by ``position``, or by name in each file's ``header``.
+    :param validate: reject a bad line as a whole, instead of turning its bad fields into nulls.
     """
 
     schema: StructType
     sep: str = delimited.TAB
     parser: str = BY_POSITION
-    file_id_pattern: str | None = None
+    validate: bool = False
 
     def __call__(self, selection: FileSelection) -> Records:
-        lines = read_lines(selection)
-        if self.file_id_pattern:
-            number = F.regexp_extract("file_id", self.file_id_pattern, 1).try_cast("bigint")
-            failure = F.raise_error(F.concat(F.lit("no file number in "), "file_id"))
-            lines = lines.withColumn("file_id", F.coalesce(number, failure))
-        return self.parse(lines)
+        return self.parse(read_lines(selection))
 
     def parse(self, lines: DataFrame) -> Records:
         """The records in numbered lines."""
-        if self.parser == VALIDATED:
-            return Records(*delimited.split_valid(lines, self.schema, self.sep))
-        if self.parser == BY_HEADER:
-            return Records(delimited.parse_by_header(lines, self.schema, self.sep))
-        return Records(delimited.parse_by_position(lines, self.schema, self.sep))
+        by_header = self.parser == BY_HEADER
+        if self.validate:
+            return Records(*delimited.split_valid(lines, self.schema, self.sep, by_header=by_header))
+        parse = delimited.parse_by_header if by_header else delimited.parse_by_position
+        return Records(parse(lines, self.schema, self.sep))

@@ -78,6 +78,15 @@ class SnapshotTable:
         changed = self.rows.where(was_there != is_there)
         return changed.withColumn("change_type", change_type).drop("added_in", "removed_in")
 
+    def read_withdrawn(self) -> DataFrame:
+        """The rows of snapshots that were current once, but that a rollback has abandoned.
+
+        A job that ran in between may have loaded them, and no later append takes them back.
+        """
+        lineage = self._lineage_ids(self.current_snapshot())
+        abandoned = self.history.select("snapshot_id").subtract(lineage)
+        return self.rows.where(is_among("added_in", abandoned)).drop("removed_in")
+
     def describe_history(self) -> DataFrame:
         """Each history entry with the time it was replaced and the kind and size of its commit."""
         events = self.rows.select(

@@ -1,4 +1,4 @@
-"""A table as the source of a job: whole at first, then only its new appends."""
+"""A table as the source of a job: whole at first, then only what is new in it."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.errors import CheckpointError
+from lakeweir.operators.merge import INSERT
+from lakeweir.sinks.table import Table
 from lakeweir.sources.batch import Batch, Position
 
 # The key under which a checkpoint holds the last snapshot that was read.
@@ -62,6 +64,30 @@ class TableSource:
         yield Batch(rows, {LAST_SNAPSHOT: current})
 
 
+@dataclass(frozen=True)
+class ChangeFeedSource:
+    """Reads every row change of a table, also the updates and deletes that appends do not show.
+
+    Rows come as from ``Table.read_changes``. The first batch has the whole table as inserts.
+    """
+
+    table: Table
+
+    def batches(self, position: Position) -> Iterator[Batch]:
+        """One batch, or none if the table does not exist or has no new version."""
+        last, current = _last_snapshot(position), self.table.current_snapshot()
+        if current is None or current == last:
+            return
+        if last is None:
+            version = F.lit(current).cast("bigint").alias("commit_version")
+            rows = self.table.read(current).select(version, F.lit(INSERT).alias("change_type"), "*")
+        elif self.table.descends_from(current, last):
+            rows = self.table.read_changes(last, current)
+        else:
+            raise CheckpointError(f"the table at {self.table.path} has no version {last}")
+        yield Batch(rows, {LAST_SNAPSHOT: current})
+
+
 def _last_snapshot(position: Position) -> int | None:
     stored = position.get(LAST_SNAPSHOT)
     try:

@@ -78,6 +78,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
             fs.delete(draft, False)
 
 
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that the caller has just made under a random name."""
+    fs, location = _locate(spark, own_folder)
+    fs.delete(location, True)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, relative to the folder."""
     fs, location = _locate(spark, f"{literal(folder)}/{pattern}")

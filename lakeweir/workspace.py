@@ -23,24 +23,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut a frame's lineage by writing it to the shared folder and reading it back."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(storage.literal(folder))
+    return _written(rows, new_folder(rows.sparkSession, "stage"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for several passes. It keeps its lineage, so lost blocks are recomputed."""
-    level = rows.storageLevel
-    if level.useMemory or level.useDisk:
-        yield rows
-        return
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a frame that is needed only inside the ``with`` block.
+
+    Unlike a cache, the copy gives every pass the same rows even if the frame breaks ties at random
+    and an executor is lost. Spark also learns its real size, and can split skewed joins with it.
+    """
+    spark = rows.sparkSession
+    own_folder = new_folder(spark, "stage")
     try:
-        yield rows
+        yield _written(rows, own_folder)
     finally:
-        rows.unpersist()
+        storage.discard(spark, own_folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(folder))
 
 
 def _shared_folder(spark: SparkSession) -> str:
