@@ -5,23 +5,40 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from types import ModuleType
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from lakeweir.operators.bounded import constant_rows
 from lakeweir.orders.feed import LAYOUTS
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 _SUMS_OF_DOUBLES = ("amount",)
+_QUERIES_AT_ONCE = 4
+
+
+class Result(NamedTuple):
+    """What a query returned."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
 
 
 def start_spark(scratch: Path) -> SparkSession:
     """A local session. Its zone is not UTC, to show that no result depends on it."""
     settings = {
         "spark.checkpoint.dir": str(scratch / "shared"),
-        "spark.driver.memory": "4g",
+        # Tests plan many queries over few rows, which the quick compiler serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.driver.memory": "3g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -33,19 +50,26 @@ def start_spark(scratch: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings that are otherwise at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def data_folder(name: str) -> str:
     """One of the folders of tables below ``TEST_DATA_DIR``."""
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
-def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the feed's tables as views."""
-    connection = duckdb.connect()
-    for name in LAYOUTS:
-        path = Path(folder, f"{name}.parquet")
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-    return connection
+def frame(spark: SparkSession, layout: str, *rows: tuple) -> DataFrame:
+    """A frame of the given rows."""
+    return constant_rows(spark, rows, layout)
 
 
 def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
@@ -54,29 +78,67 @@ def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan of a frame."""
+    """The physical plan of a frame; the final one if it has been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The frame has the columns, types and rows of the SQL. Only sums of doubles may be inexact."""
-    with open_tables(folder) as connection:
+def file_names(rows: DataFrame) -> set[str]:
+    """The files from which a frame really reads rows."""
+    return {row[0] for row in rows.selectExpr("input_file_name()").collect()}
+
+
+def queries_with_sql(*pairs: tuple[ModuleType, ModuleType]) -> dict[str, tuple[Query, str]]:
+    """Pair each constant of a SQL module with the function of the same name."""
+    return {
+        name.lower(): (getattr(code, name.lower()), sql)
+        for code, statements in pairs
+        for name, sql in vars(statements).items()
+        if name.isupper() and hasattr(code, name.lower())
+    }
+
+
+@contextmanager
+def run_ahead(spark: SparkSession, calls: Mapping[object, tuple[Query, str]]) -> Iterator[dict]:
+    """Start queries side by side, as each alone leaves most cores idle. Yields their futures."""
+
+    def run(query: Query, folder: str) -> Result:
+        rows = query(spark, folder)
+        return Result(rows.dtypes, rows.collect())
+
+    pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
+    futures: dict[object, Future] = {key: pool.submit(run, *call) for key, call in calls.items()}
+    try:
+        yield futures
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def query_tables(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns and rows that an in-process DuckDB gives for SQL over a feed's tables."""
+    with duckdb.connect() as connection:
+        for name in LAYOUTS:
+            path = Path(folder, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         relation = connection.sql(sql)
-        columns = list(zip(relation.columns, map(str, relation.types)))
-        expected = relation.fetchall()
+        return list(zip(relation.columns, map(str, relation.types))), relation.fetchall()
+
+
+def assert_matches_sql(result: Result, sql: str, folder: str) -> None:
+    """A result has the columns, types and rows of the SQL. Only sums of doubles may be inexact."""
+    columns, expected = query_tables(sql, folder)
     assert [(n, _DUCKDB_TYPES.get(kind, kind.upper())) for n, kind in result.dtypes] == columns
 
-    inexact = [place for place, name in enumerate(result.columns) if name in _SUMS_OF_DOUBLES]
+    inexact = [place for place, (name, _) in enumerate(columns) if name in _SUMS_OF_DOUBLES]
 
     def exact_part(row) -> tuple:
         return tuple(value for place, value in enumerate(row) if place not in inexact)
 
-    actual = result.collect()
-    found, wanted = bag(map(exact_part, actual)), bag(map(exact_part, expected))
+    found, wanted = bag(map(exact_part, result.rows)), bag(map(exact_part, expected))
     surplus, missing = list(found - wanted)[:3], list(wanted - found)[:3]
     assert not surplus and not missing, f"surplus rows: {surplus}, missing rows: {missing}"
     for place in inexact:
         values = {exact_part(row): row[place] for row in expected}
-        for row in actual:
+        for row in result.rows:
             ours, theirs = row[place], values[exact_part(row)]
             assert ours == theirs or math.isclose(ours, theirs, rel_tol=1e-12, abs_tol=1e-7), row
