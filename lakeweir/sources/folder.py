@@ -50,8 +50,10 @@ class FileSelection:
             if named:
                 paths = sorted(storage.literal(file.file_path) for file in named)
                 return reader.load(paths).selectExpr(*columns)
-            just_before = F.min("modified_at") - F.expr("INTERVAL 1 SECOND")
-            since = self.files.agg(just_before).first()[0].isoformat(timespec="seconds")
+            # Spark shifts file times by the session's zone before it compares them, so the filter
+            # gets a day to spare. The join below makes the choice exact.
+            day_before = F.min("modified_at") - F.expr("INTERVAL 1 DAY")
+            since = self.files.agg(day_before).first()[0].isoformat(timespec="seconds")
             reader = reader.options(recursiveFileLookup=True, modifiedAfter=f"{since}Z")
             rows = reader.load(self.root).selectExpr(*columns, "_metadata.file_path AS _file")
         chosen = self.files.selectExpr("file_id AS _file")
