@@ -2,13 +2,15 @@
 
 from lakeweir.errors import LoadError
 from lakeweir.operators.latest import latest_per_key
-from lakeweir.operators.merge import Clause, Merge, insert_new, merge_rows, upsert
+from lakeweir.operators.merge import Clause, Merge, insert_new, upsert
+from lakeweir.operators.outcomes import merge_rows
 from lakeweir.plans.builder import build_job, run_spec
 from lakeweir.plans.job import Job, Target
 from lakeweir.plans.spec import JobSpec
 from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.table import Table
 from lakeweir.sinks.warehouse import Warehouse
+from lakeweir.streaming.jobs import stream_job
 
 __all__ = [
     "Clause",
@@ -25,5 +27,6 @@ __all__ = [
     "latest_per_key",
     "merge_rows",
     "run_spec",
+    "stream_job",
     "upsert",
 ]

@@ -1,4 +1,4 @@
-"""Run a load job from the command line: ``python -m lakeweir SPEC``."""
+"""Run a load job, or look after its table, from the command line: ``python -m lakeweir SPEC``."""
 
 from __future__ import annotations
 
@@ -11,29 +11,57 @@ from pyspark.sql import SparkSession
 
 from lakeweir.functions.paths import scheme_of
 from lakeweir.plans.builder import build_job
+from lakeweir.plans.job import Job
 from lakeweir.plans.spec import JobSpec
 from lakeweir.sinks.warehouse import Warehouse
+from lakeweir.streaming.jobs import stream_job
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job once, or until its backlog is empty. Any error ends the process with it."""
-    parser = argparse.ArgumentParser(prog="lakeweir", description="Run a load job.")
-    parser.add_argument("spec", help="path or URI of the job's JSON spec")
-    parser.add_argument("--warehouse", help="root of folder tables [spark.sql.warehouse.dir]")
-    parser.add_argument("--catch-up", action="store_true", help="run until nothing is pending")
-    options = parser.parse_args(arguments)
+    """Do what the arguments ask for. Any error ends the process with it."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lakeweir").setLevel(logging.INFO)
 
     spec = _load_spec(options.spec)
     spark = SparkSession.builder.config(map=dict(spec.spark)).getOrCreate()
-    job = build_job(spec, Warehouse(spark, options.warehouse))
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.stream is not None:
+        stream_job(spec, warehouse, every=options.stream).awaitTermination()
+        return
+
+    job = build_job(spec, warehouse)
     if options.catch_up:
         print(f"Loaded {job.catch_up()} batches.")
-    elif (run := job.run()) is None:
-        print("Nothing is pending.")
-    elif job.target is None:
-        run.preview().show()
+    elif options.history:
+        job.folder_table.history().orderBy("snapshot_id", ascending=False).show(truncate=False)
+    elif options.compact:
+        print(f"Compacted to version {job.folder_table.compact()}.")
+    elif options.roll_back is not None:
+        job.roll_back(options.roll_back)
+    else:
+        _run_once(job)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lakeweir", description="Run a load job once.")
+    parser.add_argument("spec", help="path or URI of the job's JSON spec")
+    parser.add_argument("--warehouse", help="root of folder tables [spark.sql.warehouse.dir]")
+    instead = parser.add_argument_group("instead of one run").add_mutually_exclusive_group()
+    instead.add_argument("--catch-up", action="store_true", help="run until nothing is pending")
+    instead.add_argument(
+        "--stream",
+        nargs="?",
+        const="",
+        metavar="INTERVAL",
+        help="run as a stream, every INTERVAL (such as '1 minute') or until no file is left",
+    )
+    instead.add_argument("--history", action="store_true", help="show the target's last versions")
+    instead.add_argument("--compact", action="store_true", help="rewrite the target's files")
+    instead.add_argument(
+        "--roll-back", type=int, metavar="VERSION", help="undo the job's runs after VERSION"
+    )
+    return parser
 
 
 def _load_spec(path: str) -> JobSpec:
@@ -44,5 +72,13 @@ def _load_spec(path: str) -> JobSpec:
         return JobSpec.load(reader, path)
 
 
+def _run_once(job: Job) -> None:
+    run = job.run()
+    if run is None:
+        print("Nothing is pending.")
+    elif job.target is None:
+        run.preview().show()
+
+
 if __name__ == "__main__":
     main()

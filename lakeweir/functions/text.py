@@ -11,6 +11,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INT_RANGE = (-(2**31), 2**31 - 1)
+
 _INTEGER = r"-?[0-9]+"
 _NUMBER = _INTEGER + r"(?:\.[0-9]+)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"

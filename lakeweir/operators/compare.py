@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import all_present, quote, quoted
-from lakeweir.operators.merge import AFTER, BEFORE, DELETE, Merge
+from lakeweir.operators.merge import DELETE, Merge
+from lakeweir.operators.outcomes import AFTER, BEFORE, BoundMerge, fields_of
 from lakeweir.schemas.conform import select_columns
 
 _CHANGE_COUNTS = ("inserted", "updated", "deleted", "moved_out", "moved_in")
@@ -54,8 +55,8 @@ def merge_effects(
     An updated row that changed partition counts as ``moved_out`` of one and ``moved_in`` to the
     other, not as ``updated``.
     """
-    merge = rule.bind(batch, before.schema)
-    old, new = (F.struct(*[F.col(side)[name].alias(name) for name in by]) for side in (BEFORE, AFTER))
+    merge = BoundMerge(rule, rule.source_rows(batch), before.schema)
+    old, new = fields_of(BEFORE, by), fields_of(AFTER, by)
 
     def event(place: Column, name: str) -> Column:
         return F.struct(place.alias("place"), F.lit(name).alias("event"))

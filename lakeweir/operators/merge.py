@@ -1,36 +1,17 @@
-"""``MERGE INTO`` as joins.
-
-A :class:`Merge` states the rule, and :meth:`Merge.bind` ties it to a batch. The merged table is
-
-    target LEFT JOIN source      with the matched clauses applied
-    UNION ALL
-    source ANTI JOIN target keys with the insert clauses applied
-
-rather than one full outer join. Spark can neither broadcast into a full outer join nor split
-its skewed partitions, and can do both for these two.
-"""
+"""The rules of merges: ``MERGE INTO`` as data, and the common rules ready-made."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructType
+from pyspark.sql import DataFrame
 
-from lakeweir.errors import MergeError
 from lakeweir.functions.columns import quote, quoted, same_key
 from lakeweir.operators.latest import latest_per_key
-from lakeweir.schemas.conform import conversion
 
 UPDATE, DELETE, INSERT = "update", "delete", "insert"
-BEFORE, AFTER = "before", "after"
-
-_MATCHED, _CLAUSE = "_matched", "_clause"
-_COLUMNS_EQUAL = re.compile(r"\s*(\w+)\.(\w+)\s*(?:=|<=>)\s*(\w+)\.(\w+)\s*")
 
 
 @dataclass(frozen=True)
@@ -67,9 +48,21 @@ class Merge:
         """The rows of a batch that take part in the merge."""
         return self.using(batch) if self.using else batch
 
-    def bind(self, batch: DataFrame, schema: StructType) -> BoundMerge:
-        """Tie the rule to a batch and to the columns of the target."""
-        return BoundMerge(self, self.source_rows(batch), schema)
+    @property
+    def only_inserts(self) -> bool:
+        """Whether no clause can touch a stored row."""
+        return not self.matched and not self.not_matched_by_source
+
+    @property
+    def changes_exactly_the_matches(self) -> bool:
+        """Whether every matched row is updated or deleted, and no other."""
+        has_catch_all = any(clause.condition is None for clause in self.matched)
+        return has_catch_all and not self.not_matched_by_source
+
+    @property
+    def reads_matches(self) -> bool:
+        """False if it does not matter which source row, or how many, a target row matches."""
+        return list(self.matched) not in ([], [Clause(DELETE)])
 
 
 def upsert(
@@ -115,230 +108,8 @@ def insert_new(keys: Sequence[str], order_by: Sequence[str]) -> Merge:
     )
 
 
-def replace_keys(keys: Sequence[str], marker: str) -> Merge:
-    """Replace all rows of some keys by any number of new rows.
-
-    The batch holds the new rows, and for each key one more row in which ``marker`` is null. That
-    row deletes what the key had, so the column must be filled in all others.
-    """
-    is_marker = f"source.{quote(marker)} IS NULL"
-    return Merge(
-        on=f"{same_key('target', 'source', keys)} AND {is_marker}",
-        matched=[Clause(DELETE)],
-        not_matched=[Clause(INSERT, condition=f"NOT {is_marker}")],
-    )
-
-
-def merge_rows(target: DataFrame, batch: DataFrame, merge: Merge) -> DataFrame:
-    """The rows that the target would hold after the merge."""
-    bound = merge.bind(batch, target.schema)
-    bound.check_matches(target)
-    return surviving(bound.outcomes(target)).unionByName(bound.inserts(target))
-
-
-def surviving(outcomes: DataFrame) -> DataFrame:
-    """The rows that a frame of outcomes leaves in the table."""
-    return outcomes.where(~F.col("action").eqNullSafe(DELETE)).select(f"{AFTER}.*")
-
-
-@dataclass(frozen=True)
-class BoundMerge:
-    """A merge of given source rows, ready to be applied to a target or to any part of one.
-
-    An *outcome* is a target row as ``action`` (update, delete, or null if the row stays) with
-    the structs ``before`` and ``after``. Spark reads only the fields that a caller selects.
-    """
-
-    rule: Merge
-    source: DataFrame
-    schema: StructType
-
-    @property
-    def keys(self) -> list[str]:
-        """The target columns named in the join condition. Rows equal in these match alike."""
-        on = self.rule.on.replace("``", "`")
-        return [
-            name
-            for name in self.schema.names
-            if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", on, re.IGNORECASE)
-        ]
-
-    @property
-    def only_inserts(self) -> bool:
-        """Whether no clause can touch a stored row."""
-        return not self.rule.matched and not self.rule.not_matched_by_source
-
-    @property
-    def changes_exactly_the_matches(self) -> bool:
-        """Whether every matched row is updated or deleted, and no other."""
-        has_catch_all = any(clause.condition is None for clause in self.rule.matched)
-        return has_catch_all and not self.rule.not_matched_by_source
-
-    def check_matches(self, target: DataFrame) -> None:
-        """Refuse the merge if two source rows compete for one target row."""
-        if self.rule.unique_source or not self._reads_matches or self._has_unique_join_key():
-            return
-        pairs = self._join(self.matched_keys(target), "inner")
-        key = [f"{quote(self.rule.target_alias)}.{name}" for name in quoted(self.keys)]
-        counts = pairs.groupBy(*key).agg(F.count("*").alias("source_rows"))
-        if clashes := counts.where("source_rows > 1").take(1):
-            raise MergeError(f"several source rows match one target row: {clashes[0].asDict()}")
-
-    def matched_keys(self, target: DataFrame) -> DataFrame:
-        """The :attr:`keys` of the target rows that have a match, each once."""
-        # With a small source Spark filters first and then drops repeats, so the target is not
-        # shuffled. With a large one, dropping repeats first flattens the target's hot keys.
-        return self._join(target.select(*quoted(self.keys)).distinct(), "semi")
-
-    def outcomes(self, target: DataFrame) -> DataFrame:
-        """The outcome of every target row."""
-        if self.rule.not_matched_by_source or not self._reads_matches:
-            return self._of_matched(target).unionByName(self._of_unmatched(target))
-        return self._decide(self._join(target, "left"), self.rule.matched, only_where=_MATCHED)
-
-    def candidates(self, target: DataFrame) -> DataFrame:
-        """The outcome of every target row that a clause applies to or could have applied to."""
-        if self.rule.not_matched_by_source:
-            return self.outcomes(target)
-        return self._of_matched(target)
-
-    def changes(self, target: DataFrame) -> DataFrame:
-        """The outcome of every target row that is updated or deleted."""
-        return self.candidates(target).where("action IS NOT NULL")
-
-    def inserts(self, target: DataFrame) -> DataFrame:
-        """The rows that are inserted. Only the key columns of the target are read."""
-        matches = self.matched_keys(target).alias(self.rule.target_alias)
-        source = self.source.alias(self.rule.source_alias)
-        unmatched = source.join(matches, F.expr(self.rule.on), "anti")
-        decided = self._decide(unmatched, self.rule.not_matched, has_target=False)
-        return decided.where("action IS NOT NULL").select(f"{AFTER}.*")
-
-    def change_feed(self, target: DataFrame) -> DataFrame:
-        """The rows that the merge adds and takes away, told apart by ``change_type``.
-
-        An update gives a ``before`` and an ``after`` row, unless it changes no value.
-        """
-        is_update = F.col("action") == UPDATE
-        images = F.when(is_update, F.array(_image(BEFORE, BEFORE), _image(AFTER, AFTER)))
-        changed = (
-            self.changes(target)
-            .where(~is_update | ~F.col(BEFORE).eqNullSafe(F.col(AFTER)))
-            .select(F.inline(images.otherwise(F.array(_image(DELETE, BEFORE)))))
-            .select("change_type", "image.*")
-        )
-        return changed.unionByName(self.inserts(target).withColumn("change_type", F.lit(INSERT)))
-
-    @property
-    def _reads_matches(self) -> bool:
-        """False if it does not matter which source row, or how many, a target row matches."""
-        return list(self.rule.matched) not in ([], [Clause(DELETE)])
-
-    def _has_unique_join_key(self) -> bool:
-        """Whether the source alone rules out a double match, which saves a pass over the target.
-
-        That is so if the condition only equates columns, and no two source rows agree in them.
-        """
-        types = {
-            (alias.lower(), field.name.lower()): field.dataType
-            for alias, schema in [
-                (self.rule.target_alias, self.schema),
-                (self.rule.source_alias, self.source.schema),
-            ]
-            for field in schema
-        }
-        join_key = []
-        for part in re.split(r"\band\b", self.rule.on.lower().replace("`", "")):
-            if not (equal := _COLUMNS_EQUAL.fullmatch(part)):
-                return False
-            left, right = equal.group(1, 2), equal.group(3, 4)
-            if left[0] == right[0] or not _compare_exactly(types.get(left), types.get(right)):
-                return False
-            join_key.append(left[1] if left[0] == self.rule.source_alias.lower() else right[1])
-        counts = self.source.groupBy(*quoted(join_key)).agg(F.count("*").alias("_copies"))
-        return counts.where("_copies > 1").isEmpty()
-
-    def _join(self, target: DataFrame, how: str) -> DataFrame:
-        source = self.source.withColumn(_MATCHED, F.lit(True)).alias(self.rule.source_alias)
-        return target.alias(self.rule.target_alias).join(source, F.expr(self.rule.on), how)
-
-    def _of_matched(self, target: DataFrame) -> DataFrame:
-        matches = self._join(target, "inner" if self._reads_matches else "semi")
-        return self._decide(matches, self.rule.matched)
-
-    def _of_unmatched(self, target: DataFrame) -> DataFrame:
-        return self._decide(self._join(target, "anti"), self.rule.not_matched_by_source)
-
-    def _decide(
-        self,
-        rows: DataFrame,
-        clauses: Sequence[Clause],
-        *,
-        only_where: str = "true",
-        has_target: bool = True,
-    ) -> DataFrame:
-        """Turn joined rows into outcomes, by the first clause that holds for each."""
-        before = {
-            field.name: f"{quote(self.rule.target_alias)}.{quote(field.name)}"
-            if has_target
-            else f"CAST(NULL AS {field.dataType.simpleString()})"
-            for field in self.schema
-        }
-        assigned = [self._assignments(rows, clause) for clause in clauses]
-        after = {
-            name: _by_clause([values.get(name) for values in assigned], otherwise=stored)
-            for name, stored in before.items()
-        }
-        action = _by_clause([f"'{clause.action}'" for clause in clauses], otherwise="string(NULL)")
-        tests = [f"{only_where} AND ({clause.condition or 'true'})" for clause in clauses]
-        first_that_holds = _case(zip(tests, range(len(tests))), otherwise="int(NULL)")
-        return rows.withColumn(_CLAUSE, F.expr(first_that_holds)).selectExpr(
-            f"{action} AS action", f"{_struct(before)} AS {BEFORE}", f"{_struct(after)} AS {AFTER}"
-        )
-
-    def _assignments(self, rows: DataFrame, clause: Clause) -> dict[str, str]:
-        """The values that a clause sets, converted to the types of their columns."""
-        if clause.action == DELETE:
-            return {}
-        source = quote(self.rule.source_alias)
-        values = clause.values or {name: f"{source}.{quote(name)}" for name in self.schema.names}
-        declared = {field.name.lower(): field for field in self.schema}
-        if unknown := [name for name in values if name.lower() not in declared]:
-            raise MergeError(f"the merge sets columns that the target lacks: {unknown}")
-        fields = [declared[name.lower()] for name in values]
-        results = rows.selectExpr(*values.values()).schema
-        return {
-            field.name: conversion(f"({value})", result.dataType, field)
-            for field, value, result in zip(fields, values.values(), results)
-        }
-
-
-def _compare_exactly(left: DataType | None, right: DataType | None) -> bool:
-    """False if a cast could make two different values of one side equal one of the other."""
-    both_integers = isinstance(left, IntegralType) and isinstance(right, IntegralType)
-    return both_integers or (left is not None and left == right)
-
-
 def _is_newer(version: Sequence[str]) -> str:
     stored = [f"target.{name}" for name in quoted(version)]
     incoming = [f"source.{name}" for name in quoted(version)]
     has_none = " AND ".join(f"{column} IS NULL" for column in stored)
     return f"({has_none}) OR struct({', '.join(incoming)}) > struct({', '.join(stored)})"
-
-
-def _case(branches: Iterable[tuple[str, object]], otherwise: str) -> str:
-    whens = " ".join(f"WHEN {test} THEN {value}" for test, value in branches)
-    return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
-
-
-def _by_clause(values: Sequence[str | None], otherwise: str) -> str:
-    numbered = [(f"{_CLAUSE} = {number}", value) for number, value in enumerate(values) if value]
-    return _case(numbered, otherwise)
-
-
-def _struct(fields: Mapping[str, str]) -> str:
-    return f"struct({', '.join(f'{value} AS {quote(name)}' for name, value in fields.items())})"
-
-
-def _image(change_type: str, row: str) -> Column:
-    return F.struct(F.lit(change_type).alias("change_type"), F.col(row).alias("image"))

@@ -17,12 +17,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import quoted
+from lakeweir.functions.columns import quote, quoted, same_key
 
 SLICE_ROWS = 50_000
 MAX_CUTS = 100_000
 
-_GROUP, _CUTS, _SLICE, _IS_CUT, _CARRY = "_group", "_cuts", "_slice", "_is_cut", "_carry"
+_GROUP, _CUTS, _POSITION, _SLICE, _CARRY = "_group", "_cuts", "_position", "_slice", "_carry"
+_SIGN_BIT = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,7 @@ class SlicedWindow:
     keys: Sequence[str]
     order_by: Sequence[str]
     is_sliced: bool
+    is_shuffled: bool = False
 
     @classmethod
     def over(
@@ -92,7 +94,7 @@ class SlicedWindow:
 
     def result(self) -> DataFrame:
         """The rows with the columns that were added."""
-        return self.rows.drop(_GROUP, _SLICE, _IS_CUT)
+        return self.rows.drop(_GROUP, _SLICE)
 
     def _running(
         self, name: str, value: Column, aggregate: Callable, combine: Callable, descending: bool
@@ -114,33 +116,27 @@ class SlicedWindow:
         self, name: str, local: Column, summary: Column, carry: Column, combine: Callable
     ) -> SlicedWindow:
         """Add ``combine(local, carry)``, where ``carry`` is a window over slice summaries."""
-        rows = self.rows.withColumn(name, local)
         if not self.is_sliced:
-            return replace(self, rows=rows)
+            return replace(self, rows=self.rows.withColumn(name, local))
         # Only groups with a cut are summarised, which makes at most 2 * MAX_CUTS rows.
         carries = (
-            self.rows.where(_IS_CUT)
-            .groupBy(*self._slice_id)
+            self.rows.where(F.isnotnull(_GROUP))
+            .groupBy(_SLICE, _GROUP)
             .agg(summary.alias(_CARRY))
-            .withColumn(_CARRY, carry)
+            .select(_SLICE, carry.alias(_CARRY))
         )
-        # The window has partitioned the rows by slice, so this join does not shuffle them again.
-        joined = rows.join(carries, self._slice_id, "left")
+        rows = self.rows if self.is_shuffled else self.rows.repartition(_SLICE)
+        joined = rows.withColumn(name, local).join(carries, _SLICE, "left")
         combined = joined.withColumn(name, combine(F.col(name), F.col(_CARRY)))
-        return replace(self, rows=combined.drop(_CARRY))
-
-    @property
-    def _slice_id(self) -> list[str]:
-        return [_GROUP, _SLICE] if self.keys else [_SLICE]
+        return replace(self, rows=combined.drop(_CARRY), is_shuffled=True)
 
     def _within(self, descending: bool) -> WindowSpec:
-        group = self._slice_id if self.is_sliced else quoted(self.keys)
+        group = [_SLICE, _GROUP, *self.keys] if self.is_sliced else self.keys
         direction = F.desc if descending else F.asc
-        return Window.partitionBy(*group).orderBy(*map(direction, quoted(self.order_by)))
+        return Window.partitionBy(*quoted(group)).orderBy(*map(direction, quoted(self.order_by)))
 
     def _across(self, descending: bool) -> WindowSpec:
-        group = [_GROUP] if self.keys else []
-        return Window.partitionBy(*group).orderBy(F.desc(_SLICE) if descending else F.asc(_SLICE))
+        return Window.partitionBy(_GROUP).orderBy(F.desc(_SLICE) if descending else F.asc(_SLICE))
 
 
 def _plus(left: Column, right: Column) -> Column:
@@ -150,25 +146,40 @@ def _plus(left: Column, right: Column) -> Column:
 def _slice(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], spacing: int, most_cuts: int
 ) -> DataFrame:
-    """Give each row the number of its group's cut points that lie at or before it."""
-    position = F.struct(*quoted(order_by))
+    """Give each row the number of its slice, and in a group with cuts, that of the group's first.
+
+    The slices of groups with cuts are numbered from 0, in order. The other groups stay whole and
+    get a negative hash of their key, which several may share.
+    """
+    position = F.struct(*quoted(order_by)) if len(order_by) > 1 else F.col(quote(order_by[0]))
+    rows = rows.withColumn(_POSITION, position)
     identity = quoted([*keys, *order_by])
     # Hashing twice keeps runs of consecutive numbers from being picked in a pattern.
     lot = F.xxhash64(F.xxhash64(*identity))
     sample = rows.where(F.pmod(lot, F.lit(spacing)) == 0).orderBy(lot, *identity).limit(most_cuts)
-    cuts = F.sort_array(F.collect_set(position)).alias(_CUTS)
-    if keys:
-        group = F.struct(*quoted(keys)).alias(_GROUP)
-        # At most MAX_CUTS keys and positions, whatever the size of the input.
-        cuts_per_group = F.broadcast(sample.groupBy(group).agg(cuts))
-        rows = rows.select("*", group).join(cuts_per_group, _GROUP, "left")
-    else:
-        rows = rows.withColumn(_CUTS, sample.agg(cuts).scalar())
+    rows = _with_cuts(rows, sample, keys)
 
     # A binary search, unrolled so that it stays in generated code and never copies the cuts.
     rows = rows.withColumn(_SLICE, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        is_passed = F.get(_CUTS, further - 1) <= position
-        rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
-    return rows.withColumn(_IS_CUT, F.col(_CUTS).isNotNull()).drop(_CUTS)
+        further = f"{_SLICE} + {1 << bit}"
+        is_passed = f"get({_CUTS}, {further} - 1) <= {_POSITION}"
+        rows = rows.withColumn(_SLICE, F.expr(f"if({is_passed}, {further}, {_SLICE})"))
+
+    whole = F.xxhash64(F.lit(0), *quoted(keys)).bitwiseOR(_SIGN_BIT)
+    number = F.coalesce(F.col(_GROUP) + F.col(_SLICE), whole)
+    return rows.withColumn(_SLICE, number).drop(_CUTS, _POSITION)
+
+
+def _with_cuts(rows: DataFrame, sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row its group's sampled positions, in order, and the number of its first slice."""
+    cuts = F.sort_array(F.collect_set(_POSITION)).alias(_CUTS)
+    if not keys:
+        return rows.withColumns({_CUTS: sample.agg(cuts).scalar(), _GROUP: F.lit(0)})
+    # The sample has at most MAX_CUTS rows, whatever the size of the input.
+    slices = F.size(_CUTS) + 1
+    first_slice = F.sum(slices).over(Window.orderBy("_key")) - slices
+    groups = sample.groupBy(F.struct(*quoted(keys)).alias("_key")).agg(cuts)
+    same_group = F.expr(same_key("rows", "_key", keys, null_safe=True))
+    numbered = F.broadcast(groups.withColumn(_GROUP, first_slice))
+    return rows.alias("rows").join(numbered, same_group, "left").drop("_key")

@@ -31,6 +31,7 @@ from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sources.archive import ArchiveStore
 from lakeweir.sources.files import FileSource
 from lakeweir.sources.ledger import LAST_TIME
+from lakeweir.sources.tables import LAST_SNAPSHOT
 
 
 def table_merge_job(spark: SparkSession, data_dir: str, runs: Schedule = TWO_RUNS) -> DataFrame:
@@ -54,9 +55,13 @@ def table_append_job(spark: SparkSession, data_dir: str, runs: Schedule = TWO_RU
 
 
 def table_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the invoice summary with one made from the whole current source table."""
+    """Replace the invoice summary with one made from the whole current source table.
+
+    The job is in full mode, so it reads the table although its checkpoint is up to date.
+    """
     source = OrderFeed(spark, data_dir).source_table()
     job = OrderLake(spark).job("invoice_summary", sources={"bronze_orders": source})
+    job.checkpoint.save({LAST_SNAPSHOT: source.current_snapshot()})
     job.run()
     return target_rows(job)
 

@@ -76,7 +76,11 @@ class OrderLake:
         sources: Mapping[str, VersionedTable] | None = None,
         **variables: Any,
     ) -> Job:
-        """The job of a spec in ``conf/jobs``, with its ``${variables}`` filled in."""
+        """The job of a :meth:`spec`, reading its landing folder unless given an ``archive``."""
+        return build_job(self.spec(name, **variables), self.warehouse(sources), archive)
+
+    def spec(self, name: str, **variables: Any) -> JobSpec:
+        """A spec in ``conf/jobs``, with its ``${variables}`` filled in."""
         values = {
             "conf": f"file://{CONF}",
             "csv_landing": self.csv_landing,
@@ -87,8 +91,7 @@ class OrderLake:
         template = json.loads((CONF / "jobs" / f"{name}.json").read_text("utf-8"))
         text = json.dumps(_fill_in(template, values))
         own_schemes = [scheme_of(values[key]) for key in ("csv_landing", "parquet_landing")]
-        spec = JobSpec.parse(text, (*LANDING_SCHEMES, *own_schemes))
-        return build_job(spec, self.warehouse(sources), archive)
+        return JobSpec.parse(text, (*LANDING_SCHEMES, *own_schemes))
 
 
 def target_rows(job: Job) -> DataFrame:

@@ -23,6 +23,11 @@ class Checkpoint:
         """Where a file job keeps the list of files that it has read."""
         return f"{self.path}.ledger"
 
+    @property
+    def stream_folder(self) -> str:
+        """Where Spark keeps the position instead, if the job runs as a stream."""
+        return f"{self.path}.stream"
+
     def load(self) -> Position:
         """The stored position, empty before the first run.
 
@@ -32,6 +37,8 @@ class Checkpoint:
         try:
             position = json.loads(storage.read_text(self.spark, self.path))
         except FileNotFoundError:
+            if storage.exists(self.spark, self.stream_folder):
+                raise CheckpointError(f"{self.path} belongs to a stream") from None
             return {}
         except ValueError as error:
             raise CheckpointError(f"{self.path} is not valid JSON: {error}") from error

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import all_present, quoted
 from lakeweir.operators.latest import latest_per_key
-from lakeweir.operators.merge import replace_keys
 from lakeweir.operators.versions import version_periods
 from lakeweir.sinks.definition import MERGE_ON_READ, TableDefinition
 from lakeweir.sinks.table import Table
@@ -41,16 +40,18 @@ class VersionHistory:
         """Take in a batch. Changes without a whole key or without a time are dropped."""
         moment = [*self.keys, self.time]
         batch = batch.where(all_present(moment))
-        self.journal.create_if_missing(TableDefinition(batch.schema)).append(batch)
-
-        touched = batch.select(*quoted(self.keys)).distinct()
-        known = self.journal.read().join(touched, list(self.keys), "semi")
-        with staged(latest_per_key(known, moment, self.tie_breakers)) as changes:
-            is_delete = F.expr(self.delete_when)
+        version = self.journal.create_if_missing(TableDefinition(batch.schema)).append(batch)
+        arrived = self.journal.read_appended(version - 1, version)
+        # Staged, the keys are a plain scan, so Spark can split a hot key in the join with them.
+        with staged(arrived.select(*quoted(self.keys)).distinct()) as touched:
+            earlier = self.journal.read(version - 1).join(touched, list(self.keys), "semi")
+            known = latest_per_key(arrived.unionByName(earlier), moment, self.tie_breakers)
+            self._replace_versions(touched, known)
+
+    def _replace_versions(self, touched: DataFrame, known: DataFrame) -> None:
+        columns = quoted([*self.keys, self.time, *self.values])
+        with staged(known.selectExpr(*columns, f"({self.delete_when}) AS _is_delete")) as changes:
+            is_delete = F.col("_is_delete")
             periods = version_periods(changes, self.keys, self.time, self.values, is_delete)
-            if self.versions.exists():
-                replacements = periods.unionByName(touched, allowMissingColumns=True)
-                self.versions.merge(replacements, replace_keys(self.keys, marker="valid_from"))
-            else:
-                definition = TableDefinition(periods.schema, table_type=MERGE_ON_READ)
-                self.versions.create(definition, periods)
+            definition = TableDefinition(periods.schema, table_type=MERGE_ON_READ)
+            self.versions.create_if_missing(definition).overwrite_keys(touched, periods)

@@ -95,6 +95,14 @@ class Job:
     commit_checkpoint: bool = True
     quarantine_table: Table | None = None
 
+    @property
+    def folder_table(self) -> Table:
+        """The target, for the upkeep that a catalog does itself for its own tables."""
+        table = self.target and self.target.table
+        if not isinstance(table, Table):
+            raise TableError("the job does not write to a folder table")
+        return table
+
     def run(self) -> Run | None:
         """Load the next batch. With nothing to load, write nothing and return None."""
         return next(self._runs(), None)
@@ -109,9 +117,7 @@ class Job:
         The table and the checkpoint go back together: if the process dies between the two, the
         next start finds the receipt and finishes the step.
         """
-        table, writer = self.target and self.target.table, self.checkpoint.path
-        if not isinstance(table, Table):
-            raise TableError("only a job that writes to a folder table can be rolled back")
+        table, writer = self.folder_table, self.checkpoint.path
         kept = table.receipt(writer, snapshot)
         later = (table.receipt(writer, n) for n in range(snapshot, table.current_snapshot() + 1))
         undone = next((note for note in later if note != kept), None)

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 
 from lakeweir.errors import LoadError, SpecError
-from lakeweir.operators.bounded import SMALL_ROWS, collect_if_small, constant_rows
+from lakeweir.operators.bounded import constant_rows
 from lakeweir.plans.job import Job
 
 logger = logging.getLogger(__name__)
@@ -36,12 +36,13 @@ def run_registry(registry: DataFrame, build: Callable[[Row], Job], at_once: int
     refused for its spec, schema, checkpoint or merge does not hold up the others; any other
     failure is raised.
     """
-    entries = collect_if_small(registry)
-    if entries is None:
-        raise LoadError(f"one application runs at most {SMALL_ROWS} jobs; split the registry")
+    spark = registry.sparkSession
     with ThreadPoolExecutor(at_once) as pool:
-        outcomes = list(pool.map(partial(_run_entry, build), entries))
-    return constant_rows(registry.sparkSession, outcomes, _LAYOUT)
+        runs = [
+            pool.submit(inheritable_thread_target(spark)(_run_entry), build, entry)
+            for entry in registry.toLocalIterator()
+        ]
+    return constant_rows(spark, [run.result() for run in runs], _LAYOUT)
 
 
 def _run_entry(build: Callable[[Row], Job], entry: Row) -> _Outcome:

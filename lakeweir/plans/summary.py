@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lakeweir import storage
 from lakeweir.functions.columns import quote, quoted, same_key
-from lakeweir.operators.merge import AFTER, DELETE, INSERT, UPDATE, Clause, Merge
+from lakeweir.operators.merge import DELETE, INSERT, UPDATE, Clause, Merge
+from lakeweir.operators.outcomes import AFTER
 from lakeweir.sinks.commits import Receipt
 from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.table import Table

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from lakeweir.errors import SchemaError
 from lakeweir.functions.columns import quote, quoted, text_literal
+from lakeweir.functions.text import INT_RANGE
 from lakeweir.functions.times import to_utc
 from lakeweir.schemas.avro import DeclaredSchema
 
@@ -60,7 +61,7 @@ def conform(rows: DataFrame, schema: T.StructType, *, keep: Sequence[str] = ())
     for field in schema:
         found = actual.get(field.name.lower())
         value = F.col(quote(found.name)) if found else F.lit(None)
-        converted = value.try_cast(field.dataType)
+        converted = _try_cast(value, found.dataType if found else T.NullType(), field.dataType)
         columns.append(converted.alias(field.name))
         if found and field.dataType not in (found.dataType, T.StringType()):
             losses.append(value.isNotNull() & converted.isNull())
@@ -109,6 +110,13 @@ def _fields_by_name(rows: DataFrame) -> dict[str, T.StructField]:
     return {field.name.lower(): field for field in rows.schema}
 
 
+def _try_cast(value: Column, actual: T.DataType, wanted: T.DataType) -> Column:
+    """``try_cast`` throws and catches an exception per overflow, so test the common one first."""
+    if (actual, wanted) == (T.LongType(), T.IntegerType()):
+        value = F.when(value.between(*INT_RANGE), value)
+    return value.try_cast(wanted)
+
+
 def _count_true(conditions: Sequence[Column]) -> Column:
     return sum((condition.cast("int") for condition in conditions), F.lit(0))
 

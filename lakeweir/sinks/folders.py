@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lakeweir import storage
+from lakeweir import storage, tuning
 from lakeweir.functions.columns import quoted, same_key
 from lakeweir.functions.times import to_utc
 from lakeweir.operators.bounded import no_rows
@@ -68,7 +68,7 @@ class TableFolders:
         rows = self._scan_rows(commit.data, commit.definition)
         for columns in sorted({tuple(keys.columns) for keys in commit.retired}):
             folders = [keys for keys in commit.retired if tuple(keys.columns) == columns]
-            retired = self.read_keys(folders, commit.definition).alias("retired")
+            retired = self._scan_keys(folders, commit.definition).alias("retired")
             same = same_key("stored", "retired", columns, null_safe=True)
             is_outdated = F.expr(f"{same} AND stored._generation < retired._generation")
             rows = rows.alias("stored").join(retired, is_outdated, "anti")
@@ -78,10 +78,9 @@ class TableFolders:
         """The rows in some folders, as they were written."""
         return self._scan_rows(folders, definition).select(*quoted(definition.schema.names))
 
-    def read_keys(self, folders: Sequence[KeyFolder], definition: TableDefinition) -> DataFrame:
-        """The keys in some folders that have the same columns."""
-        fields = [definition.schema[name] for name in folders[0].columns]
-        return self._scan([keys.path for keys in folders], [*fields, _GENERATION, _WRITE])
+    def read_keys(self, folder: KeyFolder, definition: TableDefinition) -> DataFrame:
+        """The keys in a folder."""
+        return self._scan_keys([folder], definition).select(*quoted(folder.columns))
 
     def read_changes(self, paths: Sequence[str], definition: TableDefinition) -> DataFrame:
         """Stored change feeds, with ``commit_version`` and ``change_type``."""
@@ -93,7 +92,7 @@ class TableFolders:
     def listing(self) -> DataFrame:
         """Every stored file, needed or not, with the ``path`` of its write and its ``partition``."""
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        with storage.batched_listing(self._spark):
+        with tuning.batched_listing(self._spark):
             files = reader.load(storage.literal(self._table_path))
         return files.select(
             F.col("path").alias("file_path"),
@@ -116,11 +115,15 @@ class TableFolders:
         rows = self._scan(paths, [*definition.schema, _GENERATION, _WRITE, *labels])
         return rows.withColumns(partitions.values_from_labels(fields, paths))
 
+    def _scan_keys(self, folders: Sequence[KeyFolder], definition: TableDefinition) -> DataFrame:
+        fields = [definition.schema[name] for name in folders[0].columns]
+        return self._scan([keys.path for keys in folders], [*fields, _GENERATION, _WRITE])
+
     def _scan(self, paths: Sequence[str], fields: Sequence[StructField]) -> DataFrame:
         schema = StructType(list(fields))
         if not paths:
             return no_rows(self._spark, schema)
         area = paths[0].partition("/")[0]
         reader = self._spark.read.schema(schema).option("basePath", f"{self._table_path}/{area}")
-        with storage.batched_listing(self._spark):
+        with tuning.batched_listing(self._spark):
             return reader.parquet(*[storage.literal(f"{self._table_path}/{p}") for p in paths])

@@ -26,14 +26,15 @@ def label_columns(fields: Sequence[T.StructField]) -> list[str]:
     return [f"_part{level}" for level in range(len(fields))]
 
 
-def labels(fields: Sequence[T.StructField]) -> dict[str, Column]:
-    """The hidden label columns of a row."""
-    return dict(zip(label_columns(fields), map(_label, fields)))
+def labels(fields: Sequence[T.StructField], within: str | None = None) -> dict[str, Column]:
+    """The hidden label columns of a row, or of the row that is held ``within`` a struct."""
+    values = [F.col(within)[f.name] if within else F.col(quote(f.name)) for f in fields]
+    return dict(zip(label_columns(fields), map(_label, values, fields)))
 
 
-def partition_path(fields: Sequence[T.StructField]) -> Column:
+def partition_path(fields: Sequence[T.StructField], within: str | None = None) -> Column:
     """The relative folder of a row's partition; empty for an unpartitioned table."""
-    levels = [F.concat(F.lit(f"{name}="), label) for name, label in labels(fields).items()]
+    levels = [F.concat(F.lit(f"{name}="), label) for name, label in labels(fields, within).items()]
     return F.concat_ws("/", *levels)
 
 
@@ -53,8 +54,7 @@ def values_from_labels(
     }
 
 
-def _label(field: T.StructField) -> Column:
-    value = F.col(quote(field.name))
+def _label(value: Column, field: T.StructField) -> Column:
     if field.dataType == T.TimestampType():
         value = F.unix_micros(value)
     text = value.cast("string")

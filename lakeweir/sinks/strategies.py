@@ -1,7 +1,10 @@
-"""The two ways of storing the result of a merge.
+"""Storing the result of a merge.
 
-Each takes a draft of the next version, which still has the rows of the current one, writes what
-the merge needs and returns the draft with the merged rows.
+Copy-on-write rewrites the partitions that changed rows leave or enter. Merge-on-read retires the
+keys of the changed rows and writes only the rows that these keys have now. Inserts just add files.
+
+Each function takes a draft of the next version, which still has the rows of the current one, writes
+what the merge needs and returns the draft with the merged rows.
 """
 
 from __future__ import annotations
@@ -11,76 +14,142 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import quoted, same_key
-from lakeweir.operators.merge import AFTER, BEFORE, BoundMerge, surviving
+from lakeweir.functions.columns import same_key
+from lakeweir.operators.merge import INSERT
+from lakeweir.operators.outcomes import AFTER, BEFORE, BoundMerge, change_feed, fields_of, surviving
 from lakeweir.sinks.commits import Commit
 from lakeweir.sinks.folders import TableFolders
 from lakeweir.sinks.partitions import partition_path
+from lakeweir.tuning import is_small
+from lakeweir.workspace import staged
 
 
 def store_merge(folders: TableFolders, draft: Commit, merge: BoundMerge) -> Commit:
-    """Check a merge, then store it in the cheapest way that the table's type allows."""
-    target = folders.read(draft)
+    """Check a merge, then store it with the plan that suits the size of its inputs.
+
+    The cost of a small merge is its number of Spark stages, so it reads each input once. The cost
+    of a large one is what it shuffles and rewrites, so it first finds out what it can leave alone.
+    """
+    rule, target = merge.rule, folders.read(draft)
+    only_adds = rule.only_inserts or not draft.data
+    if only_adds and not draft.definition.change_feed and is_small(target):
+        return draft.adding(folders.write_rows(merge.inserts_beside(target), draft))
+
+    suits_one_join = merge.keys and rule.reads_matches and not rule.not_matched_by_source
+    if suits_one_join and is_small(target, merge.source):
+        return _store_from_one_join(folders, draft, merge, target)
+
+    with staged(merge.source) as source:
+        return store_in_passes(folders, draft, replace(merge, source=source), target)
+
+
+def store_in_passes(
+    folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
+) -> Commit:
+    """The plan for any size and skew. The source must give the same rows each time it is read."""
     if draft.data:
         merge.check_matches(target)
 
-    if merge.only_inserts or not draft.data:
-        merged = draft.adding(folders.write_rows(merge.inserts(target), draft))
+    if merge.rule.only_inserts or not draft.data:
+        kept, rows = draft, merge.inserts(target)
     elif draft.definition.merges_on_read and merge.keys:
-        merged = _merge_on_read(folders, draft, merge, target)
+        kept, rows = _merge_on_read(folders, draft, merge, target)
     else:
-        merged = _copy_on_write(folders, draft, merge, target)
+        kept, rows = _copy_on_write(folders, draft, merge, target)
 
-    if not draft.definition.change_feed:
-        return merged
-    return replace(merged, change_folder=folders.write_changes(merge.change_feed(target), draft))
+    if draft.definition.change_feed:
+        feed = change_feed(merge.changes(target), merge.inserts(target))
+        kept = replace(kept, change_folder=folders.write_changes(feed, draft))
+    return kept.adding(folders.write_rows(rows, kept))
 
 
 def _copy_on_write(
     folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
-) -> Commit:
-    """Rewrite the partitions that changed rows leave or enter. Inserts only add files."""
-    touched = _touched_partitions(merge.changes(target), draft) & draft.partitions
+) -> tuple[Commit, DataFrame]:
+    """The draft without the touched partitions, and the rows to add to it."""
+    touched = _touched_partitions(merge.changes(target), draft)
     part = target if touched == draft.partitions else folders.read(draft.only(touched))
-    inserts = merge.inserts(part if merge.changes_exactly_the_matches else target)
-    rows = surviving(merge.outcomes(part)).unionByName(inserts)
-    return draft.without(touched).adding(folders.write_rows(rows, draft))
+    inserts = merge.inserts(part if merge.rule.changes_exactly_the_matches else target)
+    return draft.without(touched), surviving(merge.outcomes(part)).unionByName(inserts)
 
 
 def _merge_on_read(
     folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
-) -> Commit:
-    """Retire the keys of the changed rows, and write the rows that these keys have now."""
-    keys = folders.write_keys(_changed_keys(merge, target), draft)
-    retired = folders.read_keys([keys], draft.definition)
-    if merge.changes_exactly_the_matches:
-        part, inserts = target, merge.inserts(retired)
+) -> tuple[Commit, DataFrame]:
+    """The draft without the changed keys, and the rows to add to it."""
+    if merge.rule.changes_exactly_the_matches:
+        kept, retired = _retire(folders, draft, merge.matched_keys(target))
+        part, inserts = target, merge.inserts_beside(retired)
     else:
-        same = F.expr(same_key("stored", "retired", merge.keys, null_safe=True))
-        part = target.alias("stored").join(retired.alias("retired"), same, "semi")
-        inserts = merge.inserts(target)
-    rows = surviving(merge.candidates(part)).unionByName(inserts)
-    draft = draft.retiring(keys)
-    return draft.adding(folders.write_rows(rows, draft))
+        kept, retired = _retire(folders, draft, _keys_of(merge.changes(target), merge))
+        part, inserts = _with_keys(target.alias(BEFORE), retired), merge.inserts(target)
+    return kept, surviving(merge.candidates(part)).unionByName(inserts)
 
 
-def _changed_keys(merge: BoundMerge, target: DataFrame) -> DataFrame:
-    if merge.changes_exactly_the_matches:
-        return merge.matched_keys(target)
+def _store_from_one_join(
+    folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
+) -> Commit:
+    definition, outcomes = draft.definition, merge.all_outcomes(target)
+    is_plain = not (definition.partition_by or definition.merges_on_read or definition.change_feed)
+    if is_plain and merge.rule.unique_source:
+        return draft.emptied().adding(folders.write_rows(surviving(outcomes), draft))
+
+    if not definition.change_feed:
+        needed = [*merge.keys, *(field.name for field in definition.partition_fields)]
+        outcomes = outcomes.withColumn(BEFORE, fields_of(BEFORE, needed))
+    with staged(outcomes) as decided:
+        stored = decided.where(f"action IS DISTINCT FROM '{INSERT}'")
+        # A target row with two matches has two outcomes.
+        if not merge.rule.unique_source and stored.count() > target.count():
+            merge.check_matches(target)
+        kept, replaced = _take_out(folders, draft, merge, stored)
+        inserts = surviving(decided.where(f"action = '{INSERT}'"))
+        if definition.change_feed:
+            feed = change_feed(stored.where("action IS NOT NULL"), inserts)
+            kept = replace(kept, change_folder=folders.write_changes(feed, draft))
+        return kept.adding(folders.write_rows(surviving(replaced).unionByName(inserts), kept))
+
+
+def _take_out(
+    folders: TableFolders, draft: Commit, merge: BoundMerge, outcomes: DataFrame
+) -> tuple[Commit, DataFrame]:
+    """Given the outcomes of all rows: the draft without those to be written anew, and theirs."""
+    changes = outcomes.where("action IS NOT NULL")
+    if draft.definition.merges_on_read:
+        kept, retired = _retire(folders, draft, _keys_of(changes, merge))
+        is_complete = merge.rule.changes_exactly_the_matches
+        return kept, changes if is_complete else _with_keys(outcomes, retired)
+    touched = _touched_partitions(changes, draft)
+    if touched != draft.partitions:
+        place = partition_path(draft.definition.partition_fields, within=BEFORE)
+        outcomes = outcomes.where(place.isin(sorted(touched)))
+    return draft.without(touched), outcomes
+
+
+def _retire(folders: TableFolders, draft: Commit, keys: DataFrame) -> tuple[Commit, DataFrame]:
+    """The draft without the rows of some keys, and these keys as they were stored."""
+    folder = folders.write_keys(keys, draft)
+    return draft.retiring(folder), folders.read_keys(folder, draft.definition)
+
+
+def _keys_of(changes: DataFrame, merge: BoundMerge) -> DataFrame:
     # Grouping by the struct does not lean on the join's partitioning, which would keep Spark from
     # splitting a hot key in the join.
-    key = F.struct(*[F.col(BEFORE)[name].alias(name) for name in merge.keys])
-    return merge.changes(target).select(key.alias("key")).distinct().select("key.*")
+    return changes.select(fields_of(BEFORE, merge.keys).alias("key")).distinct().select("key.*")
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``before`` columns hold one of the keys."""
+    is_listed = F.expr(same_key(BEFORE, "listed", keys.columns, null_safe=True))
+    return rows.join(keys.alias("listed"), is_listed, "semi")
 
 
 def _touched_partitions(changes: DataFrame, draft: Commit) -> set[str]:
-    """One folder name per partition, from a scan of just the columns that decide this."""
+    """The stored partitions that rows leave or enter, from just the columns that decide this."""
     fields = draft.definition.partition_fields
     if not fields:
         return set() if changes.isEmpty() else draft.partitions
-    old_and_new = [
-        F.struct(*[F.col(side)[field.name].alias(field.name) for field in fields])
-        for side in (BEFORE, AFTER)
-    ]
-    places = changes.select(F.inline(F.array(*old_and_new))).distinct()
-    return {row[0] for row in places.select(partition_path(fields)).collect()}
+    names = [field.name for field in fields]
+    old_and_new = F.array(fields_of(BEFORE, names), fields_of(AFTER, names))
+    places = changes.select(F.inline(old_and_new)).distinct().select(partition_path(fields))
+    return {place for (place,) in places.collect()} & draft.partitions

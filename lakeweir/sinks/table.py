@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 from dataclasses import replace
 from datetime import datetime
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +14,14 @@ from pyspark.sql.types import StructField, StructType
 
 from lakeweir.errors import CommitConflict, TableError
 from lakeweir.operators.bounded import constant_rows, no_rows
-from lakeweir.operators.merge import DELETE, INSERT, UPDATE, BoundMerge, Clause, Merge
+from lakeweir.operators.merge import DELETE, INSERT, UPDATE, Clause, Merge
+from lakeweir.operators.outcomes import BoundMerge
 from lakeweir.schemas.conform import fit_exactly
 from lakeweir.sinks import maintenance
 from lakeweir.sinks.commits import Commit, CommitLog, Receipt, RowFolder
 from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.folders import TableFolders
-from lakeweir.sinks.strategies import store_merge
-from lakeweir.workspace import staged
+from lakeweir.sinks.strategies import store_in_passes, store_merge
 
 COMMIT_ATTEMPTS = 20
 
@@ -126,19 +125,30 @@ class Table:
             "overwrite", rows, receipt, lambda draft, new: draft.without(new.partitions)
         )
 
+    def overwrite_keys(self, keys: DataFrame, rows: DataFrame) -> int:
+        """Replace all rows of some keys by any number of new rows, without reading the table.
+
+        The old rows stay in their files, hidden as by a merge-on-read merge, until a compaction.
+        """
+
+        def swap(draft: Commit) -> Commit:
+            schema = draft.definition.schema
+            if draft.data:
+                fitted = fit_exactly(keys, StructType([schema[name] for name in keys.columns]))
+                draft = draft.retiring(self.folders.write_keys(fitted, draft))
+            return draft.adding(self.folders.write_rows(fit_exactly(rows, schema), draft))
+
+        return self._commit("overwrite", None, swap)
+
     def merge(self, batch: DataFrame, rule: Merge, receipt: Receipt | None = None) -> int:
         """Merge a batch, by copy-on-write or merge-on-read as the table is defined."""
         source = rule.source_rows(batch)
-        with ExitStack() as stack:
-            stable_source = cache(lambda: stack.enter_context(staged(source)))
 
-            def apply(draft: Commit) -> Commit:
-                is_read_once = not draft.data and not draft.definition.change_feed
-                rows = source if is_read_once else stable_source()
-                merge = BoundMerge(rule, rows, draft.definition.schema)
-                return store_merge(self.folders, draft, merge)
+        def apply(draft: Commit) -> Commit:
+            merge = BoundMerge(rule, source, draft.definition.schema)
+            return store_merge(self.folders, draft, merge)
 
-            return self._commit("merge", receipt, apply)
+        return self._commit("merge", receipt, apply)
 
     def update(self, values: Mapping[str, str], where: str | None = None) -> int:
         """Set columns to SQL expressions, rewriting only partitions that lose or gain rows."""
@@ -233,7 +243,8 @@ class Table:
         nothing = no_rows(self.spark, StructType())
 
         def apply(draft: Commit) -> Commit:
-            return store_merge(self.folders, draft, rule.bind(nothing, draft.definition.schema))
+            merge = BoundMerge(rule, nothing, draft.definition.schema)
+            return store_in_passes(self.folders, draft, merge, self.folders.read(draft))
 
         return self._commit(clause.action, None, apply)
 

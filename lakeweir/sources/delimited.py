@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir.functions.columns import quote, quoted
-from lakeweir.functions.text import ascii_lower, has_form, parse_strictly
+from lakeweir.functions.text import INT_RANGE, ascii_lower, has_form, parse_strictly
 
 TAB = "\t"
 LINE_ID = ("file_id", "line_no")
 
+# The types that a column can be found to have, narrowest first.
+_INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp")
 _FIELDS, _PLACES, _WIDTH, _FAULT = "_fields", "_places", "_width", "_fault"
 
 
@@ -105,20 +107,14 @@ def header_drift(lines: DataFrame, expected: Sequence[str], sep: str = TAB) -> D
 
 def infer_types(lines: DataFrame, sep: str = TAB) -> DataFrame:
     """For each header field of each file, the narrowest type that fits all values below it."""
-    text = F.col("text")
-    is_date = parse_strictly(text, "date").isNotNull()
-    fits = {
-        "int": parse_strictly(text, "int").isNotNull(),
-        "bigint": parse_strictly(text, "bigint").isNotNull(),
-        "double": has_form(text, "double"),
-        "date": is_date,
-        "timestamp": is_date | parse_strictly(text, "timestamp_ntz").isNotNull(),
-    }
-    narrowest = F.coalesce(*[F.when(F.bool_and(test), name) for name, test in fits.items()])
+    fitting = F.bit_and(_types_that_fit(F.col("text")))
+    narrowest = F.coalesce(
+        *[F.when(fitting.bitwiseAND(_as_bits(name)) != 0, name) for name in _INFERRED_TYPES]
+    )
     found = (
         _record_lines(lines, sep)
         .select("file_id", F.posexplode(_FIELDS).alias("place", "text"))
-        .where(text != "")
+        .where("text != ''")
         .groupBy("file_id", "place")
         .agg(F.count("*").alias("filled_values"), narrowest.alias("inferred_type"))
     )
@@ -132,6 +128,28 @@ def infer_types(lines: DataFrame, sep: str = TAB) -> DataFrame:
     )
 
 
+def _types_that_fit(text: Column) -> Column:
+    """One bit per type. Each test is reached only by the values that no cheaper one settles."""
+    number = text.try_cast("bigint")
+    of_digits = (
+        F.when(number.between(*INT_RANGE), _as_bits("int", "bigint", "double"))
+        .when(number.isNotNull(), _as_bits("bigint", "double"))
+        .otherwise(_as_bits("double"))
+    )
+    return (
+        F.when(F.substring(text, 1, 1) > "9", 0)
+        .when(has_form(text, "bigint"), of_digits)
+        .when(has_form(text, "double"), _as_bits("double"))
+        .when(parse_strictly(text, "date").isNotNull(), _as_bits("date", "timestamp"))
+        .when(parse_strictly(text, "timestamp_ntz").isNotNull(), _as_bits("timestamp"))
+        .otherwise(0)
+    )
+
+
+def _as_bits(*types: str) -> int:
+    return sum(1 << _INFERRED_TYPES.index(name) for name in types)
+
+
 def _split(text: Column, sep: str) -> Column:
     body = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return F.split(body, re.escape(sep), -1)

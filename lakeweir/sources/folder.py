@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir import storage
+from lakeweir import storage, tuning
 from lakeweir.functions.paths import is_marker, scheme_of
 from lakeweir.functions.times import to_utc
 from lakeweir.operators.bounded import SMALL_ROWS, collect_if_small, constant_rows
@@ -46,7 +46,7 @@ class FileSelection:
         named = collect_if_small(self.files.select("file_path"), self.most_named)
         if named == []:
             return None
-        with storage.batched_listing(self.files.sparkSession):
+        with tuning.batched_listing(self.files.sparkSession):
             if named:
                 paths = sorted(storage.literal(file.file_path) for file in named)
                 return reader.load(paths).selectExpr(*columns)
@@ -75,18 +75,20 @@ class FolderStore:
         """The data files that are there now, without markers and files of no bytes."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         try:
-            with storage.batched_listing(self.spark):
+            with tuning.batched_listing(self.spark):
                 files = reader.load(self._root)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return constant_rows(self.spark, [], _LISTING)
-        return files.where(~is_marker(F.col("path"))).select(
+        entries = files.where(~is_marker(F.col("path"))).select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("path").alias("file_path"),
             F.col("length").alias("size_bytes"),
             to_utc(F.col("modificationTime")).alias("modified_at"),
         )
+        # Spark sizes its tasks by the files' bytes, although none of these is read here.
+        return entries.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def read(self, files: DataFrame) -> Records:
         """The records in some of the listed files, of which there must be at least one."""

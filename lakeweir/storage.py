@@ -11,8 +11,6 @@ import os
 import re
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -22,7 +20,6 @@ S3_SCHEMES = ("s3", "s3a")
 _CONDITIONAL_PUT = "fs.option.create.conditional.overwrite"
 _LOST_RACE = ("FileAlreadyExistsException", "RemoteFileChangedException")
 _NO_HARD_LINKS = (errno.EPERM, errno.ENOTSUP, errno.ENOSYS)
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _create_lock = threading.Lock()
 
@@ -97,22 +94,6 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Have Spark list many paths in one wave of tasks instead of one task per path.
-
-    A session that sets its own listing parallelism is left alone.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
-
-
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from lakeweir import storage
 from lakeweir.operators.merge import Merge
+from lakeweir.plans.job import Target
+from lakeweir.sinks.catalog import CatalogTable
 from lakeweir.sinks.commits import Receipt
 from lakeweir.sinks.table import Table
 
@@ -45,7 +47,12 @@ class MicroBatch:
         if table.pending_deltas() >= COMPACT_AFTER_MERGES:
             table.compact()
 
-    def _receipt(self, table: Table) -> Receipt | None:
+    def write(self, target: Target, rows: DataFrame) -> None:
+        """Write rows in the mode of a job's target, unless this batch has already done so."""
+        if receipt := self._receipt(target.table):
+            target.write(rows, receipt)
+
+    def _receipt(self, table: Table | CatalogTable) -> Receipt | None:
         last = table.receipt(self.stream_id)
         is_new = last is None or last < self.number
         return Receipt(self.stream_id, self.number, replaces=last) if is_new else None

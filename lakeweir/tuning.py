@@ -1,0 +1,44 @@
+"""Choices that affect only speed, never results."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+# By default an input is small if Spark would give it to a single scan task.
+SMALL_INPUT_SETTING = "spark.lakeweir.smallInputBytes"
+SMALL_INPUT_BYTES = 128 * 1024 * 1024
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def is_small(*frames: DataFrame) -> bool:
+    """Whether the frames together read so few bytes that no skew among them can matter.
+
+    An input of unknown size counts as large.
+    """
+    limit = int(frames[0].sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+    return sum(map(_input_bytes, frames)) < limit
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list many paths in one wave of tasks instead of one task per path.
+
+    A session that sets its own listing parallelism is left alone.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(scans.apply(n).stats().sizeInBytes())) for n in range(scans.size()))

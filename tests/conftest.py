@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from tests.odd_feed import write_odd_feed
-from tests.support import data_folder, start_spark
+from tests.support import AS_IF_LARGE, data_folder, session_settings, start_spark
 
 
 @pytest.fixture(scope="session")
@@ -19,3 +19,10 @@ def feeds(tmp_path_factory) -> dict[str, str]:
     odd = tmp_path_factory.mktemp("odd_feed")
     write_odd_feed(odd)
     return {"odd": str(odd), "sample": data_folder("sf0.001")}
+
+
+@pytest.fixture(params=["small", "as if large"])
+def either_plan(request, spark):
+    """Run a test once with the plans for small inputs, and once with those for large ones."""
+    with session_settings(spark, {} if request.param == "small" else AS_IF_LARGE):
+        yield

@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakeweir.operators.bounded import constant_rows
 from lakeweir.orders.feed import LAYOUTS
+from lakeweir.tuning import SMALL_INPUT_SETTING
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 _SUMS_OF_DOUBLES = ("amount",)
 _QUERIES_AT_ONCE = 4

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from dataclasses import dataclass, replace
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from lakeweir.plans.job import Job
 from lakeweir.plans.registry import run_registry
 from lakeweir.plans.spec import JobSpec
 from lakeweir.sinks.warehouse import Warehouse
+from lakeweir.streaming.jobs import stream_job
 from tests.support import bag, frame
 
 HEADER = "Op\tchanged_at\tinvoice\tprice\tordered\tstate"
@@ -278,6 +280,42 @@ def test_the_command_line_runs_a_spec_file(site, capsys):
     assert "Nothing is pending" in capsys.readouterr().out
 
 
+def test_the_command_line_looks_after_the_table(site, capsys):
+    spec = site.write("job.json", site.spec({}, transform_query=ORDER_COLUMNS, max_bytes_per_run=1))
+    site.land("a.csv", INSERTS, modified=1000)
+    site.land("b.csv", UPDATES, modified=2000)
+    for command in (["--catch-up"], ["--roll-back", "1"], ["--compact"], ["--history"]):
+        main([spec, "--warehouse", site.warehouse.root, *command])
+
+    assert bag(site.orders.read()) == bag(FIRST)
+    kinds = re.findall(r"\|([a-z]+) +\|$", capsys.readouterr().out, re.MULTILINE)
+    assert kinds == ["compact", "restore", "append", "append", "create"]
+
+
+def test_a_spec_runs_as_a_stream_and_resumes_with_new_files_only(site):
+    columns = {"op": "string", "changed_at": "timestamp-micros", **COLUMNS}
+    source = {"schema": site.schema("changes.avsc", columns)}
+    spec = site.write("job.json", site.spec({"mode": "merge"}, **source))
+    for name, lines in [("a.csv", INSERTS), ("later/b.csv", UPDATES)]:
+        site.land(name, lines)
+        main([spec, "--warehouse", site.warehouse.root, "--stream"])
+
+    assert (bag(site.orders.read()), site.orders.current_snapshot()) == (bag(FINAL), 2)
+    with pytest.raises(CheckpointError, match="belongs to a stream"):
+        site.job({"mode": "merge"}, **source).run()
+
+
+def test_a_stream_needs_a_schema_and_a_checkpoint_of_its_own(site):
+    def start(**source):
+        stream_job(JobSpec.parse(site.spec({}, **source)), site.warehouse)
+
+    with pytest.raises(SpecError, match="schema of its files"):
+        start()
+    site.write("state/orders.json", '{"last_processed_time": 1000.0}')
+    with pytest.raises(CheckpointError, match="belongs to scheduled runs"):
+        start(schema=site.schema("orders.avsc", COLUMNS))
+
+
 def test_a_refused_job_does_not_hold_up_the_registry(site, spark):
     site.land("a.csv", INSERTS)
     specs = [("good", site.spec({"mode": "merge"})), ("bad", site.spec(type="xml"))]

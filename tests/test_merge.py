@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lakeweir.errors import MergeError
-from lakeweir.operators.merge import insert_new, merge_rows, replace_keys, upsert
+from lakeweir.operators.merge import Merge, insert_new, upsert
 from lakeweir.operators.merge_statement import read_merge_statement, write_merge_statement
+from lakeweir.operators.outcomes import BoundMerge, merge_rows
 from lakeweir.workspace import staged
 from tests.support import bag, frame, plan_of, session_settings
 
@@ -52,10 +53,28 @@ def test_insert_new_touches_no_stored_row(merged):
     assert merged(insert_new(["id"], ["at"])) == bag([*STORED, *CHANGES[3:]])
 
 
-def test_replace_keys_swaps_any_number_of_rows(merged):
+def test_marker_rows_can_swap_any_number_of_rows(merged):
     batch = [(1, None, None), (3, None, None), (3, "a", 1), (3, "b", 2)]
+    statement = """
+        MERGE INTO items t USING source_table s ON t.id = s.id AND s.at IS NULL
+        WHEN MATCHED THEN DELETE WHEN NOT MATCHED AND s.at IS NOT NULL THEN INSERT *
+    """
+
+    assert merged(statement, batch) == bag([STORED[2], STORED[4], *batch[2:]])
+
+
+@pytest.mark.parametrize(
+    ("on", "keys"),
+    [
+        ("target.id = source.id AND source.at IS NULL", ["id"]),
+        ("`SOURCE`.`name` = string(ID)", ["id"]),
+        ("target.id = source.id AND target.at < source.at", ["id", "at"]),
+    ],
+)
+def test_only_the_targets_own_columns_count_as_its_keys(spark, on, keys):
+    rows = frame(spark, LAYOUT)
 
-    assert merged(replace_keys(["id"], "at"), batch) == bag([STORED[2], STORED[4], *batch[2:]])
+    assert BoundMerge(Merge(on), rows, rows.schema).keys == keys
 
 
 def test_statement_with_every_kind_of_clause(merged):

@@ -53,7 +53,8 @@ def test_a_partition_filter_opens_only_that_partition(create):
 
     assert bag(one) == bag(OPENING[1:3])
     assert "PartitionFilters: []" not in plan_of(one)
-    assert one._jdf.queryExecution().executedPlan().collectLeaves().head().selectedPartitions().partitionCount() == 1
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.selectedPartitions().partitionCount() == 1
 
 
 @pytest.mark.parametrize(("settings", "codec"), [({}, "ZSTD"), ({"compression": "gzip"}, "GZIP")])
@@ -97,6 +98,17 @@ def test_overwriting_partitions_leaves_the_others(create, rows):
     assert files_of(table, "C") == untouched
 
 
+def test_overwriting_keys_swaps_any_number_of_rows(spark, create, rows):
+    table = create()
+    new = [(3, "A", 7), (3, "B", 8)]
+    table.overwrite_keys(frame(spark, "id bigint", (1,), (3,)), rows(*new))
+    assert bag(table.read()) == bag([OPENING[2], *OPENING[4:], *new])
+
+    table.merge(rows((2, "B", 9)), UPSERT)
+    assert bag(table.read()) == bag([(2, "B", 9), *OPENING[4:], *new]), "old rows stay hidden"
+
+
+@pytest.mark.usefixtures("either_plan")
 def test_copy_on_write_rewrites_only_where_rows_leave_or_enter(create, rows):
     table = create()
     before = {state: files_of(table, state) for state in "BD"}
@@ -108,6 +120,7 @@ def test_copy_on_write_rewrites_only_where_rows_leave_or_enter(create, rows):
     assert len(table.log.read().partitions) == 3, "the emptied partition is gone"
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_inserts_rewrite_nothing(create, rows):
     table = create()
     before = file_names(table.read())
@@ -117,6 +130,7 @@ def test_inserts_rewrite_nothing(create, rows):
     assert before < file_names(table.read())
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_merge_on_read_stores_only_changes_and_compacts_to_the_same_rows(create, rows):
     table = create(table_type="mor")
     base = table.log.read().pieces
@@ -176,6 +190,7 @@ def test_changes_are_stored_or_else_derived(create, rows, change_feed, left, ent
     assert [row.commit_kind for row in table.history().collect()] == ["create", "merge", "append"]
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_a_merge_that_is_overtaken_is_worked_out_again(spark, create, rows, monkeypatch):
     table = create(partition_by=())
     publish = table.log.publish
