@@ -65,21 +65,24 @@ def stale_overwrites(changes: DataFrame, keys: Sequence[str], time: str) -> Data
     )
 
 
-def daily_merge_metrics(changes: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+def daily_merge_metrics(
+    changes: DataFrame, schedule: DataFrame, target: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """What each of a series of daily upserts reads, matches and inserts, without running them.
 
-    Each change carries its ``file_id`` and ``run_date``. A key is inserted by the first run that
+    The schedule has the ``run_date`` of each ``file_id``. A key is inserted by the first run that
     has it, unless the target had it before; one that holds a null is inserted by every such run.
     """
     day = F.col("run_date")
     # The target's rows count as a run without a date, which sorts before all others.
-    sightings = changes.select(*quoted(keys), day).unionByName(
-        target.select(*quoted(keys)), allowMissingColumns=True
-    )
+    scheduled = changes.join(schedule, "file_id").select(*quoted(keys), day)
+    sightings = scheduled.unionByName(target.select(*quoted(keys)), allowMissingColumns=True)
     # After the grouping a key has one row per day at most, and so has the result.
     is_first = F.row_number().over(Window.partitionBy(*quoted(keys)).orderBy(day)) == 1
     growth = F.when(day.isNull(), F.col("records")).otherwise(F.col("inserted_rows"))
-    files = changes.groupBy(day).agg(F.count_distinct("file_id").alias("files"))
+    with_records = changes.select("file_id").distinct().join(schedule, "file_id")
+    files = with_records.groupBy(day).agg(F.count("*").alias("files"))
+    figures = ["files", "records", "batch_keys", "matched_keys", "inserted_rows", "target_rows"]
     return (
         sightings.groupBy(*quoted(keys), day)
         .count()
@@ -93,7 +96,7 @@ def daily_merge_metrics(changes: DataFrame, target: DataFrame, keys: Sequence[st
         )
         .withColumn("target_rows", F.sum(growth).over(Window.orderBy(day)))
         .join(files, "run_date")
-        .select(day, "files", "records", "batch_keys", "matched_keys", "inserted_rows", "target_rows")
+        .select(day, *figures)
     )
 
 

@@ -48,14 +48,14 @@ def reconcile(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
 
 
 def merge_effects(
-    before: DataFrame, after: DataFrame, batch: DataFrame, rule: Merge, by: Sequence[str]
+    before: DataFrame, after: DataFrame, source: DataFrame, rule: Merge, by: Sequence[str]
 ) -> DataFrame:
     """How a merge changed each partition ``by`` of a table, given the table before and after.
 
     An updated row that changed partition counts as ``moved_out`` of one and ``moved_in`` to the
-    other, not as ``updated``.
+    other, not as ``updated``. The source is read more than once, so pass a staged frame.
     """
-    merge = BoundMerge(rule, rule.source_rows(batch), before.schema)
+    merge = BoundMerge(rule, source, before.schema)
     old, new = fields_of(BEFORE, by), fields_of(AFTER, by)
 
     def event(place: Column, name: str) -> Column:

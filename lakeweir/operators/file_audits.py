@@ -52,26 +52,31 @@ def repeated_deliveries(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     partial aggregation and no task sees a whole file. Each copy is then paired with its original
     alone, however many copies there are.
     """
-    digest = F.sha2(F.concat_ws(":", "position", "line_text"), 256)
+    # Pinned, the fingerprints are computed once, and Spark can split a large group of copies.
+    files = pin(_fingerprints(lines)).join(inventory, "file_id")
+    content = ["line_count", "fingerprint"]
+    earliest = F.min_by("file_id", F.struct("modified_at", "file_id")).alias("original_file_id")
+    originals = files.groupBy(content).agg(earliest, F.count("*").alias("deliveries"))
+    return (
+        files.join(pin(originals.where("deliveries > 1")), content)
+        .where("file_id != original_file_id")
+        .select("file_id", "file_path", "original_file_id", "line_count")
+    )
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """The ``line_count`` and ``fingerprint`` of each file that has more than a header."""
     words = [
         F.conv(F.substring("digest", 1 + word * _HEX_DIGITS_PER_WORD, _HEX_DIGITS_PER_WORD), 16, 10)
         for word in range(_FINGERPRINT_WORDS)
     ]
-    fingerprint = F.struct(*[F.bit_xor(word.cast("bigint")) for word in words])
-    files = (
+    fingerprint = F.concat_ws(":", *[F.bit_xor(word.cast("bigint")) for word in words])
+    return (
         _with_positions(lines)
-        .withColumn("digest", digest)
+        .withColumn("digest", F.sha2(F.concat_ws(":", "position", "line_text"), 256))
         .groupBy("file_id")
         .agg(F.count("*").alias("line_count"), fingerprint.alias("fingerprint"))
         .where("line_count > 1")
-        .join(inventory, "file_id")
-    )
-    content = ["line_count", "fingerprint"]
-    earliest = F.min_by("file_id", F.struct("modified_at", "file_id"))
-    return (
-        files.join(files.groupBy(content).agg(earliest.alias("original_file_id")), content)
-        .where("file_id != original_file_id")
-        .select("file_id", "file_path", "original_file_id", "line_count")
     )
 
 

@@ -6,6 +6,7 @@ per order line overwrites or inserts that line, and the result is the stored tab
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -35,6 +36,7 @@ from lakeweir.orders.lake import DATABASE, OrderLake, conf_sql, state_totals
 from lakeweir.plans.history import VersionHistory
 from lakeweir.plans.summary import Summary
 from lakeweir.sinks.definition import MERGE_ON_READ
+from lakeweir.workspace import materialize
 
 NEWEST_WINS = upsert(KEY, FILE_ORDER)
 
@@ -46,9 +48,9 @@ def merge_copy_on_write(
     feed = OrderFeed(spark, data_dir)
     orders = OrderLake(spark).create_orders(feed.opening_orders(), partition_by=[STATE])
     _, batch = feed.deliveries([since, None])
-    before = orders.read()
-    orders.merge(batch, NEWEST_WINS)
-    return merge_effects(before, orders.read(), batch, NEWEST_WINS, [STATE]).drop("deleted")
+    before, newest = orders.read(), materialize(NEWEST_WINS.source_rows(batch))
+    orders.merge(newest, replace(NEWEST_WINS, using=None))
+    return merge_effects(before, orders.read(), newest, NEWEST_WINS, [STATE]).drop("deleted")
 
 
 def merge_on_read(spark: SparkSession, data_dir: str, runs: Schedule = THREE_RUNS) -> DataFrame:

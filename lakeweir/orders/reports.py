@@ -21,7 +21,7 @@ def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each daily merge reads, matches and inserts, and how the order table grows."""
     feed = OrderFeed(spark, data_dir)
-    return audits.daily_merge_metrics(_daily_changes(feed), feed.opening_orders(), KEY)
+    return audits.daily_merge_metrics(feed.changes(), _run_dates(feed), feed.opening_orders(), KEY)
 
 
 def reconcile_source_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,9 @@ def reconcile_source_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that daily merges leave outdated, because an older change came later."""
-    return audits.stale_overwrites(_daily_changes(OrderFeed(spark, data_dir)), KEY, CHANGE_TIME)
+    feed = OrderFeed(spark, data_dir)
+    scheduled = feed.changes().join(_run_dates(feed), "file_id")
+    return audits.stale_overwrites(scheduled, KEY, CHANGE_TIME)
 
 
 def tied_changes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +66,5 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.hot_keys(OrderFeed(spark, data_dir).changes(), KEY)
 
 
-def _daily_changes(feed: OrderFeed) -> DataFrame:
-    days = feed.inventory().selectExpr("file_id", "date(modified_at) AS run_date")
-    return feed.changes().join(days, "file_id")
+def _run_dates(feed: OrderFeed) -> DataFrame:
+    return feed.inventory().selectExpr("file_id", "date(modified_at) AS run_date")
