@@ -1,6 +1,7 @@
 """Audits of keys: where a change feed or a table makes merges ambiguous or wrong.
 
-All are aggregations, so Spark reduces a hot key in every task before it shuffles.
+All are aggregations, so Spark reduces a hot key in every task before it shuffles. Whole rows are
+compared only in the groups that a count of the key columns has singled out.
 """
 
 from __future__ import annotations
@@ -10,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import all_present, quote, quoted
+from lakeweir.functions.columns import all_present, quote, quoted, same_key
+from lakeweir.operators.bounded import pin
 from lakeweir.operators.latest import latest_per_key
 
+_ROWS = "_rows"
+
 
 def duplicate_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold a null (``null_key``) or occur more than once.
@@ -20,25 +24,23 @@ def duplicate_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     The rows of a ``repeated`` key are all equal; a ``conflicting`` key has several ``variants``.
     """
     values = [name for name in table.columns if name not in keys]
+    suspects = _count_rows(table, keys).where(~all_present(keys) | (F.col(_ROWS) > 1))
     finding = (
         F.when(~all_present(keys), "null_key")
         .when(F.col("variants") > 1, "conflicting")
-        .when(F.col("row_count") > 1, "repeated")
-    )
-    return (
-        _count_variants(table, keys, values)
-        .select(*quoted(keys), finding.alias("finding"), "row_count", "variants")
-        .where("finding IS NOT NULL")
+        .otherwise("repeated")
     )
+    counts = _count_variants(table, suspects.select(*quoted(keys)), values)
+    return counts.select(*quoted(keys), finding.alias("finding"), "row_count", "variants")
 
 
 def tied_changes(
     changes: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
 ) -> DataFrame:
     """The keys whose latest change time is shared by records with different values."""
-    moments = _count_variants(changes, [*keys, time], values)
-    latest = latest_per_key(moments, keys, [time])
-    return latest.where("variants > 1").withColumnRenamed("row_count", "tied_records")
+    latest = latest_per_key(_count_rows(changes, [*keys, time]), keys, [time])
+    ties = _count_variants(changes, latest.where(F.col(_ROWS) > 1).drop(_ROWS), values)
+    return ties.where("variants > 1").withColumnRenamed("row_count", "tied_records")
 
 
 def stale_overwrites(changes: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -100,8 +102,17 @@ def daily_merge_metrics(
     )
 
 
-def _count_variants(rows: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
-    copies = rows.groupBy(*quoted(group), *quoted(values)).agg(F.count("*").alias("_copies"))
-    return copies.groupBy(*quoted(group)).agg(
-        F.sum("_copies").alias("row_count"), F.count("*").alias("variants")
+def _count_rows(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*quoted(by)).agg(F.count("*").alias(_ROWS))
+
+
+def _count_variants(rows: DataFrame, groups: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of each listed group, and its distinct combinations of values."""
+    by = groups.columns
+    is_listed = F.expr(same_key("rows", "groups", by, null_safe=True))
+    members = rows.alias("rows").join(pin(groups).alias("groups"), is_listed, "semi")
+    return (
+        _count_rows(members, [*by, *values])
+        .groupBy(*quoted(by))
+        .agg(F.sum(_ROWS).alias("row_count"), F.count("*").alias("variants"))
     )

@@ -136,8 +136,9 @@ class BoundMerge:
         """
         joined = self._join(target.withColumn(_IN_TARGET, F.lit(True)), "full")
         stored = self._outcome(joined, self.rule.matched, has_target=True)
-        # Insert clauses may name source columns without their alias, so the target's go first.
-        rows = _choose_clause(joined, self.rule.matched, f"{_IN_TARGET} AND {_IN_SOURCE}").selectExpr(
+        pairs = _choose_clause(joined, self.rule.matched, f"{_IN_TARGET} AND {_IN_SOURCE}")
+        # Insert clauses may name source columns without their alias, so the target's are dropped.
+        rows = pairs.selectExpr(
             f"{quote(self.rule.source_alias)}.*",
             _IN_TARGET,
             *[f"{value} AS _{name}" for name, value in stored.items()],

@@ -145,7 +145,9 @@ def uncommitted_trial_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.groupBy("run_no").agg(*[F.max(name).alias(name) for name in report.columns[1:]])
 
 
-def schema_evolution_job(spark: SparkSession, data_dir: str, since: datetime = MARCH_11) -> DataFrame:
+def schema_evolution_job(
+    spark: SparkSession, data_dir: str, since: datetime = MARCH_11
+) -> DataFrame:
     """Start keeping the coupon that some files carry, by adding it to the table's schema file.
 
     The second run widens the order table in place. Lines that it does not change have no coupon.

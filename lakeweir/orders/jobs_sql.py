@@ -10,7 +10,8 @@ _SECOND_READ = f"""
 UNION ALL {q.where(q.visible_at(q.END), f"NOT {_HAD_SNAPSHOT}")}"""
 
 TABLE_MERGE_JOB = q.upserted(
-    q.NO_ORDERS, [q.as_stored(q.newest(rows, "row_id DESC")) for rows in (_FIRST_READ, _SECOND_READ)]
+    q.NO_ORDERS,
+    [q.as_stored(q.newest(rows, "row_id DESC")) for rows in (_FIRST_READ, _SECOND_READ)],
 )
 
 TABLE_APPEND_JOB = f"""
@@ -24,7 +25,8 @@ FROM ({q.LIVE_SOURCE_ROWS}) GROUP BY invoiceid"""
 
 PARQUET_OVERWRITE_JOB = q.as_stored(q.where(q.newest(q.CHANGES), q.LIVE))
 
-SOURCE_PREVIEW_JOB = f"{q.delivered(q.CHANGES, q.MARCH_21, q.END)} ORDER BY file_id, line_no LIMIT 20"
+SOURCE_PREVIEW_JOB = f"""
+{q.delivered(q.CHANGES, q.MARCH_21, q.END)} ORDER BY file_id, line_no LIMIT 20"""
 
 _FILES_WITH_RECORDS = """
 SELECT * FROM landing_files

@@ -70,7 +70,9 @@ def delete_expired_orders(
     return orders.read()
 
 
-def compact_small_files(spark: SparkSession, data_dir: str, runs: Schedule = THREE_RUNS) -> DataFrame:
+def compact_small_files(
+    spark: SparkSession, data_dir: str, runs: Schedule = THREE_RUNS
+) -> DataFrame:
     """Combine the small files that appends leave in each state's partition.
 
     The result has the rows and files per state, ``before`` and ``after`` the compaction.
@@ -80,8 +82,9 @@ def compact_small_files(spark: SparkSession, data_dir: str, runs: Schedule = THR
     for batch in feed.deliveries(runs):
         orders.append(batch.select(*KEY, *VALUES))
     versions = {"before": orders.current_snapshot(), "after": orders.compact_small_files()}
+    file = F.input_file_name().alias("file")
     stages = [
-        orders.read(version).select(F.lit(stage).alias("stage"), STATE, F.input_file_name().alias("file"))
+        orders.read(version).select(F.lit(stage).alias("stage"), STATE, file)
         for stage, version in versions.items()
     ]
     per_file = reduce(DataFrame.unionByName, stages).groupBy("stage", STATE, "file").count()

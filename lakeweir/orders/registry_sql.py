@@ -107,4 +107,5 @@ SELECT schema_name, field_no, field ->> '$.name' AS field_name,
     coalesce(kind = 'OBJECT' OR len(others) < len(members), false) AS nullable
 FROM declared
 UNION ALL
-SELECT schema_name, 0, NULL, 'invalid', NULL FROM schema_files ANTI JOIN fields USING (schema_name)"""
+SELECT schema_name, 0, NULL, 'invalid', NULL
+FROM schema_files ANTI JOIN fields USING (schema_name)"""

@@ -32,7 +32,8 @@ def where(rows: str, condition: str) -> str:
 
 def delivered(rows: str, after: str, upto: str) -> str:
     """The rows of the files that were modified in a period."""
-    files = f"SELECT file_id FROM landing_files WHERE modified_at > {after} AND modified_at <= {upto}"
+    period = f"modified_at > {after} AND modified_at <= {upto}"
+    files = f"SELECT file_id FROM landing_files WHERE {period}"
     return where(rows, f"file_id IN ({files})")
 
 

@@ -12,6 +12,7 @@ from lakeweir.functions.columns import all_present
 from lakeweir.functions.times import seconds_between, start_of_hour
 from lakeweir.orders.feed import CHANGE_TIME, FILE_ORDER, IS_DELETE, KEY, STATE, TABLE_ORDER
 from lakeweir.orders.lake import OrderLake, conf_schema
+from lakeweir.sinks.definition import MERGE_ON_READ
 from lakeweir.sources.snapshots import SnapshotTable
 from lakeweir.streaming.sinks import (
     AccumulatingSink,
@@ -28,13 +29,14 @@ def order_table_sink(lake: OrderLake, opening_orders: DataFrame) -> UpsertSink:
     """Upserts change records into the order table, which is created from its opening rows.
 
     The table gains the columns that order the changes. They are null in the opening rows, so that
-    any change beats those.
+    any change beats those. It is merge-on-read, so that a small batch makes a small write.
     """
     orders = lake.table("orders")
     if not orders.exists():
         types = zip(FILE_ORDER, ("timestamp_ntz", "bigint", "bigint"))
         no_version = {name: F.lit(None).cast(kind) for name, kind in types}
-        lake.create_orders(opening_orders.withColumns(no_version), partition_by=[STATE])
+        opening = opening_orders.withColumns(no_version)
+        lake.create_orders(opening, partition_by=[STATE], table_type=MERGE_ON_READ)
     return UpsertSink(orders, KEY, FILE_ORDER)
 
 
@@ -50,7 +52,7 @@ def change_log_sink(lake: OrderLake) -> DistinctLogSink:
 
 
 def hourly_changes_sink(lake: OrderLake, inventory: DataFrame) -> AccumulatingSink:
-    """Counts, per hour of source time, the changes of each kind and those that landed a day late."""
+    """Counts, per hour of source time, the changes of each kind and those over a day late."""
     op = F.col("op")
     is_late = seconds_between(F.col(CHANGE_TIME), F.col("landed_at")) > LATE_AFTER_SECONDS
     counts = {
@@ -95,7 +97,8 @@ def change_status_sink(lake: OrderLake, source: SnapshotTable) -> AccumulatingSi
         )
 
     is_later = (
-        "(source.last_changed_at, source.last_row_id) > (target.last_changed_at, target.last_row_id)"
+        "(source.last_changed_at, source.last_row_id)"
+        " > (target.last_changed_at, target.last_row_id)"
     )
     combined = {
         "changes": "target.changes + source.changes",

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir import storage
 from lakeweir.errors import SpecError
@@ -45,14 +45,11 @@ def build_job(spec: JobSpec, warehouse: Warehouse, archive: ArchiveStore | None
         source = FileSource(_file_store(spark, settings, archive), checkpoint.ledger_folder, budget)
         if settings.quarantine_table:
             quarantine_table = warehouse.folder_table(settings.quarantine_table)
-    query = spec.transform_query
-    if spec.transform_file:
-        query = storage.read_text(spark, spec.transform_file)
     return Job(
         source=source,
         checkpoint=checkpoint,
         target=_target(warehouse, spec.output) if spec.output else None,
-        transform=partial(apply_transform, query=query),
+        transform=_transform(warehouse, spec),
         full_refresh=spec.full_refresh,
         commit_checkpoint=spec.commit_checkpoint,
         quarantine_table=quarantine_table,
@@ -68,14 +65,28 @@ def _table_source(warehouse: Warehouse, settings: TableInput) -> Source:
     return ChangeFeedSource(table)
 
 
-def _file_store(spark: SparkSession, settings: FileInput, archive: ArchiveStore | None) -> FileStore:
+def _file_store(
+    spark: SparkSession, settings: FileInput, archive: ArchiveStore | None
+) -> FileStore:
     schema = DeclaredSchema.load(spark, settings.schema).columns if settings.schema else None
-    options = settings.csv_options
+    path, options = settings.path, settings.csv_options
     if not settings.line_parser:
-        return archive or FolderStore(spark, settings.path, SparkFormat(settings.type, options, schema))
+        return archive or FolderStore(spark, path, SparkFormat(settings.type, options, schema))
     sep = options.get("sep", options.get("delimiter", ",")).replace("\\t", "\t")
     lines = LineFormat(schema, sep, settings.line_parser, validate=bool(settings.quarantine_table))
-    return replace(archive, decode=lines.parse) if archive else FolderStore(spark, settings.path, lines)
+    return replace(archive, decode=lines.parse) if archive else FolderStore(spark, path, lines)
+
+
+def _transform(warehouse: Warehouse, spec: JobSpec) -> Callable[[DataFrame], DataFrame]:
+    query = spec.transform_query
+    if spec.transform_file:
+        query = storage.read_text(warehouse.spark, spec.transform_file)
+
+    def transform(batch: DataFrame) -> DataFrame:
+        tables = {view: warehouse.source(name).read() for view, name in spec.lookup_tables.items()}
+        return apply_transform(batch, query, tables=tables)
+
+    return transform
 
 
 def _target(warehouse: Warehouse, output: Output) -> Target:
@@ -84,7 +95,9 @@ def _target(warehouse: Warehouse, output: Output) -> Target:
         statement = storage.read_text(spark, output.merge_query)
         merge = read_merge_statement(spark, statement, output.table)
     definition = _definition(spark, output) if output.add_columns or not table.exists() else None
-    return Target(table, output.mode, merge, definition, output.add_columns)
+    return Target(
+        table, output.mode, merge, definition, output.add_columns, output.compact_after_merges
+    )
 
 
 def _definition(spark: SparkSession, output: Output) -> TableDefinition:

@@ -32,6 +32,8 @@ class Target:
     :param merge: the rule of the mode ``merge``.
     :param definition: what to create the table with, if it is missing at the first write.
     :param add_columns: give an existing table the columns of ``definition`` that it lacks.
+    :param compact_after_merges: compact a merge-on-read folder table once readers have this many
+        merges to resolve.
     """
 
     table: Table | CatalogTable
@@ -39,6 +41,7 @@ class Target:
     merge: Merge | None = None
     definition: TableDefinition | None = None
     add_columns: bool = False
+    compact_after_merges: int | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in WRITE_MODES:
@@ -54,11 +57,17 @@ class Target:
                 self.table.add_missing_columns(self.definition.schema)
         if self.mode == MERGE:
             self.table.merge(rows, self.merge, receipt)
+            self._compact_if_due()
         elif self.mode == OVERWRITE:
             self.table.overwrite(rows, receipt)
         else:
             self.table.append(rows, receipt)
 
+    def _compact_if_due(self) -> None:
+        limit = self.compact_after_merges
+        if limit and isinstance(self.table, Table) and self.table.pending_deltas() >= limit:
+            self.table.compact()
+
 
 @dataclass(frozen=True)
 class Run:

@@ -62,6 +62,7 @@ class Output:
     compression: str
     change_feed: bool
     add_columns: bool
+    compact_after_merges: int | None
     properties: Mapping[str, str]
 
 
@@ -74,6 +75,7 @@ class JobSpec:
     full_refresh: bool
     transform_query: str | None
     transform_file: str | None
+    lookup_tables: Mapping[str, str]
     checkpoint_path: str
     commit_checkpoint: bool
     output: Output | None
@@ -107,6 +109,7 @@ class JobSpec:
             full_refresh=source.get("mode") == FULL_MODE,
             transform_query=source.get("transform_query"),
             transform_file=source.get("transform_file"),
+            lookup_tables=source.get("lookup_tables", {}),
             checkpoint_path=source.get("checkpoint_path", DEFAULT_CHECKPOINT),
             commit_checkpoint=source.get("commit_checkpoint", True) is True,
         )
@@ -144,9 +147,6 @@ def _file_input(settings: Settings, source_type: str, schemes: Sequence[str]) ->
     elif settings.get("quarantine_table"):
         raise SpecError("quarantine_table", "only a line_parser can set bad lines aside")
 
-    budget = settings.get("max_bytes_per_run")
-    if budget is not None and (type(budget) is not int or budget <= 0):
-        raise SpecError("max_bytes_per_run", "max_bytes_per_run must be a positive integer")
     return FileInput(
         type=source_type,
         path=path,
@@ -154,7 +154,7 @@ def _file_input(settings: Settings, source_type: str, schemes: Sequence[str]) ->
         schema=settings.get("schema"),
         line_parser=line_parser,
         quarantine_table=settings.get("quarantine_table"),
-        max_bytes_per_run=budget,
+        max_bytes_per_run=_positive(settings, "max_bytes_per_run"),
     )
 
 
@@ -176,6 +176,7 @@ def _output(settings: Settings) -> Output:
         compression=str(settings.get("compression", DEFAULT_COMPRESSION)),
         change_feed=settings.get("change_feed") is True,
         add_columns=settings.get("add_columns") is True,
+        compact_after_merges=_positive(settings, "compact_after_merges"),
         properties=settings.get("properties", {}),
     )
 
@@ -197,6 +198,13 @@ def _table_name(settings: Settings, table_key: str) -> str:
     return ".".join(_required(settings, key) for key in ("catalog_name", "database", table_key))
 
 
+def _positive(settings: Settings, key: str) -> int | None:
+    number = settings.get(key)
+    if number is not None and (type(number) is not int or number <= 0):
+        raise SpecError(key, f"{key} must be a positive integer")
+    return number
+
+
 def _required(settings: Settings, key: str) -> str:
     if settings.get(key, "") == "":
         raise SpecError(key, f"the setting {key} is missing or empty")

@@ -63,9 +63,10 @@ class Summary:
             name: f"target.{quote(name)} + source.{quote(name)}"
             for name in [self.count_as, *self.sums]
         }
+        is_emptied = f"{added[self.count_as]} = 0"
         return Merge(
             on=same_key("target", "source", self.group_by, null_safe=True),
-            matched=[Clause(DELETE, condition=f"{added[self.count_as]} = 0"), Clause(UPDATE, added)],
+            matched=[Clause(DELETE, condition=is_emptied), Clause(UPDATE, added)],
             not_matched=[Clause(INSERT, condition=f"source.{quote(self.count_as)} > 0")],
             unique_source=True,
         )

@@ -66,6 +66,8 @@ def describe_schemas(schema_files: DataFrame) -> DataFrame:
     fields = member(parse_document(F.col("schema_json")), "fields").try_cast("array<variant>")
     declared, members = F.col("declared"), F.col("members")
     is_field = F.col("position").isNotNull()
+    column_type = F.when(is_field, _type_label(F.col("chosen"))).otherwise("invalid")
+    nullable = F.coalesce(F.array_size(members) > F.array_size("others"), is_object(declared))
     return (
         schema_files.select("schema_name", F.posexplode_outer(fields).alias("position", "field"))
         .withColumn("declared", member(F.col("field"), "type"))
@@ -76,11 +78,8 @@ def describe_schemas(schema_files: DataFrame) -> DataFrame:
             "schema_name",
             F.coalesce(F.col("position") + 1, F.lit(0)).alias("field_no"),
             text_at(F.col("field"), "name").alias("field_name"),
-            F.when(is_field, _type_label(F.col("chosen"))).otherwise("invalid").alias("column_type"),
-            F.when(
-                is_field,
-                F.coalesce(F.array_size(members) > F.array_size("others"), is_object(declared)),
-            ).alias("nullable"),
+            column_type.alias("column_type"),
+            F.when(is_field, nullable).alias("nullable"),
         )
     )
 

@@ -90,7 +90,7 @@ class TableFolders:
         )
 
     def listing(self) -> DataFrame:
-        """Every stored file, needed or not, with the ``path`` of its write and its ``partition``."""
+        """Every stored file, needed or not, with its write's ``path`` and its ``partition``."""
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         with tuning.batched_listing(self._spark):
             files = reader.load(storage.literal(self._table_path))

@@ -159,11 +159,11 @@ class Table:
         return self._change_rows(Clause(DELETE, condition=where))
 
     def add_missing_columns(self, schema: StructType) -> None:
-        """Add the columns of a schema that the table lacks. No file is rewritten; old rows read null."""
+        """Add the columns of a schema that the table lacks. Old rows stay, and read null."""
 
         def missing(definition: TableDefinition) -> list[StructField]:
             present = {name.lower() for name in definition.schema.names}
-            return [StructField(f.name, f.dataType) for f in schema if f.name.lower() not in present]
+            return [field for field in schema.toNullable() if field.name.lower() not in present]
 
         def widen(draft: Commit) -> Commit:
             wider = StructType([*draft.definition.schema, *missing(draft.definition)])
@@ -181,7 +181,7 @@ class Table:
         past = self.log.read(snapshot)
 
         def go_back(draft: Commit) -> Commit:
-            wrote = {name for name, note in draft.receipts.items() if note != past.receipts.get(name)}
+            wrote = {who for who, note in draft.receipts.items() if note != past.receipts.get(who)}
             if others := wrote - {receipt and receipt.writer}:
                 raise TableError(f"{sorted(others)} wrote to {self.path} after version {snapshot}")
             return replace(draft, data=past.data, retired=past.retired)

@@ -56,6 +56,7 @@ class LineFormat:
         """The records in numbered lines."""
         by_header = self.parser == BY_HEADER
         if self.validate:
-            return Records(*delimited.split_valid(lines, self.schema, self.sep, by_header=by_header))
+            parts = delimited.split_valid(lines, self.schema, self.sep, by_header=by_header)
+            return Records(*parts)
         parse = delimited.parse_by_header if by_header else delimited.parse_by_position
         return Records(parse(lines, self.schema, self.sep))

@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 
 from lakeweir import storage
 from lakeweir.operators.merge import Merge
-from lakeweir.plans.job import Target
-from lakeweir.sinks.catalog import CatalogTable
+from lakeweir.plans.job import MERGE, Target
 from lakeweir.sinks.commits import Receipt
 from lakeweir.sinks.table import Table
 
@@ -35,27 +34,19 @@ class MicroBatch:
     stream_id: str
     number: int
 
+    def write(self, target: Target, rows: DataFrame) -> None:
+        """Write rows to a target, unless this batch has already done so."""
+        last = target.table.receipt(self.stream_id)
+        if last is None or last < self.number:
+            target.write(rows, Receipt(self.stream_id, self.number, replaces=last))
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Append rows, unless this batch has already done so."""
-        if receipt := self._receipt(table):
-            table.append(rows, receipt)
+        """Append rows once."""
+        self.write(Target(table), rows)
 
     def merge(self, table: Table, rows: DataFrame, rule: Merge) -> None:
-        """Merge rows, unless this batch has already done so, and compact the table when due."""
-        if receipt := self._receipt(table):
-            table.merge(rows, rule, receipt)
-        if table.pending_deltas() >= COMPACT_AFTER_MERGES:
-            table.compact()
-
-    def write(self, target: Target, rows: DataFrame) -> None:
-        """Write rows in the mode of a job's target, unless this batch has already done so."""
-        if receipt := self._receipt(target.table):
-            target.write(rows, receipt)
-
-    def _receipt(self, table: Table | CatalogTable) -> Receipt | None:
-        last = table.receipt(self.stream_id)
-        is_new = last is None or last < self.number
-        return Receipt(self.stream_id, self.number, replaces=last) if is_new else None
+        """Merge rows once, and compact the table when that is due."""
+        self.write(Target(table, MERGE, rule, compact_after_merges=COMPACT_AFTER_MERGES), rows)
 
 
 Sink = Callable[[MicroBatch], None]

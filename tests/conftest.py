@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from tests.odd_feed import write_odd_feed
-from tests.support import AS_IF_LARGE, data_folder, session_settings, start_spark
+from tests.support import AS_IF_LARGE, LARGE, SMALL, data_folder, session_settings, start_spark
 
 
 @pytest.fixture(scope="session")
@@ -21,8 +21,8 @@ def feeds(tmp_path_factory) -> dict[str, str]:
     return {"odd": str(odd), "sample": data_folder("sf0.001")}
 
 
-@pytest.fixture(params=["small", "as if large"])
+@pytest.fixture(params=[SMALL, LARGE])
 def either_plan(request, spark):
     """Run a test once with the plans for small inputs, and once with those for large ones."""
-    with session_settings(spark, {} if request.param == "small" else AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE if request.param == LARGE else {}):
         yield

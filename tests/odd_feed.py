@@ -30,7 +30,8 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_TEXTS = [None, "", " ", "toys", "Toys ", "caf\u00e9", "cafe\u0301", 'a"b;c\\', "x\ty\r\nz\r", "null"]
+_TEXTS = [None, "", " ", "toys", "Toys ", "caf\u00e9", "cafe\u0301"]
+_TEXTS += ['a"b;c\\', "x\ty\r\nz\r", "null"]
 _STATES = [None, "", "BX", "BX", "bx", " BX", "07", "N/A"]
 _BIG = 9_007_199_254_740_993
 _ROOT = "s3://landing.example/"
@@ -136,7 +137,8 @@ def _csv_line(chance: random.Random) -> str:
     good += ["toys", "1.50", str(chance.randint(0, 9)), "2024-02-29", chance.choice(["BX", "07"])]
     good += ["Air", ' "web\\']
     spoiled = ["", " 1", "+1", "1e3", "12,50", "1.", "-0", "2147483648", "9" * 20, "\u0663", "NaN"]
-    spoiled += ["2025-02-30", "2025-3-1", "2025-03-01 24:00:00", "2025-03-01 10:00:00.1234567", "a\rb"]
+    spoiled += ["2025-02-30", "2025-3-1", "2025-03-01 24:00:00"]
+    spoiled += ["2025-03-01 10:00:00.1234567", "a\rb"]
     if chance.random() < 0.5:
         good[chance.randrange(len(good))] = chance.choice(spoiled)
     line = "\t".join(good)

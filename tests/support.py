@@ -8,11 +8,13 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from operator import itemgetter
 from pathlib import Path
 from types import ModuleType
 from typing import NamedTuple
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakeweir.operators.bounded import constant_rows
@@ -21,7 +23,9 @@ from lakeweir.tuning import SMALL_INPUT_SETTING
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+SMALL, LARGE = "small", "as if large"
 AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+FEEDS_AND_PLANS = [("odd", SMALL), ("odd", LARGE), ("sample", SMALL)]
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 _SUMS_OF_DOUBLES = ("amount",)
@@ -101,17 +105,26 @@ def queries_with_sql(*pairs: tuple[ModuleType, ModuleType]) -> dict[str, tuple[Q
 
 
 @contextmanager
-def run_ahead(spark: SparkSession, calls: Mapping[object, tuple[Query, str]]) -> Iterator[dict]:
-    """Start queries side by side, as each alone leaves most cores idle. Yields their futures."""
-
-    def run(query: Query, folder: str) -> Result:
-        rows = query(spark, folder)
+def run_ahead(
+    request: pytest.FixtureRequest, spark: SparkSession, queries: Mapping[str, tuple[Query, str]]
+) -> Iterator[dict[tuple[str, str, str], Future]]:
+    """Start a module's selected queries side by side, as each alone leaves most cores idle.
+
+    Yields the future result for each ``feed``, ``plans`` and ``name`` that its tests ask for.
+    """
+    feeds, sessions = request.getfixturevalue("feeds"), {SMALL: spark, LARGE: spark.newSession()}
+    for key, value in AS_IF_LARGE.items():
+        sessions[LARGE].conf.set(key, value)
+
+    def run(feed: str, plans: str, name: str) -> Result:
+        rows = queries[name][0](sessions[plans], feeds[feed])
         return Result(rows.dtypes, rows.collect())
 
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [itemgetter("feed", "plans", "name")(test.callspec.params) for test in tests]
     pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
-    futures: dict[object, Future] = {key: pool.submit(run, *call) for key, call in calls.items()}
     try:
-        yield futures
+        yield {case: pool.submit(run, *case) for case in cases}
     finally:
         pool.shutdown(cancel_futures=True)
 

@@ -21,21 +21,24 @@ def test_key_estimates_are_within_five_percent(spark, feeds, feed):
         FROM order_changes WHERE invoiceid IS NOT NULL AND itemid IS NOT NULL
         GROUP BY ROLLUP (destinationstate)"""
     exact = {row[:3]: row[3] for row in query_tables(sql, feeds[feed])[1]}
-    estimates = {row[:3]: row[3] for row in reports.approx_keys_per_partition(spark, feeds[feed]).collect()}
+    report = reports.approx_keys_per_partition(spark, feeds[feed])
+    estimates = {row[:3]: row[3] for row in report.collect()}
 
     assert estimates == pytest.approx(exact, rel=0.05, abs=3)
 
 
 def test_key_estimates_hold_beyond_the_exact_range_of_the_sketch(spark):
     changes = spark.range(600_000).selectExpr("id % 300000 AS key", "id % 2 AS state")
-    estimates = {row.state: row.approx_keys for row in estimate_keys(changes, ["key"], ["state"]).collect()}
+    report = estimate_keys(changes, ["key"], ["state"])
+    estimates = {row.state: row.approx_keys for row in report.collect()}
 
     assert estimates == pytest.approx({0: 150_000, 1: 150_000, None: 300_000}, rel=0.05)
 
 
 @ON_BOTH_FEEDS
 def test_lag_percentiles_are_within_their_rank_error(spark, feeds, feed):
-    sql = """SELECT landed_at, replicadmstimestamp FROM order_changes JOIN landing_files USING (file_id)
+    sql = """SELECT landed_at, replicadmstimestamp
+        FROM order_changes JOIN landing_files USING (file_id)
         WHERE replicadmstimestamp IS NOT NULL"""
     lags = defaultdict(list)
     for landed_at, changed_at in query_tables(sql, feeds[feed])[1]:
@@ -64,7 +67,8 @@ def test_hot_keys_are_found_among_many_rare_ones(spark):
 
 def test_compaction_keeps_every_row_and_leaves_one_file_per_state(spark, feeds):
     sql = """SELECT destinationstate FROM silver_orders
-        UNION ALL SELECT destinationstate FROM order_changes SEMI JOIN landing_files USING (file_id)"""
+        UNION ALL
+        SELECT destinationstate FROM order_changes SEMI JOIN landing_files USING (file_id)"""
     rows = Counter(state for (state,) in query_tables(sql, feeds["odd"])[1])
     report = layouts.compact_small_files(spark, feeds["odd"]).collect()
     before, after = ([row for row in report if row.stage == stage] for stage in ("before", "after"))

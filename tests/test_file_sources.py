@@ -73,7 +73,12 @@ def test_lines_are_numbered_across_blocks(spark, tmp_path, whole_file_bytes):
         (
             "timestamp_ntz",
             {"2025-03-09 02:30:00.5": datetime(2025, 3, 9, 2, 30, 0, 500_000)},
-            ["2025-03-09", "2025-03-09T02:30:00", "2025-03-09 24:00:00", "2025-03-09 02:30:00.1234567"],
+            [
+                "2025-03-09",
+                "2025-03-09T02:30:00",
+                "2025-03-09 24:00:00",
+                "2025-03-09 02:30:00.1234567",
+            ],
         ),
     ],
 )
@@ -93,7 +98,12 @@ def test_every_line_is_valid_or_rejected_by_its_own_header(spark):
     valid, rejected = delimited.split_valid(lines, schema, ",", by_header=True)
     assert bag(valid) == bag([(1, 2, 1, "a")])
     assert bag(rejected.drop("line_text")) == bag(
-        [(1, 4, "empty", "id"), (1, 5, "format", "id"), (1, 6, "field_count", None), (2, 5, "field_count", None)]
+        [
+            (1, 4, "empty", "id"),
+            (1, 5, "format", "id"),
+            (1, 6, "field_count", None),
+            (2, 5, "field_count", None),
+        ]
     )
 
 

@@ -18,6 +18,7 @@ from lakeweir.plans.checkpoint import Checkpoint
 from lakeweir.plans.job import Job
 from lakeweir.plans.registry import run_registry
 from lakeweir.plans.spec import JobSpec
+from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.warehouse import Warehouse
 from lakeweir.streaming.jobs import stream_job
 from tests.support import bag, frame
@@ -90,8 +91,8 @@ class Site:
             "merge_query": self.write("merge.sql", STATEMENT),
             **(output or {}),
         }
-        no_target = output is None
-        return json.dumps({"input_config": input_config, "output_config": "" if no_target else output_config})
+        target = "" if output is None else output_config
+        return json.dumps({"input_config": input_config, "output_config": target})
 
     def job(self, output: dict | None = None, **source) -> Job:
         return build_job(JobSpec.parse(self.spec(output, **source)), self.warehouse)
@@ -236,10 +237,32 @@ def test_bad_lines_are_quarantined_once_however_often_the_run_fails(site):
     site.job({"mode": "merge"}, **strict).run()
 
     quarantined = site.warehouse.table("lake.shop.quarantine").read()
-    assert bag(quarantined.select("line_no", "reason", "column_name")) == bag([(4, "format", "price")])
+    faults = quarantined.select("line_no", "reason", "column_name")
+    assert bag(faults) == bag([(4, "format", "price")])
     assert bag(site.orders.read()) == bag(FIRST)
 
 
+def test_a_transform_joins_a_folder_table(site, spark):
+    rates = frame(spark, "state string, rate double", ("SC", 2.0))
+    site.warehouse.table("lake.shop.rates").create(TableDefinition(rates.schema), rates)
+    site.land("a.csv", INSERTS)
+    query = "SELECT invoice, price * rate FROM temp_view LEFT JOIN rates USING (state)"
+
+    run = site.job(transform_query=query, lookup_tables={"rates": "lake.shop.rates"}).run()
+    assert bag(run.rows) == bag([(1, 107.0), (2, None)])
+
+
+def test_a_job_compacts_its_table_when_due_and_keeps_its_place(site):
+    output = {"mode": "merge", "table_type": "MOR", "compact_after_merges": 1}
+    site.land("a.csv", INSERTS)
+    site.job(output).run()
+    site.land("b.csv", UPDATES)
+    die_before_checkpoint(site.job(output))
+
+    assert (bag(site.orders.read()), site.orders.pending_deltas()) == (bag(FINAL), 0)
+    assert site.job(output).run() is None
+
+
 def test_a_table_job_reads_everything_once_and_then_only_appends(site):
     source = {"type": "table", "catalog_name": "lake", "database": "shop", "table": "orders"}
     source["checkpoint_path"] = str(site.root / "state" / "copy.json")
@@ -267,7 +290,8 @@ def test_a_table_of_the_session_catalog_keeps_its_partitioning(site, spark):
     site.job(output, transform_query="SELECT * EXCEPT (changed_at) FROM temp_view").run()
 
     assert bag(spark.table("orders").select(*COLUMNS, "op")) == bag([(*FINAL[1], "U")])
-    assert [column.name for column in spark.catalog.listColumns("orders") if column.isPartition] == ["state"]
+    columns = spark.catalog.listColumns("orders")
+    assert [column.name for column in columns if column.isPartition] == ["state"]
 
 
 def test_the_command_line_runs_a_spec_file(site, capsys):
@@ -321,7 +345,9 @@ def test_a_refused_job_does_not_hold_up_the_registry(site, spark):
     specs = [("good", site.spec({"mode": "merge"})), ("bad", site.spec(type="xml"))]
     registry = frame(spark, "job_name string, spec_json string", *specs)
 
-    outcomes = run_registry(registry, lambda entry: build_job(JobSpec.parse(entry.spec_json), site.warehouse))
-    assert bag(outcomes) == bag(
+    def build(entry) -> Job:
+        return build_job(JobSpec.parse(entry.spec_json), site.warehouse)
+
+    assert bag(run_registry(registry, build)) == bag(
         [("good", "written", None, True, 2), ("bad", "refused", "source_type", False, None)]
     )

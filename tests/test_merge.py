@@ -93,7 +93,8 @@ def test_statement_with_every_kind_of_clause(merged):
 
 
 def test_a_rule_survives_being_written_as_a_statement(merged):
-    rule = upsert(["id"], only_if_newer=["at"], delete_when="source.name = 'gone'", delete_missing=True)
+    is_delete = "source.name = 'gone'"
+    rule = upsert(["id"], only_if_newer=["at"], delete_when=is_delete, delete_missing=True)
     statement = write_merge_statement(rule, "items", "source_table")
 
     assert merged(statement, CHANGES[1:]) == merged(rule, CHANGES[1:])
@@ -128,7 +129,10 @@ def test_repeated_source_keys_without_a_match_are_all_inserted(merged):
         ("MERGE INTO x.items USING source_table s ON true WHEN MATCHED THEN DELETE", "not into"),
         ("MERGE INTO items USING", "not valid SQL"),
         ("DELETE FROM items", "not a MERGE"),
-        ("MERGE INTO items USING source_table s ON false WHEN MATCHED THEN UPDATE SET x = 1", "lacks"),
+        (
+            "MERGE INTO items USING source_table s ON false WHEN MATCHED THEN UPDATE SET x = 1",
+            "lacks",
+        ),
     ],
 )
 def test_bad_statements_are_refused(merged, statement, complaint):
@@ -137,13 +141,15 @@ def test_bad_statements_are_refused(merged, statement, complaint):
 
 
 def test_a_value_that_does_not_fit_fails_even_without_ansi_mode(spark, merged):
+    wider = "id int, name string, at bigint"
     with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
         with pytest.raises(PySparkException, match="cannot hold 5000000000"):
-            merged(upsert(["id"], ["at"]), [(9, "a", 5_000_000_000)], "id int, name string, at bigint")
+            merged(upsert(["id"], ["at"]), [(9, "a", 5_000_000_000)], wider)
 
 
 def test_a_hot_key_of_the_target_is_split_among_tasks(spark):
-    target = spark.range(0, 60_000, 1, 6).selectExpr("if(id % 3 = 0, 0, id) AS id", "md5(string(id)) AS v")
+    ids = spark.range(0, 60_000, 1, 6)
+    target = ids.selectExpr("if(id % 3 = 0, 0, id) AS id", "md5(string(id)) AS v")
     batch = spark.range(0, 60_000, 2).selectExpr("id", "'new' AS v")
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -46,16 +46,20 @@ def test_unsupported_types_are_refused(avro_type):
 
 
 def test_unusable_schemas_are_refused():
-    for fields in ([], [{"type": "int"}], [{"name": "a", "type": "int"}, {"name": "A", "type": "int"}]):
+    twins = [{"name": "a", "type": "int"}, {"name": "A", "type": "int"}]
+    for fields in ([], [{"type": "int"}], twins):
         with pytest.raises(SchemaError):
             declared(*fields)
 
 
 def test_values_that_do_not_fit_become_counted_nulls(spark):
-    batch = frame(spark, "ID bigint, day string, extra int", (2**31, "soon", 1), (None, "2025-03-01", 2))
+    layout = "ID bigint, day string, extra int"
+    batch = frame(spark, layout, (2**31, "soon", 1), (None, "2025-03-01", 2))
     schema = StructType.fromDDL("id int, day date, gift boolean")
 
-    assert bag(conform(batch, schema)) == bag([(None, None, None, 2), (None, date(2025, 3, 1), None, 0)])
+    assert bag(conform(batch, schema)) == bag(
+        [(None, None, None, 2), (None, date(2025, 3, 1), None, 0)]
+    )
 
 
 def test_defaults_fill_only_nulls(spark):

@@ -46,7 +46,8 @@ def test_a_lineage_ends_at_an_unlisted_parent_or_a_circle(spark, walk_limit, lin
 def test_members_of_a_circle_see_the_same_rows(spark):
     table = table_of(spark, {1: 8, 8: 3, 3: 8}, [1], ("a", 3, 1), ("b", 8, None), ("c", 3, 8))
 
-    assert bag(table.describe_lineage(1).select("snapshot_id", "table_rows")) == bag([(1, 1), (8, 2), (3, 2)])
+    sizes = table.describe_lineage(1).select("snapshot_id", "table_rows")
+    assert bag(sizes) == bag([(1, 1), (8, 2), (3, 2)])
 
 
 def test_a_rollback_undoes_additions_and_removals(rolled_back):

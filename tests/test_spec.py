@@ -42,7 +42,8 @@ def test_a_private_object_store_becomes_spark_settings():
     # These credentials are made up for the test.
     store = {"endpoint_url": "http://store.example", "access_key": "id", "secret_key": "secret"}
 
-    assert parse({"minio_config": store}).spark["spark.hadoop.fs.s3a.endpoint"] == store["endpoint_url"]
+    settings = parse({"minio_config": store}).spark
+    assert settings["spark.hadoop.fs.s3a.endpoint"] == store["endpoint_url"]
 
 
 @pytest.mark.parametrize(

@@ -33,7 +33,8 @@ def test_one_of_several_writers_creates_a_file(spark, tmp_path):
 
 
 def test_a_staged_frame_is_stable_lives_in_the_shared_folder_and_is_cleared(spark):
-    with staged(spark.range(20).selectExpr("java_method('java.util.UUID', 'randomUUID') AS id")) as rows:
+    random_ids = spark.range(20).selectExpr("java_method('java.util.UUID', 'randomUUID') AS id")
+    with staged(random_ids) as rows:
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
         assert bag(rows) == bag(rows.select("*"))
         assert file.is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING))

@@ -44,7 +44,8 @@ def test_a_stream_that_dies_after_its_write_counts_nothing_twice(spark, tmp_path
     def land_and_run(name: str, sink) -> None:
         rows = frame(spark, LAYOUT, (1, 1, None, 1), (None, 1, None, 1))
         rows.write.parquet(str(tmp_path / "raw" / name))
-        run_available(file_stream(spark, str(tmp_path / "raw"), rows.schema), sink, str(tmp_path / "state"))
+        stream = file_stream(spark, str(tmp_path / "raw"), rows.schema)
+        run_available(stream, sink, str(tmp_path / "state"))
 
     with pytest.raises(StreamingQueryException):
         land_and_run("first", dying)
@@ -73,7 +74,8 @@ def test_the_log_holds_each_record_once(spark, table):
 
 def test_totals_take_back_what_was_superseded_or_deleted(spark, table):
     latest = UpsertSink(table("latest"), ["invoice", "item"], ["at"])
-    sink = LiveTotalsSink(latest, table("totals"), ["invoice"], "units >= 0", "lines", {"units": "units"})
+    sums = {"units": "units"}
+    sink = LiveTotalsSink(latest, table("totals"), ["invoice"], "units >= 0", "lines", sums)
     first = [(1, 1, march(2), 5), (1, 2, march(2), 7), (2, 1, march(2), 1), (3, 1, march(2), -1)]
     feed(spark, sink, first, [(1, 1, march(3), 6), (2, 1, march(3), -1), (3, 1, march(1), 9)])
 

@@ -37,7 +37,8 @@ def in_order(rows: list[tuple]) -> list[list[tuple]]:
 
 @pytest.mark.parametrize("slice_rows", [7, 1000])
 def test_numbers_and_neighbours(spark, rows, slice_rows):
-    window = SlicedWindow.over(frame(spark, LAYOUT, *rows), ["key"], ["at", "id"], slice_rows=slice_rows)
+    changes = frame(spark, LAYOUT, *rows)
+    window = SlicedWindow.over(changes, ["key"], ["at", "id"], slice_rows=slice_rows)
     result = window.row_number("n", descending=True).lag("previous", F.col("value")).result()
 
     assert bag(result) == bag(
@@ -49,7 +50,8 @@ def test_numbers_and_neighbours(spark, rows, slice_rows):
 
 def test_running_totals_over_all_rows(spark, rows):
     window = SlicedWindow.over(frame(spark, LAYOUT, *rows), [], ["id"], slice_rows=9)
-    result = window.running_sum("total", F.col("id")).running_min("next", F.col("at"), descending=True)
+    summed = window.running_sum("total", F.col("id"))
+    result = summed.running_min("next", F.col("at"), descending=True)
 
     totals = accumulate(row[2] for row in rows)
     assert bag(result.result()) == bag(
@@ -60,7 +62,7 @@ def test_running_totals_over_all_rows(spark, rows):
 
 def test_a_hot_key_is_spread_over_many_slices(spark, rows):
     window = SlicedWindow.over(frame(spark, LAYOUT, *rows), ["key"], ["at", "id"], slice_rows=10)
-    sizes = [row[0] for row in window.rows.groupBy("key", "_slice").count().select("count").collect()]
+    sizes = [row["count"] for row in window.rows.groupBy("key", "_slice").count().collect()]
 
     assert max(sizes) < len(rows) / 8
 
