@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import all_present, quote, quoted, same_key
-from lakeweir.operators.bounded import pin
 from lakeweir.operators.latest import latest_per_key
+from lakeweir.workspace import materialize
 
 _ROWS = "_rows"
 
@@ -110,7 +110,7 @@ def _count_variants(rows: DataFrame, groups: DataFrame, values: Sequence[str]) -
     """The ``row_count`` of each listed group, and its distinct combinations of values."""
     by = groups.columns
     is_listed = F.expr(same_key("rows", "groups", by, null_safe=True))
-    members = rows.alias("rows").join(pin(groups).alias("groups"), is_listed, "semi")
+    members = rows.alias("rows").join(materialize(groups).alias("groups"), is_listed, "semi")
     return (
         _count_rows(members, [*by, *values])
         .groupBy(*quoted(by))

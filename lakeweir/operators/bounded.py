@@ -26,7 +26,10 @@ def collect_if_small(rows: DataFrame, limit: int = SMALL_ROWS) -> list[Row] | No
 
 
 def pin(rows: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
-    """Compute a frame once for repeated use: as constants if small, else as a written table."""
+    """Fix a frame's rows for repeated use: as constants if few, else as a written table.
+
+    A large frame is computed twice, so one that is costly should just be materialized.
+    """
     head = rows.limit(limit + 1).toArrow()
     if head.num_rows > limit:
         return materialize(rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.operators.bounded import is_among, pin
 from lakeweir.operators.windows import SlicedWindow
+from lakeweir.workspace import materialize
 
 # The order of events that happen at the same instant.
 _LANDED, _LISTED, _COMMITTED = range(3)
@@ -52,8 +53,8 @@ def repeated_deliveries(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     partial aggregation and no task sees a whole file. Each copy is then paired with its original
     alone, however many copies there are.
     """
-    # Pinned, the fingerprints are computed once, and Spark can split a large group of copies.
-    files = pin(_fingerprints(lines)).join(inventory, "file_id")
+    # Stored, the fingerprints are computed once, and Spark can split a large group of copies.
+    files = materialize(_fingerprints(lines)).join(inventory, "file_id")
     content = ["line_count", "fingerprint"]
     earliest = F.min_by("file_id", F.struct("modified_at", "file_id")).alias("original_file_id")
     originals = files.groupBy(content).agg(earliest, F.count("*").alias("deliveries"))

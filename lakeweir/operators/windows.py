@@ -6,7 +6,8 @@ rows gets a third of the cuts and a rare key gets none, so every slice stays sma
 skew. The window runs per slice, and what a slice needs from its neighbours (a count, a sum, one
 row) comes from a summary with one row per slice.
 
-The sample depends only on the values, so a retried task finds the same slices.
+The sample only places the cuts and is drawn once, so every row counts and a retried task finds the
+same slices.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import quote, quoted, same_key
+from lakeweir.operators.bounded import pin
 
 SLICE_ROWS = 50_000
 MAX_CUTS = 100_000
@@ -152,12 +154,13 @@ def _slice(
     get a negative hash of their key, which several may share.
     """
     position = F.struct(*quoted(order_by)) if len(order_by) > 1 else F.col(quote(order_by[0]))
-    rows = rows.withColumn(_POSITION, position)
     identity = quoted([*keys, *order_by])
     # Hashing twice keeps runs of consecutive numbers from being picked in a pattern.
     lot = F.xxhash64(F.xxhash64(*identity))
-    sample = rows.where(F.pmod(lot, F.lit(spacing)) == 0).orderBy(lot, *identity).limit(most_cuts)
-    rows = _with_cuts(rows, sample, keys)
+    drawn = rows.select(*identity).where(F.pmod(lot, F.lit(spacing)) == 0)
+    sample = pin(drawn.orderBy(lot, *identity).limit(most_cuts), most_cuts)
+    placed_rows, placed_sample = (part.withColumn(_POSITION, position) for part in (rows, sample))
+    rows = _with_cuts(placed_rows, placed_sample, keys)
 
     # A binary search, unrolled so that it stays in generated code and never copies the cuts.
     rows = rows.withColumn(_SLICE, F.lit(0))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import all_present
-from lakeweir.operators.bounded import pin
 from lakeweir.operators.merge import upsert
 from lakeweir.orders.feed import (
     FILE_ORDER,
@@ -32,6 +31,7 @@ from lakeweir.sources.archive import ArchiveStore
 from lakeweir.sources.files import FileSource
 from lakeweir.sources.ledger import LAST_TIME
 from lakeweir.sources.tables import LAST_SNAPSHOT
+from lakeweir.workspace import materialize
 
 
 def table_merge_job(spark: SparkSession, data_dir: str, runs: Schedule = TWO_RUNS) -> DataFrame:
@@ -99,7 +99,7 @@ def backlog_catch_up_job(spark: SparkSession, data_dir: str, portions: int = 10)
     """Append a backlog, oldest files first, in runs of a tenth of its bytes, and list the runs."""
     feed = OrderFeed(spark, data_dir)
     with_records = feed.changes().select("file_id").distinct()
-    backlog = pin(feed.inventory().join(with_records, "file_id", "semi"))
+    backlog = materialize(feed.inventory().join(with_records, "file_id", "semi"))
     total_bytes = backlog.agg(F.sum("size_bytes")).first()[0] or 0
     budget = (total_bytes + portions - 1) // portions
 

@@ -30,6 +30,12 @@ _WRITE = StructField("_write", StringType())
 _PLACE_OF_FILE = r"/((?:rows|retired|changes)/[^/]+/_write=\w+)/((?:_part[^/]+/)*)[^/]+$"
 
 
+def gather(rows: DataFrame, definition: TableDefinition) -> DataFrame:
+    """Shuffle rows so that a small partition gets one file and a hot one gets many tasks."""
+    names = [field.name for field in definition.partition_fields]
+    return rows.hint("rebalance", *quoted(names)) if names else rows
+
+
 class TableFolders:
     """The data of the table in a folder."""
 
@@ -39,15 +45,17 @@ class TableFolders:
 
     def write_rows(self, rows: DataFrame, commit: Commit) -> RowFolder:
         """Write rows for a coming commit, in the table's partitioning and compression."""
+        return self.write_gathered(gather(rows, commit.definition), commit)
+
+    def write_gathered(self, rows: DataFrame, commit: Commit) -> RowFolder:
+        """Like :meth:`write_rows`, for rows of which each task already holds few partitions."""
         path = f"rows/_generation={commit.generation}/_write={uuid.uuid4().hex}"
         fields = commit.definition.partition_fields
         if not fields:
             self._write(rows, path, commit.definition)
             return RowFolder(path, [""])
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        gathered = rows.hint("rebalance", *quoted(field.name for field in fields))
         labels = partitions.labels(fields)
-        self._write(gathered.withColumns(labels), path, commit.definition, list(labels))
+        self._write(rows.withColumns(labels), path, commit.definition, list(labels))
         pattern = "/".join(f"{name}=*" for name in labels)
         return RowFolder(path, storage.matching(self._spark, f"{self._table_path}/{path}", pattern))
 

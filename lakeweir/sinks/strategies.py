@@ -18,9 +18,9 @@ from lakeweir.functions.columns import same_key
 from lakeweir.operators.merge import INSERT
 from lakeweir.operators.outcomes import AFTER, BEFORE, BoundMerge, change_feed, fields_of, surviving
 from lakeweir.sinks.commits import Commit
-from lakeweir.sinks.folders import TableFolders
+from lakeweir.sinks.folders import TableFolders, gather
 from lakeweir.sinks.partitions import partition_path
-from lakeweir.tuning import is_small
+from lakeweir.tuning import is_broadcast, is_small
 from lakeweir.workspace import staged
 
 
@@ -49,46 +49,51 @@ def store_in_passes(
     """The plan for any size and skew. The source must give the same rows each time it is read."""
     if draft.data:
         merge.check_matches(target)
+    if draft.definition.change_feed:
+        draft = _with_feed(folders, draft, merge.changes(target), merge.inserts(target))
 
     if merge.rule.only_inserts or not draft.data:
-        kept, rows = draft, merge.inserts(target)
-    elif draft.definition.merges_on_read and merge.keys:
-        kept, rows = _merge_on_read(folders, draft, merge, target)
-    else:
-        kept, rows = _copy_on_write(folders, draft, merge, target)
-
-    if draft.definition.change_feed:
-        feed = change_feed(merge.changes(target), merge.inserts(target))
-        kept = replace(kept, change_folder=folders.write_changes(feed, draft))
-    return kept.adding(folders.write_rows(rows, kept))
+        return draft.adding(folders.write_rows(merge.inserts(target), draft))
+    if draft.definition.merges_on_read and merge.keys:
+        return _merge_on_read(folders, draft, merge, target)
+    return _copy_on_write(folders, draft, merge, target)
 
 
 def _copy_on_write(
     folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
-) -> tuple[Commit, DataFrame]:
-    """The draft without the touched partitions, and the rows to add to it."""
-    touched = _touched_partitions(merge.changes(target), draft)
+) -> Commit:
+    definition, touched = draft.definition, _touched_partitions(merge.changes(target), draft)
     part = target if touched == draft.partitions else folders.read(draft.only(touched))
+    outcomes = merge.outcomes(part)
     inserts = merge.inserts(part if merge.rule.changes_exactly_the_matches else target)
-    return draft.without(touched), surviving(merge.outcomes(part)).unionByName(inserts)
+    if definition.partition_by and is_broadcast(merge.source):
+        # The join leaves stored rows where the scan put them, which is with their partition. So
+        # only the rows that move or are new need a shuffle, not the table.
+        old, new = (fields_of(side, definition.partition_by) for side in (BEFORE, AFTER))
+        arriving = surviving(merge.changes(part).where(old != new)).unionByName(inserts)
+        rows = surviving(outcomes.where(old == new)).unionByName(gather(arriving, definition))
+    else:
+        rows = gather(surviving(outcomes).unionByName(inserts), definition)
+    return draft.without(touched).adding(folders.write_gathered(rows, draft))
 
 
 def _merge_on_read(
     folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
-) -> tuple[Commit, DataFrame]:
-    """The draft without the changed keys, and the rows to add to it."""
+) -> Commit:
     if merge.rule.changes_exactly_the_matches:
-        kept, retired = _retire(folders, draft, merge.matched_keys(target))
+        draft, retired = _retire(folders, draft, merge.matched_keys(target))
         part, inserts = target, merge.inserts_beside(retired)
     else:
-        kept, retired = _retire(folders, draft, _keys_of(merge.changes(target), merge))
+        draft, retired = _retire(folders, draft, _keys_of(merge.changes(target), merge))
         part, inserts = _with_keys(target.alias(BEFORE), retired), merge.inserts(target)
-    return kept, surviving(merge.candidates(part)).unionByName(inserts)
+    rows = surviving(merge.candidates(part)).unionByName(inserts)
+    return draft.adding(folders.write_rows(rows, draft))
 
 
 def _store_from_one_join(
     folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
 ) -> Commit:
+    """The plan for small inputs: all that is checked or stored is cut from one join's result."""
     definition, outcomes = draft.definition, merge.all_outcomes(target)
     is_plain = not (definition.partition_by or definition.merges_on_read or definition.change_feed)
     if is_plain and merge.rule.unique_source:
@@ -102,18 +107,17 @@ def _store_from_one_join(
         # A target row with two matches has two outcomes.
         if not merge.rule.unique_source and stored.count() > target.count():
             merge.check_matches(target)
-        kept, replaced = _take_out(folders, draft, merge, stored)
         inserts = surviving(decided.where(f"action = '{INSERT}'"))
         if definition.change_feed:
-            feed = change_feed(stored.where("action IS NOT NULL"), inserts)
-            kept = replace(kept, change_folder=folders.write_changes(feed, draft))
-        return kept.adding(folders.write_rows(surviving(replaced).unionByName(inserts), kept))
+            draft = _with_feed(folders, draft, stored.where("action IS NOT NULL"), inserts)
+        draft, replaced = _take_out(folders, draft, merge, stored)
+        return draft.adding(folders.write_rows(surviving(replaced).unionByName(inserts), draft))
 
 
 def _take_out(
     folders: TableFolders, draft: Commit, merge: BoundMerge, outcomes: DataFrame
 ) -> tuple[Commit, DataFrame]:
-    """Given the outcomes of all rows: the draft without those to be written anew, and theirs."""
+    """The draft without the rows that must be written anew, and the outcomes of these rows."""
     changes = outcomes.where("action IS NOT NULL")
     if draft.definition.merges_on_read:
         kept, retired = _retire(folders, draft, _keys_of(changes, merge))
@@ -126,6 +130,12 @@ def _take_out(
     return draft.without(touched), outcomes
 
 
+def _with_feed(
+    folders: TableFolders, draft: Commit, changes: DataFrame, inserts: DataFrame
+) -> Commit:
+    return replace(draft, change_folder=folders.write_changes(change_feed(changes, inserts), draft))
+
+
 def _retire(folders: TableFolders, draft: Commit, keys: DataFrame) -> tuple[Commit, DataFrame]:
     """The draft without the rows of some keys, and these keys as they were stored."""
     folder = folders.write_keys(keys, draft)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
@@ -28,6 +29,8 @@ COMMIT_ATTEMPTS = 20
 _ADDS_ONLY = ("create", "append")
 _CHANGES_NO_ROW = ("alter", "compact")
 
+logger = logging.getLogger(__name__)
+
 
 class Table:
     """The table in a folder.
@@ -254,7 +257,9 @@ class Table:
         for _ in range(COMMIT_ATTEMPTS):
             commit = change(self.log.read().successor(kind, receipt))
             if self.log.publish(commit):
+                logger.info("%s: %s made version %d", self.path, kind, commit.version)
                 return commit.version
+            logger.info("%s: another writer took version %d", self.path, commit.version)
         raise CommitConflict(f"other writers changed {self.path} {COMMIT_ATTEMPTS} times in a row")
 
     def _commits(self, after: int, upto: int) -> list[Commit]:

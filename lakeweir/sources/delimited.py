@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from lakeweir.functions.columns import quote, quoted
 from lakeweir.functions.text import INT_RANGE, ascii_lower, has_form, parse_strictly
@@ -58,19 +58,23 @@ def split_valid(
     if by_header:
         lines = lines.join(_layouts(lines, schema, sep), "file_id", "left")
     width = F.col(_WIDTH) if by_header else len(schema)
-    faults = [F.when(~F.size(_FIELDS).eqNullSafe(width), _fault("field_count", None))]
+    fault = F.when(~F.size(_FIELDS).eqNullSafe(width), _fault("field_count", None))
     for field, text in zip(schema, _texts(schema, by_header)):
-        if not field.nullable:
-            faults.append(F.when(text.isNull() | (text == ""), _fault("empty", field.name)))
-        is_unreadable = (text != "") & F.isnull(quote(field.name))
-        faults.append(F.when(is_unreadable, _fault("format", field.name)))
+        is_missed = F.isnull(quote(field.name))
+        reason = F.when(text != "", "format").otherwise("empty")
+        if field.dataType == StringType():
+            fault = fault if field.nullable else fault.when(is_missed, _fault("empty", field.name))
+        elif field.nullable:
+            fault = fault.when(is_missed & (text != ""), _fault("format", field.name))
+        else:
+            fault = fault.when(is_missed, _fault(reason, field.name))
 
     # Behind a generator, the filters below reuse the parsed values. Spark would otherwise push
     # them under the parsing and split the line again for every field that they test.
     checked = (
         _record_lines(lines, sep)
         .select("*", *_values(schema, by_header))
-        .withColumn(_FAULT, F.explode(F.array(F.coalesce(*faults))))
+        .withColumn(_FAULT, F.explode(F.array(fault)))
     )
     valid = checked.where(F.isnull(_FAULT)).select(*LINE_ID, *quoted(schema.names))
     rejected = checked.where(F.isnotnull(_FAULT)).select(*LINE_ID, f"{_FAULT}.*", "line_text")
@@ -186,7 +190,7 @@ def _values(schema: StructType, by_header: bool) -> list[Column]:
     ]
 
 
-def _fault(reason: str, column: str | None) -> Column:
+def _fault(reason: str | Column, column: str | None) -> Column:
     name = F.lit(column and column.lower()).cast("string")
     return F.struct(F.lit(reason).alias("reason"), name.alias("column_name"))
 

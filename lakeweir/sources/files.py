@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
@@ -16,6 +17,8 @@ from lakeweir.sources.batch import Batch, Position
 from lakeweir.sources.folder import Records
 from lakeweir.sources.ledger import FileLedger
 
+logger = logging.getLogger(__name__)
+
 
 class FileStore(Protocol):
     """A place where files land: a ``FolderStore`` or an ``ArchiveStore``."""
@@ -47,6 +50,7 @@ class FileSource:
         if backlog.isEmpty():
             return
         for files, totals in self._portions(backlog):
+            logger.info("reading %d files with %d bytes", totals.files, totals.bytes)
             records = self.store.read(files)
             ledger = ledger.adding(files, totals.files, totals.newest)
             yield Batch(records.rows, ledger.position, records.rejected)

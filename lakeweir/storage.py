@@ -11,6 +11,8 @@ import os
 import re
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -75,10 +77,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
             fs.delete(draft, False)
 
 
-def discard(spark: SparkSession, own_folder: str) -> None:
-    """Remove a scratch folder that the caller has just made under a random name."""
-    fs, location = _locate(spark, own_folder)
-    fs.delete(location, True)
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path with a random name below a folder. What is put there lasts for the block only."""
+    folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    fs, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        fs.delete(location, True)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:

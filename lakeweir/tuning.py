@@ -23,6 +23,11 @@ def is_small(*frames: DataFrame) -> bool:
     return sum(map(_input_bytes, frames)) < limit
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether a scan is within the session's own limit for the small side of a join."""
+    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
     """Have Spark list many paths in one wave of tasks instead of one task per path.

@@ -34,11 +34,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     and an executor is lost. Spark also learns its real size, and can split skewed joins with it.
     """
     spark = rows.sparkSession
-    own_folder = new_folder(spark, "stage")
-    try:
-        yield _written(rows, own_folder)
-    finally:
-        storage.discard(spark, own_folder)
+    with storage.scratch_folder(spark, _shared_folder(spark)) as folder:
+        yield _written(rows, folder)
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from lakeweir.errors import MergeError
 from lakeweir.operators.merge_statement import read_merge_statement
+from lakeweir.sinks import strategies
 from lakeweir.sinks.definition import TableDefinition
+from lakeweir.sinks.folders import gather
 from lakeweir.sinks.table import Table
 from lakeweir.tuning import SMALL_INPUT_SETTING, is_small
 from tests.support import bag, frame, session_settings
@@ -99,6 +101,25 @@ def test_a_key_may_be_a_partition_column_and_columns_may_have_any_name(spark, tm
     assert bag(table.read()) == bag([("a", 2, 2), ("b", 1, 1), ("c", 3, 3)])
 
 
+def test_a_small_batch_shuffles_only_the_rows_that_move_or_are_new(spark, tmp_path, monkeypatch):
+    stored = [(n, [None, "A", "B"][n % 3], 1) for n in range(30)]
+    definition = TableDefinition(StructType.fromDDL(LAYOUT), partition_by=["state"])
+    table = Table(spark, str(tmp_path / "items")).create(definition, frame(spark, LAYOUT, *stored))
+    batch = [(0, None, 5), (1, "A", 5), (2, "B", -1), (3, "A", 5), (4, None, 5), (99, "C", 5)]
+    shuffled = Counter()
+
+    def watched_gather(rows, definition):
+        shuffled.update(bag(rows))
+        return gather(rows, definition)
+
+    monkeypatch.setattr(strategies, "gather", watched_gather)
+    with session_settings(spark, {SMALL_INPUT_SETTING: "0"}):
+        table.merge(frame(spark, LAYOUT, *batch), read_merge_statement(spark, STATEMENT, "items"))
+
+    assert bag(table.read()) == bag(merged_row_by_row(stored, batch))
+    assert shuffled == bag([(3, "A", 6), (4, None, 6), (99, "C", 5)])
+
+
 def test_inputs_are_small_only_if_their_size_is_known_and_below_the_limit(spark, tmp_path):
     spark.range(1000).write.parquet(str(tmp_path / "ids"))
     stored = spark.read.parquet(str(tmp_path / "ids"))
