@@ -32,8 +32,7 @@ def read_merge_statement(spark: SparkSession, statement: str, target_name: str)
     catalog and the database.
     """
     syntax = _Syntax(spark, statement)
-    tree = syntax.merge
-    named = syntax.name(tree.identifierReference(0))
+    tree, named = syntax.merge, syntax.target
     if [part.lower() for part in named] != target_name.lower().split(".")[-len(named) :]:
         raise MergeError(f"the statement merges into {'.'.join(named)}, not into {target_name}")
     if tree.EVOLUTION():
@@ -54,7 +53,7 @@ def read_merge_statement(spark: SparkSession, statement: str, target_name: str)
             for when in tree.notMatchedBySourceClause()
         ],
         using=partial(apply_transform, query=query, view=SOURCE_VIEW),
-        target_alias=syntax.alias(tree.tableAlias(0)) or named[-1],
+        target_alias=syntax.target_alias,
         source_alias=syntax.alias(tree.tableAlias(1)) or source_name,
     )
 
@@ -97,6 +96,8 @@ class _Syntax:
         root = getattr(jvm, f"{_GRAMMAR}.SqlBaseParser")(tokens).singleStatement().statement()
         self.merge = root.dmlStatementNoWith()
         self.common_tables = self.text(root.ctes()) or ""
+        self.target = self.name(self.merge.identifierReference(0))
+        self.target_alias = self.alias(self.merge.tableAlias(0)) or self.target[-1]
 
     def text(self, node) -> str | None:
         if node is None:
@@ -128,8 +129,14 @@ class _Syntax:
         columns = action.multipartIdentifierList().multipartIdentifier()
         return Clause(INSERT, self._values(columns, action.expression()), condition)
 
+    def _column(self, node) -> str:
+        *qualifiers, name = self.name(node)
+        if qualifiers and qualifiers[-1].lower() != self.target_alias.lower():
+            raise MergeError(f"{self.text(node)} is not a whole column of the target")
+        return name
+
     def _values(self, columns, expressions) -> dict[str, str]:
-        names = [self.name(column)[-1] for column in columns]
+        names = [self._column(column) for column in columns]
         if len({name.lower() for name in names}) < len(names):
             raise MergeError(f"a clause sets a column twice: {names}")
         return dict(zip(names, map(self.text, expressions)))

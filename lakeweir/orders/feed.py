@@ -94,6 +94,10 @@ class OrderFeed:
         """The order table as it stood before the first load."""
         return self.table("silver_orders")
 
+    def timed_opening_orders(self) -> DataFrame:
+        """The opening rows with a null change time, which every change is newer than."""
+        return self.opening_orders().withColumn(CHANGE_TIME, F.lit(None).cast("timestamp_ntz"))
+
     def source_table(self) -> SnapshotTable:
         """The table with snapshots."""
         parts = ("bronze_orders", "bronze_snapshots", "bronze_history")

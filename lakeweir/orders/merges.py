@@ -39,6 +39,7 @@ from lakeweir.sinks.definition import MERGE_ON_READ
 from lakeweir.workspace import materialize
 
 NEWEST_WINS = upsert(KEY, FILE_ORDER)
+NEWER_ONLY = upsert(KEY, FILE_ORDER, only_if_newer=[CHANGE_TIME])
 
 
 def merge_copy_on_write(
@@ -108,11 +109,9 @@ def merge_recency_guard(
 ) -> DataFrame:
     """Keep each row's change time, so that a late, older change never overwrites a newer one."""
     feed = OrderFeed(spark, data_dir)
-    opening = feed.opening_orders().withColumn(CHANGE_TIME, F.lit(None).cast("timestamp_ntz"))
-    orders = OrderLake(spark).create_orders(opening)
-    rule = upsert(KEY, FILE_ORDER, only_if_newer=[CHANGE_TIME])
+    orders = OrderLake(spark).create_orders(feed.timed_opening_orders())
     for batch in feed.deliveries(runs):
-        orders.merge(batch.where(all_present(KEY)), rule)
+        orders.merge(batch.where(all_present(KEY)), NEWER_ONLY)
     return orders.read()
 
 
@@ -124,12 +123,11 @@ def merge_with_tombstones(
     A deleted line stays in the table, marked, and is left out of the result.
     """
     feed = OrderFeed(spark, data_dir)
-    never_changed = {CHANGE_TIME: F.lit(None).cast("timestamp_ntz"), "is_deleted": F.lit(False)}
-    orders = OrderLake(spark).create_orders(feed.opening_orders().withColumns(never_changed))
-    rule = upsert(KEY, FILE_ORDER, only_if_newer=[CHANGE_TIME])
+    opening = feed.timed_opening_orders().withColumn("is_deleted", F.lit(False))
+    orders = OrderLake(spark).create_orders(opening)
     for batch in feed.deliveries(runs):
         marked = batch.where(all_present(KEY)).withColumn("is_deleted", F.expr(IS_DELETE))
-        orders.merge(marked, rule)
+        orders.merge(marked, NEWER_ONLY)
     return orders.read().where("NOT is_deleted").drop("is_deleted")
 
 

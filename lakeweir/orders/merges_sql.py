@@ -6,7 +6,6 @@ from lakeweir.orders import shared_sql as q
 
 _ALL_WINNERS = q.as_stored(q.newest(q.CHANGES))
 _KEYED_CHANGES = q.where(q.CHANGES, q.KEYED)
-_IS_NEWER = "t.replicadmstimestamp IS NULL OR t.replicadmstimestamp < s.replicadmstimestamp"
 
 MERGE_COPY_ON_WRITE = f"""
 WITH s AS ({q.newest(q.delivered(q.CHANGES, q.MARCH_30, q.END))}),
@@ -48,14 +47,7 @@ SELECT s.* EXCLUDE (op) FROM s ANTI JOIN silver_orders t ON {q.SAME_KEY} WHERE {
 
 MERGE_WITH_DELETES = q.merged_with_deletes(q.OPENING, q.CHANGES, q.TWO_RUNS)
 
-MERGE_RECENCY_GUARD = q.upserted(
-    "SELECT *, NULL::TIMESTAMP AS replicadmstimestamp FROM silver_orders",
-    [
-        q.as_stored(q.newest(q.delivered(_KEYED_CHANGES, *run)), "replicadmstimestamp")
-        for run in q.THREE_RUNS
-    ],
-    when=_IS_NEWER,
-)
+MERGE_RECENCY_GUARD = q.merged_if_newer([q.delivered(_KEYED_CHANGES, *run) for run in q.THREE_RUNS])
 
 _WITH_TOMBSTONES = q.upserted(
     "SELECT *, NULL::TIMESTAMP AS replicadmstimestamp, true AS is_live FROM silver_orders",
@@ -63,7 +55,7 @@ _WITH_TOMBSTONES = q.upserted(
         q.as_stored(q.newest(q.delivered(_KEYED_CHANGES, *run)), "replicadmstimestamp", q.LIVE)
         for run in q.THREE_RUNS
     ],
-    when=_IS_NEWER,
+    when=q.IS_NEWER,
 )
 MERGE_WITH_TOMBSTONES = f"SELECT * EXCLUDE (is_live) FROM ({_WITH_TOMBSTONES}) WHERE is_live"
 

@@ -14,7 +14,7 @@ FROM (
 JOB_SPEC_VALIDATION = f"""
 WITH jobs AS (
     SELECT *, coalesce(spec ->> '$.output_config.mode', 'append') AS mode FROM ({_JOBS})),
-judged AS (
+checked AS (
     SELECT *,
         CASE
             WHEN json_type(spec) IS DISTINCT FROM 'OBJECT' THEN 'json'
@@ -38,7 +38,7 @@ SELECT job_name, problem,
     if(writes, if(upper(spec ->> '$.output_config.table_type') = 'MOR', 'MOR', 'COW'), NULL)
         AS table_type,
     if(writes, coalesce(spec ->> '$.output_config.compression', 'zstd'), NULL) AS compression
-FROM judged"""
+FROM checked"""
 
 PENDING_FILES_PER_JOB = f"""
 SELECT job_name, file_id,

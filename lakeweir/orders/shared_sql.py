@@ -14,6 +14,7 @@ RECORD = f"op, replicadmstimestamp, {ORDER}"
 KEYED = "invoiceid IS NOT NULL AND itemid IS NOT NULL"
 LIVE = "op IS DISTINCT FROM 'D'"
 SAME_KEY = "t.invoiceid = s.invoiceid AND t.itemid = s.itemid"
+IS_NEWER = "t.replicadmstimestamp IS NULL OR s.replicadmstimestamp > t.replicadmstimestamp"
 
 MARCH_11, MARCH_21, MARCH_30 = (f"TIMESTAMP '2025-03-{day}'" for day in (11, 21, 30))
 DAWN, END = "TIMESTAMP '-infinity'", "TIMESTAMP 'infinity'"
@@ -70,6 +71,13 @@ def merged(target: str, rows: str, runs: Sequence[tuple[str, str]]) -> str:
     return upserted(target, [as_stored(newest(delivered(rows, *run))) for run in runs])
 
 
+def merged_if_newer(batches: Sequence[str]) -> str:
+    """The order table, with each row's change time, after upserts that skip older changes."""
+    opening = "SELECT *, NULL::TIMESTAMP AS replicadmstimestamp FROM silver_orders"
+    sources = [as_stored(newest(batch), "replicadmstimestamp") for batch in batches]
+    return upserted(opening, sources, when=IS_NEWER)
+
+
 def merged_with_deletes(target: str, rows: str, runs: Sequence[tuple[str, str]]) -> str:
     """Like :func:`merged`, but a newest change that is a delete removes its order line."""
     for run in runs:

@@ -133,6 +133,10 @@ def test_repeated_source_keys_without_a_match_are_all_inserted(merged):
             "MERGE INTO items USING source_table s ON false WHEN MATCHED THEN UPDATE SET x = 1",
             "lacks",
         ),
+        (
+            "MERGE INTO items t USING source_table ON false WHEN MATCHED THEN UPDATE SET x.at = 1",
+            "not a whole column",
+        ),
     ],
 )
 def test_bad_statements_are_refused(merged, statement, complaint):
