@@ -43,6 +43,15 @@ def parse_strictly(text: Column, sql_type: str) -> Column:
     return F.when(has_form(text, sql_type), text.try_cast(sql_type))
 
 
+def without_ending(text: Column, character: str) -> Column:
+    """The text without one closing ASCII character, if it has that.
+
+    Cutting bytes spares the two walks over the whole text that counting characters takes.
+    """
+    kept_bytes = F.octet_length(text) - text.endswith(character).cast("int")
+    return F.substring(text.cast("binary"), 1, kept_bytes).cast("string")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case the letters A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from lakeweir.functions.columns import quote, quoted
-from lakeweir.functions.text import INT_RANGE, ascii_lower, has_form, parse_strictly
+from lakeweir.functions.text import INT_RANGE, ascii_lower, has_form, parse_strictly, without_ending
 
 TAB = "\t"
 LINE_ID = ("file_id", "line_no")
@@ -117,7 +117,8 @@ def infer_types(lines: DataFrame, sep: str = TAB) -> DataFrame:
     )
     found = (
         _record_lines(lines, sep)
-        .select("file_id", F.posexplode(_FIELDS).alias("place", "text"))
+        # With a plain explode Spark would split each line once more, to test for an empty array.
+        .select("file_id", F.posexplode_outer(_FIELDS).alias("place", "text"))
         .where("text != ''")
         .groupBy("file_id", "place")
         .agg(F.count("*").alias("filled_values"), narrowest.alias("inferred_type"))
@@ -133,20 +134,24 @@ def infer_types(lines: DataFrame, sep: str = TAB) -> DataFrame:
 
 
 def _types_that_fit(text: Column) -> Column:
-    """One bit per type. Each test is reached only by the values that no cheaper one settles."""
-    number = text.try_cast("bigint")
+    """One bit per type. Cheap tests first pick the one form that a value could have."""
+    whole = text.try_cast("bigint")
     of_digits = (
-        F.when(number.between(*INT_RANGE), _as_bits("int", "bigint", "double"))
-        .when(number.isNotNull(), _as_bits("bigint", "double"))
+        F.when(whole.between(*INT_RANGE), _as_bits("int", "bigint", "double"))
+        .when(whole.isNotNull(), _as_bits("bigint", "double"))
         .otherwise(_as_bits("double"))
     )
+
+    def if_valid(sql_type: str, bits: int) -> Column:
+        return F.when(parse_strictly(text, sql_type).isNotNull(), bits).otherwise(0)
+
     return (
-        F.when(F.substring(text, 1, 1) > "9", 0)
-        .when(has_form(text, "bigint"), of_digits)
-        .when(has_form(text, "double"), _as_bits("double"))
-        .when(parse_strictly(text, "date").isNotNull(), _as_bits("date", "timestamp"))
-        .when(parse_strictly(text, "timestamp_ntz").isNotNull(), _as_bits("timestamp"))
-        .otherwise(0)
+        F.when(text >= "A", 0)
+        .when(text.contains(":"), if_valid("timestamp_ntz", _as_bits("timestamp")))
+        .when(F.instr(text, "-") > 1, if_valid("date", _as_bits("date", "timestamp")))
+        .when(~has_form(text, "double"), 0)
+        .when(text.contains("."), _as_bits("double"))
+        .otherwise(of_digits)
     )
 
 
@@ -155,8 +160,7 @@ def _as_bits(*types: str) -> int:
 
 
 def _split(text: Column, sep: str) -> Column:
-    body = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return F.split(body, re.escape(sep), -1)
+    return F.split(without_ending(text, "\r"), re.escape(sep), -1)
 
 
 def _record_lines(lines: DataFrame, sep: str) -> DataFrame:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeweir.functions.text import without_ending
+from lakeweir.operators.bounded import constant_rows
 from lakeweir.sources.folder import FileSelection
 from lakeweir.workspace import materialize
 
@@ -25,7 +27,7 @@ def read_lines(selection: FileSelection, whole_file_bytes: int = WHOLE_FILE_BYTE
     """
     spark = selection.files.sparkSession
     is_small = (F.col("size_bytes") <= whole_file_bytes) & ~F.col("file_path").rlike(_COMPRESSED)
-    parts = []
+    parts = [constant_rows(spark, [], "file_id string, line_no bigint, line_text string")]
 
     whole = spark.read.format("text").option("wholetext", True)
     if (texts := selection.where(is_small).load(whole, _FILE_ID, "value")) is not None:
@@ -39,8 +41,7 @@ def read_lines(selection: FileSelection, whole_file_bytes: int = WHOLE_FILE_BYTE
 
 
 def _split_texts(texts: DataFrame) -> DataFrame:
-    text = F.col("value")
-    body = F.when(text.endswith("\n"), F.substring(text, 1, F.length(text) - 1)).otherwise(text)
+    body = without_ending(F.col("value"), "\n")
     lines = texts.select("file_id", F.posexplode(F.split(body, "\n", -1)))
     return lines.selectExpr("file_id", "pos + 1L AS line_no", "col AS line_text")
 
@@ -55,5 +56,7 @@ def _number_blocks(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .withColumn("shift", F.sum("lines").over(so_far) - F.col("last_serial"))
     )
-    numbered = lines.join(blocks, ["file_id", "block"])
+    # Stored, the blocks have a known size, so Spark broadcasts them if it can and no line moves.
+    shifts = materialize(blocks.select("file_id", "block", "shift"))
+    numbered = lines.join(shifts, ["file_id", "block"])
     return numbered.selectExpr("file_id", "serial + shift AS line_no", "value AS line_text")

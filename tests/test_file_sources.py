@@ -89,6 +89,12 @@ def test_text_must_have_its_exact_form(spark, sql_type, good, bad):
     assert dict(parsed.collect()) == good | dict.fromkeys(bad)
 
 
+def test_a_folder_without_files_has_no_lines(spark, tmp_path):
+    listing = FolderStore(spark, str(tmp_path), SparkFormat("text")).listing()
+
+    assert read_lines(FileSelection(str(tmp_path), listing)).isEmpty()
+
+
 def test_every_line_is_valid_or_rejected_by_its_own_header(spark):
     # The lines are corrupted on purpose. File 2 has no header.
     texts = ["NOTE,x,Id", "a,,1\r", "", "a,,", "a,,one", "a,1"]
