@@ -33,7 +33,7 @@ class SlicedWindow:
     """Rows in ordered groups, cut into slices. Chain methods and finish with :meth:`result`.
 
     Ascending order has nulls first and descending order is its exact reverse. All functions of
-    one chain share one shuffle.
+    one chain share one shuffle, which the first of them makes.
     """
 
     rows: DataFrame

@@ -27,8 +27,8 @@ from lakeweir.workspace import staged
 def store_merge(folders: TableFolders, draft: Commit, merge: BoundMerge) -> Commit:
     """Check a merge, then store it with the plan that suits the size of its inputs.
 
-    The cost of a small merge is its number of Spark stages, so it reads each input once. The cost
-    of a large one is what it shuffles and rewrites, so it first finds out what it can leave alone.
+    The cost of a small merge is its number of Spark stages, so it joins just once. The cost of a
+    large one is what it shuffles and rewrites, so it first finds out what it can leave alone.
     """
     rule, target = merge.rule, folders.read(draft)
     only_adds = rule.only_inserts or not draft.data
@@ -93,10 +93,10 @@ def _merge_on_read(
 def _store_from_one_join(
     folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
 ) -> Commit:
-    """The plan for small inputs: all that is checked or stored is cut from one join's result."""
+    """The plan for small inputs: all that is stored is cut from the result of one join."""
+    merge.check_matches(target)
     definition, outcomes = draft.definition, merge.all_outcomes(target)
-    is_plain = not (definition.partition_by or definition.merges_on_read or definition.change_feed)
-    if is_plain and merge.rule.unique_source:
+    if not (definition.partition_by or definition.merges_on_read or definition.change_feed):
         return draft.emptied().adding(folders.write_rows(surviving(outcomes), draft))
 
     if not definition.change_feed:
@@ -104,9 +104,6 @@ def _store_from_one_join(
         outcomes = outcomes.withColumn(BEFORE, fields_of(BEFORE, needed))
     with staged(outcomes) as decided:
         stored = decided.where(f"action IS DISTINCT FROM '{INSERT}'")
-        # A target row with two matches has two outcomes.
-        if not merge.rule.unique_source and stored.count() > target.count():
-            merge.check_matches(target)
         inserts = surviving(decided.where(f"action = '{INSERT}'"))
         if definition.change_feed:
             draft = _with_feed(folders, draft, stored.where("action IS NOT NULL"), inserts)
