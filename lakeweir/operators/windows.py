@@ -171,7 +171,9 @@ def _slice(
 
     whole = F.xxhash64(F.lit(0), *quoted(keys)).bitwiseOR(_SIGN_BIT)
     number = F.coalesce(F.col(_GROUP) + F.col(_SLICE), whole)
-    return rows.withColumn(_SLICE, number).drop(_CUTS, _POSITION)
+    # Spark traces a join key back through projections, which would triple the search's size at
+    # each step. It stops at a generator.
+    return rows.withColumn(_SLICE, F.explode(F.array(number))).drop(_CUTS, _POSITION)
 
 
 def _with_cuts(rows: DataFrame, sample: DataFrame, keys: Sequence[str]) -> DataFrame:

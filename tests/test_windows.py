@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.operators.latest import latest_per_key
 from lakeweir.operators.versions import version_periods
-from lakeweir.operators.windows import SlicedWindow
+from lakeweir.operators.windows import MAX_CUTS, SlicedWindow
 from tests.support import bag, frame, plan_of
 
 LAYOUT = "key string, at int, id int, value int"
@@ -67,6 +67,14 @@ def test_a_hot_key_is_spread_over_many_slices(spark, rows):
     assert max(sizes) < len(rows) / 8
 
 
+def test_the_deepest_search_for_a_slice_can_still_be_planned(spark):
+    count = MAX_CUTS // 3
+    changes = spark.range(count).selectExpr("'hot' AS key", "id")
+    numbered = SlicedWindow.over(changes, ["key"], ["id"], slice_rows=1).row_number("n").result()
+
+    assert numbered.where("n = id + 1").count() == count
+
+
 def test_version_periods_across_slices(spark, rows):
     changes = frame(spark, LAYOUT, *rows)
     periods = version_periods(changes, ["key"], "id", ["value"], F.col("value") == -7, slice_rows=5)
