@@ -50,12 +50,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a UTF-8 file as :func:`write_bytes` does."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a file so that readers see either its former content or all of the new one."""
     fs, location = _locate(spark, path)
     if _scheme(fs) in S3_SCHEMES:
-        _fill(fs.create(location, True), text)
+        _fill(fs.create(location, True), content)
         return
-    draft = _write_draft(fs, location, text)
+    draft = _write_draft(fs, location, content)
     if not fs.rename(draft, location):
         _rename_over(spark, fs, draft, location)
 
@@ -63,12 +68,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Store a file unless it exists. Of several callers racing for one path, one gets True."""
     fs, location = _locate(spark, path)
+    content = text.encode("utf-8")
     with _create_lock:
         if fs.exists(location):
             return False
         if _scheme(fs) in S3_SCHEMES:
-            return _put_if_absent(fs, location, text)
-        draft = _write_draft(fs, location, text)
+            return _put_if_absent(fs, location, content)
+        draft = _write_draft(fs, location, content)
         try:
             if _scheme(fs) == "file":
                 return _link_if_absent(fs, draft, location)
@@ -118,16 +124,16 @@ def _scheme(fs) -> str:
     return fs.getUri().getScheme()
 
 
-def _fill(stream, text: str) -> None:
+def _fill(stream, content: bytes) -> None:
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
-def _write_draft(fs, location, text: str):
+def _write_draft(fs, location, content: bytes):
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    _fill(fs.create(draft, False), text)
+    _fill(fs.create(draft, False), content)
     return draft
 
 
@@ -153,9 +159,9 @@ def _link_if_absent(fs, draft, location) -> bool:
     return True
 
 
-def _put_if_absent(fs, location, text: str) -> bool:
+def _put_if_absent(fs, location, content: bytes) -> bool:
     try:
-        _fill(fs.createFile(location).overwrite(False).opt(_CONDITIONAL_PUT, True).build(), text)
+        _fill(fs.createFile(location).overwrite(False).opt(_CONDITIONAL_PUT, True).build(), content)
     except Py4JJavaError as error:
         if error.java_exception.getClass().getSimpleName() in _LOST_RACE:
             return False
