@@ -5,8 +5,8 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,8 @@ from lakeweir.errors import LoadError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the folder that all machines of the cluster share."""
@@ -38,6 +40,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+@contextmanager
+def staging() -> Iterator[Stage]:
+    """A function that makes any number of :func:`staged` copies, which last for the block."""
+    with ExitStack() as copies:
+        yield lambda rows: copies.enter_context(staged(rows))
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(folder))
