@@ -56,7 +56,7 @@ def region_links(
             ready.append(_tiles(large.where(stuck), task_shingles, stage))
         if large.where(~stuck).isEmpty():
             break
-        members = _cells(large.where(~stuck), sets, percent, task_shingles)
+        members = _cells(large.where(~stuck), sets, percent, task_shingles, stage)
 
     def join_in_task(region: pa.Table) -> pa.Table:
         before = region["group"].to_numpy()
@@ -79,7 +79,9 @@ def _with_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     return sets.select("node", "shingles").join(broadcast_if_small(members, _MEMBER_BYTES), "node")
 
 
-def _cells(members: DataFrame, sets: DataFrame, percent: int, task_shingles: int) -> DataFrame:
+def _cells(
+    members: DataFrame, sets: DataFrame, percent: int, task_shingles: int, stage: Stage
+) -> DataFrame:
     """The members of the Voronoi cells of each region. Its slices all get the same pivots."""
 
     def place_in_cells(part: pa.Table, pivots: pa.Table) -> pa.Table:
@@ -96,7 +98,8 @@ def _cells(members: DataFrame, sets: DataFrame, percent: int, task_shingles: int
     slices, draw = F.ceil(F.col("load") / task_shingles), F.xxhash64("region", "node")
     rank = F.row_number().over(Window.partitionBy("region").orderBy(draw, "node"))
     drawn = members.withColumn("rank", rank).where(F.col("rank") <= voronoi.PIVOTS).drop("rank")
-    pivots = _with_shingles(drawn, sets).withColumn("slice", F.explode(_numbers_below(slices)))
+    pivots = stage(_with_shingles(drawn, sets))
+    pivots = pivots.withColumn("slice", F.explode(_numbers_below(slices)))
     parts = _with_shingles(members, sets).withColumn("slice", F.pmod(draw, slices))
 
     paired = parts.groupBy("region", "slice").cogroup(pivots.groupBy("region", "slice"))
