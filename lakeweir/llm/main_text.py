@@ -63,7 +63,7 @@ class _Slots:
         self.root, self.template = page.root, template
         self.fixed_chars: dict[int, int] = {}
         self.with_article: set[int] = set()
-        for _, node in reversed(page.tokens):
+        for _, node in reversed([(page.root.token, page.root), *page.tokens]):
             if isinstance(node, Text):
                 self.fixed_chars[id(node)] = node.chars if node.token in template else 0
             elif node and not node.furniture:
