@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
-def constants(values: Sequence, element: str = "bigint") -> Column:
+def constants(values: Iterable, element: str = "bigint") -> Column:
     """An array constant that reaches Spark in one call, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element}>")
 

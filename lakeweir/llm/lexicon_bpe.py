@@ -37,11 +37,9 @@ class LexiconBpe:
 
     def __init__(self, spark: SparkSession, path: str, words: list[str]):
         definition = read_definition(spark, path)
-        model = WordModel(definition)
-        plain = [word.encode() for word in words if word and word not in model.special]
-        merged = model.merge(pa.array(plain, pa.binary())).to_pylist()
-        lexicon = dict(zip(plain, (np.frombuffer(ids, arrays.TOKEN).tolist() for ids in merged)))
-        lexicon |= {name.encode(): [number] for name, number in model.special.items()}
+        merged = WordModel(definition).merge(pa.array(words, pa.string())).to_pylist()
+        outputs = (np.frombuffer(ids, arrays.TOKEN).tolist() for ids in merged)
+        lexicon = dict(zip(map(str.encode, words), outputs))
         self._model_file = share_file(spark, "tokenizer", definition.encode())
         self._lexicon_file = share_file(spark, "lexicon", compile_transducer(lexicon))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeweir.llm.arrays import values_and_bounds
+from lakeweir.llm.frames import constants
 from lakeweir.llm.tasks import ship_library
 
 # Half a window, in standard deviations of the projection of a difference as long as the radius.
@@ -193,8 +194,8 @@ def _block_counts(rows: DataFrame, settings: CollisionSettings) -> dict[int, int
 
 
 def _by_dimension(counts: dict[int, int]) -> Column:
-    dimensions, values = (F.lit(list(part)).cast("array<int>") for part in (counts, counts.values()))
-    return F.try_element_at(F.map_from_arrays(dimensions, values), "dimension")
+    table = F.map_from_arrays(constants(counts, "int"), constants(counts.values(), "int"))
+    return F.try_element_at(table, "dimension")
 
 
 def _ids_and_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

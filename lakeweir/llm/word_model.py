@@ -19,9 +19,9 @@ SHORT_WORD_BYTES = 64
 
 # Latin, Cyrillic, common punctuation and the older CJK ideographs: NFC leaves them alone, and every
 # Unicode version agrees on their case and class.
-SETTLED_CHARACTERS = r"\x00-\x1b\x20-˿Ѐ-҂‐-‧€一-龥"
+SETTLED_RANGES = [(0x00, 0x1B), (0x20, 0x2FF), (0x400, 0x482), (0x2010, 0x2027), (0x4E00, 0x9FA5)]
 
-_UNSETTLED = re.compile(f"[^{SETTLED_CHARACTERS}]")
+_UNSETTLED = re.compile(f"[^{''.join(f'{chr(a)}-{chr(b)}' for a, b in SETTLED_RANGES)}]")
 _NORMALIZER = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -98,6 +98,9 @@ class WordModel:
             symbols[bounds[rows[~going], None] + columns] = matrix[~going]
             counts[rows[~going]] = width
             rows, matrix = rows[going], shorter
+        for name, number in self.special.items():
+            special = pc.indices_nonzero(pc.equal(words, name)).to_numpy()
+            symbols[bounds[special]], counts[special] = number, 1
         ids = symbols[arrays.ranges(bounds[:-1], counts)].astype(arrays.TOKEN)
         return arrays.binary_array(ids, arrays.bounds_of(counts))
 
