@@ -74,12 +74,31 @@ def write_merge_statement(merge: Merge, target_name: str, source_name: str) -> s
     return "\n".join(lines)
 
 
+def equated_columns(spark: SparkSession, condition: str) -> list[list[tuple[str, ...]]]:
+    """The pairs of columns that a condition requires to be equal, as lower-cased name parts."""
+    pairs, pending = [], [_parser_of(spark).parseExpression(condition)]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "And":
+            pending += [node.right(), node.left()]
+        elif node.nodeName() in ("EqualTo", "EqualNullSafe"):
+            sides = [node.left(), node.right()]
+            if all(side.nodeName() == "UnresolvedAttribute" for side in sides):
+                names = [side.nameParts().mkString("\0") for side in sides]
+                pairs.append([tuple(name.lower().split("\0")) for name in names])
+    return pairs
+
+
+def _parser_of(spark: SparkSession):
+    return spark._jsparkSession.sessionState().sqlParser()
+
+
 class _Syntax:
     """Spark's syntax tree of one statement, and the text behind its nodes."""
 
     def __init__(self, spark: SparkSession, statement: str):
         self._statement = statement
-        self._parser = spark._jsparkSession.sessionState().sqlParser()
+        self._parser = _parser_of(spark)
         try:
             plan = self._parser.parsePlan(statement)
         except ParseException as error:

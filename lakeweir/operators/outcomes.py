@@ -7,8 +7,8 @@ An *outcome* is a row as ``action`` (insert, update, delete, or null if it stays
     UNION ALL
     source ANTI JOIN target keys   with the insert clauses applied
 
-Spark can broadcast into both joins and split their skewed partitions. It can do neither for a
-full outer join, which is therefore kept for inputs that are known to be small.
+Spark can broadcast into both joins and split their skewed partitions. It could do neither for a
+full outer join.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 from lakeweir.errors import MergeError
 from lakeweir.functions.columns import quote, quoted
+from lakeweir.operators.key_filter import KeyFilter
 from lakeweir.operators.merge import DELETE, INSERT, UPDATE, Clause, Merge
+from lakeweir.operators.merge_statement import equated_columns
 from lakeweir.schemas.conform import conversion
 
 BEFORE, AFTER = "before", "after"
 
-_IN_SOURCE, _IN_TARGET, _CLAUSE = "_in_source", "_in_target", "_clause"
-_COLUMNS_EQUAL = re.compile(r"\s*(\w+)\.(\w+)\s*(?:=|<=>)\s*(\w+)\.(\w+)\s*")
+_IN_SOURCE, _CLAUSE = "_in_source", "_clause"
 
 
 def merge_rows(target: DataFrame, batch: DataFrame, rule: Merge) -> DataFrame:
@@ -86,6 +87,12 @@ class BoundMerge:
             if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", on, re.IGNORECASE)
         ]
 
+    def key_filter(self) -> KeyFilter:
+        """A filter that passes every target row to which a clause can apply."""
+        pairs = [] if self.rule.not_matched_by_source else self._join_columns()
+        keys = [F.col(quote(source)).alias(target) for target, source in dict(pairs).items()]
+        return KeyFilter(self.source.select(*keys))
+
     def check_matches(self, target: DataFrame) -> None:
         """Refuse the merge if two source rows compete for one target row."""
         if self.rule.unique_source or not self.rule.reads_matches or self._has_unique_join_key():
@@ -108,72 +115,47 @@ class BoundMerge:
             return self._of_matched(target).unionByName(self._of_unmatched(target))
         return self._decide(self._join(target, "left"), self.rule.matched, only_where=_IN_SOURCE)
 
-    def candidates(self, target: DataFrame) -> DataFrame:
-        """The outcome of every target row that a clause applies to or could have applied to."""
-        if self.rule.not_matched_by_source:
-            return self.outcomes(target)
-        return self._of_matched(target)
-
     def changes(self, target: DataFrame) -> DataFrame:
         """The outcome of every target row that is updated or deleted."""
-        return self.candidates(target).where("action IS NOT NULL")
+        decide = self.outcomes if self.rule.not_matched_by_source else self._of_matched
+        return decide(target).where("action IS NOT NULL")
 
     def inserts(self, target: DataFrame) -> DataFrame:
         """The rows that are inserted. Only the key columns of the target are read."""
         return self.inserts_beside(self.matched_keys(target))
 
     def inserts_beside(self, present: DataFrame) -> DataFrame:
-        """Like :meth:`inserts`, given a small target or just its :meth:`matched_keys`."""
+        """Like :meth:`inserts`, given the distinct :attr:`keys` of all rows that may match."""
         source = self.source.alias(self.rule.source_alias)
         unmatched = source.join(present.alias(self.rule.target_alias), F.expr(self.rule.on), "anti")
         decided = self._decide(unmatched, self.rule.not_matched, has_target=False)
         return decided.where("action IS NOT NULL").select(f"{AFTER}.*")
 
-    def all_outcomes(self, target: DataFrame) -> DataFrame:
-        """The outcome of every target row and every inserted row, from one full outer join.
-
-        The rule must have no clauses for rows that the source lacks.
-        """
-        joined = self._join(target.withColumn(_IN_TARGET, F.lit(True)), "full")
-        stored = self._outcome(joined, self.rule.matched, has_target=True)
-        pairs = _choose_clause(joined, self.rule.matched, f"{_IN_TARGET} AND {_IN_SOURCE}")
-        # Insert clauses may name source columns without their alias, so the target's are dropped.
-        rows = pairs.selectExpr(
-            f"{quote(self.rule.source_alias)}.*",
-            _IN_TARGET,
-            *[f"{value} AS _{name}" for name, value in stored.items()],
-        )
-        new = self._outcome(rows, self.rule.not_matched, has_target=False)
-        either = [f"if({_IN_TARGET}, _{name}, {value}) AS {name}" for name, value in new.items()]
-        return (
-            _choose_clause(rows, self.rule.not_matched, f"{_IN_TARGET} IS NULL")
-            .where(f"{_IN_TARGET} OR {_CLAUSE} IS NOT NULL")
-            .selectExpr(*either)
-        )
-
     def _has_unique_join_key(self) -> bool:
         """Whether the source alone rules out a double match, which saves a pass over the target.
 
-        That is so if the condition only equates columns, and no two source rows agree in them.
+        That is so if no two source rows agree in the columns that the condition equates.
         """
-        types = {
-            (alias.lower(), field.name.lower()): field.dataType
+        join_key = [source for _, source in self._join_columns()]
+        counts = self.source.groupBy(*quoted(join_key)).agg(F.count("*").alias("_copies"))
+        return counts.where("_copies > 1").isEmpty()
+
+    def _join_columns(self) -> list[tuple[str, str]]:
+        """The pairs of a target and a source column that are exactly equal in every match."""
+        target, source = (
+            {(alias.lower(), field.name.lower()): field for field in schema}
             for alias, schema in [
                 (self.rule.target_alias, self.schema),
                 (self.rule.source_alias, self.source.schema),
             ]
-            for field in schema
-        }
-        join_key = []
-        for part in re.split(r"\band\b", self.rule.on.lower().replace("`", "")):
-            if not (equal := _COLUMNS_EQUAL.fullmatch(part)):
-                return False
-            left, right = equal.group(1, 2), equal.group(3, 4)
-            if left[0] == right[0] or not _compare_exactly(types.get(left), types.get(right)):
-                return False
-            join_key.append(left[1] if left[0] == self.rule.source_alias.lower() else right[1])
-        counts = self.source.groupBy(*quoted(join_key)).agg(F.count("*").alias("_copies"))
-        return counts.where("_copies > 1").isEmpty()
+        )
+        equated = equated_columns(self.source.sparkSession, self.rule.on)
+        return [
+            (target[one].name, source[other].name)
+            for one, other in [*equated, *map(reversed, equated)]
+            if one in target and other in source
+            if _compare_exactly(target[one].dataType, source[other].dataType)
+        ]
 
     def _join(self, target: DataFrame, how: str) -> DataFrame:
         source = self.source.withColumn(_IN_SOURCE, F.lit(True)).alias(self.rule.source_alias)
@@ -240,10 +222,10 @@ def _choose_clause(rows: DataFrame, clauses: Sequence[Clause], only_where: str)
     return rows.withColumn(_CLAUSE, F.expr(first_that_holds))
 
 
-def _compare_exactly(left: DataType | None, right: DataType | None) -> bool:
+def _compare_exactly(left: DataType, right: DataType) -> bool:
     """False if a cast could make two different values of one side equal one of the other."""
     both_integers = isinstance(left, IntegralType) and isinstance(right, IntegralType)
-    return both_integers or (left is not None and left == right)
+    return both_integers or left == right
 
 
 def _case(branches: Iterable[tuple[str, object]], otherwise: str) -> str:

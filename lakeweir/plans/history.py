@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import all_present, quoted
+from lakeweir.operators.bounded import is_among
 from lakeweir.operators.latest import latest_per_key
 from lakeweir.operators.versions import version_periods
 from lakeweir.sinks.definition import MERGE_ON_READ, TableDefinition
 from lakeweir.sinks.table import Table
 from lakeweir.workspace import staged
 
+_RANGE = "key_range"
+
 
 @dataclass(frozen=True)
 class VersionHistory:
@@ -26,6 +29,8 @@ class VersionHistory:
 
     :param tie_breakers: decide between changes with the same key and time; the greatest wins.
     :param delete_when: SQL that marks a change as a delete.
+    :param key_range: SQL that gives neighbouring keys the same integer. The journal is partitioned
+        by it, and a batch reads only the ranges of its own keys.
     """
 
     versions: Table
@@ -35,16 +40,19 @@ class VersionHistory:
     tie_breakers: Sequence[str]
     values: Sequence[str]
     delete_when: str = "false"
+    key_range: str = "0"
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch. Changes without a whole key or without a time are dropped."""
         moment = [*self.keys, self.time]
-        batch = batch.where(all_present(moment))
-        version = self.journal.create_if_missing(TableDefinition(batch.schema)).append(batch)
+        batch = batch.where(all_present(moment)).withColumn(_RANGE, F.expr(self.key_range))
+        self.journal.create_if_missing(TableDefinition(batch.schema, [_RANGE]))
+        version = self.journal.append(batch)
         arrived = self.journal.read_appended(version - 1, version)
         # Staged, the keys are a plain scan, so Spark can split a hot key in the join with them.
         with staged(arrived.select(*quoted(self.keys)).distinct()) as touched:
-            earlier = self.journal.read(version - 1).join(touched, list(self.keys), "semi")
+            is_near = is_among(_RANGE, touched.selectExpr(self.key_range).distinct())
+            earlier = self.journal.read_keys(touched, version - 1).where(is_near)
             known = latest_per_key(arrived.unionByName(earlier), moment, self.tie_breakers)
             self._replace_versions(touched, known)
 

@@ -13,7 +13,7 @@ from lakeweir.functions.columns import quote, quoted, same_key
 from lakeweir.operators.merge import DELETE, INSERT, UPDATE, Clause, Merge
 from lakeweir.operators.outcomes import AFTER
 from lakeweir.sinks.commits import Receipt
-from lakeweir.sinks.definition import TableDefinition
+from lakeweir.sinks.definition import MERGE_ON_READ, TableDefinition
 from lakeweir.sinks.table import Table
 
 
@@ -43,7 +43,8 @@ class Summary:
         receipt = Receipt(writer, current, replaces=shown)
         if shown is None:
             totals = self._totals(self.source.read(current), F.lit(1))
-            self.table.create_if_missing(TableDefinition(totals.schema)).overwrite(totals, receipt)
+            definition = TableDefinition(totals.schema, table_type=MERGE_ON_READ)
+            self.table.create_if_missing(definition).overwrite(totals, receipt)
         else:
             sign = F.when(F.col("change_type").isin(INSERT, AFTER), 1).otherwise(-1)
             steps = self._totals(self.source.read_changes(shown, current), sign)

@@ -10,16 +10,19 @@ Every level is a Spark partition folder, so any number of writes is read by a si
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lakeweir import storage, tuning
+from lakeweir import storage
 from lakeweir.functions.columns import quoted, same_key
 from lakeweir.functions.times import to_utc
 from lakeweir.operators.bounded import no_rows
+from lakeweir.operators.key_filter import KeyFilter
 from lakeweir.sinks import partitions
 from lakeweir.sinks.commits import Commit, KeyFolder, RowFolder
 from lakeweir.sinks.definition import TableDefinition
@@ -71,15 +74,21 @@ class TableFolders:
         self._write(changes, path, commit.definition)
         return path
 
-    def read(self, commit: Commit) -> DataFrame:
-        """The rows of a version: those in its folders whose key was not retired since."""
+    def read(self, commit: Commit, key_filter: KeyFilter | None = None) -> DataFrame:
+        """The rows of a version: those in its folders whose key was not retired since.
+
+        A filter cuts down both the rows and the retired keys before they are joined.
+        """
         rows = self._scan_rows(commit.data, commit.definition)
+        rows = key_filter.passing(rows) if key_filter else rows
         for columns in sorted({tuple(keys.columns) for keys in commit.retired}):
             folders = [keys for keys in commit.retired if tuple(keys.columns) == columns]
-            retired = self._scan_keys(folders, commit.definition).alias("retired")
+            retired = self._scan_keys(folders, commit.definition)
+            if key_filter and set(key_filter.columns) <= set(columns):
+                retired = key_filter.passing(retired)
             same = same_key("stored", "retired", columns, null_safe=True)
             is_outdated = F.expr(f"{same} AND stored._generation < retired._generation")
-            rows = rows.alias("stored").join(retired, is_outdated, "anti")
+            rows = rows.alias("stored").join(retired.alias("retired"), is_outdated, "anti")
         return rows.select(*quoted(commit.definition.schema.names))
 
     def read_rows(self, folders: Sequence[RowFolder], definition: TableDefinition) -> DataFrame:
@@ -97,11 +106,14 @@ class TableFolders:
             "_version AS commit_version", "change_type", *quoted(definition.schema.names)
         )
 
+    def size_of(self, folder: RowFolder) -> int:
+        """The bytes that a write stored."""
+        return storage.size_of(self._spark, f"{self._table_path}/{folder.path}")
+
     def listing(self) -> DataFrame:
         """Every stored file, needed or not, with its write's ``path`` and its ``partition``."""
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        with tuning.batched_listing(self._spark):
-            files = reader.load(storage.literal(self._table_path))
+        files = reader.load(storage.literal(self._table_path))
         return files.select(
             F.col("path").alias("file_path"),
             F.col("length").alias("size_bytes"),
@@ -117,11 +129,18 @@ class TableFolders:
         writer.parquet(f"{self._table_path}/{path}")
 
     def _scan_rows(self, folders: Sequence[RowFolder], definition: TableDefinition) -> DataFrame:
-        fields = definition.partition_fields
-        paths = [f"{path}/{partition}" for path, present in folders for partition in present]
+        """Partitions with a hashed label are scanned apart, so that filters prune all others."""
+        fields, alike = definition.partition_fields, defaultdict(list)
+        for path, present in folders:
+            for partition in present:
+                alike[partitions.hashed_labels(partition)].append(f"{path}/{partition}")
         labels = [StructField(name, StringType()) for name in partitions.label_columns(fields)]
-        rows = self._scan(paths, [*definition.schema, _GENERATION, _WRITE, *labels])
-        return rows.withColumns(partitions.values_from_labels(fields, paths))
+        columns = [*definition.schema, _GENERATION, _WRITE, *labels]
+        scans = [
+            self._scan(paths, columns).withColumns(partitions.values_from_labels(fields, hashed))
+            for hashed, paths in alike.items()
+        ]
+        return reduce(DataFrame.unionByName, scans or [self._scan([], columns)])
 
     def _scan_keys(self, folders: Sequence[KeyFolder], definition: TableDefinition) -> DataFrame:
         fields = [definition.schema[name] for name in folders[0].columns]
@@ -133,5 +152,4 @@ class TableFolders:
             return no_rows(self._spark, schema)
         area = paths[0].partition("/")[0]
         reader = self._spark.read.schema(schema).option("basePath", f"{self._table_path}/{area}")
-        with tuning.batched_listing(self._spark):
-            return reader.parquet(*[storage.literal(f"{self._table_path}/{p}") for p in paths])
+        return reader.parquet(*[storage.literal(f"{self._table_path}/{p}") for p in paths])

@@ -22,6 +22,13 @@ def rewrite_all(folders: TableFolders, draft: Commit) -> Commit:
     return _rewrite(folders, draft, draft.pieces)
 
 
+def rewrite_small_folders(folders: TableFolders, draft: Commit) -> Commit:
+    """A version in which the smaller half of the folders has become one."""
+    smallest = sorted(draft.data, key=folders.size_of)[: len(draft.data) // 2 + 1]
+    paths = {folder.path for folder in smallest}
+    return _rewrite(folders, draft, {piece for piece in draft.pieces if piece.path in paths})
+
+
 def rewrite_small_files(folders: TableFolders, draft: Commit, small_bytes: int) -> Commit:
     """A version in which each partition's pieces of small files have been combined."""
     files = folders.listing()

@@ -8,7 +8,7 @@ long for a file name is labelled with its hash instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,19 +38,24 @@ def partition_path(fields: Sequence[T.StructField], within: str | None = None) -
     return F.concat_ws("/", *levels)
 
 
+def hashed_labels(partition: str) -> tuple[str, ...]:
+    """The label columns that hold a hash in the relative folder of a partition."""
+    levels = (level.partition("=") for level in partition.split("/"))
+    return tuple(name for name, _, label in levels if label.startswith(_HASHED))
+
+
 def values_from_labels(
-    fields: Sequence[T.StructField], partitions: Iterable[str]
+    fields: Sequence[T.StructField], hashed: Collection[str]
 ) -> dict[str, Column]:
     """The partition columns as expressions over their labels, where the labels allow it.
 
     A filter on such a column becomes a filter on folder names, which Spark applies before it
     opens any file. The other columns are read from the files, which hold every column.
     """
-    paths = "/".join(partitions)
     return {
         field.name: _value(F.col(name), field)
         for name, field in zip(label_columns(fields), fields)
-        if isinstance(field.dataType, _EXACT_AS_TEXT) and f"{name}={_HASHED}" not in paths
+        if isinstance(field.dataType, _EXACT_AS_TEXT) and name not in hashed
     }
 
 

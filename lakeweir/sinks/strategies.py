@@ -15,116 +15,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import same_key
-from lakeweir.operators.merge import INSERT
+from lakeweir.operators.key_filter import KeyFilter
 from lakeweir.operators.outcomes import AFTER, BEFORE, BoundMerge, change_feed, fields_of, surviving
 from lakeweir.sinks.commits import Commit
 from lakeweir.sinks.folders import TableFolders, gather
 from lakeweir.sinks.partitions import partition_path
-from lakeweir.tuning import is_broadcast, is_small
-from lakeweir.workspace import staged
+from lakeweir.workspace import staging
+
+_IS_CHANGED = "action IS NOT NULL"
 
 
 def store_merge(folders: TableFolders, draft: Commit, merge: BoundMerge) -> Commit:
-    """Check a merge, then store it with the plan that suits the size of its inputs.
+    """Check a merge and store it. The plan is the same at every size.
 
-    The cost of a small merge is its number of Spark stages, so it joins just once. The cost of a
-    large one is what it shuffles and rewrites, so it first finds out what it can leave alone.
+    A filter of the source's keys picks the stored rows that may match, where they are scanned.
+    Only these are joined, once, and all that is written is cut from the result of that join. So
+    what is shuffled grows with the batch and not with the table. The exception is a merge that can
+    change any row: one with clauses for rows that the source lacks, or with no equal columns.
     """
-    rule, target = merge.rule, folders.read(draft)
-    only_adds = rule.only_inserts or not draft.data
-    if only_adds and not draft.definition.change_feed and is_small(target):
-        return draft.adding(folders.write_rows(merge.inserts_beside(target), draft))
-
-    suits_one_join = merge.keys and rule.reads_matches and not rule.not_matched_by_source
-    if suits_one_join and is_small(target, merge.source):
-        return _store_from_one_join(folders, draft, merge, target)
-
-    with staged(merge.source) as source:
-        return store_in_passes(folders, draft, replace(merge, source=source), target)
+    definition = draft.definition
+    if not draft.data and not definition.change_feed:
+        return draft.adding(folders.write_rows(merge.inserts(folders.read(draft)), draft))
+
+    with staging() as stage:
+        merge = replace(merge, source=stage(merge.source))
+        key_filter = merge.key_filter()
+        near = folders.read(draft, key_filter)
+        merge.check_matches(near)
+        if merge.rule.only_inserts and not definition.change_feed:
+            return draft.adding(folders.write_rows(merge.inserts(near), draft))
+
+        if key_filter.columns:
+            outcomes = stage(_without_old_values(merge.outcomes(near), merge, draft))
+            inserts = merge.inserts_beside(_keys_of(outcomes, merge))
+        else:
+            outcomes, inserts = merge.outcomes(near), merge.inserts(near)
+        if definition.change_feed:
+            draft = _with_feed(folders, draft, outcomes.where(_IS_CHANGED), inserts)
+        if definition.merges_on_read and merge.keys:
+            return _merge_on_read(folders, draft, merge, outcomes, inserts)
+        return _copy_on_write(folders, draft, key_filter, outcomes, inserts)
 
 
-def store_in_passes(
-    folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
-) -> Commit:
-    """The plan for any size and skew. The source must give the same rows each time it is read."""
-    if draft.data:
-        merge.check_matches(target)
-    if draft.definition.change_feed:
-        draft = _with_feed(folders, draft, merge.changes(target), merge.inserts(target))
+def store_row_changes(folders: TableFolders, draft: Commit, merge: BoundMerge) -> Commit:
+    """Store an update or delete, given as a merge with no source rows.
 
-    if merge.rule.only_inserts or not draft.data:
-        return draft.adding(folders.write_rows(merge.inserts(target), draft))
-    if draft.definition.merges_on_read and merge.keys:
-        return _merge_on_read(folders, draft, merge, target)
-    return _copy_on_write(folders, draft, merge, target)
+    Nothing is joined, so only the rows that move to another partition are shuffled.
+    """
+    definition, target = draft.definition, folders.read(draft)
+    if definition.change_feed:
+        draft = _with_feed(folders, draft, merge.changes(target), target.limit(0))
+    touched = _touched_partitions(merge.changes(target), draft)
+    outcomes = merge.outcomes(folders.read(draft.only(touched)))
+    old, new = (partition_path(definition.partition_fields, side) for side in (BEFORE, AFTER))
+    moving = gather(surviving(outcomes.where(old != new)), definition)
+    rows = surviving(outcomes.where(old == new)).unionByName(moving)
+    return draft.without(touched).adding(folders.write_gathered(rows, draft))
 
 
 def _copy_on_write(
-    folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
+    folders: TableFolders,
+    draft: Commit,
+    key_filter: KeyFilter,
+    outcomes: DataFrame,
+    inserts: DataFrame,
 ) -> Commit:
-    definition, touched = draft.definition, _touched_partitions(merge.changes(target), draft)
-    part = target if touched == draft.partitions else folders.read(draft.only(touched))
-    outcomes = merge.outcomes(part)
-    inserts = merge.inserts(part if merge.rule.changes_exactly_the_matches else target)
-    if definition.partition_by and is_broadcast(merge.source):
-        # The join leaves stored rows where the scan put them, which is with their partition. So
-        # only the rows that move or are new need a shuffle, not the table.
-        old, new = (fields_of(side, definition.partition_by) for side in (BEFORE, AFTER))
-        arriving = surviving(merge.changes(part).where(old != new)).unionByName(inserts)
-        rows = surviving(outcomes.where(old == new)).unionByName(gather(arriving, definition))
-    else:
-        rows = gather(surviving(outcomes).unionByName(inserts), definition)
+    """Rows that cannot match go from the scan straight to the new files of their partition."""
+    definition, touched = draft.definition, _touched_partitions(outcomes.where(_IS_CHANGED), draft)
+    if touched != draft.partitions:
+        place = partition_path(definition.partition_fields, within=BEFORE)
+        outcomes = outcomes.where(place.isin(sorted(touched)))
+    untouched = key_filter.failing(folders.read(draft.only(touched)))
+    rows = untouched.unionByName(gather(surviving(outcomes).unionByName(inserts), definition))
     return draft.without(touched).adding(folders.write_gathered(rows, draft))
 
 
 def _merge_on_read(
-    folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
-) -> Commit:
-    if merge.rule.changes_exactly_the_matches:
-        draft, retired = _retire(folders, draft, merge.matched_keys(target))
-        part, inserts = target, merge.inserts_beside(retired)
-    else:
-        draft, retired = _retire(folders, draft, _keys_of(merge.changes(target), merge))
-        part, inserts = _with_keys(target.alias(BEFORE), retired), merge.inserts(target)
-    rows = surviving(merge.candidates(part)).unionByName(inserts)
-    return draft.adding(folders.write_rows(rows, draft))
-
-
-def _store_from_one_join(
-    folders: TableFolders, draft: Commit, merge: BoundMerge, target: DataFrame
+    folders: TableFolders, draft: Commit, merge: BoundMerge, outcomes: DataFrame, inserts: DataFrame
 ) -> Commit:
-    """The plan for small inputs: all that is stored is cut from the result of one join."""
-    merge.check_matches(target)
-    definition, outcomes = draft.definition, merge.all_outcomes(target)
-    if not (definition.partition_by or definition.merges_on_read or definition.change_feed):
-        return draft.emptied().adding(folders.write_rows(surviving(outcomes), draft))
-
-    if not definition.change_feed:
-        needed = [*merge.keys, *(field.name for field in definition.partition_fields)]
-        outcomes = outcomes.withColumn(BEFORE, fields_of(BEFORE, needed))
-    with staged(outcomes) as decided:
-        stored = decided.where(f"action IS DISTINCT FROM '{INSERT}'")
-        inserts = surviving(decided.where(f"action = '{INSERT}'"))
-        if definition.change_feed:
-            draft = _with_feed(folders, draft, stored.where("action IS NOT NULL"), inserts)
-        draft, replaced = _take_out(folders, draft, merge, stored)
-        return draft.adding(folders.write_rows(surviving(replaced).unionByName(inserts), draft))
-
-
-def _take_out(
-    folders: TableFolders, draft: Commit, merge: BoundMerge, outcomes: DataFrame
-) -> tuple[Commit, DataFrame]:
-    """The draft without the rows that must be written anew, and the outcomes of these rows."""
-    changes = outcomes.where("action IS NOT NULL")
-    if draft.definition.merges_on_read:
-        kept, retired = _retire(folders, draft, _keys_of(changes, merge))
-        is_complete = merge.rule.changes_exactly_the_matches
-        return kept, changes if is_complete else _with_keys(outcomes, retired)
-    touched = _touched_partitions(changes, draft)
-    if touched != draft.partitions:
-        place = partition_path(draft.definition.partition_fields, within=BEFORE)
-        outcomes = outcomes.where(place.isin(sorted(touched)))
-    return draft.without(touched), outcomes
+    """A key is retired as a whole, so its rows that a condition spared are written again too."""
+    rewritten = outcomes.where(_IS_CHANGED)
+    retired = folders.write_keys(_keys_of(rewritten, merge), draft)
+    if not merge.rule.changes_exactly_the_matches:
+        rewritten = _with_keys(outcomes, folders.read_keys(retired, draft.definition))
+    draft = draft.retiring(retired)
+    return draft.adding(folders.write_rows(surviving(rewritten).unionByName(inserts), draft))
+
+
+def _without_old_values(outcomes: DataFrame, merge: BoundMerge, draft: Commit) -> DataFrame:
+    """Only a change feed needs more of a row's past than its key and its partition."""
+    if draft.definition.change_feed:
+        return outcomes
+    needed = [*merge.keys, *(field.name for field in draft.definition.partition_fields)]
+    return outcomes.withColumn(BEFORE, fields_of(BEFORE, needed))
 
 
 def _with_feed(
@@ -133,12 +116,6 @@ def _with_feed(
     return replace(draft, change_folder=folders.write_changes(change_feed(changes, inserts), draft))
 
 
-def _retire(folders: TableFolders, draft: Commit, keys: DataFrame) -> tuple[Commit, DataFrame]:
-    """The draft without the rows of some keys, and these keys as they were stored."""
-    folder = folders.write_keys(keys, draft)
-    return draft.retiring(folder), folders.read_keys(folder, draft.definition)
-
-
 def _keys_of(changes: DataFrame, merge: BoundMerge) -> DataFrame:
     # Grouping by the struct does not lean on the join's partitioning, which would keep Spark from
     # splitting a hot key in the join.
@@ -152,7 +129,10 @@ def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _touched_partitions(changes: DataFrame, draft: Commit) -> set[str]:
-    """The stored partitions that rows leave or enter, from just the columns that decide this."""
+    """The stored partitions that rows leave or enter, from just the columns that decide this.
+
+    No more are collected than this version and the next one name.
+    """
     fields = draft.definition.partition_fields
     if not fields:
         return set() if changes.isEmpty() else draft.partitions

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lakeweir.errors import CommitConflict, TableError
+from lakeweir.functions.columns import quoted
 from lakeweir.operators.bounded import constant_rows, no_rows
+from lakeweir.operators.key_filter import KeyFilter
 from lakeweir.operators.merge import DELETE, INSERT, UPDATE, Clause, Merge
 from lakeweir.operators.outcomes import BoundMerge
 from lakeweir.schemas.conform import fit_exactly
@@ -22,9 +24,12 @@ from lakeweir.sinks import maintenance
 from lakeweir.sinks.commits import Commit, CommitLog, Receipt, RowFolder
 from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.folders import TableFolders
-from lakeweir.sinks.strategies import store_in_passes, store_merge
+from lakeweir.sinks.partitions import partition_path
+from lakeweir.sinks.strategies import store_merge, store_row_changes
+from lakeweir.workspace import require_shared
 
 COMMIT_ATTEMPTS = 20
+MAX_FOLDERS = 32
 
 _ADDS_ONLY = ("create", "append")
 _CHANGES_NO_ROW = ("alter", "compact")
@@ -38,10 +43,12 @@ class Table:
     Every write makes one new version and returns its number. Readers see all of a write or none
     of it. A writer that finds the table changed under it works out its write again, so
     concurrent jobs end as if they had run in turn. No file is ever deleted, and all versions
-    stay readable.
+    stay readable. A write that leaves more than :data:`MAX_FOLDERS` folders in use is followed by
+    a compaction, so that neither a version's file nor a reader's listing grows with the writes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        require_shared(spark, path)
         self.spark = spark
         self.path = path.rstrip("/")
         self.log = CommitLog(spark, self.path)
@@ -91,6 +98,19 @@ class Table:
         """The rows of a version, by default the newest. Later writes do not affect the frame."""
         return self.folders.read(self.log.read(snapshot))
 
+    def read_partition(self, *values: Any) -> DataFrame:
+        """The rows with one value in each partition column, from that partition's files alone."""
+        commit = self.log.read()
+        fields = commit.definition.partition_fields
+        row = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, fields, strict=True)]
+        place = self.spark.range(1).select(*row).select(partition_path(fields)).first()
+        return self.folders.read(commit.only(list(place)))
+
+    def read_keys(self, keys: DataFrame, snapshot: int | None = None) -> DataFrame:
+        """The rows that equal a row of ``keys`` in its columns. Hardly any others are shuffled."""
+        near = self.folders.read(self.log.read(snapshot), KeyFilter(keys))
+        return near.join(keys, keys.columns, "semi").select(*quoted(near.columns))
+
     def read_appended(self, after: int, upto: int) -> DataFrame:
         """The rows that appends added after one version, up to and including another."""
         commits = self._commits(after, upto)
@@ -247,7 +267,7 @@ class Table:
 
         def apply(draft: Commit) -> Commit:
             merge = BoundMerge(rule, nothing, draft.definition.schema)
-            return store_in_passes(self.folders, draft, merge, self.folders.read(draft))
+            return store_row_changes(self.folders, draft, merge)
 
         return self._commit(clause.action, None, apply)
 
@@ -258,10 +278,17 @@ class Table:
             commit = change(self.log.read().successor(kind, receipt))
             if self.log.publish(commit):
                 logger.info("%s: %s made version %d", self.path, kind, commit.version)
+                self._compact_if_crowded(commit)
                 return commit.version
             logger.info("%s: another writer took version %d", self.path, commit.version)
         raise CommitConflict(f"other writers changed {self.path} {COMMIT_ATTEMPTS} times in a row")
 
+    def _compact_if_crowded(self, commit: Commit) -> None:
+        if len(commit.retired) >= MAX_FOLDERS:
+            self.compact()
+        elif len(commit.data) > MAX_FOLDERS:
+            self._commit("compact", None, partial(maintenance.rewrite_small_folders, self.folders))
+
     def _commits(self, after: int, upto: int) -> list[Commit]:
         return [self.log.read(version) for version in range(after + 1, upto + 1)]
 

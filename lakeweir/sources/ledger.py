@@ -19,6 +19,7 @@ from lakeweir.errors import CheckpointError
 from lakeweir.functions.times import epoch_seconds
 from lakeweir.operators.bounded import no_rows
 from lakeweir.sources.batch import Position
+from lakeweir.workspace import require_shared
 
 # The key under which a checkpoint holds the time of the newest file read, in epoch seconds.
 LAST_TIME = "last_processed_time"
@@ -57,6 +58,7 @@ class FileLedger:
 
     def adding(self, files: DataFrame, count: int, newest: float) -> FileLedger:
         """Write a part for the next run's files. Saving the returned position commits it."""
+        require_shared(files.sparkSession, self.folder)
         run_no, parts, part = self.position.get(_RUN, 0) + 1, self._parts, uuid.uuid4().hex
         entries = files.withColumn(_RUN, F.lit(run_no))
         if len(parts) < MAX_PARTS:

@@ -84,14 +84,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> bool:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, parent: str, keep_on_error: bool = False) -> Iterator[str]:
     """A new path with a random name below a folder. What is put there lasts for the block only."""
     folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
     fs, location = _locate(spark, folder)
     try:
         yield folder
-    finally:
-        fs.delete(location, True)
+    except BaseException as error:
+        if keep_on_error:
+            error.add_note(f"the rows that were being written are kept in {folder}")
+        else:
+            fs.delete(location, True)
+        raise
+    fs.delete(location, True)
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -102,6 +107,18 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    fs, location = _locate(spark, pattern)
+    return len(fs.globStatus(location) or ()) > 0
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    fs, location = _locate(spark, folder)
+    return fs.getContentSummary(location).getLength()
+
+
 def literal(path: str) -> str:
     """Escape a path for Spark's readers, which treat brackets, braces and stars as globs."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -131,10 +131,9 @@ class LiveTotalsSink:
         ]
         touched = batch.rows.select(*quoted(self.group_by)).distinct()
         fresh = (
-            self.latest.table.read()
+            self.latest.table.read_keys(touched)
             .groupBy(*quoted(self.group_by))
             .agg(F.count_if(is_live).alias(self.count_as), *sums)
-            .join(touched, list(self.group_by), "semi")
         )
         rule = upsert(self.group_by, delete_when=f"source.{quote(self.count_as)} = 0")
         batch.merge(_ready(self.totals, fresh), fresh, replace(rule, unique_source=True))

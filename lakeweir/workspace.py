@@ -14,6 +14,7 @@ from lakeweir import storage
 from lakeweir.errors import LoadError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHARED_MOUNTS_SETTING = "spark.lakeweir.sharedMounts"
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -25,19 +26,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut a frame's lineage by writing it to the shared folder and reading it back."""
-    return _written(rows, new_folder(rows.sparkSession, "stage"))
+    return _written(rows, new_folder(rows.sparkSession, "stage"), rows.sparkSession)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, *, reader: SparkSession | None = None, keep_on_error: bool = False
+) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a frame that is needed only inside the ``with`` block.
 
     Unlike a cache, the copy gives every pass the same rows even if the frame breaks ties at random
     and an executor is lost. Spark also learns its real size, and can split skewed joins with it.
+
+    :param reader: the session that reads the copy, if not the frame's own.
     """
     spark = rows.sparkSession
-    with storage.scratch_folder(spark, _shared_folder(spark)) as folder:
-        yield _written(rows, folder)
+    with storage.scratch_folder(spark, _shared_folder(spark), keep_on_error) as folder:
+        yield _written(rows, folder, reader or spark)
 
 
 @contextmanager
@@ -47,21 +52,44 @@ def staging() -> Iterator[Stage]:
         yield lambda rows: copies.enter_context(staged(rows))
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """A scan that is planned once, so that every pass cuts its files alike. Nothing is stored."""
+    spark, scan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+
+
+def require_shared(spark: SparkSession, path: str) -> None:
+    """On a cluster, refuse a path at which each executor would write to its own disk."""
+    if _is_single_machine(spark):
+        return
+    location = f"{storage.qualified(spark, path)}/"
+    mounts = [_configured_folder(spark), *spark.conf.get(SHARED_MOUNTS_SETTING, "").split(",")]
+    shared = tuple(f"{storage.qualified(spark, mount).rstrip('/')}/" for mount in mounts if mount)
+    if location.startswith("file:") and not location.startswith(shared):
+        raise LoadError(f"{path} is local; if all machines mount it, set {SHARED_MOUNTS_SETTING}")
+
+
+def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(folder))
+    return reader.read.schema(rows.schema).parquet(storage.literal(folder))
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := _configured_folder(spark):
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not _is_single_machine(spark):
         raise LoadError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return _single_machine_folder()
 
 
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @functools.cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="lakeweir-")

@@ -23,6 +23,6 @@ def feeds(tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(params=[SMALL, LARGE])
 def either_plan(request, spark):
-    """Run a test once with the plans for small inputs, and once with those for large ones."""
+    """Run a test once with the joins that Spark picks for small inputs, and once for large ones."""
     with session_settings(spark, AS_IF_LARGE if request.param == LARGE else {}):
         yield

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -19,12 +20,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakeweir.operators.bounded import constant_rows
 from lakeweir.orders.feed import LAYOUTS
-from lakeweir.tuning import SMALL_INPUT_SETTING
+from lakeweir.sessions import RECOMMENDED_SETTINGS
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 SMALL, LARGE = "small", "as if large"
-AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FEEDS_AND_PLANS = [("odd", SMALL), ("odd", LARGE), ("sample", SMALL)]
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -42,6 +43,7 @@ class Result(NamedTuple):
 def start_spark(scratch: Path) -> SparkSession:
     """A local session. Its zone is not UTC, to show that no result depends on it."""
     settings = {
+        **RECOMMENDED_SETTINGS,
         "spark.checkpoint.dir": str(scratch / "shared"),
         # Tests plan many queries over few rows, which the quick compiler serves best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
@@ -89,6 +91,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all stages of an action write to shuffles, by the scheduler's own counts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def file_names(rows: DataFrame) -> set[str]:
     """The files from which a frame really reads rows."""
     return {row[0] for row in rows.selectExpr("input_file_name()").collect()}

@@ -1,7 +1,8 @@
-"""Stored merges give what a row-by-row model gives, by either plan and in every kind of table."""
+"""Stored merges give what a row-by-row model gives, and shuffle what the batch calls for."""
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -9,13 +10,13 @@ import pytest
 from pyspark.sql.types import StructType
 
 from lakeweir.errors import MergeError
+from lakeweir.operators.key_filter import KeyFilter
+from lakeweir.operators.merge import DELETE, Clause, Merge
 from lakeweir.operators.merge_statement import read_merge_statement
-from lakeweir.sinks import strategies
+from lakeweir.operators.outcomes import BoundMerge
 from lakeweir.sinks.definition import TableDefinition
-from lakeweir.sinks.folders import gather
 from lakeweir.sinks.table import Table
-from lakeweir.tuning import SMALL_INPUT_SETTING, is_small
-from tests.support import bag, frame, session_settings
+from tests.support import AS_IF_LARGE, bag, frame, rows_shuffled_by, session_settings
 
 LAYOUT = "id int, state string, units int"
 STATEMENT = """
@@ -101,32 +102,51 @@ def test_a_key_may_be_a_partition_column_and_columns_may_have_any_name(spark, tm
     assert bag(table.read()) == bag([("a", 2, 2), ("b", 1, 1), ("c", 3, 3)])
 
 
-def test_a_small_batch_shuffles_only_the_rows_that_move_or_are_new(spark, tmp_path, monkeypatch):
-    stored = [(n, [None, "A", "B"][n % 3], 1) for n in range(30)]
-    definition = TableDefinition(StructType.fromDDL(LAYOUT), partition_by=["state"])
-    table = Table(spark, str(tmp_path / "items")).create(definition, frame(spark, LAYOUT, *stored))
-    batch = [(0, None, 5), (1, "A", 5), (2, "B", -1), (3, "A", 5), (4, None, 5), (99, "C", 5)]
-    shuffled = Counter()
+@pytest.mark.parametrize("table_type", ["COW", "MOR"])
+def test_shuffled_rows_follow_the_batch_and_not_the_table(spark, tmp_path, table_type):
+    columns = ["int(id) AS id", "string(id % 3) AS state"]
+    stored = spark.range(100_000).selectExpr(*columns, "1 AS units")
+    definition = TableDefinition(stored.schema, ["state"], table_type)
+    table = Table(spark, str(tmp_path / "items")).create(definition, stored)
+    rule = read_merge_statement(spark, STATEMENT, "items")
+    table.merge(spark.range(50_000).selectExpr(*columns, "2 AS units"), rule)
+    batch = spark.range(0, 125_000, 1_250).selectExpr(*columns, "10 AS units")
+
+    with session_settings(spark, AS_IF_LARGE):
+        assert 0 < rows_shuffled_by(spark, lambda: table.merge(batch, rule)) < 20 * 100
+        assert rows_shuffled_by(spark, table.read_keys(batch.select("id")).collect) < 10 * 100
+    assert tuple(table.read().selectExpr("count(*)", "sum(units)").first()) == (100_020, 201_000)
+
+
+def test_an_update_shuffles_only_the_rows_that_move(spark, tmp_path):
+    stored = frame(spark, LAYOUT, *[(n, [None, "A", "B"][n % 3], 1) for n in range(300)])
+    table = Table(spark, str(tmp_path / "items"))
+    table.create(TableDefinition(stored.schema, ["state"]), stored)
 
-    def watched_gather(rows, definition):
-        shuffled.update(bag(rows))
-        return gather(rows, definition)
+    assert rows_shuffled_by(spark, lambda: table.update({"state": "'B'"}, "id < 6")) < 20
+    assert table.read().where("state = 'B'").count() == 104
 
-    monkeypatch.setattr(strategies, "gather", watched_gather)
-    with session_settings(spark, {SMALL_INPUT_SETTING: "0"}):
-        table.merge(frame(spark, LAYOUT, *batch), read_merge_statement(spark, STATEMENT, "items"))
 
-    assert bag(table.read()) == bag(merged_row_by_row(stored, batch))
-    assert shuffled == bag([(3, "A", 6), (4, None, 6), (99, "C", 5)])
+@pytest.mark.parametrize(
+    ("on", "columns"),
+    [
+        ("target.id = source.id AND (SOURCE.`state` <=> target.state)", ["id", "state"]),
+        ("target.id = source.id AND target.units > source.units", ["id"]),
+        ("target.id = source.id AND target.state = source.state OR target.units = 1", []),
+        ("NOT target.id = source.id", []),
+        ("target.id = source.state AND target.id = target.units", []),
+    ],
+)
+def test_only_columns_that_must_be_equal_filter_the_target(spark, on, columns):
+    rows = frame(spark, LAYOUT)
+    merge = BoundMerge(Merge(on, matched=[Clause(DELETE)]), rows, rows.schema)
+
+    assert merge.key_filter().columns == columns
 
 
-def test_inputs_are_small_only_if_their_size_is_known_and_below_the_limit(spark, tmp_path):
-    spark.range(1000).write.parquet(str(tmp_path / "ids"))
-    stored = spark.read.parquet(str(tmp_path / "ids"))
-    size = sum(file.stat().st_size for file in (tmp_path / "ids").glob("*.parquet"))
-    of_unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id bigint")
+def test_a_key_filter_passes_nulls_zeros_and_integers_of_any_width(spark):
+    keys = frame(spark, "id int, price double", (1, -0.0), (None, None), (2, math.nan))
+    rows = frame(spark, "id bigint, price double", (1, 0.0), (None, None), (2, math.nan), (3, 0))
+    key_filter = KeyFilter(keys)
 
-    with session_settings(spark, {SMALL_INPUT_SETTING: str(size + 1)}):
-        assert is_small(stored)
-        assert not is_small(stored, stored.groupBy().count())
-    assert not is_small(of_unknown_size)
+    assert (key_filter.passing(rows).count(), bag(key_filter.failing(rows))) == (3, bag([(3, 0)]))

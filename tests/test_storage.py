@@ -8,8 +8,11 @@ from pathlib import Path
 import pytest
 
 from lakeweir import storage
-from lakeweir.workspace import SHARED_FOLDER_SETTING, staged
-from tests.support import bag
+from lakeweir.errors import LoadError
+from lakeweir.sinks.warehouse import Warehouse
+from lakeweir.sources.ledger import FileLedger
+from lakeweir.workspace import SHARED_FOLDER_SETTING, SHARED_MOUNTS_SETTING, staged
+from tests.support import bag, session_settings
 
 
 def test_a_file_is_replaced_whole_and_leaves_no_draft(spark, tmp_path):
@@ -40,3 +43,16 @@ def test_a_staged_frame_is_stable_lives_in_the_shared_folder_and_is_cleared(spar
         assert file.is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING))
 
     assert not file.parent.exists() and file.parent.parent.exists()
+
+
+def test_a_cluster_refuses_a_local_warehouse_or_ledger(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    with pytest.raises(LoadError, match="is local"):
+        warehouse.table("lake.shop.orders")
+    with pytest.raises(LoadError, match="is local"):
+        FileLedger(str(tmp_path), {}).adding(spark.range(1), 1, 0.0)
+    assert Warehouse(spark, spark.conf.get(SHARED_FOLDER_SETTING)).table("lake.shop.orders")
+    with session_settings(spark, {SHARED_MOUNTS_SETTING: f"/elsewhere,{tmp_path}"}):
+        assert warehouse.table("lake.shop.orders")

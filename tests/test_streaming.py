@@ -13,7 +13,7 @@ from lakeweir.streaming import runner
 from lakeweir.streaming.runner import MicroBatch, file_stream, run_available
 from lakeweir.streaming.sinks import AccumulatingSink, DistinctLogSink, LiveTotalsSink, UpsertSink
 from tests.odd_feed import march
-from tests.support import bag, frame
+from tests.support import AS_IF_LARGE, bag, frame, rows_shuffled_by, session_settings
 
 LAYOUT = "invoice int, item int, at timestamp_ntz, units int"
 
@@ -82,6 +82,17 @@ def test_totals_take_back_what_was_superseded_or_deleted(spark, table):
     assert bag(sink.totals.read()) == bag([(1, 2, 13)])
 
 
+def test_totals_are_added_up_for_the_touched_groups_only(spark, table):
+    latest = UpsertSink(table("latest"), ["invoice", "item"], ["at"])
+    sink = LiveTotalsSink(latest, table("totals"), ["invoice"], "true", "lines", {"units": "units"})
+    feed(spark, sink, [(invoice, 1, march(2), 1) for invoice in range(20_000)])
+    one_change = MicroBatch(frame(spark, LAYOUT, (7, 2, march(3), 4)), "stream", 1)
+
+    with session_settings(spark, AS_IF_LARGE):
+        assert rows_shuffled_by(spark, lambda: sink(one_change)) < 100
+    assert bag(sink.totals.read().where("lines > 1")) == bag([(7, 2, 5)])
+
+
 def test_a_summary_counts_each_change_once_and_drops_emptied_groups(spark, table):
     rows = frame(spark, "state string, units int", ("A", 1), (None, None), (None, 2))
     source = table("source").create(TableDefinition(rows.schema, change_feed=True), rows)

@@ -57,6 +57,29 @@ def test_a_partition_filter_opens_only_that_partition(create):
     assert scan.selectedPartitions().partitionCount() == 1
 
 
+def test_a_long_partition_value_leaves_pruning_on(create):
+    long_rows = [(7, "x" * 65, 7), (8, "y" * 65, 8)]
+    table = create([*OPENING, *long_rows])
+    scans = table.read().where("state = 'B'")._jdf.queryExecution().executedPlan().collectLeaves()
+    opened = [scans.apply(n).selectedPartitions().partitionCount() for n in range(scans.size())]
+
+    assert sorted(opened) == [1, len(long_rows)]
+    for state, expected in [("B", OPENING[1:3]), ("x" * 65, long_rows[:1])]:
+        partition = table.read_partition(state)
+        assert bag(partition) == bag(expected) and len(partition.inputFiles()) == 1
+
+
+def test_a_version_stays_small_however_many_appends_there_were(spark, create, monkeypatch):
+    monkeypatch.setattr("lakeweir.sinks.table.MAX_FOLDERS", 4)
+    table = create([(n, "large", n) for n in range(5_000)], partition_by=())
+    for n in range(25):
+        table.append(spark.sql(f"SELECT {n} AS id, 'A' AS state, 1 AS units"))
+        assert len(table.log.read().data) <= 4
+
+    assert table.read().count() == 5_025 and table.log.read(0).pieces < table.log.read().pieces
+    assert table.read_appended(0, table.current_snapshot()).count() == 25
+
+
 @pytest.mark.parametrize(("settings", "codec"), [({}, "ZSTD"), ({"compression": "gzip"}, "GZIP")])
 def test_files_are_really_compressed(create, settings, codec):
     files = Path(create(**settings).path).rglob("*.parquet")
