@@ -13,6 +13,7 @@ from lakeweir.functions.paths import scheme_of
 from lakeweir.plans.builder import build_job
 from lakeweir.plans.job import Job
 from lakeweir.plans.spec import JobSpec
+from lakeweir.sessions import RECOMMENDED_SETTINGS
 from lakeweir.sinks.warehouse import Warehouse
 from lakeweir.streaming.jobs import stream_job
 
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("lakeweir").setLevel(logging.INFO)
 
     spec = _load_spec(options.spec)
-    spark = SparkSession.builder.config(map=dict(spec.spark)).getOrCreate()
+    spark = SparkSession.builder.config(map={**RECOMMENDED_SETTINGS, **spec.spark}).getOrCreate()
     warehouse = Warehouse(spark, options.warehouse)
     if options.stream is not None:
         stream_job(spec, warehouse, every=options.stream).awaitTermination()

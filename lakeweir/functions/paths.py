@@ -12,6 +12,9 @@ from lakeweir.errors import SpecError
 # The schemes that a landing folder may have; a path without a scheme is accepted too.
 LANDING_SCHEMES = ("s3", "s3a", "file")
 
+# The folders in which Hadoop, Spark and Hive keep a write that is not committed, or its log.
+_WORK_FOLDER = r"/(_temporary|_spark_metadata|(__magic|\.spark-staging|\.hive-staging)[^/]*)/"
+
 
 def scheme_of(path: str) -> str | None:
     """The text before ``://``, if there is one."""
@@ -40,6 +43,11 @@ def is_marker(path: Column) -> Column:
     return F.substring(F.substring_index(path, "/", -1), 1, 1).isin("_", ".")
 
 
+def is_unfinished(path: Column) -> Column:
+    """Whether the file lies in the work folder of a writer, such as ``_temporary``."""
+    return path.rlike(_WORK_FOLDER)
+
+
 def folder_of(path: Column) -> Column:
     """The path up to and including its last slash; empty if it has none."""
     return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)))

@@ -6,14 +6,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir import storage, tuning
-from lakeweir.functions.paths import is_marker, scheme_of
+from lakeweir import storage
+from lakeweir.functions.paths import is_marker, is_unfinished, scheme_of
 from lakeweir.functions.times import to_utc
-from lakeweir.operators.bounded import SMALL_ROWS, collect_if_small, constant_rows
+from lakeweir.operators.bounded import constant_rows
 
 _LISTING = "file_id string, file_path string, size_bytes bigint, modified_at timestamp_ntz"
 
@@ -27,37 +26,24 @@ class Records(NamedTuple):
 
 @dataclass(frozen=True)
 class FileSelection:
-    """Some rows of the listing of the folder (or glob) ``root``."""
+    """Some rows of a folder's listing."""
 
-    root: str
     files: DataFrame
-    most_named: int = SMALL_ROWS
 
     def where(self, condition: Column) -> FileSelection:
         """The files whose listing entry meets a condition."""
-        return FileSelection(self.root, self.files.where(condition), self.most_named)
+        return FileSelection(self.files.where(condition))
 
     def load(self, reader: DataFrameReader, *columns: str) -> DataFrame | None:
         """Scan just these files and select SQL expressions; None if there are no files.
 
-        Up to ``most_named`` files are passed to the reader by name. For more, the reader takes
-        all files that are recent enough and a join keeps the rows of the chosen ones.
+        The reader gets every file by name, so no other file can lend it a header or a schema. Spark
+        plans any scan from a list of its files; ``max_bytes_per_run`` keeps that list short.
         """
-        named = collect_if_small(self.files.select("file_path"), self.most_named)
-        if named == []:
+        paths = self.files.select("file_path").toArrow()["file_path"].to_pylist()
+        if not paths:
             return None
-        with tuning.batched_listing(self.files.sparkSession):
-            if named:
-                paths = sorted(storage.literal(file.file_path) for file in named)
-                return reader.load(paths).selectExpr(*columns)
-            # Spark shifts file times by the session's zone before it compares them, so the filter
-            # gets a day to spare. The join below makes the choice exact.
-            day_before = F.min("modified_at") - F.expr("INTERVAL 1 DAY")
-            since = self.files.agg(day_before).first()[0].isoformat(timespec="seconds")
-            reader = reader.options(recursiveFileLookup=True, modifiedAfter=f"{since}Z")
-            rows = reader.load(self.root).selectExpr(*columns, "_metadata.file_path AS _file")
-        chosen = self.files.selectExpr("file_id AS _file")
-        return rows.join(chosen, "_file", "semi").drop("_file")
+        return reader.load(sorted(map(storage.literal, paths))).selectExpr(*columns)
 
 
 FileFormat = Callable[[FileSelection], Records]
@@ -72,16 +58,13 @@ class FolderStore:
     file_format: FileFormat
 
     def listing(self) -> DataFrame:
-        """The data files that are there now, without markers and files of no bytes."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        try:
-            with tuning.batched_listing(self.spark):
-                files = reader.load(self._root)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        """The data files that are there now, without markers, unfinished and empty files."""
+        if not (patterns := self._patterns()):
             return constant_rows(self.spark, [], _LISTING)
-        entries = files.where(~is_marker(F.col("path"))).select(
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        path, root = F.col("path"), storage.qualified(self.spark, self.path)
+        is_data = ~is_marker(path) & ~is_unfinished(F.substr(path, F.lit(len(root))))
+        entries = reader.load(patterns).where(is_data).select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("path").alias("file_path"),
             F.col("length").alias("size_bytes"),
@@ -92,7 +75,15 @@ class FolderStore:
 
     def read(self, files: DataFrame) -> Records:
         """The records in some of the listed files, of which there must be at least one."""
-        return self.file_format(FileSelection(self._root, files))
+        return self.file_format(FileSelection(files))
+
+    def _patterns(self) -> list[str]:
+        """Globs for all files. Spark enters a folder named ``_*`` or ``.*`` only if it is told."""
+        patterns, level = [self._root], self._root.rstrip("/")
+        while storage.has_match(self.spark, f"{level}/*/*"):
+            patterns.append(f"{level}/[_.]*/[^_.]*")
+            level += "/*"
+        return [pattern for pattern in patterns if storage.has_match(self.spark, pattern)]
 
     @property
     def _root(self) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeweir.functions.text import without_ending
 from lakeweir.operators.bounded import constant_rows
 from lakeweir.sources.folder import FileSelection
-from lakeweir.workspace import materialize
+from lakeweir.workspace import with_fixed_partitions
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
@@ -48,15 +48,16 @@ def _split_texts(texts: DataFrame) -> DataFrame:
 
 def _number_blocks(lines: DataFrame) -> DataFrame:
     """A line's number is its place in its block plus the lines of the file's earlier blocks."""
-    # Serials and block borders belong to one scan, so that scan is stored before they are used.
-    lines = materialize(lines)
+    # Serials and block borders belong to one scan, so both passes must run that very scan.
+    lines = with_fixed_partitions(lines)
     so_far = Window.partitionBy("file_id").orderBy("block")
     blocks = (
         lines.groupBy("file_id", "block")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .withColumn("shift", F.sum("lines").over(so_far) - F.col("last_serial"))
     )
-    # Stored, the blocks have a known size, so Spark broadcasts them if it can and no line moves.
-    shifts = materialize(blocks.select("file_id", "block", "shift"))
+    # One row per block, as in the plan of the scan. Spark broadcasts them if they are few enough.
+    entries = blocks.select("file_id", "block", "shift").collect()
+    shifts = constant_rows(lines.sparkSession, entries, "file_id string, block long, shift long")
     numbered = lines.join(shifts, ["file_id", "block"])
     return numbered.selectExpr("file_id", "serial + shift AS line_no", "value AS line_text")

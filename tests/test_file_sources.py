@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from lakeweir.sources.files import FileSource
 from lakeweir.sources.folder import FileSelection, FolderStore
 from lakeweir.sources.formats import SparkFormat
 from lakeweir.sources.lines import read_lines
+from lakeweir.workspace import SHARED_FOLDER_SETTING
 from tests.support import bag, frame, session_settings
 
 LINES = "file_id int, line_no int, line_text string"
@@ -42,14 +44,42 @@ def test_listing_skips_markers_and_empty_files(spark, tmp_path):
     assert listing_of(spark, tmp_path / "not yet").isEmpty()
 
 
-@pytest.mark.parametrize("most_named", [1, 10])
-def test_only_selected_files_are_read_however_many(spark, tmp_path, most_named):
-    for name in ("a 1", "b%20", "c"):
-        (tmp_path / name).write_text(name)
-    files = listing_of(spark, tmp_path).where("size_bytes > 1")
+def test_a_job_lists_what_the_report_on_an_inventory_lists(spark, tmp_path):
+    root = tmp_path / "_temporary" / "raw"
+    data = ["ok/b.csv", "_late/a.csv", "_late/.x/deep/er/c.csv", "ok/_day=1/d.csv", "ok/_/e.csv"]
+    markers, unfinished = ["_late/_SUCCESS", "_late/.a.crc"], ["ok/_temporary/0/part.csv"]
+    for name in [*data, *markers, *unfinished]:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(name)
+    store = FolderStore(spark, str(root), SparkFormat("text"))
+    inventory = frame(spark, "file_path string", *[(f"file:{root}/{n}",) for n in data + markers])
 
-    rows = FileSelection(str(tmp_path), files, most_named).load(spark.read.format("text"), "value")
-    assert bag(rows) == bag([("a 1",), ("b%20",)])
+    assert bag(store.read(store.listing()).rows) == bag((name,) for name in data)
+    reported = files_under(inventory, f"file:{root}/")
+    assert bag(store.listing().select("file_path")) == bag(reported.select("file_path"))
+
+
+@pytest.mark.parametrize("chosen", [1, 10_001])
+def test_unselected_files_lend_no_header_or_type_however_many_are_read(spark, tmp_path, chosen):
+    # The last two files are not chosen, and one of them is corrupted on purpose.
+    paths = [tmp_path / f"chosen {n}.csv" for n in range(chosen)]
+    for path in paths:
+        path.write_text("a,b\n1,10\n")
+    (tmp_path / "a larger one.csv").write_text("b,a\n" + "ten,one\n" * 100)
+    (tmp_path / "broken.csv.gz").write_bytes(b"not gzip")
+    selection = FileSelection(frame(spark, "file_path string", *[(str(path),) for path in paths]))
+    rows = SparkFormat("csv", {"header": True, "inferSchema": True})(selection).rows
+
+    assert rows.dtypes == [("a", "int"), ("b", "int")] and tuple(rows.first()) == (1, 10)
+    assert set(rows.inputFiles()) == {path.as_uri() for path in paths}
+
+
+def test_parquet_columns_come_from_the_selected_files(spark, tmp_path):
+    frame(spark, "a int", (0,)).write.parquet(str(tmp_path / "earlier"))
+    frame(spark, "a int, b int", (1, 9)).write.parquet(str(tmp_path / "pending"))
+    selection = FileSelection(listing_of(spark, tmp_path).where("file_path LIKE '%/pending/%'"))
+
+    assert bag(SparkFormat("parquet")(selection).rows) == bag([(1, 9)])
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
@@ -57,11 +87,14 @@ def test_lines_are_numbered_across_blocks(spark, tmp_path, whole_file_bytes):
     lines = [["", "\r", f"line {n}\r", f"a\rb {n}"][n % 4] for n in range(3000)]
     (tmp_path / "plain").write_text("\n".join(lines), newline="")
     (tmp_path / "packed.gz").write_bytes(gzip.compress(b"one\n\nthree\n"))
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    copies = set(shared.glob("*"))
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        selection = FileSelection(str(tmp_path), listing_of(spark, tmp_path))
-        found = bag(read_lines(selection, whole_file_bytes).drop("file_id"))
-    assert found == bag([*enumerate(lines, 1), *enumerate(["one", "", "three"], 1)])
+        selection = FileSelection(listing_of(spark, tmp_path))
+        found = read_lines(selection, whole_file_bytes).drop("file_id")
+    assert bag(found) == bag([*enumerate(lines, 1), *enumerate(["one", "", "three"], 1)])
+    assert set(shared.glob("*")) == copies
 
 
 @pytest.mark.parametrize(
@@ -92,7 +125,7 @@ def test_text_must_have_its_exact_form(spark, sql_type, good, bad):
 def test_a_folder_without_files_has_no_lines(spark, tmp_path):
     listing = FolderStore(spark, str(tmp_path), SparkFormat("text")).listing()
 
-    assert read_lines(FileSelection(str(tmp_path), listing)).isEmpty()
+    assert read_lines(FileSelection(listing)).isEmpty()
 
 
 def test_every_line_is_valid_or_rejected_by_its_own_header(spark):
