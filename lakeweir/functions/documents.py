@@ -9,12 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A parser that comes with Spark and prints a document without its repeated keys.
+_REPRINT = ("com.google.gson.JsonParser", "parseString")
+
 
 def parse_document(text: Column) -> Column:
-    """The JSON value of the text, or null unless all of the text is one valid value."""
+    """The JSON value of the text, or null unless all of the text is one valid value.
+
+    Of several members with one key, the last counts.
+    """
     # Spark stops reading after the first value; inside an array, trailing text is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    members = F.try_variant_get(wrapped, "$", "array<variant>")
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
+    is_valid = F.from_json(wrapped, "array<string>", _STANDARD_JSON).isNotNull()
+    reprinted = F.when(is_valid, F.try_reflect(*map(F.lit, _REPRINT), wrapped))
+    parsed = F.coalesce(F.try_parse_json(wrapped), F.try_parse_json(reprinted))
+    members = F.try_variant_get(parsed, "$", "array<variant>")
     return F.when(F.size(members) == 2, F.get(members, 0))
 
 

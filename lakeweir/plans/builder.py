@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir import storage
 from lakeweir.errors import SpecError
+from lakeweir.operators.bounded import no_rows
 from lakeweir.operators.merge_statement import read_merge_statement
 from lakeweir.operators.transform import apply_transform
 from lakeweir.plans.checkpoint import Checkpoint
 from lakeweir.plans.job import Job, Run, Target
 from lakeweir.plans.spec import FileInput, JobSpec, Output, TableInput
 from lakeweir.schemas.avro import DeclaredSchema
+from lakeweir.sessions import session_with
 from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.table import Table
 from lakeweir.sinks.warehouse import Warehouse
@@ -27,8 +29,9 @@ from lakeweir.sources.tables import ChangeFeedSource, TableSource
 
 
 def run_spec(spark: SparkSession, spec_path: str) -> Run | None:
-    """Run the job in a spec file once, against the session's warehouse."""
-    return build_job(JobSpec.load(spark, spec_path), Warehouse(spark)).run()
+    """Run the job in a spec file once, in a copy of the session that has the spec's settings."""
+    spec = JobSpec.load(spark, spec_path)
+    return build_job(spec, Warehouse(session_with(spark, spec.spark))).run()
 
 
 def build_job(spec: JobSpec, warehouse: Warehouse, archive: ArchiveStore | None = None) -> Job:
@@ -82,21 +85,33 @@ def _transform(warehouse: Warehouse, spec: JobSpec) -> Callable[[DataFrame], Dat
     if spec.transform_file:
         query = storage.read_text(warehouse.spark, spec.transform_file)
 
+    def look_up(name: str) -> DataFrame:
+        table = warehouse.mounted.get(name) or warehouse.table(name)
+        if spec.output and name == spec.output.table and not table.exists():
+            return no_rows(warehouse.spark, _definition(warehouse.spark, spec.output).schema)
+        return table.read()
+
     def transform(batch: DataFrame) -> DataFrame:
-        tables = {view: warehouse.source(name).read() for view, name in spec.lookup_tables.items()}
+        tables = {view: look_up(name) for view, name in spec.lookup_tables.items()}
         return apply_transform(batch, query, tables=tables)
 
     return transform
 
 
 def _target(warehouse: Warehouse, output: Output) -> Target:
-    spark, table, merge = warehouse.spark, warehouse.table(output.table), None
+    spark, table, merge = warehouse.spark, warehouse.table(output.table, output.provider), None
     if output.merge_query:
         statement = storage.read_text(spark, output.merge_query)
         merge = read_merge_statement(spark, statement, output.table)
     definition = _definition(spark, output) if output.add_columns or not table.exists() else None
     return Target(
-        table, output.mode, merge, definition, output.add_columns, output.compact_after_merges
+        table=table,
+        mode=output.mode,
+        merge=merge,
+        definition=definition,
+        add_columns=output.add_columns,
+        compact_after_merges=output.compact_after_merges,
+        skip_empty=output.skip_empty,
     )
 
 

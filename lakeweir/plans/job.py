@@ -34,6 +34,7 @@ class Target:
     :param add_columns: give an existing table the columns of ``definition`` that it lacks.
     :param compact_after_merges: compact a merge-on-read folder table once readers have this many
         merges to resolve.
+    :param skip_empty: leave the table alone if a batch has no rows, also in the mode ``overwrite``.
     """
 
     table: Table | CatalogTable
@@ -42,6 +43,7 @@ class Target:
     definition: TableDefinition | None = None
     add_columns: bool = False
     compact_after_merges: int | None = None
+    skip_empty: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in WRITE_MODES:
@@ -51,6 +53,8 @@ class Target:
 
     def write(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Write one batch."""
+        if self.skip_empty and rows.isEmpty():
+            return
         if self.definition:
             self.table.create_if_missing(self.definition)
             if self.add_columns:
@@ -144,7 +148,7 @@ class Job:
             logger.info("%s: the last write has no checkpoint yet", self.checkpoint.path)
             position = note["to"]
             self._save(position)
-            if self.full_refresh and self.target.mode != OVERWRITE:
+            if self.full_refresh and note.get("full") and self.target.mode != OVERWRITE:
                 return
 
         for batch in self.source.batches({} if self.full_refresh else position):
@@ -152,7 +156,7 @@ class Job:
             if batch.rejected is not None:
                 self._set_aside(batch.rejected)
             if self.target:
-                receipt = self._receipt(position, batch.position, note)
+                receipt = self._receipt(position, batch.position, note, self.full_refresh)
                 self.target.write(rows, receipt if self.commit_checkpoint else None)
                 note = receipt.note
             position = batch.position
@@ -160,8 +164,11 @@ class Job:
             logger.info("%s: loaded a batch", self.checkpoint.path)
             yield Run(rows, position)
 
-    def _receipt(self, start: Position, end: Position, last_note: object) -> Receipt:
-        return Receipt(self.checkpoint.path, {"from": start, "to": end}, replaces=last_note)
+    def _receipt(
+        self, start: Position, end: Position, last_note: object, full: bool = False
+    ) -> Receipt:
+        note = {"from": start, "to": end, "full": full}
+        return Receipt(self.checkpoint.path, note, replaces=last_note)
 
     def _stored_position(self) -> Position:
         try:

@@ -54,7 +54,9 @@ class Output:
     """The settings of a job's target."""
 
     table: str
+    provider: str | None
     mode: str
+    skip_empty: bool
     merge_query: str | None
     schema: str | None
     partition_by: Sequence[str]
@@ -168,7 +170,9 @@ def _output(settings: Settings) -> Output:
     merges_on_read = str(settings.get("table_type")).upper() == MERGE_ON_READ
     return Output(
         table=_table_name(settings, "table_name"),
+        provider=settings.get("provider"),
         mode=mode,
+        skip_empty=settings.get("skip_empty") is True,
         merge_query=merge_query,
         schema=settings.get("schema"),
         partition_by=tuple(column.strip() for column in columns if column.strip()),

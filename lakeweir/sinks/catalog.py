@@ -1,8 +1,9 @@
-"""Tables that belong to a Spark catalog, such as Apache Iceberg's or the session's own."""
+"""Tables that a table format keeps in a Spark catalog, such as Apache Iceberg's."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir.functions.columns import quote, quoted
@@ -21,9 +22,11 @@ class CatalogTable:
 
     Merges and incremental reads need a table format that supports them. A catalog table keeps
     no receipts, so a job that stops between its write and its checkpoint repeats the write.
+
+    :param provider: the format of a new table, if not the catalog's own.
     """
 
-    def __init__(self, spark: SparkSession, name: str, provider: str):
+    def __init__(self, spark: SparkSession, name: str, provider: str | None = None):
         self.spark = spark
         self.name = ".".join(quoted(name.split(".")))
         self.provider = provider
@@ -36,12 +39,14 @@ class CatalogTable:
         """Create the table empty, unless it exists."""
         if self.exists():
             return self
-        writer = no_rows(self.spark, definition.schema).writeTo(self.name).using(self.provider)
-        for key, value in table_properties(definition, self.provider).items():
+        writer = no_rows(self.spark, definition.schema).writeTo(self.name)
+        if self.provider:
+            writer = writer.using(self.provider)
+        for key, value in table_properties(definition).items():
             writer = writer.tableProperty(key, value)
         if definition.partition_by:
             writer = writer.partitionedBy(*quoted(definition.partition_by))
-        writer.create()
+        writer.option("compression", definition.compression).create()
         return self
 
     def add_missing_columns(self, schema: StructType) -> None:
@@ -76,12 +81,11 @@ class CatalogTable:
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add rows, matching columns by name."""
-        self._fit(rows).write.insertInto(self.name)
+        self._fit(rows).writeTo(self.name).append()
 
     def overwrite(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Replace all rows, keeping the table's partitioning and properties."""
-        writer = self._fit(rows).write.option("partitionOverwriteMode", "static")
-        writer.insertInto(self.name, overwrite=True)
+        self._fit(rows).writeTo(self.name).overwrite(F.lit(True))
 
     def merge(self, batch: DataFrame, rule: Merge, receipt: Receipt | None = None) -> None:
         """Have the table format run the merge."""
@@ -92,10 +96,8 @@ class CatalogTable:
         return fit_exactly(rows, self.read().schema)
 
 
-def table_properties(definition: TableDefinition, provider: str) -> dict[str, str]:
-    """The storage settings of a definition, in the words of a table format."""
-    if provider != "iceberg":
-        return {"option.compression": definition.compression, **definition.properties}
+def table_properties(definition: TableDefinition) -> dict[str, str]:
+    """The storage settings of a definition, as table properties. Their names are Iceberg's."""
     strategy = "merge-on-read" if definition.merges_on_read else "copy-on-write"
     return {
         "format-version": "2",

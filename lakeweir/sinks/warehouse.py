@@ -7,20 +7,28 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
-from lakeweir.errors import SpecError
+from lakeweir.errors import SpecError, TableError
 from lakeweir.sinks.catalog import CatalogTable
+from lakeweir.sinks.session_catalog import SessionTable
 from lakeweir.sinks.table import Table
+from lakeweir.sources.snapshots import SnapshotTable
 from lakeweir.sources.tables import VersionedTable
 
-_SESSION_CATALOG = "spark_catalog"
+SESSION_CATALOG = "spark_catalog"
+FOLDER_CATALOGS_SETTING = "spark.lakeweir.folderCatalogs"
+DEFAULT_FOLDER_CATALOG = "lake"
+
+# What the names of a session table's two companions end in, if it keeps snapshots.
+SNAPSHOTS_SUFFIX, HISTORY_SUFFIX = "_snapshots", "_history"
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """Resolves names of the form ``catalog.database.table``.
 
-    If the session knows the catalog, the table is that catalog's. Otherwise it is the folder
-    table at ``<root>/<catalog>/<database>/<table>``.
+    If the session knows the catalog, the table is that catalog's. If it is one of the session's
+    folder catalogs, by default ``lake``, the table is the folder table at
+    ``<root>/<catalog>/<database>/<table>``. Any other name is refused.
 
     :param root: by default the session's ``spark.sql.warehouse.dir``.
     :param mounted: tables that are kept elsewhere and can be read under the given names.
@@ -31,22 +39,40 @@ class Warehouse:
     mounted: Mapping[str, VersionedTable] = field(default_factory=dict)
 
     def source(self, name: str) -> VersionedTable:
-        """The table to read under a name."""
-        return self.mounted.get(name) or self.table(name)
+        """The table to follow under a name. Only a folder table may still be missing.
+
+        A table of the session catalog has snapshots if it holds all rows ever written, beside the
+        tables ``<name>_snapshots`` and ``<name>_history``; see :class:`SnapshotTable`.
+        """
+        table = self.mounted.get(name) or self.table(name)
+        parts = [table]
+        if isinstance(table, SessionTable):
+            parts += [self.table(name + suffix) for suffix in (SNAPSHOTS_SUFFIX, HISTORY_SUFFIX)]
+        for part in parts:
+            if isinstance(part, CatalogTable) and not part.exists():
+                raise TableError(f"the catalog has no table {part.name}")
+        return SnapshotTable(*(part.read() for part in parts)) if len(parts) > 1 else table
+
+    def table(self, name: str, provider: str | None = None) -> Table | CatalogTable:
+        """The table to write under a name. It need not exist yet.
 
-    def table(self, name: str) -> Table | CatalogTable:
-        """The table to write under a name. It need not exist yet."""
+        :param provider: the format in which a catalog creates it, if not the catalog's own.
+        """
         catalog = name.partition(".")[0]
         if self.spark.conf.get(f"spark.sql.catalog.{catalog}", None) not in (None, "builtin"):
-            return CatalogTable(self.spark, name, provider="iceberg")
-        if catalog == _SESSION_CATALOG:
-            return CatalogTable(self.spark, name, provider="parquet")
+            return CatalogTable(self.spark, name, provider)
+        if catalog == SESSION_CATALOG:
+            return SessionTable(self.spark, name, provider or "parquet")
         return self.folder_table(name)
 
     def folder_table(self, name: str) -> Table:
-        """The folder table of a name, whatever catalogs the session has."""
+        """The table of a name in one of the folder catalogs."""
         parts = name.lower().split(".")
         if not all(parts) or "/" in name:
             raise SpecError("table_name", f"{name!r} is not a table name")
+        catalogs = self.spark.conf.get(FOLDER_CATALOGS_SETTING, DEFAULT_FOLDER_CATALOG)
+        if parts[0] not in map(str.strip, catalogs.lower().split(",")):
+            hint = f"the session does not define it, and {FOLDER_CATALOGS_SETTING} is {catalogs!r}"
+            raise SpecError("catalog_name", f"the catalog of {name!r} is unknown: {hint}")
         root = self.root or self.spark.conf.get("spark.sql.warehouse.dir")
         return Table(self.spark, "/".join([root.rstrip("/"), *parts]))

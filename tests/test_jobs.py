@@ -12,29 +12,29 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakeweir.__main__ import main
-from lakeweir.errors import CheckpointError, MergeError, SchemaError, SpecError
-from lakeweir.plans.builder import build_job
+from lakeweir.errors import CheckpointError, MergeError, SchemaError, SpecError, TableError
+from lakeweir.plans.builder import build_job, run_spec
 from lakeweir.plans.checkpoint import Checkpoint
 from lakeweir.plans.job import Job
 from lakeweir.plans.registry import run_registry
 from lakeweir.plans.spec import JobSpec
 from lakeweir.sinks.definition import TableDefinition
-from lakeweir.sinks.warehouse import Warehouse
+from lakeweir.sinks.warehouse import FOLDER_CATALOGS_SETTING, Warehouse
 from lakeweir.streaming.jobs import stream_job
 from tests.support import bag, frame
 
 HEADER = "Op\tchanged_at\tinvoice\tprice\tordered\tstate"
 INSERTS = [
-    "\t2024-02-16 15:30:41.041474\t1\t53.5\t2023-03-29\tSC",
-    "\t2024-08-20 17:16:03.213831\t2\t40.25\t2022-07-16\tPW",
+    "\t2031-01-05 08:10:20.123456\t1\t12.5\t2030-11-02\tAB",
+    "\t2031-01-06 09:11:21.654321\t2\t8.25\t2030-12-24\tZY",
 ]
 UPDATES = [
-    "U\t2024-12-01 21:00:00.000001\t2\t7.75\t2022-07-16\tSC",
-    "U\t2024-12-01 21:00:00.000000\t2\t99\t2022-07-16\tPW",
+    "U\t2031-02-07 10:00:00.000001\t2\t7.75\t2030-12-24\tAB",
+    "U\t2031-02-07 10:00:00.000000\t2\t99\t2030-12-24\tZY",
 ]
-FIRST = [(1, 53.5, "2023-03-29", "SC"), (2, 40.25, "2022-07-16", "PW")]
-FINAL = [FIRST[0], (2, 7.75, "2022-07-16", "SC")]
-APPENDED = [*FIRST, FINAL[1], (2, 99.0, "2022-07-16", "PW")]
+FIRST = [(1, 12.5, "2030-11-02", "AB"), (2, 8.25, "2030-12-24", "ZY")]
+FINAL = [FIRST[0], (2, 7.75, "2030-12-24", "AB")]
+APPENDED = [*FIRST, FINAL[1], (2, 99.0, "2030-12-24", "ZY")]
 
 COLUMNS = {"invoice": "int", "price": "float", "ordered": "string", "state": "string"}
 ORDER_COLUMNS = "SELECT invoice, price, ordered, state FROM temp_view"
@@ -191,6 +191,38 @@ def test_a_restart_appends_nothing_twice(site):
     assert bag(site.orders.read()) == bag(APPENDED)
 
 
+def test_a_full_run_reads_everything_after_a_crash_and_finishes_only_its_own(site):
+    site.land("a.csv", INSERTS)
+    die_before_checkpoint(site.append_job())
+    site.land("b.csv", UPDATES)
+    die_before_checkpoint(site.append_job(mode="full"))
+    assert site.append_job(mode="full").run().rows.count() == len(APPENDED)
+
+    die_before_checkpoint(site.append_job(mode="full"))
+    assert site.append_job(mode="full").run() is None
+    assert bag(site.orders.read()) == bag([*FIRST, *APPENDED, *APPENDED])
+
+
+def test_an_unknown_catalog_or_source_table_is_refused_before_any_write(site):
+    site.land("a.csv", INSERTS)
+    with pytest.raises(SpecError, match="unknown"):
+        site.job({"catalog_name": "lkae"})
+    with pytest.raises(TableError, match="no table"):
+        site.job(type="table", catalog_name="spark_catalog", database="default", table="nowhere")
+
+    assert not (site.root / "state").exists() and not (site.root / "tables").exists()
+
+
+def test_a_spec_file_runs_with_its_own_settings(site, spark):
+    site.land("a.csv", INSERTS)
+    spec = json.loads(site.spec({"catalog_name": "mine"}, transform_query=ORDER_COLUMNS))
+    settings = {FOLDER_CATALOGS_SETTING: "lake, mine", "spark.executor.memory": "9g"}
+    run = run_spec(spark, site.write("job.json", json.dumps({**spec, "spark": settings})))
+
+    assert bag(Warehouse(run.rows.sparkSession).table("mine.shop.orders").read()) == bag(FIRST)
+    assert spark.conf.get(FOLDER_CATALOGS_SETTING, None) is None
+
+
 def test_a_trial_leaves_the_files_pending(site):
     site.land("a.csv", INSERTS)
     trial = site.job(commit_checkpoint=False)
@@ -225,7 +257,7 @@ def test_a_rollback_makes_the_files_pending_again_even_if_it_is_interrupted(site
 
 def test_bad_lines_are_quarantined_once_however_often_the_run_fails(site):
     # The last line is corrupted on purpose.
-    site.land("a.csv", [*INSERTS, "U\t2025-01-01 00:00:00\t1\t12,50\t2023-03-29\tSC"])
+    site.land("a.csv", [*INSERTS, "U\t2031-03-01 00:00:00\t1\t12,50\t2030-11-02\tAB"])
     columns = {"op": ["null", "string"], "changed_at": "timestamp-micros", **COLUMNS}
     strict = {
         "line_parser": "position",
@@ -243,13 +275,13 @@ def test_bad_lines_are_quarantined_once_however_often_the_run_fails(site):
 
 
 def test_a_transform_joins_a_folder_table(site, spark):
-    rates = frame(spark, "state string, rate double", ("SC", 2.0))
+    rates = frame(spark, "state string, rate double", ("AB", 2.0))
     site.warehouse.table("lake.shop.rates").create(TableDefinition(rates.schema), rates)
     site.land("a.csv", INSERTS)
     query = "SELECT invoice, price * rate FROM temp_view LEFT JOIN rates USING (state)"
 
     run = site.job(transform_query=query, lookup_tables={"rates": "lake.shop.rates"}).run()
-    assert bag(run.rows) == bag([(1, 107.0), (2, None)])
+    assert bag(run.rows) == bag([(1, 25.0), (2, None)])
 
 
 def test_a_job_compacts_its_table_when_due_and_keeps_its_place(site):

@@ -7,9 +7,11 @@ import json
 import pytest
 
 from lakeweir.errors import SpecError
+from lakeweir.functions.documents import parse_document, text_at
 from lakeweir.plans.spec import JobSpec
 from lakeweir.sinks.catalog import table_properties
 from lakeweir.sinks.definition import TableDefinition
+from tests.support import frame
 from pyspark.sql.types import StructType
 
 TARGET = {"catalog_name": "lake", "database": "shop", "table_name": "orders"}
@@ -74,7 +76,18 @@ def test_a_spec_must_be_a_json_object(text):
 
 def test_the_table_type_becomes_properties_of_a_table_format():
     definition = TableDefinition(StructType(), table_type="mor", properties={"owner": "shop"})
-    properties = table_properties(definition, "iceberg")
+    properties = table_properties(definition)
 
     assert properties["write.merge.mode"] == "merge-on-read"
     assert (properties["write.parquet.compression-codec"], properties["owner"]) == ("zstd", "shop")
+
+
+def test_a_column_of_json_is_read_as_a_spec_is(spark):
+    valid = ['{"a": 1, "a": 2}', '{"b": {"x": 1, "x": 2}, "a": 9007199254740993}', '{"a": "<"}']
+    # These texts are malformed on purpose.
+    invalid = ['{"a": 1, "a": 2', "{'a': 1}", "{a: 1}", '{"a": 1, "a": 2} x', '{"a": 1,}', "", None]
+    texts = frame(spark, "text string", *[(text,) for text in valid + invalid])
+    found = texts.select("text", text_at(parse_document(texts["text"]), "a"))
+
+    expected = {text: str(json.loads(text)["a"]) for text in valid}
+    assert dict(found.collect()) == expected | dict.fromkeys(invalid)
