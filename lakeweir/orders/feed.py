@@ -98,6 +98,11 @@ class OrderFeed:
         """The opening rows with a null change time, which every change is newer than."""
         return self.opening_orders().withColumn(CHANGE_TIME, F.lit(None).cast("timestamp_ntz"))
 
+    def versioned_opening_orders(self) -> DataFrame:
+        """The opening rows with nulls in all of ``FILE_ORDER``, by which ties are settled too."""
+        no_line = dict.fromkeys(LINE_ID, F.lit(None).cast("bigint"))
+        return self.timed_opening_orders().withColumns(no_line)
+
     def source_table(self) -> SnapshotTable:
         """The table with snapshots."""
         parts = ("bronze_orders", "bronze_snapshots", "bronze_history")

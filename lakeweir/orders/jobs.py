@@ -67,9 +67,13 @@ def table_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the order table from all Parquet change files, keeping the lines that are live."""
+    """Rebuild the order table from all Parquet change files, keeping the lines that are live.
+
+    The job is in full mode, so it reads the files although its checkpoint is newer than all.
+    """
     feed, lake = OrderFeed(spark, data_dir), OrderLake(spark)
     orders = lake.create_orders(feed.opening_orders())
+    lake.checkpoint("parquet_rebuild").save({LAST_TIME: datetime.now(UTC).timestamp()})
     lake.job("parquet_rebuild", parquet_landing=feed.path("order_changes")).run()
     return orders.read()
 

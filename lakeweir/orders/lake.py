@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from string import Template
 from typing import Any
@@ -12,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeweir.functions.columns import text_literal
 from lakeweir.functions.paths import LANDING_SCHEMES, scheme_of
 from lakeweir.operators.bounded import no_rows
 from lakeweir.orders.feed import STATE
@@ -20,7 +23,7 @@ from lakeweir.plans.checkpoint import Checkpoint
 from lakeweir.plans.job import Job
 from lakeweir.plans.spec import JobSpec
 from lakeweir.schemas.avro import DeclaredSchema
-from lakeweir.sinks.definition import TableDefinition
+from lakeweir.sinks.definition import MERGE_ON_READ, TableDefinition
 from lakeweir.sinks.table import Table
 from lakeweir.sinks.warehouse import Warehouse
 from lakeweir.sources.archive import ArchiveStore
@@ -60,12 +63,27 @@ class OrderLake:
         """A table of the lake, which need not exist yet."""
         return self.warehouse().folder_table(f"{DATABASE}.{name}")
 
+    @contextmanager
+    def session_database(self) -> Iterator[str]:
+        """A new database in the session catalog, stored in the lake, for the length of a block."""
+        name = f"trade_{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE DATABASE {name} LOCATION {text_literal(f'{self.root}/{name}')}")
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP DATABASE {name} CASCADE")
+
     def checkpoint(self, job_name: str) -> Checkpoint:
         """The checkpoint of a job."""
         return Checkpoint(self.spark, f"{self.state}/{job_name}.json")
 
     def create_orders(self, rows: DataFrame, **settings: Any) -> Table:
-        """Create the order table from its opening rows and ``TableDefinition`` settings."""
+        """Create the order table from its opening rows and ``TableDefinition`` settings.
+
+        Without partitions it is merge-on-read, as copy-on-write would rewrite all of it each time.
+        """
+        if not settings.get("partition_by"):
+            settings.setdefault("table_type", MERGE_ON_READ)
         return self.table("orders").create(TableDefinition(rows.schema, **settings), rows)
 
     def job(

@@ -22,8 +22,8 @@ from lakeweir.orders.feed import (
 )
 from lakeweir.orders.lake import OrderLake
 
-# Order lines are kept for two years, counted back from March 2025.
-RETENTION_START = date(2023, 3, 1)
+# Order lines are kept for one year, counted back from March 2025.
+RETENTION_START = date(2024, 3, 1)
 
 
 def overwrite_partitions(

@@ -20,4 +20,4 @@ FROM silver_orders"""
 
 DELETE_EXPIRED_ORDERS = f"""
 SELECT * FROM ({REPARTITION_TARGET})
-WHERE order_year IS NULL OR TRY_CAST(orderdate AS DATE) >= DATE '2023-03-01'"""
+WHERE order_year IS NULL OR TRY_CAST(orderdate AS DATE) >= DATE '2024-03-01'"""

@@ -31,15 +31,20 @@ from lakeweir.orders.feed import (
     VALUES,
     OrderFeed,
     Schedule,
+    until,
 )
 from lakeweir.orders.lake import DATABASE, OrderLake, conf_sql, state_totals
 from lakeweir.plans.history import VersionHistory
 from lakeweir.plans.summary import Summary
 from lakeweir.sinks.definition import MERGE_ON_READ
+from lakeweir.streaming.runner import MicroBatch
 from lakeweir.workspace import materialize
 
+INVOICES_PER_JOURNAL_PARTITION = 10_000_000
+
 NEWEST_WINS = upsert(KEY, FILE_ORDER)
 NEWER_ONLY = upsert(KEY, FILE_ORDER, only_if_newer=[CHANGE_TIME])
+LATER_ONLY = upsert(KEY, FILE_ORDER, only_if_newer=FILE_ORDER)
 
 
 def merge_copy_on_write(
@@ -70,18 +75,18 @@ def merge_on_read_compaction(
 
     The result has the totals per state ``before`` compaction, once ``compacted``, and ``final``.
     """
-    feed = OrderFeed(spark, data_dir)
-    orders = OrderLake(spark).create_orders(
-        feed.opening_orders(), partition_by=[STATE], table_type=MERGE_ON_READ
-    )
-    *earlier, last = feed.deliveries(runs)
-    for batch in earlier:
-        orders.merge(batch, NEWEST_WINS)
-    versions = {
-        "before": orders.current_snapshot(),
-        "compacted": orders.compact(),
-        "final": orders.merge(last, NEWEST_WINS),
-    }
+    feed, lake = OrderFeed(spark, data_dir), OrderLake(spark)
+    layout = {"partition_by": [STATE], "table_type": MERGE_ON_READ}
+    orders = lake.create_orders(feed.opening_orders(), **layout)
+
+    def run_at(moment: datetime | None) -> int:
+        landed = feed.change_files().where(until("modified_at", moment))
+        lake.job("parquet_merge", archive=landed).run()
+        return orders.current_snapshot()
+
+    *earlier, last = runs
+    before = max(map(run_at, earlier), default=0)
+    versions = {"before": before, "compacted": orders.compact(), "final": run_at(last)}
     stages = [state_totals(orders.read(version), stage) for stage, version in versions.items()]
     return reduce(DataFrame.unionByName, stages)
 
@@ -120,15 +125,16 @@ def merge_with_tombstones(
 ) -> DataFrame:
     """Remember deletes with their time, so that a late, older change cannot revive an order line.
 
-    A deleted line stays in the table, marked, and is left out of the result.
+    A deleted line stays in the table, marked, and is left out of the result. Each row also keeps
+    the file and line of its change, so the result does not depend on how files are cut into runs.
     """
     feed = OrderFeed(spark, data_dir)
-    opening = feed.timed_opening_orders().withColumn("is_deleted", F.lit(False))
+    opening = feed.versioned_opening_orders().withColumn("is_deleted", F.lit(False))
     orders = OrderLake(spark).create_orders(opening)
     for batch in feed.deliveries(runs):
         marked = batch.where(all_present(KEY)).withColumn("is_deleted", F.expr(IS_DELETE))
-        orders.merge(marked, NEWER_ONLY)
-    return orders.read().where("NOT is_deleted").drop("is_deleted")
+        orders.merge(marked, LATER_ONLY)
+    return orders.read().where("NOT is_deleted").drop("is_deleted", *LINE_ID)
 
 
 def merge_null_safe_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,20 +178,30 @@ def incremental_summary_refresh(
     spark: SparkSession, data_dir: str, runs: Schedule = THREE_RUNS
 ) -> DataFrame:
     """Order lines and units by state and category, kept current from each run's change feed."""
-    feed, lake = OrderFeed(spark, data_dir), OrderLake(spark)
-    orders = lake.create_orders(feed.opening_orders(), change_feed=True)
+    feed = OrderFeed(spark, data_dir)
+    summary = order_summary(OrderLake(spark), feed.opening_orders())
+    for run_no, batch in enumerate(feed.deliveries(runs), start=1):
+        merge_and_refresh(summary, batch, run_no)
+    return summary.table.read()
+
+
+def order_summary(lake: OrderLake, opening_orders: DataFrame) -> Summary:
+    """Create the order table with a change feed, and its summary by state and category."""
     summary = Summary(
-        source=orders,
+        source=lake.create_orders(opening_orders, change_feed=True),
         table=lake.table("order_summary"),
         group_by=[STATE, "category"],
         count_as="order_lines",
         sums={"units": "quantity"},
     )
     summary.refresh()
-    for batch in feed.deliveries(runs):
-        orders.merge(batch, NEWEST_WINS)
-        summary.refresh()
-    return summary.table.read()
+    return summary
+
+
+def merge_and_refresh(summary: Summary, batch: DataFrame, run_no: int) -> None:
+    """One run. The order table keeps a receipt of its number, so a replayed run changes nothing."""
+    MicroBatch(batch, "summary runs", run_no).merge(summary.source, batch, NEWEST_WINS)
+    summary.refresh()
 
 
 def merge_version_history(
@@ -201,6 +217,7 @@ def merge_version_history(
         tie_breakers=LINE_ID,
         values=VALUES,
         delete_when=IS_DELETE,
+        key_range=f"invoiceid div {INVOICES_PER_JOURNAL_PARTITION}",
     )
     for batch in OrderFeed(spark, data_dir).deliveries(runs):
         history.apply(batch)

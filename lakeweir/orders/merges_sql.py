@@ -6,6 +6,7 @@ from lakeweir.orders import shared_sql as q
 
 _ALL_WINNERS = q.as_stored(q.newest(q.CHANGES))
 _KEYED_CHANGES = q.where(q.CHANGES, q.KEYED)
+_LISTED_CHANGES = q.delivered(_KEYED_CHANGES, q.DAWN, q.END)
 
 MERGE_COPY_ON_WRITE = f"""
 WITH s AS ({q.newest(q.delivered(q.CHANGES, q.MARCH_30, q.END))}),
@@ -51,11 +52,7 @@ MERGE_RECENCY_GUARD = q.merged_if_newer([q.delivered(_KEYED_CHANGES, *run) for r
 
 _WITH_TOMBSTONES = q.upserted(
     "SELECT *, NULL::TIMESTAMP AS replicadmstimestamp, true AS is_live FROM silver_orders",
-    [
-        q.as_stored(q.newest(q.delivered(_KEYED_CHANGES, *run)), "replicadmstimestamp", q.LIVE)
-        for run in q.THREE_RUNS
-    ],
-    when=q.IS_NEWER,
+    [q.as_stored(q.newest(_LISTED_CHANGES), "replicadmstimestamp", q.LIVE)],
 )
 MERGE_WITH_TOMBSTONES = f"SELECT * EXCLUDE (is_live) FROM ({_WITH_TOMBSTONES}) WHERE is_live"
 

@@ -8,9 +8,9 @@ from lakeweir.functions.columns import all_present
 from lakeweir.operators.audits import duplicate_keys
 from lakeweir.operators.bounded import pin
 from lakeweir.operators.file_audits import missed_files
-from lakeweir.orders.feed import KEY, OrderFeed
+from lakeweir.orders.feed import KEY, LINE_ID, OrderFeed
 from lakeweir.orders.lake import OrderLake
-from lakeweir.orders.merges import NEWER_ONLY
+from lakeweir.orders.merges import LATER_ONLY
 from lakeweir.workspace import staged
 
 
@@ -18,14 +18,15 @@ def backfill_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the change files that the old job skipped into a table that has all the others.
 
     Their changes are old by now, so they replace only order lines that have not changed since.
+    The table ends as if no file had been missed.
     """
     feed = OrderFeed(spark, data_dir)
-    orders = OrderLake(spark).create_orders(feed.timed_opening_orders())
+    orders = OrderLake(spark).create_orders(feed.versioned_opening_orders())
     missed = pin(missed_files(feed.inventory(), feed.table("job_runs")).select("file_id"))
     (listed,) = feed.deliveries([None], feed.changes().where(all_present(KEY)))
-    orders.merge(listed.join(missed, "file_id", "anti"), NEWER_ONLY)
-    orders.merge(listed.join(missed, "file_id", "semi"), NEWER_ONLY)
-    return orders.read()
+    orders.merge(listed.join(missed, "file_id", "anti"), LATER_ONLY)
+    orders.merge(listed.join(missed, "file_id", "semi"), LATER_ONLY)
+    return orders.read().drop(*LINE_ID)
 
 
 def repair_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,5 +38,5 @@ def repair_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = OrderLake(spark).create_orders(OrderFeed(spark, data_dir).opening_orders())
     stored = orders.read()
     with staged(duplicate_keys(stored, KEY).where("finding = 'repeated'").select(*KEY)) as keys:
-        orders.overwrite_keys(keys, stored.distinct().join(keys, list(KEY), "semi"))
+        orders.overwrite_keys(keys, orders.read_keys(keys).distinct())
     return orders.read()

@@ -1,14 +1,8 @@
 """What the queries of :mod:`.repairs` return, in DuckDB SQL."""
 
 from lakeweir.orders import shared_sql as q
-from lakeweir.orders.files_sql import MISSED_FILES_AUDIT
 
-_LISTED = q.delivered(q.where(q.CHANGES, q.KEYED), q.DAWN, q.END)
-_IS_MISSED = f"file_id IN (SELECT file_id FROM ({MISSED_FILES_AUDIT}))"
-
-BACKFILL_MISSED_FILES = q.merged_if_newer(
-    [q.where(_LISTED, f"NOT {_IS_MISSED}"), q.where(_LISTED, _IS_MISSED)]
-)
+BACKFILL_MISSED_FILES = q.merged_if_newer([q.delivered(q.where(q.CHANGES, q.KEYED), q.DAWN, q.END)])
 
 REPAIR_REPEATED_ROWS = f"""
 WITH uniform AS (
