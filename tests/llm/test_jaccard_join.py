@@ -85,8 +85,9 @@ def test_odd_rows_and_the_exact_threshold(spark):
     def run_of(first: int, stop: int) -> str:
         return " ".join(f"w{n}" for n in range(first, stop))
 
-    texts = [run_of(0, 14), run_of(0, 12).upper(), run_of(50, 154), run_of(50, 133), "a  B", "A b\n"]
-    texts += ["a b c", "É", "é", ODD_DOCS[9][1] + " more", prose(3, 40), prose(4, 40), " ", None]
+    texts = [run_of(0, 14), run_of(0, 12).upper(), run_of(50, 154), run_of(50, 133)]
+    texts += ["a  B", "A b\n", "a b c", "É", "é"]
+    texts += [ODD_DOCS[9][1] + " more", prose(3, 40), prose(4, 40), " ", None]
     rows = [*ODD_DOCS, *enumerate(texts, 100)]
     docs = documents(spark, rows, "id", "row", "set", "text_hash", "component_id")
     expected = plain_result(rows)
