@@ -1,20 +1,23 @@
 """A web page as a sequence of tokens and a tree of blocks, tolerant of broken markup.
 
 A token is the start of a block element, its end, or a run of text. Each is hashed together with the
-path of elements above it, so that equal tags in different roles are different tokens.
+path of elements above it, so that equal tags in different roles are different tokens. Containers
+that look alike are told apart by their place among their siblings.
 """
 
 from __future__ import annotations
 
 import functools
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
 import xxhash
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The elements that lay out a page.
+CONTAINERS = frozenset("article body center div form html main section table tbody td tr".split())
 
 # HTML's elements that start a new line, that have no content, and whose content is not markup.
 _BLOCKS = HEADINGS | frozenset(
@@ -53,6 +56,7 @@ _MARKUP = re.compile(
     r"|<!--(?:-?>|.*?(?:-->|\Z))|<[!?/][^>]*>?",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
+_SELF_CLOSING = ("/", " /", '"/', "'/")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 
@@ -68,10 +72,11 @@ class Text:
 
 @dataclass(slots=True)
 class Block:
-    """A block element. ``chars`` sums that of all runs below it."""
+    """A block element. ``name`` is its tag and first label; ``chars`` sums all runs below it."""
 
     token: int
     tag: str
+    name: str
     furniture: bool = False
     chars: int = 0
     children: list[Block | Text] = field(default_factory=list)
@@ -81,11 +86,12 @@ class Page:
     """``root`` is the tree. ``tokens`` pairs each token with its run or block; an end has None."""
 
     def __init__(self, html: str):
-        self.root = Block(0, "")
+        self.root = Block(0, "", "")
         self.tokens: list[tuple[int, Block | Text | None]] = []
         self._open: list[tuple[str, Block | None]] = []
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._blocks = [(self.root, -1)]
+        self._namesakes: Counter[tuple[int, str]] = Counter()
         self._run: list[str] = []
         self._plain_chars = 0
 
@@ -99,9 +105,11 @@ class Page:
                 self._run.append(" ")
             elif slash:
                 self._end(tag)
-            elif tag in _RAW_ENDS and not attributes.endswith("/"):
+            elif tag not in _BLOCKS and attributes[-2:] in _SELF_CLOSING:
+                continue
+            elif tag in _RAW_ENDS:
                 at = _RAW_ENDS[tag].search(html, at).start()
-            elif tag and tag not in _VOID and (tag in _BLOCKS or not attributes.endswith("/")):
+            elif tag and tag not in _VOID:
                 self._start(tag, attributes)
         self._text(html[at:])
         self._close_from(0)
@@ -135,7 +143,9 @@ class Page:
             if tag == "main" or tag == "h1" and self._depths["article"]:
                 self._clear_wrappers()
             parent = self._blocks[-1][0]
-            block = Block(_token(name, parent.token), tag, bool(cues))
+            self._namesakes[id(parent), name] += tag in CONTAINERS
+            role = f"{name} {self._namesakes[id(parent), name]}"
+            block = Block(_token(role, parent.token), tag, name, bool(cues))
             parent.children.append(block)
             self.tokens.append((block.token, block))
             self._blocks.append((block, len(self._open)))

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.frames import broadcast_if_small, unused_name
-from lakeweir.llm.html_tokens import HEADINGS, Block, Page, Text
+from lakeweir.llm.html_tokens import CONTAINERS, HEADINGS, Block, Page, Text
 from lakeweir.llm.tasks import map_pieces, whole_text
-from lakeweir.llm.templates import TOKEN_BYTES, deduce_templates, host_of
+from lakeweir.llm.templates import MIN_PAGES, TOKEN_BYTES, deduce_templates, host_of
 from lakeweir.workspace import materialize
 
-# Elements that lay out a page, and those that an article is written in.
-_CONTAINERS = frozenset("article body center div form html main section table tbody td tr".split())
-_PROSE = HEADINGS | {"p"}
+# Text counts this many times in a part of the page that holds such an element.
+_EMPHASIS = {"article": 8, "main": 8, "h1": 2}
 _DOMINANT_SHARE = 0.6
+# Paragraphs beside a container that weigh this share of it are one article with it.
+_PROSE_SHARE = 0.2
+_BOXES = frozenset({"div", "ol", "section", "table", "ul"})
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -37,80 +39,103 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     templates = deduce_templates(pages) if templates is None else templates
     host, tokens = unused_name(pages, "template_host"), unused_name(pages, "template_tokens")
-    hosts = templates.groupBy(F.col("host").alias(host))
-    hosts = materialize(hosts.agg(F.flatten(F.collect_list("tokens")).alias(tokens)))
+    members = templates.select(F.col("host").alias(host), "pages", F.inline("tokens"))
+    fields = ["token", *_Usual._fields]
+    hosts = materialize(members.groupBy(host).agg(F.collect_list(F.struct(*fields)).alias(tokens)))
     hosts = broadcast_if_small(hosts, F.length(host) + F.size(tokens) * TOKEN_BYTES)
 
-    known = [F.coalesce(F.col(tokens)[field], F.array()) for field in ("token", "chars")]
+    known = [F.coalesce(F.col(tokens)[field], F.array()) for field in fields]
     text = map_pieces(_articles, "string", whole_text("html"), *known)
     joined = pages.join(hosts, host_of("url") == F.col(host), "left")
     return joined.withColumn("text", text).drop(host, tokens)
 
 
-def _articles(htmls: pa.Array, tokens: pa.Array, chars: pa.Array) -> pa.Array:
-    columns = (column.to_numpy(zero_copy_only=False) for column in (htmls, tokens, chars))
-    texts = [
-        _Slots(Page(html), dict(zip(known.tolist(), usual.tolist()))).article()
-        for html, known, usual in zip(*columns)
-    ]
+class _Usual(NamedTuple):
+    """On how many of a host's pages a token is, and how much plain text it holds on average."""
+
+    pages: int
+    chars: float
+
+
+def _articles(*columns: pa.Array) -> pa.Array:
+    texts = []
+    for html, tokens, pages, chars in zip(*(c.to_numpy(zero_copy_only=False) for c in columns)):
+        template = dict(zip(tokens.tolist(), map(_Usual, pages.tolist(), chars.tolist())))
+        texts.append(_Slots(Page(html), template).article())
     return pa.array(texts, pa.string())
 
 
 class _Slots:
-    """A page laid over its template, which maps each of its tokens to the usual text length."""
+    """A page laid over its template. Furniture is in neither of the tables by ``id`` of a part."""
 
-    def __init__(self, page: Page, template: Mapping[int, float]):
+    def __init__(self, page: Page, template: Mapping[int, _Usual]):
         self.root, self.template = page.root, template
         self.fixed_chars: dict[int, int] = {}
-        self.with_article: set[int] = set()
+        self.emphasis: dict[int, int] = {}
         for _, node in reversed([(page.root.token, page.root), *page.tokens]):
             if isinstance(node, Text):
                 self.fixed_chars[id(node)] = node.chars if node.token in template else 0
+                self.emphasis[id(node)] = 1
             elif node and not node.furniture:
-                children = [id(child) for child in node.children]
-                self.fixed_chars[id(node)] = sum(self.fixed_chars.get(n, 0) for n in children)
-                if node.tag == "article" or not self.with_article.isdisjoint(children):
-                    self.with_article.add(id(node))
+                inner = [id(child) for child in self._content(node)]
+                self.fixed_chars[id(node)] = sum(map(self.fixed_chars.get, inner))
+                own = _EMPHASIS.get(node.tag, 1)
+                self.emphasis[id(node)] = max([own, *map(self.emphasis.get, inner)])
 
     def article(self) -> str:
-        region = self.root
+        """Descend to the part that holds the article, taking along a heading just above it."""
+        region, heading = self.root, []
         while region.tag != "article" and (inner := self._dominant_child(region)):
+            children = self._content(region)
+            if place := next(n for n, child in enumerate(children) if child is inner):
+                heading = [child for child in children[:place] if _tag(child) in HEADINGS]
             region = inner
         # Where the template explains most of the usual article, the pages are copies of one text.
-        copies = self._slot_chars(region) < self.fixed_chars.get(id(region), 0)
-        runs = self._runs(region)
-        return " ".join(run.text for run in runs if copies or run.token not in self.template)
+        copies = self._slot_chars(region) < self.fixed_chars[id(region)]
+        return " ".join(self._texts([*heading, *region.children], keep_fixed=copies))
 
     def _dominant_child(self, block: Block) -> Block | None:
         """The one container in a block that holds the article, if the rest is not part of it."""
-        children = [child for child in block.children if id(child) in self.fixed_chars]
-        by_role = Counter(child.token for child in children)
-        weights = {child.token: self._slot_chars(child) for child in children}
-        if not any(weights.values()):
-            weights = {child.token: child.chars for child in children}
-        declared = [child for child in children if id(child) in self.with_article]
-        best = max(declared or children, key=lambda child: weights[child.token], default=None)
-        if not isinstance(best, Block) or by_role[best.token] > 1:
+        children = self._content(block)
+        sizes = list(map(self._slot_chars, children))
+        sizes = sizes if any(sizes) else [child.chars for child in children]
+        weights = [size * self.emphasis[id(child)] for child, size in zip(children, sizes)]
+        if not any(weights):
             return None
-        if declared:
+        most = max(weights)
+        best = children[weights.index(most)]
+        prose = sum(weight for child, weight in zip(children, weights) if _tag(child) in ("", "p"))
+        stands_out = most >= _DOMINANT_SHARE * sum(weights) and prose < _PROSE_SHARE * most
+        if stands_out and _tag(best) in CONTAINERS and not self._is_repetition(best, children):
             return best
-        prose = (child for child in children if isinstance(child, Text) or child.tag in _PROSE)
-        if best.tag not in _CONTAINERS or any(weights[child.token] for child in prose):
-            return None
-        return best if weights[best.token] >= _DOMINANT_SHARE * sum(weights.values()) else None
+        return None
+
+    def _is_repetition(self, block: Block, siblings: list[Block | Text]) -> bool:
+        """Containers that look alike have roles of their own only if the template has them all."""
+        alike = [other for other in siblings if _tag(other) and other.name == block.name]
+        pages = {self.template.get(other.token, _Usual(0, 0)).pages for other in alike}
+        return len(alike) > 1 and (len(pages) > 1 or min(pages) < MIN_PAGES)
 
     def _slot_chars(self, node: Block | Text) -> float:
         """How much text fills the slots in a part: on the host's average page, if it is known."""
-        usual = self.template.get(node.token, node.chars)
-        return max(usual - self.fixed_chars.get(id(node), 0), 0)
+        return max(self.template.get(node.token, node).chars - self.fixed_chars[id(node)], 0)
+
+    def _content(self, block: Block) -> list[Block | Text]:
+        return [child for child in block.children if id(child) in self.fixed_chars]
 
-    def _runs(self, region: Block) -> Iterator[Text]:
-        """The text of a region. Outside an ``article``, a box of nothing but links is a menu."""
-        pending = [(child, region.tag == "article") for child in reversed(region.children)]
+    def _texts(self, parts: list[Block | Text], keep_fixed: bool) -> Iterator[str]:
+        """The runs in some parts. A box with nothing but links in its slots is a menu."""
+        pending = parts[::-1]
         while pending:
-            node, in_article = pending.pop()
+            node = pending.pop()
             if isinstance(node, Text):
-                yield node
-            elif not node.furniture and (node.chars or in_article or node.tag in _PROSE):
-                in_article = in_article or node.tag == "article"
-                pending += [(child, in_article) for child in reversed(node.children)]
+                if keep_fixed or node.token not in self.template:
+                    yield node.text
+            elif not node.furniture:
+                fixed = 0 if keep_fixed else self.fixed_chars[id(node)]
+                if node.chars > fixed or node.tag not in _BOXES:
+                    pending += reversed(node.children)
+
+
+def _tag(node: Block | Text) -> str:
+    return node.tag if isinstance(node, Block) else ""

@@ -22,6 +22,9 @@ from lakeweir.llm.html_tokens import Page, Text
 from lakeweir.llm.tasks import map_pieces, whole_text
 from lakeweir.workspace import Stage, materialize, staging
 
+# Fewer pages than this can agree by chance.
+MIN_PAGES = 5
+# What a token of a template takes in memory, at most.
 TOKEN_BYTES = 64
 
 _OCCURRENCE = pa.struct(
@@ -40,7 +43,7 @@ def host_of(url: Column | str) -> Column:
 
 
 def deduce_templates(
-    pages: DataFrame, *, min_share: float = 0.2, min_text_pages: int = 5
+    pages: DataFrame, *, min_share: float = 0.2, min_text_pages: int = MIN_PAGES
 ) -> DataFrame:
     """The valid classes of every host of a table with ``url`` and ``html``, one per row.
 
@@ -49,9 +52,9 @@ def deduce_templates(
     ``chars``, the mean length of the plain text that it holds on such a page.
 
     A class needs markup among its tokens, and ``min_share`` of its host's pages. A text needs
-    ``min_text_pages`` as well, since a few pages can agree by chance. So a template is at most
-    ``1 / min_share`` times as large as an average page. All pages count, repeated ones each time,
-    and they are only ever aggregated: a host of any size is spread over all tasks.
+    ``min_text_pages`` as well. So a template is at most ``1 / min_share`` times as large as an
+    average page. All pages count, repeated ones each time, and they are only ever aggregated: a
+    host of any size is spread over all tasks.
     """
     layout = from_arrow_type(_TOKENIZED).simpleString()
     tokens = map_pieces(_tokenize, layout, whole_text("html")).alias("tokens")

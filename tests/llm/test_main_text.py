@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ UNLABELLED = """<html><body><div class=a>The Daily Example, all the news since l
 <div class=e><div class=f>{remark}</div></div></div>
 <div class=g>All rights reserved. Served in {n} ms</div></body></html>"""
 
+IN_A_TABLE = """<table><tr><td><a href=/{n}>Page {n}</a><td><h1>{title}</h1><div><p>{first}
+<div>Read next<ul><li><a href=/>Story {n}</a></ul></div><p>{second}</div>
+<div>{remark}</div></table>"""
+
 LABELLED = """<body class="has-sidebar"><form id=page><header><h1>Site</h1></header>
 <div role=dialog class="cookie-notice">We use cookies</div><nav><a href=/>Home</a></nav>
 <main><article class="post category-social"><header><h1>Caf&eacute; &amp; bar</h1></header>
@@ -51,13 +56,14 @@ def test_the_sample_pages_give_their_articles(spark):
     assert bag(page_articles(spark, data_folder("sf0.01"))) == bag(expected)
 
 
-def test_the_template_finds_an_article_that_the_markup_does_not_label(spark):
+@pytest.mark.parametrize("layout", [UNLABELLED, re.sub(" class=.", "", UNLABELLED), IN_A_TABLE])
+def test_the_template_finds_an_article_that_the_markup_does_not_label(spark, layout):
     def parts(n: int) -> dict[str, str]:
         body, remark = (2, 90) if n == 0 else (60, 8)
         lengths = {"title": 3, "first": body, "second": body, "remark": remark}
         return {name: prose(10 * n + k, size) for k, (name, size) in enumerate(lengths.items())}
 
-    rows = [(f"https://News.example:80/{n}", UNLABELLED.format(n=n, **parts(n))) for n in range(12)]
+    rows = [(f"https://News.example:80/{n}", layout.format(n=n, **parts(n))) for n in range(12)]
     expected = ["{title} {first} {second}".format(**parts(n)) for n in range(12)]
     templates = deduce_templates(frame(spark, PAGES, *rows[1:]))
 
