@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 FOLDS = 5
 
+_SPARE_IDS = 100
+
 
 def is_held_out(doc_id: Column) -> Column:
     """True for the fifth of all ids that is kept for evaluation. A null id is not held out."""
@@ -26,7 +28,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         .where(F.col("label") == F.col("greatest"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    chosen = agreed.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    # Only ids that have a chance of being among the first reach the task that picks them.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = agreed.where(draw * agreed.count() <= 2 * most + _SPARE_IDS)
+    chosen = likely.select("doc_id", "label").orderBy(draw, "doc_id").limit(most)
     inputs = F.struct(*(name for name in docs.columns if name != "doc_id"))
     examples = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
     return examples.agg(F.min(inputs).alias("inputs")).select("doc_id", "label", "inputs.*")

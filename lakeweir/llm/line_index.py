@@ -103,7 +103,7 @@ class LineIndex:
     @contextmanager
     def _as_table(self, run: str) -> Iterator[str]:
         """Spark knows of buckets only through its catalog. The files outlast the entry."""
-        table = f"line_run_{uuid.uuid4().hex}"
+        table = f"spark_catalog.default.line_run_{uuid.uuid4().hex}"
         self.spark.sql(
             f"CREATE TABLE {table} (key BINARY, doc_id BIGINT) USING parquet"
             f" CLUSTERED BY (key) SORTED BY (key) INTO {self.buckets} BUCKETS"
