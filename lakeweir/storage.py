@@ -103,8 +103,9 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, relative to the folder."""
     fs, location = _locate(spark, f"{literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
-    found = [status.getPath().toString() for status in fs.globStatus(location)]
-    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(fs.globStatus(location))
+    found = _java(spark, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths).split("\0")
+    return sorted("/".join(path.split("/")[-depth:]) for path in found if path)
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
