@@ -130,7 +130,9 @@ class SortedProjections:
             starts, stops = np.hstack([lower, high]), np.hstack([low, higher])
             for q in sorted(searching):
                 counts[q] += self._collisions(starts[q], stops[q])
-                rows = np.flatnonzero(unmeasured[q] & (counts[q] >= self.threshold))
+                # Projections of huge components overflow, and then only measuring can tell.
+                needed = self.threshold if math.isfinite(radii[q]) else 0
+                rows = np.flatnonzero(unmeasured[q] & (counts[q] >= needed))
                 unmeasured[q, rows] = False
                 best[q] = self._nearest(*best[q], queries[q], rows, k)
                 kth = best[q][1][-1] if len(best[q][1]) == k else np.inf
