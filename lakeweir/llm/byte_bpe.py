@@ -17,9 +17,10 @@ from lakeweir.llm import arrays
 from lakeweir.llm.tasks import map_pieces, whole_text
 from lakeweir.llm.vocabularies import read_definition
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 800_000
 _LONGEST_REMEMBERED_WORD = 48
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 64
+_WORD_MARKS_AND_DROPOUT = ("continuing_subword_prefix", "end_of_word_suffix", "dropout")
 
 
 class ByteBpe:
@@ -30,7 +31,9 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int = 0):
-        self.definition = spark.sparkContext.broadcast(read_definition(spark, path))
+        definition = read_definition(spark, path)
+        _check_kind(json.loads(definition))
+        self.definition = spark.sparkContext.broadcast(definition)
         self.end_id = end_id
 
     def ids(self, text: Column | str) -> Column:
@@ -52,64 +55,92 @@ class ByteBpe:
 
 
 class _WordEncoder:
-    """Cuts texts where the tokenizer is sure to cut too, and remembers the ids of the parts."""
+    """Cuts texts where the tokenizer is sure to cut too, and remembers the ids of the parts.
+
+    It remembers the first words that it meets, which include nearly all frequent ones.
+    """
 
     def __init__(self, definition: str):
+        parts = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cut_between = _safe_cuts(json.loads(definition)).ravel()
+        self.cut_between = _safe_cuts(parts).ravel()
+        self.token_bytes = _token_bytes(parts)
+        # The library is only asked about rare words, for which its own cache is a cost.
+        self.tokenizer.model._resize_cache(0)
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         content, bounds = arrays.bytes_and_bounds(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[1:-1] = self.cut_between[content[:-1].astype(np.uint16) << 8 | content[1:]]
+        is_cut = self._may_cut(content)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.binary_array(content, cuts).dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return arrays.joined(ids.take(words.indices), np.searchsorted(cuts, bounds))
-
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        ids = list(map(self.known.get, words))
-        new = [n for n, known in enumerate(ids) if known is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            asked = [words[n].decode() for n in places]
-            answers = self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            for n, answer in zip(places, answers):
-                ids[n] = array("I", answer.ids).tobytes()
-                if len(words[n]) <= _LONGEST_REMEMBERED_WORD:
-                    self.known[words[n]] = ids[n]
-        return pa.array(ids, pa.binary())
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return arrays.joined(ids, np.searchsorted(cuts, bounds))
+
+    def _may_cut(self, content: np.ndarray) -> np.ndarray:
+        """For the place before each byte and after the last, whether a cut there is harmless."""
+        harmless = np.zeros(len(content) + 1, bool)
+        harmless[1:-1] = self.cut_between.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        return harmless
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        keys = words.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.known.get, keys)), pa.binary())
+        is_new = ids.is_null().to_numpy(zero_copy_only=False)
+        new_ids = self._ask_library(words.filter(is_new))
+        if len(self.known) < _REMEMBERED_WORDS:
+            learned = zip(keys[is_new], new_ids.to_numpy(zero_copy_only=False))
+            self.known.update(pair for pair in learned if len(pair[0]) <= _LONGEST_REMEMBERED_WORD)
+        return pc.replace_with_mask(ids, is_new, new_ids)
+
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        """One call per word is slow, so words go in runs, and ids are dealt back by their bytes."""
+        content, bounds = arrays.bytes_and_bounds(words)
+        ends_run = ~self._may_cut(content)[bounds]
+        ends_run[::_WORDS_PER_CALL] = True
+        ids = array("I")
+        for run in arrays.binary_array(content, bounds[ends_run]).cast(pa.string()).to_pylist():
+            ids.fromlist(self.tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids)
+        tokens = np.array(ids, arrays.TOKEN)
+        token_starts = arrays.bounds_of(self.token_bytes[tokens])
+        return arrays.binary_array(tokens, np.searchsorted(token_starts, bounds))
 
 
 _encoder = functools.lru_cache(maxsize=1)(_WordEncoder)
 
 
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """For each two bytes, whether no token spans them and neither side affects the other.
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id stands for. In the vocabulary, a character is a byte."""
+    sizes = {number: len(name) for name, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
-    That is known of the plain byte-level splitter. Any other tokenizer is given whole texts.
-    """
-    safe = np.zeros((256, 256), bool)
+
+def _check_kind(definition: dict) -> None:
+    """Refuse a tokenizer of which it is not known where it cuts."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     if (
         definition["normalizer"]
+        or any(map(definition["model"].get, _WORD_MARKS_AND_DROPOUT))
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
     ):
-        return safe
+        raise ValueError("not a plain byte-level BPE tokenizer")
+
+
+def _safe_cuts(definition: dict) -> np.ndarray:
+    """For each two bytes, whether no token spans them and neither side affects the other."""
+    safe = np.zeros((256, 256), bool)
     # The last UTF-8 bytes of all Unicode white space, the greatest of which is U+3000.
     space_ends = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
     safe[np.ix_(sorted(set(range(256)) - space_ends), list(b" \n"))] = True
     safe[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-    for token in added:
+    for token in definition["added_tokens"]:
         content = list(token["content"].encode())
         safe[content[:-1], content[1:]] = False
     return safe

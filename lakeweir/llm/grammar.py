@@ -65,10 +65,10 @@ class Grammar:
 
 def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs by new symbols, again and again, until a pass saves almost nothing."""
-    sequence = ids.astype(np.int64)
+    sequence = ids.astype(np.int32)
     terminals = int(sequence.max(initial=0)) + 1
     sizes = np.ones(terminals, np.int64)
-    left = right = np.empty(0, np.int64)
+    left = right = sequence[:0]
     while len(sequence) >= 2 * _LEAST_USES:
         places, rules = _replacements(sequence, len(sizes))
         example = np.empty(rules.max(initial=-1) + 1, np.int64)
@@ -88,18 +88,16 @@ def _replacements(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.nd
 
     Of two pairs that overlap, the more frequent one wins, as it would if they were taken in turn.
     """
-    pairs = sequence[:-1] * symbols + sequence[1:]
-    ordered, places = _sort_with_places(pairs, symbols * symbols)
-    counts = np.diff(np.flatnonzero(run_starts(ordered)), append=len(pairs))
-    frequent = np.flatnonzero(counts >= _LEAST_USES)
-    ranks = np.zeros(len(counts), np.int32)
-    ranks[frequent[np.argsort(counts[frequent], kind="stable")]] = 1 + np.arange(len(frequent))
-    padded = np.zeros(len(pairs) + 2, np.int32)
+    places, counts = _frequent_pairs(sequence, symbols)
+    ranks = np.empty(len(counts), np.int32)
+    ranks[np.argsort(counts, kind="stable")] = 1 + np.arange(len(counts))
+    padded = np.zeros(len(sequence) + 1, np.int32)
     rank = padded[1:-1]
     rank[places] = np.repeat(ranks, counts)
 
     # In a run of one symbol a pair overlaps itself, and every second occurrence stands back.
-    again = np.flatnonzero(~run_starts(pairs))
+    doubled = sequence[:-1] == sequence[1:]
+    again = 1 + np.flatnonzero(doubled[:-1] & doubled[1:])
     second = np.maximum.accumulate(np.where(np.diff(again, prepend=-1) > 1, again, 0))
     rank[again[(again - second) % 2 == 0]] = 0
 
@@ -110,12 +108,34 @@ def _replacements(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.nd
     return winners[chosen], (np.cumsum(useful) - 1)[won[chosen]]
 
 
-def _sort_with_places(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorting value and place as one integer is several times faster than ``argsort``."""
+def _frequent_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the pairs that could make a rule, pair by pair, and how many each has."""
+    pairs = np.multiply(sequence[:-1], symbols, dtype=np.int64)
+    pairs += sequence[1:]
+    places = _sort_with_places(pairs, symbols * symbols)
+    spans_enough = pairs[: 1 - _LEAST_USES] == pairs[_LEAST_USES - 1 :]
+    is_frequent = np.zeros(len(pairs), bool)
+    for shift in range(_LEAST_USES):
+        is_frequent[shift : shift + len(spans_enough)] |= spans_enough
+    frequent = np.flatnonzero(is_frequent)
+    firsts = np.flatnonzero(run_starts(pairs)[frequent])
+    return places[frequent], np.diff(firsts, append=len(frequent))
+
+
+def _sort_with_places(values: np.ndarray, limit: int) -> np.ndarray:
+    """Sort values below a limit in place, and return where each came from.
+
+    Sorting value and place as one integer is several times faster than ``argsort``.
+    """
     bits = len(values).bit_length()
     if limit.bit_length() + bits > 63:
         places = np.argsort(values)
-        return values[places], places
-    both = values << bits | np.arange(len(values))
-    both.sort()
-    return both >> bits, both & ((1 << bits) - 1)
+        values.sort()
+        return places
+    places = np.arange(len(values))
+    values <<= bits
+    values |= places
+    values.sort()
+    np.bitwise_and(values, (1 << bits) - 1, out=places)
+    values >>= bits
+    return places

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -20,7 +19,7 @@ from lakeweir.llm.byte_bpe import ByteBpe
 from lakeweir.llm.grammar import compress
 from lakeweir.llm.queries import stored_tokens
 from lakeweir.llm.token_store import TokenStore
-from lakeweir.llm.vocabularies import BYTE_BPE, tokenizer_file
+from lakeweir.llm.vocabularies import BYTE_BPE, WORD_BPE, tokenizer_file
 from tests.llm.support import NO_BREAK_SPACE, ODD_DOCS, documents, library_ids, sample_rows
 from tests.support import bag, data_folder
 
@@ -49,15 +48,9 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer):
     check()
 
 
-def test_a_tokenizer_that_may_not_be_cut_gets_whole_texts(spark, tmp_path):
-    definition = json.loads(Path(tokenizer_file(BYTE_BPE)).read_text("utf-8"))
-    definition["pre_tokenizer"]["add_prefix_space"] = True
-    path, text = tmp_path / "spaced.json", "one, two\nthree"
-    path.write_text(json.dumps(definition))
-    expected = [*Tokenizer.from_file(str(path)).encode(text).ids, 7]
-
-    encoded = ByteBpe(spark, path.as_uri(), end_id=7).encode(pa.array([text]))
-    assert encoded.to_pylist() == [as_bytes(expected)]
+def test_another_kind_of_tokenizer_is_refused(spark):
+    with pytest.raises(ValueError):
+        ByteBpe(spark, Path(tokenizer_file(WORD_BPE)).as_uri())
 
 
 @settings(deadline=None, max_examples=200, database=None)
