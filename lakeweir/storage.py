@@ -102,10 +102,10 @@ def scratch_folder(spark: SparkSession, parent: str, keep_on_error: bool = False
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, relative to the folder."""
     fs, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(fs.globStatus(location))
-    found = _java(spark, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths).split("\0")
-    return sorted("/".join(path.split("/")[-depth:]) for path in found if path)
+    # As "{path,path}", any number of them crosses from the JVM in one call.
+    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listed[1:-1]}".split(f",{qualified(spark, folder)}/")[1:])
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
