@@ -68,22 +68,32 @@ class DecisionList:
 
 
 def learn_decision_list(
-    statistics: Statistics, marked: np.ndarray, *, precision: float = 0.7, support: int = 2
+    statistics: Statistics,
+    marked: np.ndarray,
+    *,
+    precision: float = 0.7,
+    support: int = 2,
+    margin: float = 0.0,
 ) -> DecisionList:
     """Rules that cover the examples for which ``marked`` is true.
 
     Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the
     other third. Learning ends with the first rule that covers fewer than ``support`` marked
     examples, or in whose cover they have a share below ``precision``.
+
+    While a rule is made, an example counts as being on the wrong side of a threshold unless it is
+    clear of it by ``margin`` standard deviations of the unmarked examples. That favours a rule
+    with room to spare over one that covers more but grazes the unmarked examples.
     """
-    rules, left = [], np.arange(len(marked))
+    if marked.all():
+        return DecisionList()
+    examples, rules, left = _Examples(statistics, marked, margin), [], np.arange(len(marked))
     while marked[left].any():
         by_class = left[np.argsort(~marked[left], kind="stable")]
         for_pruning = np.arange(len(left)) % _PRUNING_PART == _PRUNING_PART - 1
-        grown = _grow(statistics, marked, by_class[~for_pruning])
-        if not grown:
+        if not (grown := examples.grow(by_class[~for_pruning])):
             break
-        rule = _prune(grown, statistics, marked, by_class[for_pruning])
+        rule = examples.prune(grown, by_class[for_pruning])
         covered = rule.holds(statistics)[left]
         if marked[left[covered]].sum() < max(support, precision * covered.sum()):
             break
@@ -92,22 +102,46 @@ def learn_decision_list(
     return DecisionList(tuple(rules))
 
 
-def _grow(statistics: Statistics, marked: np.ndarray, rows: np.ndarray) -> list[Condition]:
-    """Add the condition of greatest gain until only marked rows are covered."""
-    conditions: list[Condition] = []
-    while not marked[rows].all():
-        options = [
-            _best_threshold(name, above, values[rows], marked[rows])
-            for name, values in statistics.items()
-            if np.ptp(values[rows]) > 0
+class _Examples:
+    """For conditions of either direction, the statistics moved by the margin to the wrong side."""
+
+    def __init__(self, statistics: Statistics, marked: np.ndarray, margin: float):
+        self.marked = marked
+        self.moved = {
+            above: {
+                name: values + np.where(marked == above, -margin, margin) * values[~marked].std()
+                for name, values in statistics.items()
+            }
             for above in (True, False)
-        ]
-        gain, _, best = max(options, key=lambda option: option[:2], default=(0, 0, None))
-        if gain <= 0:
-            break
-        conditions.append(best)
-        rows = rows[best.holds(statistics)[rows]]
-    return conditions
+        }
+
+    def grow(self, rows: np.ndarray) -> list[Condition]:
+        """Add the condition of greatest gain until only marked rows are covered."""
+        conditions: list[Condition] = []
+        while not self.marked[rows].all():
+            options = [
+                _best_threshold(name, above, values[rows], self.marked[rows])
+                for above, statistics in self.moved.items()
+                for name, values in statistics.items()
+                if np.ptp(values[rows]) > 0
+            ]
+            gain, _, best = max(options, key=lambda option: option[:2], default=(0, 0, None))
+            if gain <= 0 or len(covered := self._covered(best, rows)) == len(rows):
+                break
+            conditions.append(best)
+            rows = covered
+        return conditions
+
+    def prune(self, conditions: list[Condition], rows: np.ndarray) -> Rule:
+        """The shortest start of a rule that is right most often on rows it was not grown on."""
+        worths = []
+        for condition in conditions:
+            rows = self._covered(condition, rows)
+            worths.append(2 * self.marked[rows].sum() - len(rows))
+        return Rule(tuple(conditions[: np.argmax(worths) + 1]))
+
+    def _covered(self, condition: Condition, rows: np.ndarray) -> np.ndarray:
+        return rows[condition.holds(self.moved[condition.above])[rows]]
 
 
 def _best_threshold(
@@ -123,15 +157,3 @@ def _best_threshold(
     cut = gains.argmax()
     low, high = levels[cut : cut + 2]
     return gains[cut], (high - low) / np.ptp(levels), Condition(name, above, float(low + high) / 2)
-
-
-def _prune(
-    conditions: list[Condition], statistics: Statistics, marked: np.ndarray, rows: np.ndarray
-) -> Rule:
-    """The shortest start of a rule that is right most often on rows it was not grown on."""
-
-    def worth(rule: Rule) -> int:
-        covered = marked[rows[rule.holds(statistics)[rows]]]
-        return 2 * covered.sum() - len(covered)
-
-    return max((Rule(tuple(conditions[: n + 1])) for n in range(len(conditions))), key=worth)

@@ -18,8 +18,10 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 
-def learn_rules(docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000) -> DecisionList:
-    """Rules that describe the documents whose ``label`` is 0.
+def learn_rules(
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, margin: float = 3.0
+) -> DecisionList:
+    """Rules that describe the documents whose ``label`` is 0, with a ``margin`` to the others.
 
     They are fitted on the statistics of at most ``max_examples`` documents, chosen as
     :func:`~lakeweir.llm.examples.labelled_sample` says. Without examples of both labels, the list
@@ -30,7 +32,8 @@ def learn_rules(docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_00
     counted = _with_counts(sample, "counts")
     examples = counted.select(F.xxhash64("doc_id"), "label", *ratios.values())
     table = np.array([row[1:] for row in sorted(examples.collect())]).reshape(-1, 1 + len(ratios))
-    return learn_decision_list(dict(zip(ratios, table[:, 1:].T)), table[:, 0] == 0)
+    statistics = dict(zip(ratios, table[:, 1:].T))
+    return learn_decision_list(statistics, table[:, 0] == 0, margin=margin)
 
 
 def apply_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:

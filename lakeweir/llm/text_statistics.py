@@ -53,7 +53,6 @@ def text_ratios(counts: Column) -> dict[str, Column]:
         "symbols_per_word": per("n_symbols", "n_words"),
         "capital_share": per("n_capitals", "word_chars"),
         "duplicate_line_share": per("n_dup_lines", "n_lines"),
-        "repeat_word_share": per("n_repeat_words", "n_words"),
         "echo_share": per("n_echoes", "n_words"),
     }
 

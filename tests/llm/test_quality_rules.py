@@ -97,6 +97,18 @@ def test_conjunctions_are_learned_through_label_noise():
     assert sorted(tested, key=len) == [{"c"}, {"a", "b"}]
 
 
+def test_a_margin_prefers_two_safe_rules_to_one_that_grazes_good_examples():
+    draw, kind = np.random.default_rng(0), np.arange(1_000) % 10
+    values = {"near": draw.normal(size=1_000) + 5 * (kind < 2), "a": kind == 0, "b": kind == 1}
+    values = {name: column.astype(float) for name, column in values.items()}
+
+    def tested(margin: float) -> set[str]:
+        rules = learn_decision_list(values, kind < 2, margin=margin).rules
+        return {part.statistic for rule in rules for part in rule.conditions}
+
+    assert "near" in tested(0) and tested(2) == {"a", "b"}
+
+
 def test_the_first_rule_that_holds_is_reported(spark):
     high, low = Condition("x", True, 5.0), Condition("y", False, 1.0)
     rules = DecisionList((Rule((high, low)), Rule((high,))))
