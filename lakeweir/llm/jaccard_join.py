@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.llm.components import connected_components, follow
 from lakeweir.llm.frames import broadcast_if_small
-from lakeweir.llm.regions import TASK_SHINGLES, region_links
+from lakeweir.llm.regions import RegionJoin, RegionLimits
 from lakeweir.llm.shingles import shingle_set
 from lakeweir.workspace import Stage, materialize, staging
 
@@ -26,14 +26,11 @@ _SIEVE_HEADROOM = 1.4
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents link if they share ``percent`` or more of all their ``width``-word shingles.
-
-    ``task_shingles`` is about the most that one task compares at a time. It changes no result.
-    """
+    """Documents link if they share ``percent`` or more of all their ``width``-word shingles."""
 
     width: int = 5
     percent: int = 80
-    task_shingles: int = TASK_SHINGLES
+    limits: RegionLimits = RegionLimits()
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.percent <= 100:
@@ -119,7 +116,7 @@ def _grouped(docs: DataFrame, ids: DataFrame, similarity: Similarity, stage: Sta
     sets = sets.join(firsts, "node", "left_semi")
 
     members = _first_regions(sets, similarity.percent, stage)
-    links = region_links(members, sets, similarity.percent, stage, similarity.task_shingles)
+    links = RegionJoin(sets, similarity.percent, similarity.limits, stage).links(members)
     node = F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("row"))
     rows = rows.drop("shingles").join(nodes, "fingerprint").withColumn("node", node)
     rows = stage(follow(rows.drop("fingerprint"), "node", connected_components(links, stage)))

@@ -1,11 +1,12 @@
-"""Joining regions of sets on the cluster: split by pivots until one task can hold each.
+"""Joining regions of sets on the cluster: split by pivots until one task can take each.
 
-A member of a region is a ``node`` with a ``weight``, and a ``group``: some node with which it is
-known to be connected. A region whose members are all in one group has nothing left to find.
+A member of a region is a ``node`` with its ``n_shingles`` and a ``group``: some node with which it
+is known to be connected. A region whose members are all in one group has nothing left to find.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -18,116 +19,136 @@ from lakeweir.llm.frames import broadcast_if_small
 from lakeweir.llm.tasks import ship_library
 from lakeweir.workspace import Stage
 
-TASK_SHINGLES = 1 << 20
-
-# A short set weighs as much as this many shingles, which bounds the members in a task too.
-_LEAST_WEIGHT = 512
-# A cell with more than this share of its region's weight is not split again.
+# A cell with more than this share of its region's members is not split again.
 _USEFUL_SHRINKING = 0.75
+# Members are copied once per block of a tiling, so its blocks may be this many times larger.
+_BLOCK_GROWTH = 8
 _MEMBER = ["region", "node", "group"]
 _MEMBER_BYTES = 48
-
-
-def region_links(
-    members: DataFrame, sets: DataFrame, percent: int, stage: Stage, task_shingles: int
-) -> DataFrame:
-    """Pairs of nodes that connect all members of a region that link, and no others.
-
-    ``members`` has ``region``, ``node`` and ``n_shingles``, and ``sets`` has ``node`` and
-    ``shingles``. There is at most one pair per member of each cell, never all pairs of a group.
-    """
-    ship_library(members.sparkSession)
-    members = members.select(
-        "region",
-        "node",
-        F.col("node").alias("group"),
-        F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"),
-        F.lit(None).cast("bigint").alias("parent_load"),
-    )
-    links, ready = [], []
-    while True:
-        members = stage(members)
-        links.append(members.select("node", "group"))
-        loaded = members.join(stage(_open_regions(members)), "region")
-        ready.append(loaded.where(F.col("load") <= task_shingles).select(*_MEMBER))
-        large = stage(loaded.where(F.col("load") > task_shingles))
-        stuck = F.coalesce(F.col("load") > _USEFUL_SHRINKING * F.col("parent_load"), F.lit(False))
-        if not large.where(stuck).isEmpty():
-            ready.append(_tiles(large.where(stuck), task_shingles, stage))
-        if large.where(~stuck).isEmpty():
-            break
-        members = _cells(large.where(~stuck), sets, percent, task_shingles, stage)
-
-    def join_in_task(region: pa.Table) -> pa.Table:
-        before = region["group"].to_numpy()
-        after = before.copy()
-        voronoi.join_region(voronoi.Sets(region["shingles"], percent), after)
-        return pa.table({"node": before, "group": after}).filter(before != after)
-
-    regions = _with_shingles(stage(reduce(DataFrame.union, ready)), sets).groupBy("region")
-    links.append(regions.applyInArrow(join_in_task, "node bigint, group bigint"))
-    return reduce(DataFrame.union, links)
-
-
-def _open_regions(members: DataFrame) -> DataFrame:
-    mixed = F.min("group") < F.max("group")
-    regions = members.groupBy("region").agg(F.sum("weight").alias("load"), mixed.alias("mixed"))
-    return regions.where("mixed").drop("mixed")
-
-
-def _with_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    return sets.select("node", "shingles").join(broadcast_if_small(members, _MEMBER_BYTES), "node")
-
-
-def _cells(
-    members: DataFrame, sets: DataFrame, percent: int, task_shingles: int, stage: Stage
-) -> DataFrame:
-    """The members of the Voronoi cells of each region. Its slices all get the same pivots."""
-
-    def place_in_cells(part: pa.Table, pivots: pa.Table) -> pa.Table:
-        rows = pa.concat_tables([pivots.sort_by("node"), part], promote_options="default")
-        groups, everyone = rows["group"].to_numpy().copy(), np.arange(rows.num_rows)
-        shingles = voronoi.Sets(rows["shingles"], percent)
-        cells = voronoi.split(shingles, everyone, pivots.num_rows, groups)
-        placed = np.concatenate([everyone[:0], *cells])
-        numbers = np.repeat(np.arange(len(cells)), list(map(len, cells)))
-        kept = rows.select(["region", "node", "weight", "load"]).take(placed)
-        return kept.append_column("group", [groups[placed]]).append_column("cell", [numbers])
-
-    members = members.select(*_MEMBER, "weight", "load")
-    slices, draw = F.ceil(F.col("load") / task_shingles), F.xxhash64("region", "node")
-    rank = F.row_number().over(Window.partitionBy("region").orderBy(draw, "node"))
-    drawn = members.withColumn("rank", rank).where(F.col("rank") <= voronoi.PIVOTS).drop("rank")
-    pivots = stage(_with_shingles(drawn, sets))
-    pivots = pivots.withColumn("slice", F.explode(_numbers_below(slices)))
-    parts = _with_shingles(members, sets).withColumn("slice", F.pmod(draw, slices))
-
-    paired = parts.groupBy("region", "slice").cogroup(pivots.groupBy("region", "slice"))
-    layout = "region bigint, node bigint, weight bigint, load bigint, group bigint, cell bigint"
-    cells = paired.applyInArrow(place_in_cells, layout)
-    cell = F.xxhash64("region", "cell").alias("region")
-    return cells.select(cell, "node", "group", "weight", F.col("load").alias("parent_load"))
-
-
-def _tiles(members: DataFrame, task_shingles: int, stage: Stage) -> DataFrame:
-    """Cover regions that pivots cannot separate with pairs of blocks that each fit a task.
-
-    Such a region is mostly one group of near copies, its core. Two blocks of the core are never
-    paired, so the work is linear in the core.
-    """
-    groups = members.groupBy("region", "group").agg(F.sum("weight").alias("weight"))
-    heaviest = F.max(F.struct("weight", "group")).alias("core")
-    members = members.join(stage(groups.groupBy("region").agg(heaviest)), "region")
-
-    in_core, draw = F.col("group") == F.col("core.group"), F.xxhash64("node")
-    loose = F.ceil(2 * (F.col("load") - F.col("core.weight")) / task_shingles)
-    settled = F.ceil(2 * F.col("core.weight") / task_shingles)
-    block = F.when(in_core, loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose))
-    partners = _numbers_below(F.when(in_core, loose).otherwise(loose + settled))
-    paired = members.withColumn("block", block).withColumn("partner", F.explode(partners))
-    tile = F.xxhash64("region", F.least("block", "partner"), F.greatest("block", "partner"))
-    return paired.select(tile.alias("region"), "node", "group")
-
-
-def _numbers_below(count: Column) -> Column:
-    return F.sequence(F.lit(0).cast("bigint"), count - 1)
+_JOIN, _SPLIT, _TILE = "join", "split", "tile"
+
+
+@dataclass(frozen=True)
+class RegionLimits:
+    """A region with more ``members`` or ``shingles`` is spread over tasks. No result changes."""
+
+    members: int = 128
+    shingles: int = 1 << 20
+
+
+@dataclass(frozen=True)
+class RegionJoin:
+    """The join of ``sets``, which has ``node`` and ``shingles``, at a similarity of ``percent``."""
+
+    sets: DataFrame
+    percent: int
+    limits: RegionLimits
+    stage: Stage
+
+    def links(self, members: DataFrame) -> DataFrame:
+        """Pairs of nodes that connect all members of a region that link, and no others.
+
+        ``members`` has ``region``, ``node`` and ``n_shingles``. There is at most one pair per
+        member of each cell, never all pairs of a group.
+        """
+        ship_library(members.sparkSession)
+        no_parent = F.lit(None).cast("bigint")
+        members = members.withColumns({"group": F.col("node"), "parent_size": no_parent})
+        links, ready = [], []
+        while members is not None:
+            members = self.stage(members)
+            links.append(members.select("node", "group"))
+            by_step = self._next_steps(members)
+            if _JOIN in by_step:
+                ready.append(by_step[_JOIN].select(*_MEMBER))
+            if _TILE in by_step:
+                ready.append(self._tiles(self.stage(by_step[_TILE])))
+            members = self._cells(self.stage(by_step[_SPLIT])) if _SPLIT in by_step else None
+        if ready:
+            links.append(self._join_in_tasks(self.stage(reduce(DataFrame.union, ready))))
+        return reduce(DataFrame.union, links)
+
+    def _next_steps(self, members: DataFrame) -> dict[str, DataFrame]:
+        """The members of the regions that are not settled, by what is to be done with them."""
+        size, limits = F.count("*"), self.limits
+        slices = _parts(size, limits.members, F.sum("n_shingles"), limits.shingles)
+        stuck = size > _USEFUL_SHRINKING * F.max("parent_size")
+        step = F.when(slices == 1, _JOIN).when(stuck, _TILE).otherwise(_SPLIT)
+        step = F.when(F.min("group") < F.max("group"), step).alias("step")
+        regions = members.groupBy("region").agg(size.alias("size"), slices.alias("slices"), step)
+        regions = self.stage(regions.dropna())
+        steps = regions.agg(F.collect_set("step")).first()[0]
+        return {name: members.join(regions.where(regions.step == name), "region") for name in steps}
+
+    def _cells(self, members: DataFrame) -> DataFrame:
+        """The members of the Voronoi cells of each region. Its slices all get the same pivots."""
+        draw = F.xxhash64("region", "node")
+        rank = F.row_number().over(Window.partitionBy("region").orderBy(draw, "node"))
+        drawn = members.withColumn("rank", rank).where(F.col("rank") <= voronoi.PIVOTS)
+        drawn = self.stage(self._with_shingles(drawn.select(*_MEMBER)))
+        drawn = broadcast_if_small(drawn, _MEMBER_BYTES + 8 * F.size("shingles"))
+
+        keys, own_slice = ["region", "slice"], F.pmod(draw, "slices").alias("slice")
+        pivots = members.select("region", own_slice).distinct().toDF(*keys).join(drawn, "region")
+        parts = self._with_shingles(members).select("*", own_slice)
+        percent = self.percent
+        cells = parts.groupBy(*keys).cogroup(pivots.groupBy(*keys)).applyInArrow(
+            lambda part, pivots: _place_in_cells(part, pivots, percent),
+            "region long, node long, n_shingles long, parent_size long, group long, cell long",
+        )
+        return cells.withColumn("region", F.xxhash64("region", "cell")).drop("cell")
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """Cover regions that pivots cannot separate with pairs of blocks that each fit a task.
+
+        Such a region is mostly one group of near copies, its core. Two blocks of the core are never
+        paired, so the work is linear in the core.
+        """
+        totals = F.count("*").alias("size"), F.sum("n_shingles").alias("shingles")
+        groups = members.groupBy("region", "group").agg(*totals)
+        largest = F.max(F.struct("size", "shingles", "group")).alias("core")
+        cores = groups.groupBy("region").agg(largest, F.sum("shingles").alias("shingles"))
+        members, core = members.join(self.stage(cores), "region"), F.col("core")
+
+        others, their_shingles = F.col("size") - core["size"], F.col("shingles") - core["shingles"]
+        least, half = self.limits.members, self.limits.shingles / 2
+        per_block = F.least(F.greatest(others, F.lit(least)), F.lit(_BLOCK_GROWTH * least))
+        loose = _parts(others, per_block, their_shingles, half)
+        settled = _parts(core["size"], per_block, core["shingles"], half)
+
+        in_core, draw = F.col("group") == core["group"], F.xxhash64("node")
+        block = F.when(in_core, loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose))
+        partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + settled) - 1)
+        paired = members.withColumn("block", block).withColumn("partner", F.explode(partners))
+        tile = F.xxhash64("region", F.least("block", "partner"), F.greatest("block", "partner"))
+        return paired.select(tile.alias("region"), "node", "group")
+
+    def _join_in_tasks(self, members: DataFrame) -> DataFrame:
+        percent, regions = self.percent, self._with_shingles(members).groupBy("region")
+        return regions.applyInArrow(lambda rows: _merges(rows, percent), "node long, group long")
+
+    def _with_shingles(self, members: DataFrame) -> DataFrame:
+        sets = self.sets.select("node", "shingles")
+        return sets.join(broadcast_if_small(members, _MEMBER_BYTES), "node")
+
+
+def _parts(members: Column, most_members, shingles: Column, most_shingles: float) -> Column:
+    return F.ceil(F.greatest(members / most_members, shingles / most_shingles))
+
+
+def _place_in_cells(part: pa.Table, pivots: pa.Table, percent: int) -> pa.Table:
+    rows = pa.concat_tables([pivots.sort_by("node"), part], promote_options="default")
+    groups, everyone = rows["group"].to_numpy().copy(), np.arange(rows.num_rows)
+    cells = voronoi.split(voronoi.Sets(rows["shingles"], percent), everyone, len(pivots), groups)
+    placed = np.concatenate(cells)
+    numbers = np.repeat(np.arange(len(cells)), list(map(len, cells)))
+    members = rows.select(["region", "node", "n_shingles", "size"]).take(placed)
+    members = members.rename_columns({"size": "parent_size"})
+    return members.append_column("group", [groups[placed]]).append_column("cell", [numbers])
+
+
+def _merges(region: pa.Table, percent: int) -> pa.Table:
+    before = region["group"].to_numpy()
+    after = before.copy()
+    voronoi.join_region(voronoi.Sets(region["shingles"], percent), after)
+    return pa.table({"node": before, "group": after}).filter(before != after)

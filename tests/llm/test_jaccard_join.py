@@ -12,6 +12,7 @@ import pytest
 from lakeweir.llm import voronoi
 from lakeweir.llm.components import connected_components
 from lakeweir.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
+from lakeweir.llm.regions import RegionLimits
 from lakeweir.workspace import staging
 from tests.llm.support import ODD_DOCS, ascii_lower, documents, prose, words_of
 from tests.support import bag, frame
@@ -114,7 +115,7 @@ def test_regions_too_large_for_a_task_are_split_without_losing_a_link(spark):
     texts += [" ".join(draw.sample(passages, 3)) for _ in range(120)]
     draw.shuffle(texts)
     rows = list(enumerate(texts))
-    found = near_duplicate_groups(documents(spark, rows), Similarity(task_shingles=512 * 12))
+    found = near_duplicate_groups(documents(spark, rows), Similarity(limits=RegionLimits(6, 900)))
 
     assert bag(found) == bag(plain_result(rows))
 
