@@ -1,4 +1,4 @@
-"""Byte-level BPE by the ``tokenizers`` library, which is asked about each distinct word once."""
+"""Byte-level BPE by the ``tokenizers`` library, which is asked about a frequent word only once."""
 
 from __future__ import annotations
 
