@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents, by an exact metric-space join of their shingle sets.
+"""Pairs and groups of near-duplicate documents, by an exact metric-space join of their shingle sets.
 
 Unrelated texts share no shingle, so all are at distance 1 from every pivot and no pivot can tell
 them apart. The first regions therefore come from the shingles themselves: a document joins the
@@ -10,6 +10,7 @@ comparison with a pivot. No step loses a link.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,49 @@ class Similarity:
             raise ValueError("need a width of at least 1, and a percent from 1 to 100")
 
 
+class SimilarDocuments(NamedTuple):
+    """The result of a join. A class is the documents with one set, named by their least id.
+
+    ``pairs`` has a row for every two classes that link: ``class_id``, a ``partner_id`` that is not
+    less, and their Jaccard ``similarity``. ``members`` has a row for every document: ``doc_id``,
+    ``n_shingles``, ``class_id`` and ``n_links``, the other documents that it links with.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarDocuments:
+    """Every link between different sets. Exact copies are counted, and not expanded into pairs.
+
+    The work grows with the number of pairs. To learn only who is connected, which takes far fewer
+    comparisons in a large group of near copies, use :func:`near_duplicate_groups`.
+
+    A null or wordless text is a class of its own, without links. Each row is a document, also if
+    its id is null or repeated; classes then stay apart although their names may be null or equal.
+    An empty table gives no rows, and other columns are ignored.
+    """
+    with staging() as stage:
+        alone, suspect_ids = _sieve(docs, similarity, stage)
+        rows, join, regions = _prepared(docs, suspect_ids, similarity, stage)
+        rows, links = stage(rows), stage(join.pairs(regions))
+        classes = rows.groupBy("node").agg(F.min("doc_id"), F.count("*"))
+        classes = stage(classes.toDF("node", "class_id", "copies"))
+        partners = classes.toDF("other", "partner_id", "partner_copies")
+        links = stage(links.join(classes, "node").join(partners, "other"))
+
+        ends = links.select("node", "partner_copies").union(links.select("other", "copies"))
+        ends = ends.union(classes.select("node", F.col("copies") - 1))
+        counts = ends.groupBy("node").agg(F.sum("partner_copies").alias("n_links"))
+        members = rows.join(stage(classes.join(counts, "node")), "node")
+        members = members.select("doc_id", "n_shingles", "class_id", "n_links")
+        members = members.union(alone.select("doc_id", "n_shingles", "doc_id", F.lit(0)))
+
+        ids = F.sort_array(F.array("class_id", "partner_id"))
+        pairs = links.select(ids[0].alias("class_id"), ids[1].alias("partner_id"), "similarity")
+        return SimilarDocuments(materialize(pairs), materialize(members))
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -46,8 +90,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     An empty table gives no rows, and other columns are ignored.
     """
     with staging() as stage:
-        sizes, suspect_ids = _sieve(docs, similarity, stage)
-        alone = sizes.join(suspect_ids, sizes["doc_id"].eqNullSafe(suspect_ids["id"]), "left_anti")
+        alone, suspect_ids = _sieve(docs, similarity, stage)
         grouped = _grouped(docs, suspect_ids, similarity, stage)
         return materialize(
             grouped.select("doc_id", "n_shingles", "component_id").union(
@@ -79,7 +122,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _sieve(docs: DataFrame, similarity: Similarity, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The set size of every row, and the ids of the rows that may have a link.
+    """The id and set size of each row that is sure to have no link, and all other ids.
 
     A row has none if too many of its shingles occur nowhere else. For most rows, counting over one
     part of the hash range finds enough of these. All other rows are suspects.
@@ -98,11 +141,14 @@ def _sieve(docs: DataFrame, similarity: Similarity, stage: Stage) -> tuple[DataF
     shareable = size - F.coalesce("count", F.lit(0))
     suspects = sizes.where((size > 0) & (100 * shareable >= similarity.percent * size))
     ids = stage(suspects.select(F.col("doc_id").alias("id")).distinct())
-    return sizes, broadcast_if_small(ids, 16)
+    ids = broadcast_if_small(ids, 16)
+    return sizes.join(ids, sizes["doc_id"].eqNullSafe(ids["id"]), "left_anti"), ids
 
 
-def _grouped(docs: DataFrame, ids: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """The rows with the given ids, their ``component_id``, and whether each ``leads`` its group."""
+def _prepared(
+    docs: DataFrame, ids: DataFrame, similarity: Similarity, stage: Stage
+) -> tuple[DataFrame, RegionJoin, DataFrame]:
+    """The rows with the given ids and their ``node``, the join of the nodes, and its regions."""
     texts = docs.select("doc_id", "text")
     texts = texts.join(ids, texts["doc_id"].eqNullSafe(ids["id"]), "left_semi")
     shingled = texts.withColumn("set", shingle_set("text", similarity.width))
@@ -115,12 +161,16 @@ def _grouped(docs: DataFrame, ids: DataFrame, similarity: Similarity, stage: Sta
     sets = rows.select(F.col("row").alias("node"), "n_shingles", "shingles")
     sets = sets.join(firsts, "node", "left_semi")
 
-    members = _first_regions(sets, similarity.percent, stage)
-    links = RegionJoin(sets, similarity.percent, similarity.limits, stage).links(members)
     node = F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("row"))
     rows = rows.drop("shingles").join(nodes, "fingerprint").withColumn("node", node)
-    rows = stage(follow(rows.drop("fingerprint"), "node", connected_components(links, stage)))
+    join = RegionJoin(sets, similarity.percent, similarity.limits, stage)
+    return rows.drop("fingerprint"), join, _first_regions(sets, similarity.percent, stage)
+
 
+def _grouped(docs: DataFrame, ids: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
+    """The rows with the given ids, their ``component_id``, and whether each ``leads`` its group."""
+    rows, join, regions = _prepared(docs, ids, similarity, stage)
+    rows = stage(follow(rows, "node", connected_components(join.links(regions), stage)))
     least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "row")).alias("least")
     rows = rows.join(stage(rows.groupBy("node").agg(least)), "node")
     leads = F.col("row") == F.col("least.row")

@@ -6,6 +6,7 @@ is known to be connected. A region whose members are all in one group has nothin
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from lakeweir.llm import voronoi
 from lakeweir.llm.frames import broadcast_if_small
 from lakeweir.llm.tasks import ship_library
+from lakeweir.operators.bounded import constant_rows
 from lakeweir.workspace import Stage
 
 # A cell with more than this share of its region's members is not split again.
@@ -25,6 +27,7 @@ _USEFUL_SHRINKING = 0.75
 _BLOCK_GROWTH = 8
 _MEMBER = ["region", "node", "group"]
 _MEMBER_BYTES = 48
+_PAIR = "node long, other long, similarity double"
 _JOIN, _SPLIT, _TILE = "join", "split", "tile"
 
 
@@ -51,12 +54,31 @@ class RegionJoin:
         ``members`` has ``region``, ``node`` and ``n_shingles``. There is at most one pair per
         member of each cell, never all pairs of a group.
         """
+        small, links = self._small_regions(members, settle=True)
+        if small is not None:
+            links.append(self._in_tasks(small, _merges, "node long, group long"))
+        return reduce(DataFrame.union, links)
+
+    def pairs(self, members: DataFrame) -> DataFrame:
+        """Every two members of a region that link, once: ``node``, ``other`` and ``similarity``."""
+        small, _ = self._small_regions(members, settle=False)
+        if small is None:
+            return constant_rows(members.sparkSession, [], _PAIR)
+        return self._in_tasks(small, _pairs, _PAIR).distinct()
+
+    def _small_regions(
+        self, members: DataFrame, *, settle: bool
+    ) -> tuple[DataFrame | None, list[DataFrame]]:
+        """The members of regions that each fit a task, and the groups that were found on the way.
+
+        With ``settle``, members that link with one pivot become a group, and are not compared.
+        """
         ship_library(members.sparkSession)
         no_parent = F.lit(None).cast("bigint")
         members = members.withColumns({"group": F.col("node"), "parent_size": no_parent})
         links, ready = [], []
         while members is not None:
-            members = self.stage(members)
+            members = self.stage(members if settle else members.withColumn("group", F.col("node")))
             links.append(members.select("node", "group"))
             by_step = self._next_steps(members)
             if _JOIN in by_step:
@@ -64,9 +86,7 @@ class RegionJoin:
             if _TILE in by_step:
                 ready.append(self._tiles(self.stage(by_step[_TILE])))
             members = self._cells(self.stage(by_step[_SPLIT])) if _SPLIT in by_step else None
-        if ready:
-            links.append(self._join_in_tasks(self.stage(reduce(DataFrame.union, ready))))
-        return reduce(DataFrame.union, links)
+        return self.stage(reduce(DataFrame.union, ready)) if ready else None, links
 
     def _next_steps(self, members: DataFrame) -> dict[str, DataFrame]:
         """The members of the regions that are not settled, by what is to be done with them."""
@@ -123,9 +143,11 @@ class RegionJoin:
         tile = F.xxhash64("region", F.least("block", "partner"), F.greatest("block", "partner"))
         return paired.select(tile.alias("region"), "node", "group")
 
-    def _join_in_tasks(self, members: DataFrame) -> DataFrame:
+    def _in_tasks(
+        self, members: DataFrame, join: Callable[[pa.Table, int], pa.Table], layout: str
+    ) -> DataFrame:
         percent, regions = self.percent, self._with_shingles(members).groupBy("region")
-        return regions.applyInArrow(lambda rows: _merges(rows, percent), "node long, group long")
+        return regions.applyInArrow(lambda rows: join(rows, percent), layout)
 
     def _with_shingles(self, members: DataFrame) -> DataFrame:
         sets = self.sets.select("node", "shingles")
@@ -152,3 +174,10 @@ def _merges(region: pa.Table, percent: int) -> pa.Table:
     after = before.copy()
     voronoi.join_region(voronoi.Sets(region["shingles"], percent), after)
     return pa.table({"node": before, "group": after}).filter(before != after)
+
+
+def _pairs(region: pa.Table, percent: int) -> pa.Table:
+    found = voronoi.region_pairs(voronoi.Sets(region["shingles"], percent))
+    *places, similarities = map(np.concatenate, zip(*found))
+    ends = region["node"].to_numpy()[places]
+    return pa.table({"node": ends.min(0), "other": ends.max(0), "similarity": similarities})

@@ -9,6 +9,8 @@ Compare Jacox and Samet, "Metric Space Similarity Joins" (TODS 2008).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -36,39 +38,25 @@ class Sets:
         self.sizes, self.percent, self.reach = np.diff(bounds), percent, 1 - percent / 100
 
     def compare(self, pivots: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each pivot and other member, their distance and whether they link."""
+        """For each pivot and other member, their similarity and whether they link."""
         bitmaps = self.bitmaps[members]
         counts = [np.bitwise_count(bitmaps & self.bitmaps[pivot]).sum(axis=1) for pivot in pivots]
         common = np.array(counts, np.int64)
         either = self.sizes[pivots, None] + self.sizes[members] - common
-        return 1 - common / either, 100 * common >= self.percent * either
+        return common / either, 100 * common >= self.percent * either
 
 
 def split(sets: Sets, region: np.ndarray, pivots: int, groups: np.ndarray) -> list[np.ndarray]:
     """Compare a region with its first ``pivots`` members, and return the cells of the others.
 
     ``groups`` labels the sets that are known to be connected, and is updated with the links found.
-    A pivot close to an earlier one gets no cell, as their cells would lie in each other's windows.
     """
-    distances, links = sets.compare(region[:pivots], region)
+    similarities, links = sets.compare(region[:pivots], region)
     for pivot, linked in zip(region, links):
         joined = groups[np.append(region[linked], pivot)]
         if joined.min() < joined.max():
             groups[np.isin(groups, joined)] = joined.min()
-    if len(region) <= pivots:
-        return []
-
-    centres: list[int] = []
-    for pivot in range(pivots):
-        if (distances[centres, pivot] > 2 * sets.reach).all():
-            centres.append(pivot)
-    others, distances = region[pivots:], distances[centres, pivots:]
-    nearest = distances.min(axis=0)
-    home = np.where(nearest <= _CELL_RADIUS, distances.argmin(axis=0), len(centres))
-    window = np.minimum(nearest + 2 * sets.reach, _CELL_RADIUS + sets.reach) + _SLACK
-    # A link between two cells needs to be in only one of them, so copies go to the earlier cell.
-    cells = [(home == n) | (home > n) & (row <= window) for n, row in enumerate(distances)]
-    return [others[cell] for cell in (*cells, home == len(centres))]
+    return _cells(region, 1 - similarities, sets.reach)
 
 
 def join_region(sets: Sets, groups: np.ndarray) -> None:
@@ -81,6 +69,42 @@ def join_region(sets: Sets, groups: np.ndarray) -> None:
             continue
         # Pivots leave their region, so taking the loners first soon leaves one settled group.
         region = region[np.argsort(sizes[group], kind="stable")]
-        cells, others = split(sets, region, PIVOTS, groups), region[PIVOTS:]
-        saves_work = sum(len(cell) ** 2 for cell in cells) < len(others) ** 2
-        regions += cells if saves_work else [others]
+        regions += _cheaper(split(sets, region, PIVOTS, groups), region[PIVOTS:])
+
+
+def region_pairs(sets: Sets) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Every two sets that link, and their similarity. Overlapping windows can repeat a pair."""
+    regions = [np.random.default_rng(0).permutation(len(sets.sizes))]
+    while regions:
+        region = regions.pop()
+        similarities, links = sets.compare(region[:PIVOTS], region)
+        pivot, member = np.nonzero(np.triu(links, 1))
+        yield region[pivot], region[member], similarities[pivot, member]
+        cells = _cheaper(_cells(region, 1 - similarities, sets.reach), region[PIVOTS:])
+        regions += [cell for cell in cells if len(cell) > 1]
+
+
+def _cells(region: np.ndarray, distances: np.ndarray, reach: float) -> list[np.ndarray]:
+    """The cells of a region whose first members are the pivots, one for each row of distances.
+
+    A pivot close to an earlier one gets no cell, as their cells would lie in each other's windows.
+    """
+    pivots = len(distances)
+    if len(region) == pivots:
+        return []
+    centres: list[int] = []
+    for pivot in range(pivots):
+        if (distances[centres, pivot] > 2 * reach).all():
+            centres.append(pivot)
+    others, distances = region[pivots:], distances[centres, pivots:]
+    nearest = distances.min(axis=0)
+    home = np.where(nearest <= _CELL_RADIUS, distances.argmin(axis=0), len(centres))
+    window = np.minimum(nearest + 2 * reach, _CELL_RADIUS + reach) + _SLACK
+    # A link between two cells needs to be in only one of them, so copies go to the earlier cell.
+    cells = [(home == n) | (home > n) & (row <= window) for n, row in enumerate(distances)]
+    return [others[cell] for cell in (*cells, home == len(centres))]
+
+
+def _cheaper(cells: list[np.ndarray], undivided: np.ndarray) -> list[np.ndarray]:
+    """The cells, unless they overlap so much that they hold more pairs than their members do."""
+    return cells if sum(len(cell) ** 2 for cell in cells) < len(undivided) ** 2 else [undivided]

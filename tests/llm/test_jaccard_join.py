@@ -11,7 +11,12 @@ import pytest
 
 from lakeweir.llm import voronoi
 from lakeweir.llm.components import connected_components
-from lakeweir.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
+from lakeweir.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_documents,
+)
 from lakeweir.llm.regions import RegionLimits
 from lakeweir.workspace import staging
 from tests.llm.support import ODD_DOCS, ascii_lower, documents, prose, words_of
@@ -29,9 +34,36 @@ def linked_groups(sets: list[set], percent: int = 80) -> list[int]:
     return groups
 
 
-def plain_result(rows) -> list[tuple]:
+def shingle_sets(rows) -> list[frozenset]:
     texts = [words_of(ascii_lower(text)) for _, text in rows]
-    sets = [{tuple(w[n : n + 5]) for n in range(max(len(w) - 4, bool(w)))} for w in texts]
+    return [frozenset(tuple(w[n : n + 5]) for n in range(max(len(w) - 4, bool(w)))) for w in texts]
+
+
+def plain_join(rows) -> tuple[list[tuple], list[tuple]]:
+    """The pairs of classes and the members, from a comparison of all sets."""
+    sets = shingle_sets(rows)
+
+    def link(one: frozenset, other: frozenset) -> bool:
+        return bool(one) and 100 * len(one & other) >= 80 * len(one | other)
+
+    def class_id(own: frozenset) -> int | None:
+        ids = [row[0] for row, other in zip(rows, sets) if other == own and row[0] is not None]
+        return min(ids, default=None)
+
+    classes = sorted(set(sets), key=lambda own: (class_id(own) is not None, class_id(own) or 0))
+    linked = [pair for pair in combinations(classes, 2) if link(*pair)]
+    pairs = [(class_id(a), class_id(b), len(a & b) / len(a | b)) for a, b in linked]
+    members = [
+        (doc_id, len(own), class_id(own), sum(link(own, other) for other in sets) - 1)
+        if own
+        else (doc_id, 0, doc_id, 0)
+        for (doc_id, _), own in zip(rows, sets)
+    ]
+    return pairs, members
+
+
+def plain_result(rows) -> list[tuple]:
+    sets = shingle_sets(rows)
     groups = linked_groups(sets)
 
     def least_id(group: int) -> int | None:
@@ -51,6 +83,21 @@ def drifting_sets(seed: int, count: int) -> list[set]:
     return sets
 
 
+def crowded_rows() -> list[tuple]:
+    """Overlapping stretches of one text, edits of another, and mixtures of a few passages."""
+    draw, base = random.Random(0), prose(0, 900).split()
+    texts = [" ".join(base[start : start + 90]) for start in draw.sample(range(800), 110)]
+    for n in range(150):
+        copy = prose(1, 90).split()
+        for _ in range(draw.choice([1, 1, 1, 2, 3])):
+            copy[draw.randrange(90)] = f"edit{n % 2}"
+        texts.append(" ".join(copy))
+    passages = [prose(n, 25) for n in range(10, 16)]
+    texts += [" ".join(draw.sample(passages, 3)) for _ in range(120)]
+    draw.shuffle(texts)
+    return list(enumerate(texts))
+
+
 @pytest.mark.parametrize("percent", [50, 80, 95])
 @pytest.mark.parametrize("seed", range(4))
 def test_cells_and_windows_lose_no_link(seed, percent):
@@ -66,6 +113,20 @@ def test_cells_and_windows_lose_no_link(seed, percent):
     assert groups.tolist() == linked_groups(plain, percent)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 95])
+@pytest.mark.parametrize("count", [1, 2, 16, 17, 300])
+def test_a_region_yields_exactly_its_linked_pairs(count, percent):
+    plain = drifting_sets(count, count)
+    parts = voronoi.region_pairs(voronoi.Sets(pa.array(map(list, plain)), percent))
+    found = {(min(a, b), max(a, b), share) for part in parts for a, b, share in zip(*part)}
+
+    assert found == {
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(enumerate(plain), 2)
+        if 100 * len(one & other) >= percent * len(one | other)
+    }
+
+
 @pytest.mark.parametrize("clusters", [1, 40])
 def test_clusters_cost_far_fewer_comparisons_than_all_pairs(monkeypatch, clusters):
     plain = [[*range(n % clusters, 5_000, 100), -n - 1] for n in range(2_000)]
@@ -104,22 +165,24 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 
 def test_regions_too_large_for_a_task_are_split_without_losing_a_link(spark):
-    draw, base = random.Random(0), prose(0, 900).split()
-    texts = [" ".join(base[start : start + 90]) for start in draw.sample(range(800), 110)]
-    for n in range(150):
-        copy = prose(1, 90).split()
-        for _ in range(draw.choice([1, 1, 1, 2, 3])):
-            copy[draw.randrange(90)] = f"edit{n % 2}"
-        texts.append(" ".join(copy))
-    passages = [prose(n, 25) for n in range(10, 16)]
-    texts += [" ".join(draw.sample(passages, 3)) for _ in range(120)]
-    draw.shuffle(texts)
-    rows = list(enumerate(texts))
+    rows = crowded_rows()
     found = near_duplicate_groups(documents(spark, rows), Similarity(limits=RegionLimits(6, 900)))
 
     assert bag(found) == bag(plain_result(rows))
 
 
+def test_the_join_lists_every_pair_of_classes_and_counts_links_to_copies(spark):
+    odd = [row for row in ODD_DOCS if len(row[1] or "") < 1_000]
+    rows = [*crowded_rows(), *odd, (None, prose(1, 41)), (900, prose(4, 40))]
+    docs = documents(spark, rows, "node", "other", "copies", "class_id", "similarity")
+    found = similar_documents(docs, Similarity(limits=RegionLimits(6, 900)))
+    pairs, members = plain_join(rows)
+
+    assert (None, 30, 36 / 37) in pairs and (None, 37, None, 2) in members and len(pairs) > 500
+    assert bag(found.pairs) == bag(pairs)
+    assert bag(found.members) == bag(members)
+
+
 def test_a_long_chain_is_one_component(spark):
     path = random.Random(0).sample(range(200), 200)
     links = frame(spark, "a bigint, b bigint", *zip(path, path[1:]), (900, 901), (5, 5), (777, 777))
@@ -133,3 +196,4 @@ def test_an_empty_table_gives_no_rows(spark):
     none = documents(spark, [])
 
     assert near_duplicate_groups(none).collect() == drop_near_duplicates(none).collect() == []
+    assert [part.collect() for part in similar_documents(none)] == [[], []]
