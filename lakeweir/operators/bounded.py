@@ -5,7 +5,8 @@ Each one checks the size first and takes a distributed way when the limit is pas
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -42,14 +43,30 @@ def is_among(column: str, ids: DataFrame, limit: int = SMALL_ROWS) -> Column:
     """Whether a column holds one of the non-null integers in the one-column frame ``ids``.
 
     A few ids become an ``IN`` list, which prunes partitions and row groups in the scan. More
-    become a subquery, which Spark runs as a join.
+    become a subquery, which Spark runs as a join. It splits a hot id in that join only if the
+    condition must hold for a row to stay; for any other use, take :func:`mark_among`.
     """
     few = collect_if_small(ids, limit)
-    if few is None:
-        return F.col(quote(column)).isin(ids)
-    if not few:
-        return F.lit(False)
-    return F.expr(f"{quote(column)} IN ({', '.join(f'{row[0]}L' for row in few)})")
+    return F.col(quote(column)).isin(ids) if few is None else _in_list(column, few)
+
+
+def mark_among(
+    rows: DataFrame, column: str, ids: Mapping[str, DataFrame], limit: int = SMALL_ROWS
+) -> DataFrame:
+    """Add, under each name of ``ids``, whether the column holds one of them. Null holds none.
+
+    A few ids become ``IN`` lists. More take one left join, whose hot keys Spark splits.
+    """
+    few = {name: collect_if_small(own, limit) for name, own in ids.items()}
+    if None in few.values():
+        named = [own.toDF("_id").withColumn("_name", F.lit(name)) for name, own in ids.items()]
+        by_id = reduce(DataFrame.union, named).groupBy("_id")
+        # Spark splits a join only where it has just shuffled both sides, so not after an aggregate.
+        marks = materialize(by_id.agg(F.collect_set("_name").alias("_names")))
+        rows = rows.join(marks, F.col(quote(column)) == marks["_id"], "left")
+        tests = {name: F.array_contains(marks["_names"], name).eqNullSafe(True) for name in ids}
+        return rows.withColumns(tests).drop(marks["_id"], marks["_names"])
+    return rows.withColumns({name: _in_list(column, few[name]).eqNullSafe(True) for name in ids})
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], layout: str) -> DataFrame:
@@ -65,3 +82,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it vanish."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*nulls).limit(0)
+
+
+def _in_list(column: str, ids: Sequence[Row]) -> Column:
+    listed = ", ".join(f"{row[0]}L" for row in ids)
+    return F.expr(f"{quote(column)} IN ({listed})") if ids else F.lit(False)

@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.functions.columns import quoted
 from lakeweir.functions.times import utc_literal
-from lakeweir.operators.bounded import is_among, pin
+from lakeweir.operators.bounded import SMALL_ROWS, is_among, mark_among, pin
 from lakeweir.operators.windows import SlicedWindow
 from lakeweir.sources.lineage import Ancestry, latest_snapshot
 
@@ -21,16 +22,25 @@ class SnapshotTable:
         that it was ``removed_in``, if any.
     :param snapshots: ``snapshot_id``, ``parent_id`` and ``commit_kind`` of every commit.
     :param history: which ``snapshot_id`` was ``made_current_at`` what time.
+    :param most_listed: the longest lineage that is written into a filter.
 
     A row is *visible* at a snapshot if it was added but not removed within its lineage. Reads
-    are plain filters on the two id columns, so rows are never shuffled and a table stored by
-    ``added_in`` is pruned to the commits that matter.
+    are plain filters on the two id columns, so rows are not shuffled and a table stored by
+    ``added_in`` is pruned to the commits that matter. A longer lineage is joined instead, in such
+    a way that Spark can split one huge commit, and the many rows that were never removed.
     """
 
-    def __init__(self, rows: DataFrame, snapshots: DataFrame, history: DataFrame):
+    def __init__(
+        self,
+        rows: DataFrame,
+        snapshots: DataFrame,
+        history: DataFrame,
+        most_listed: int = SMALL_ROWS,
+    ):
         self.rows = rows
         self.snapshots = snapshots
         self.history = history
+        self.most_listed = most_listed
         self.ancestry = Ancestry(snapshots)
 
     def as_of(self, moment: datetime | None) -> SnapshotTable:
@@ -50,8 +60,10 @@ class SnapshotTable:
 
     def read(self, snapshot: int | None = None) -> DataFrame:
         """The rows visible at a snapshot, by default the current one."""
-        snapshot = self.current_snapshot() if snapshot is None else snapshot
-        return self.rows.where(self._is_visible(snapshot)).drop("removed_in")
+        lineage = self._lineage_ids(self.current_snapshot() if snapshot is None else snapshot)
+        added = self.rows.where(is_among("added_in", lineage, self.most_listed))
+        marked = self._marked(added, "removed_in", _is_removed=lineage)
+        return marked.where("NOT _is_removed").drop("removed_in", "_is_removed")
 
     def read_appended(self, after: int | None, upto: int | None) -> DataFrame:
         """The rows that appends added after one snapshot, up to and including another.
@@ -73,10 +85,14 @@ class SnapshotTable:
         The rows at the start, plus the ``insert`` rows, minus the ``delete`` rows, are the rows
         at the end. None stands for the time before the first snapshot.
         """
-        was_there, is_there = self._is_visible(start), self._is_visible(end)
-        change_type = F.when(is_there, "insert").otherwise("delete")
-        changed = self.rows.where(was_there != is_there)
-        return changed.withColumn("change_type", change_type).drop("added_in", "removed_in")
+        before, after = self._lineage_ids(start), self._lineage_ids(end)
+        marked = self._marked(self.rows, "added_in", _was_added=before, _is_added=after)
+        marked = self._marked(marked, "removed_in", _was_removed=before, _is_removed=after)
+        was_there = F.expr("_was_added AND NOT _was_removed")
+        is_there = F.expr("_is_added AND NOT _is_removed")
+        change_type = F.when(is_there, "insert").otherwise("delete").alias("change_type")
+        values = quoted(self.rows.drop("added_in", "removed_in", "change_type").columns)
+        return marked.where(was_there != is_there).select(*values, change_type)
 
     def read_withdrawn(self) -> DataFrame:
         """The rows of snapshots that were current once, but that a rollback has abandoned.
@@ -159,9 +175,8 @@ class SnapshotTable:
     def _lineage_ids(self, snapshot: int | None) -> DataFrame:
         return self.ancestry.lineage(snapshot).select("snapshot_id")
 
-    def _is_visible(self, snapshot: int | None) -> Column:
-        lineage = self._lineage_ids(snapshot)
-        return is_among("added_in", lineage) & _is_not(is_among("removed_in", lineage))
+    def _marked(self, rows: DataFrame, column: str, **lineages: DataFrame) -> DataFrame:
+        return mark_among(rows, column, lineages, self.most_listed)
 
 
 def _is_not(condition: Column) -> Column:

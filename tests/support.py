@@ -26,6 +26,11 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 SMALL, LARGE = "small", "as if large"
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SPLIT_SMALL_SKEW = {
+    **AS_IF_LARGE,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+}
 FEEDS_AND_PLANS = [("odd", SMALL), ("odd", LARGE), ("sample", SMALL)]
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}

@@ -7,10 +7,11 @@ from datetime import datetime
 import pytest
 
 from lakeweir.errors import CheckpointError
+from lakeweir.operators.bounded import SMALL_ROWS
 from lakeweir.sources.lineage import WALK_LIMIT, Ancestry
 from lakeweir.sources.snapshots import SnapshotTable
 from lakeweir.sources.tables import LAST_SNAPSHOT, TableSource
-from tests.support import bag, frame
+from tests.support import SPLIT_SMALL_SKEW, bag, frame, plan_of, session_settings
 
 SNAPSHOTS = "snapshot_id bigint, parent_id bigint, commit_kind string"
 HISTORY = "snapshot_id bigint, made_current_at timestamp_ntz"
@@ -50,10 +51,12 @@ def test_members_of_a_circle_see_the_same_rows(spark):
     assert bag(sizes) == bag([(1, 1), (8, 2), (3, 2)])
 
 
-def test_a_rollback_undoes_additions_and_removals(rolled_back):
+@pytest.mark.parametrize("most_listed", [0, SMALL_ROWS])
+def test_a_rollback_undoes_additions_and_removals(rolled_back, most_listed):
     def names(rows) -> set[str]:
         return {row.name for row in rows.collect()}
 
+    rolled_back.most_listed = most_listed
     assert names(rolled_back.read()) == {"first", "kept", "last"}
     assert names(rolled_back.as_of(datetime(2025, 3, 2)).read()) == {"first", "withdrawn"}
     assert names(rolled_back.as_of(datetime(2025, 2, 1)).read()) == set()
@@ -63,6 +66,23 @@ def test_a_rollback_undoes_additions_and_removals(rolled_back):
     )
 
 
+def test_a_long_lineage_splits_the_first_commit_and_the_rows_never_removed(spark):
+    log = table_of(spark, {n: n - 1 or None for n in range(1, 41)}, [40])
+    rows = spark.range(0, 40_000, 1, 8).selectExpr(
+        "sha2(string(id), 256) AS name",
+        "if(id % 2 = 0, 1L, id % 39 + 2) AS added_in",
+        "if(id % 10 = 0, 40L, NULL) AS removed_in",
+    )
+    listed = SnapshotTable(rows, log.snapshots, log.history)
+    joined = SnapshotTable(rows, log.snapshots, log.history, most_listed=10)
+    with session_settings(spark, SPLIT_SMALL_SKEW):
+        for read in (SnapshotTable.read, lambda table: table.net_changes(20, 40)):
+            found = read(joined)
+
+            assert bag(found) == bag(read(listed))
+            assert plan_of(found).count("Join(skew=true)") == 2
+
+
 def test_a_checkpoint_on_an_abandoned_branch_fails_unless_rollbacks_are_followed(rolled_back):
     with pytest.raises(CheckpointError):
         next(TableSource(rolled_back).batches({LAST_SNAPSHOT: 5}))
