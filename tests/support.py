@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -29,6 +30,7 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SPLIT_SMALL_SKEW = {
     **AS_IF_LARGE,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
 }
 FEEDS_AND_PLANS = [("odd", SMALL), ("odd", LARGE), ("sample", SMALL)]
@@ -56,6 +58,7 @@ def start_spark(scratch: Path) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -111,6 +114,31 @@ def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
+@contextmanager
+def losing_shuffle_outputs(spark: SparkSession, every: int = 3) -> Iterator[list[int]]:
+    """Make Spark forget all shuffle outputs every few jobs, as it does those of a lost executor.
+
+    Yields a list that grows by the id of each job that met such a loss.
+    """
+    jobs, done, struck = spark.sparkContext.statusTracker(), threading.Event(), []
+    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+
+    def strike() -> None:
+        while not done.wait(0.005):
+            running = jobs.getActiveJobsIds()
+            if running and (not struck or running[-1] >= struck[-1] + every):
+                outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+                struck.append(running[-1])
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield struck
+        finally:
+            done.set()
+            striking.result()
+
+
 def file_names(rows: DataFrame) -> set[str]:
     """The files from which a frame really reads rows."""
     return {row[0] for row in rows.selectExpr("input_file_name()").collect()}
