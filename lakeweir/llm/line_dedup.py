@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeweir.llm.frames import unused_name
 from lakeweir.llm.line_index import LineIndex
 from lakeweir.llm.tasks import map_pieces, whole_text
-from lakeweir.workspace import new_folder
+from lakeweir.workspace import materialize, new_folder
 
 MIN_KEY_CHARS = 10
 
@@ -65,9 +65,12 @@ def _line_keys(docs: DataFrame) -> DataFrame:
 
 
 def _keep_own_lines(docs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each key goes to its one owner, so a line that is in every document makes no hot join key."""
+    """Each key goes to its one owner, so a line that is in every document makes no hot join key.
+
+    The owners are stored first, which lets Spark split the join if many rows have one id, or none.
+    """
     own, kept = unused_name(docs, "own_keys"), unused_name(docs, "kept_lines")
-    owned = owners.groupBy("doc_id").agg(F.collect_list("key").alias(own))
+    owned = materialize(owners.groupBy("doc_id").agg(F.collect_list("key").alias(own)))
     keys = F.when(F.col("doc_id").isNotNull(), F.coalesce(own, F.array()))
     result = map_pieces(_kept_lines, _KEPT_LAYOUT, whole_text("text"), keys)
     rows = docs.join(owned, "doc_id", "left").withColumn(kept, result)

@@ -11,7 +11,7 @@ from lakeweir.errors import CheckpointError
 from lakeweir.llm.line_dedup import dedup_batch, dedup_lines
 from lakeweir.llm.line_index import LineIndex
 from tests.llm.support import ODD_DOCS, SPACE, ascii_lower, documents
-from tests.support import bag, plan_of
+from tests.support import SPLIT_SMALL_SKEW, bag, plan_of, session_settings
 
 RESULT = ["doc_id", "text", "n_lines", "n_dropped"]
 
@@ -74,5 +74,20 @@ def test_runs_are_merge_joined_without_being_shuffled(spark, tmp_path):
     assert unseen.count() == 30
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "7"])
+def test_a_third_of_all_rows_with_one_id_is_split_over_tasks(spark, hot_id):
+    docs = spark.range(0, 30_000, 1, 8).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id) AS doc_id",
+        "concat('in every document', char(10), 'line number ', id % 50) AS text",
+        "sha2(string(id), 256) AS source",
+    )
+    with session_settings(spark, SPLIT_SMALL_SKEW):
+        result = dedup_lines(docs, batches=1)
+        found = [[row[name] for name in RESULT] for row in result.collect()]
+
+    assert "skew=true" in plan_of(result)
+    assert bag(found) == bag(plainly_deduplicated(docs.select("doc_id", "text").collect()))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).select(*RESULT).collect() == []
