@@ -24,7 +24,9 @@ from lakeweir.llm.tasks import ship_library
 
 # Half a window, in standard deviations of the projection of a difference as long as the radius.
 _HALF_WINDOW = 1.25
-_LEAST_WIDENING, _MOST_WIDENING = 1.05, 4.0
+_LEAST_WIDENING, _MOST_WIDENING = 1.2, 4.0
+# The count of a vector that needs no more measuring. Further collisions leave it negative.
+_SETTLED = -(1 << 30)
 _QUERIES_AT_ONCE = 256
 
 _TILE = ("dimension", "block", "query_block")
@@ -83,7 +85,10 @@ def nearest_neighbours(
         block = F.pmod(F.hash("vec_id", "embedding"), _by_dimension(own_counts))
         every = F.explode(F.sequence(F.lit(0), _by_dimension(other_counts) - 1))
         dealt = side.withColumn(own, block).withColumn(other, every)
-        return dealt.repartition(tasks, *_TILE).groupBy(*_TILE)
+        # Tiles are few and costly, and a hash would give some tasks several and others none.
+        number = F.col("query_block") * _by_dimension(blocks).cast("bigint") + F.col("block")
+        dealt = dealt.withColumn("task", F.pmod(number + F.col("dimension"), tasks).cast("int"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", *_TILE)
 
     def search_tile(block: pa.Table, asked: pa.Table) -> pa.Table:
         if not block.num_rows or not asked.num_rows:
@@ -110,7 +115,7 @@ class SortedProjections:
         projected = self.directions @ vectors.T
         order = np.argsort(projected, axis=1)
         self.sorted_values = np.take_along_axis(projected, order, axis=1)
-        self.sorted_rows = order.ravel()
+        self.sorted_rows = order.ravel().astype(np.min_scalar_type(len(ids)))
         self.first_radius = np.median(np.abs(projected)) / 8 or 1.0
         self.measured = 0
 
@@ -119,28 +124,28 @@ class SortedProjections:
         centres = queries @ self.directions.T
         low = high = self._places(centres, "left")
         counts = np.zeros((len(queries), len(self.ids)), np.int32)
-        unmeasured = query_ids[:, None] != self.ids
+        counts[query_ids[:, None] == self.ids] = _SETTLED
         radii = np.full(len(queries), self.first_radius)
         best = [(self.ids[:0], np.empty(0))] * len(queries)
-        searching = set(range(len(queries)))
-        while searching:
-            reach = _HALF_WINDOW * radii[:, None]
-            lower = self._places(centres - reach, "left")
-            higher = self._places(centres + reach, "right")
+        searching = np.arange(len(queries))
+        while len(searching):
+            reach = _HALF_WINDOW * radii[searching, None]
+            lower = self._places(centres[searching] - reach, "left")
+            higher = self._places(centres[searching] + reach, "right")
             starts, stops = np.hstack([lower, high]), np.hstack([low, higher])
-            for q in sorted(searching):
-                counts[q] += self._collisions(starts[q], stops[q])
+            going = []
+            for n, q in enumerate(searching.tolist()):
+                counts[q] += self._collisions(starts[n], stops[n])
                 # Projections of huge components overflow, and then only measuring can tell.
                 needed = self.threshold if math.isfinite(radii[q]) else 0
-                rows = np.flatnonzero(unmeasured[q] & (counts[q] >= needed))
-                unmeasured[q, rows] = False
+                rows = np.flatnonzero(counts[q] >= needed)
+                counts[q, rows] = _SETTLED
                 best[q] = self._nearest(*best[q], queries[q], rows, k)
-                kth = best[q][1][-1] if len(best[q][1]) == k else np.inf
-                if kth <= radii[q] or not unmeasured[q].any():
-                    searching.remove(q)
-                else:
-                    radii[q] = min(kth, radii[q] * self._widening(counts[q, unmeasured[q]]))
-            low, high = lower, higher
+                kth, most = best[q][1][-1] if len(best[q][1]) == k else np.inf, counts[q].max()
+                if kth > radii[q] and most >= 0:
+                    radii[q] = self._next_radius(radii[q], kth, most)
+                    going.append(n)
+            searching, low, high = searching[going], lower[going], higher[going]
         ids, scores = zip(*best)
         asked = np.repeat(query_ids, list(map(len, ids)))
         return pa.table([asked, np.concatenate(ids), np.concatenate(scores)], _FOUND)
@@ -155,9 +160,13 @@ class SortedProjections:
         stretches = [self.sorted_rows[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
         return np.bincount(np.concatenate(stretches), minlength=len(self.ids))
 
-    def _widening(self, counts: np.ndarray) -> float:
-        """Collisions grow no faster than the radius, so this step passes no vector by."""
-        return min(max(self.threshold / max(counts.max(), 1), _LEAST_WIDENING), _MOST_WIDENING)
+    def _next_radius(self, radius: float, kth: float, most_collisions: int) -> float:
+        """Collisions grow no faster than the radius, so a smaller step would find nothing new.
+
+        No vector beyond the ``kth`` distance so far is wanted, so the radius stops there.
+        """
+        widening = self.threshold / max(most_collisions, 1)
+        return min(kth, radius * min(max(widening, _LEAST_WIDENING), _MOST_WIDENING))
 
     def _nearest(
         self, ids: np.ndarray, scores: np.ndarray, query: np.ndarray, rows: np.ndarray, k: int
@@ -166,8 +175,9 @@ class SortedProjections:
         if not len(rows):
             return ids, scores
         self.measured += len(rows)
-        ids = np.append(ids, self.ids[rows])
-        scores = np.append(scores, np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1)))
+        distances = np.sqrt(np.square(self.vectors[rows] - query).sum(axis=1))
+        near = distances <= (scores[-1] if len(scores) == k else np.inf)
+        ids, scores = np.append(ids, self.ids[rows[near]]), np.append(scores, distances[near])
         order = np.lexsort((ids, scores))
         chosen = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
         return ids[chosen], scores[chosen]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeweir.llm.neighbours import CollisionSettings, SortedProjections, nearest_neighbours
 from lakeweir.llm.queries import nearest_embeddings
 from tests.llm.support import sample_rows
-from tests.support import bag, data_folder, frame
+from tests.support import bag, data_folder, frame, plan_of
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -75,6 +75,14 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert bag(found) == bag([(1, 1, 2, 5.0), (1, 2, 3, 1e9)])
 
 
+def test_each_side_is_shuffled_once_to_the_task_of_its_tile(spark):
+    table = frame(spark, VECTORS, *((n, [1.0, float(n)]) for n in range(40)))
+    plan = plan_of(nearest_neighbours(table, table, 3, CollisionSettings(block_values=64 * 10)))
+    inputs = plan.partition("FlatMapCoGroupsInArrow")[2]
+
+    assert inputs.count("Exchange") == inputs.count("Exchange shufflepartitionidpassthrough") == 2
+
+
 def test_an_empty_side_gives_no_rows(spark):
     one, none = frame(spark, VECTORS, (1, [1.0])), frame(spark, VECTORS)
 
