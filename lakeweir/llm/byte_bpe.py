@@ -17,7 +17,8 @@ from lakeweir.llm import arrays
 from lakeweir.llm.tasks import map_pieces, whole_text
 from lakeweir.llm.vocabularies import read_definition
 
-_REMEMBERED_WORDS = 800_000
+# About 170 bytes each, in every Python worker of an executor.
+_REMEMBERED_WORDS = 150_000
 _LONGEST_REMEMBERED_WORD = 48
 _WORDS_PER_CALL = 64
 _WORD_MARKS_AND_DROPOUT = ("continuing_subword_prefix", "end_of_word_suffix", "dropout")
@@ -57,7 +58,7 @@ class ByteBpe:
 class _WordEncoder:
     """Cuts texts where the tokenizer is sure to cut too, and remembers the ids of the parts.
 
-    It remembers the first words that it meets, which include nearly all frequent ones.
+    Most distinct words never come again, so it remembers only those that one call meets twice.
     """
 
     def __init__(self, definition: str):
@@ -77,7 +78,8 @@ class _WordEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.binary_array(content, cuts).dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
+        repeated = np.bincount(words.indices.to_numpy()) > 1
+        ids = self._ids_of(words.dictionary, repeated).take(words.indices)
         return arrays.joined(ids, np.searchsorted(cuts, bounds))
 
     def _may_cut(self, content: np.ndarray) -> np.ndarray:
@@ -86,13 +88,13 @@ class _WordEncoder:
         harmless[1:-1] = self.cut_between.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         return harmless
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
+    def _ids_of(self, words: pa.Array, repeated: np.ndarray) -> pa.Array:
         keys = words.to_numpy(zero_copy_only=False)
         ids = pa.array(list(map(self.known.get, keys)), pa.binary())
         is_new = ids.is_null().to_numpy(zero_copy_only=False)
         new_ids = self._ask_library(words.filter(is_new))
         if len(self.known) < _REMEMBERED_WORDS:
-            learned = zip(keys[is_new], new_ids.to_numpy(zero_copy_only=False))
+            learned = zip(keys[is_new & repeated], new_ids.filter(repeated[is_new]).to_pylist())
             self.known.update(pair for pair in learned if len(pair[0]) <= _LONGEST_REMEMBERED_WORD)
         return pc.replace_with_mask(ids, is_new, new_ids)
 

@@ -7,6 +7,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -49,11 +50,16 @@ def map_pieces(compute: Callable[..., pa.Array], result: str, *columns: Column)
     return F.arrow_udf(run, result).asNondeterministic()(F.struct(*fields))
 
 
-def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> list[slice]:
-    """Runs of rows with about ``size`` bytes of text each."""
+def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
+    """Runs of rows with about ``size`` bytes of text each.
+
+    After each, Arrow hands back its freed buffers, of which it would keep over 100 MB per worker.
+    """
     starts = bytes_and_bounds(texts)[1][:-1]
     firsts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
-    return [slice(*run) for run in zip(firsts, [*firsts[1:], len(texts)])]
+    for first, stop in pairwise([*firsts, len(texts)]):
+        yield slice(first, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def share_file(spark: SparkSession, label: str, content: bytes) -> str:
