@@ -1,6 +1,6 @@
 """A tokenized corpus on disk, in Re-Pair compressed shards that can be read at any position.
 
-``shards/`` has one Parquet file of one row per shard. A shard holds consecutive whole documents:
+``shards/`` is Parquet with a row group of one row per shard. It holds consecutive whole documents:
 their ids and lengths, and the grammar of their tokens, with its rules, their expansion lengths and
 the final sequence packed to the bits they need. ``index/`` has the position of each shard in the
 token stream of the corpus. It is written last, so a store without it is incomplete.
@@ -25,6 +25,8 @@ from lakeweir.llm.tasks import pieces, ship_library, whole_text
 
 SHARD_TEXT_BYTES = 2 << 20
 
+# Readers skip and decode whole row groups. A file for each shard would be 500,000 per terabyte.
+_SHARD_PER_ROW_GROUP = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
 _PACKED = ("left", "right", "lengths", "sequence")
 _SHARD = pa.schema(
     {
@@ -74,7 +76,7 @@ class TokenStore:
         ordered = ordered.sortWithinPartitions("doc_id", F.xxhash64("text"))
         shards = ordered.mapInArrow(compress_shards, from_arrow_schema(_SHARD))
         numbered = shards.withColumn("shard", F.monotonically_increasing_id())
-        numbered.write.option("maxRecordsPerFile", 1).parquet(f"{self.folder}/shards")
+        numbered.write.options(**_SHARD_PER_ROW_GROUP).parquet(f"{self.folder}/shards")
 
         sizes = self._shards().select("shard", "n_tokens")
         index, _ = with_prefix_sums(sizes, [F.col("shard")], {"start": F.col("n_tokens")})

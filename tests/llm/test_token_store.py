@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -98,7 +99,10 @@ def test_odd_rows_form_one_stream_that_can_be_read_anywhere(spark, tokenizer, tm
 
     stream = b"".join(row.ids for row in rows)
     files = list(tmp_path.glob("shards/*.parquet"))
-    assert len(files) > 3 and sum(file.stat().st_size for file in files) < len(stream) / 2
+    footers = [pq.read_metadata(file) for file in files]
+    assert sum(footer.num_row_groups for footer in footers) > max(3, len(files))
+    assert all(footer.num_row_groups == footer.num_rows for footer in footers)
+    assert sum(file.stat().st_size for file in files) < len(stream) / 2
     for start, stop in [(0, 1), (100, 9_000), (len(stream) // 4 - 3, 10**9), (5, 5)]:
         parts = sorted(store.between(start, stop).collect())
         assert b"".join(part.ids for part in parts) == stream[4 * start : 4 * stop]
