@@ -60,6 +60,8 @@ def start_spark(scratch: Path) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.enabled": "false",
+        # Past this many stages Spark forgets skipped ones first, also those of a running test.
+        "spark.ui.retainedStages": "100000",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
