@@ -71,7 +71,10 @@ class FolderStore:
             to_utc(F.col("modificationTime")).alias("modified_at"),
         )
         # Spark sizes its tasks by the files' bytes, although none of these is read here.
-        return entries.coalesce(self.spark.sparkContext.defaultParallelism)
+        entries = entries.coalesce(self.spark.sparkContext.defaultParallelism)
+        # A join on the id stops at the generator. Spark would otherwise push it under the coalesce,
+        # where a task sets up the other side anew for every few files.
+        return entries.withColumn("file_id", F.explode(F.array("file_id")))
 
     def read(self, files: DataFrame) -> Records:
         """The records in some of the listed files, of which there must be at least one."""

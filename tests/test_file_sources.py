@@ -22,7 +22,7 @@ from lakeweir.sources.folder import FileSelection, FolderStore
 from lakeweir.sources.formats import SparkFormat
 from lakeweir.sources.lines import read_lines
 from lakeweir.workspace import SHARED_FOLDER_SETTING
-from tests.support import bag, frame, session_settings
+from tests.support import bag, frame, plan_of, session_settings
 
 LINES = "file_id int, line_no int, line_text string"
 INVENTORY = "file_id bigint, file_path string, size_bytes bigint, modified_at timestamp_ntz"
@@ -180,3 +180,15 @@ def test_shortcuts_for_small_frames_give_the_same_rows_beyond_their_limit(spark,
     ids = pin(spark.range(0, 10, 2), limit)
 
     assert bag(spark.range(-3, 20).where(is_among("id", ids, limit))) == bag(spark.range(0, 10, 2))
+
+
+def test_a_task_joins_the_ledger_once_for_all_its_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "old.csv").write_text("x")
+    empty = ledger.FileLedger(str(tmp_path / "ledger"), {})
+    read = empty.adding(listing_of(spark, tmp_path / "in"), 1, 0.0)
+    (tmp_path / "in" / "new.csv").write_text("x")
+    unread = read.unread(listing_of(spark, tmp_path / "in"))
+
+    assert [row.file_path for row in unread.collect()] == [f"file:{tmp_path}/in/new.csv"]
+    assert plan_of(unread).index("LeftAnti") < plan_of(unread).index("Coalesce")
