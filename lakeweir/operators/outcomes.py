@@ -80,12 +80,19 @@ class BoundMerge:
     def keys(self) -> list[str]:
         """The target columns named in the join condition. Rows equal in these match alike."""
         source_column = rf"(?<![\w.`])`?{re.escape(self.rule.source_alias)}`?\.(`[^`]*`|\w+)"
-        on = re.sub(source_column, "", self.rule.on, flags=re.IGNORECASE).replace("``", "`")
-        return [
-            name
-            for name in self.schema.names
-            if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", on, re.IGNORECASE)
-        ]
+        on = re.sub(source_column, "", self.rule.on, flags=re.IGNORECASE)
+        return _named_in(on, self.schema.names)
+
+    def used_source(self) -> DataFrame:
+        """The source without the columns that the rule cannot read. A ``*`` may read any."""
+        rule, expressions = self.rule, [self.rule.on]
+        for clause in (*rule.matched, *rule.not_matched, *rule.not_matched_by_source):
+            expressions.append(clause.condition or "")
+            if clause.action != DELETE:
+                expressions += (clause.values or {}).values() or quoted(self.schema.names)
+        sql = " ".join(expressions)
+        used = _named_in(sql, self.source.columns)
+        return self.source.select(*quoted(used)) if used and "*" not in sql else self.source
 
     def key_filter(self) -> KeyFilter:
         """A filter that passes every target row to which a clause can apply."""
@@ -216,6 +223,11 @@ class BoundMerge:
         }
 
 
+def _named_in(sql: str, names: Iterable[str]) -> list[str]:
+    text = sql.replace("``", "`")
+    return [n for n in names if re.search(rf"(?<!\w){re.escape(n)}(?!\w)", text, re.IGNORECASE)]
+
+
 def _choose_clause(rows: DataFrame, clauses: Sequence[Clause], only_where: str) -> DataFrame:
     tests = [f"{only_where} AND ({clause.condition or 'true'})" for clause in clauses]
     first_that_holds = _case(zip(tests, range(len(tests))), otherwise="int(NULL)")

@@ -38,7 +38,7 @@ def store_merge(folders: TableFolders, draft: Commit, merge: BoundMerge) -> Comm
         return draft.adding(folders.write_rows(merge.inserts(folders.read(draft)), draft))
 
     with staging() as stage:
-        merge = replace(merge, source=stage(merge.source))
+        merge = replace(merge, source=stage(merge.used_source()))
         key_filter = merge.key_filter()
         near = folders.read(draft, key_filter)
         merge.check_matches(near)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lakeweir.errors import MergeError
 from lakeweir.operators.key_filter import KeyFilter
-from lakeweir.operators.merge import DELETE, Clause, Merge
+from lakeweir.operators.merge import DELETE, UPDATE, Clause, Merge, upsert
 from lakeweir.operators.merge_statement import read_merge_statement
 from lakeweir.operators.outcomes import BoundMerge
 from lakeweir.sinks.definition import TableDefinition
@@ -150,3 +150,16 @@ def test_a_key_filter_passes_nulls_zeros_and_integers_of_any_width(spark):
     key_filter = KeyFilter(keys)
 
     assert (key_filter.passing(rows).count(), bag(key_filter.failing(rows))) == (3, bag([(3, 0)]))
+
+
+def test_a_merge_carries_only_the_source_columns_that_its_rule_can_read(spark, tmp_path):
+    stored = frame(spark, LAYOUT, (1, "A", 1))
+    table = Table(spark, str(tmp_path / "items")).create(TableDefinition(stored.schema), stored)
+    batch = spark.range(1, 3).selectExpr("id", "'B' AS STATE", "2 AS units")
+
+    table.merge(batch.selectExpr("*", "string(raise_error('read')) AS unused"), upsert(["id"]))
+    assert bag(table.read()) == bag([(1, "B", 2), (2, "B", 2)])
+
+    whole_row = Clause(UPDATE, {"state": "string(struct(source.*))"})
+    table.merge(batch, Merge("target.id = source.id", [whole_row]))
+    assert bag(table.read()) == bag([(1, "{1, B, 2}", 2), (2, "{2, B, 2}", 2)])
