@@ -119,12 +119,20 @@ class BoundMerge:
     def outcomes(self, target: DataFrame) -> DataFrame:
         """The outcome of every target row."""
         if self.rule.not_matched_by_source or not self.rule.reads_matches:
-            return self._of_matched(target).unionByName(self._of_unmatched(target))
+            return self.matches(target).unionByName(self._of_unmatched(target))
         return self._decide(self._join(target, "left"), self.rule.matched, only_where=_IN_SOURCE)
 
+    def matches(self, target: DataFrame) -> DataFrame:
+        """The outcome of every target row that has a match.
+
+        Stored values that every match overwrites are neither read nor shuffled for ``after``.
+        """
+        matches = self._join(target, "inner" if self.rule.reads_matches else "semi")
+        return self._decide(matches, self.rule.matched)
+
     def changes(self, target: DataFrame) -> DataFrame:
         """The outcome of every target row that is updated or deleted."""
-        decide = self.outcomes if self.rule.not_matched_by_source else self._of_matched
+        decide = self.outcomes if self.rule.not_matched_by_source else self.matches
         return decide(target).where("action IS NOT NULL")
 
     def inserts(self, target: DataFrame) -> DataFrame:
@@ -168,10 +176,6 @@ class BoundMerge:
         source = self.source.withColumn(_IN_SOURCE, F.lit(True)).alias(self.rule.source_alias)
         return target.alias(self.rule.target_alias).join(source, F.expr(self.rule.on), how)
 
-    def _of_matched(self, target: DataFrame) -> DataFrame:
-        matches = self._join(target, "inner" if self.rule.reads_matches else "semi")
-        return self._decide(matches, self.rule.matched)
-
     def _of_unmatched(self, target: DataFrame) -> DataFrame:
         return self._decide(self._join(target, "anti"), self.rule.not_matched_by_source)
 

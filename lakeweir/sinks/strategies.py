@@ -45,14 +45,16 @@ def store_merge(folders: TableFolders, draft: Commit, merge: BoundMerge) -> Comm
         if merge.rule.only_inserts and not definition.change_feed:
             return draft.adding(folders.write_rows(merge.inserts(near), draft))
 
+        retires_keys = definition.merges_on_read and merge.keys
         if key_filter.columns:
-            outcomes = stage(_without_old_values(merge.outcomes(near), merge, draft))
+            decided = merge.matches(near) if retires_keys else merge.outcomes(near)
+            outcomes = stage(_without_old_values(decided, merge, draft))
             inserts = merge.inserts_beside(_keys_of(outcomes, merge))
         else:
             outcomes, inserts = merge.outcomes(near), merge.inserts(near)
         if definition.change_feed:
             draft = _with_feed(folders, draft, outcomes.where(_IS_CHANGED), inserts)
-        if definition.merges_on_read and merge.keys:
+        if retires_keys:
             return _merge_on_read(folders, draft, merge, outcomes, inserts)
         return _copy_on_write(folders, draft, key_filter, outcomes, inserts)
 

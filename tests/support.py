@@ -103,6 +103,11 @@ def plan_of(rows: DataFrame) -> str:
 
 def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
     """The rows that all stages of an action write to shuffles, by the scheduler's own counts."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The scheduler's figures for each stage of an action."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -113,7 +118,7 @@ def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from lakeweir.operators.merge_statement import read_merge_statement
 from lakeweir.operators.outcomes import BoundMerge
 from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.table import Table
-from tests.support import AS_IF_LARGE, bag, frame, rows_shuffled_by, session_settings
+from tests.support import AS_IF_LARGE, bag, frame, rows_shuffled_by, session_settings, stages_of
 
 LAYOUT = "id int, state string, units int"
 STATEMENT = """
@@ -163,3 +163,27 @@ def test_a_merge_carries_only_the_source_columns_that_its_rule_can_read(spark, t
     whole_row = Clause(UPDATE, {"state": "string(struct(source.*))"})
     table.merge(batch, Merge("target.id = source.id", [whole_row]))
     assert bag(table.read()) == bag([(1, "{1, B, 2}", 2), (2, "{2, B, 2}", 2)])
+
+
+def notes(spark, length: int, version: int):
+    """1,000 rows, each with a note of made-up bytes that do not compress."""
+    chance = random.Random(version)
+    rows = [(n, version, chance.randbytes(length)) for n in range(1_000)]
+    return frame(spark, "id int, version int, note binary", *rows)
+
+
+def merge_on_read_table(folder, rows) -> Table:
+    definition = TableDefinition(rows.schema, table_type="MOR")
+    return Table(rows.sparkSession, str(folder / "notes")).create(definition, rows)
+
+
+def bytes_shuffled_by(spark, action) -> int:
+    with session_settings(spark, AS_IF_LARGE):
+        return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))
+
+
+def test_merge_on_read_does_not_shuffle_the_values_that_it_overwrites(spark, tmp_path):
+    table, batch = merge_on_read_table(tmp_path, notes(spark, 2_000, 1)), notes(spark, 1, 2)
+
+    assert bytes_shuffled_by(spark, lambda: table.merge(batch, upsert(["id"]))) < 500_000
+    assert table.read().exceptAll(batch).isEmpty() and table.read().count() == 1_000
