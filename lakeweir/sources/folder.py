@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from lakeweir.functions.paths import is_marker, is_unfinished, scheme_of
 from lakeweir.functions.times import to_utc
 from lakeweir.operators.bounded import constant_rows
 
+MANY_FILES = 32
+
 _LISTING = "file_id string, file_path string, size_bytes bigint, modified_at timestamp_ntz"
 
 
@@ -40,10 +43,31 @@ class FileSelection:
         The reader gets every file by name, so no other file can lend it a header or a schema. Spark
         plans any scan from a list of its files; ``max_bytes_per_run`` keeps that list short.
         """
-        paths = self.files.select("file_path").toArrow()["file_path"].to_pylist()
-        if not paths:
-            return None
-        return reader.load(sorted(map(storage.literal, paths))).selectExpr(*columns)
+        paths = self._paths()
+        return _scan(reader, paths).selectExpr(*columns) if paths else None
+
+    def load_text(self, *columns: str, **options: Any) -> DataFrame | None:
+        """Like :meth:`load` for the text format, in which no file can affect another.
+
+        Spark looks up named files one by one, but lists a folder at once. So many files are opened
+        by their folders if these turn out to hold nothing else. A scan keeps the files that it
+        found, so one that lands later is not read.
+        """
+        paths, spark = self._paths(), self.files.sparkSession
+        reader = spark.read.format("text").options(recursiveFileLookup=True, **options)
+        if len(paths) > MANY_FILES:
+            scan = _scan(reader, {path.rpartition("/")[0] + "/" for path in paths})
+            found = {unquote(uri).replace(":///", ":/", 1) for uri in storage.files_read_by(scan)}
+            if found == set(paths):
+                return scan.selectExpr(*columns)
+        return _scan(reader, paths).selectExpr(*columns) if paths else None
+
+    def _paths(self) -> list[str]:
+        return self.files.select("file_path").toArrow()["file_path"].to_pylist()
+
+
+def _scan(reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
+    return reader.load(sorted(map(storage.literal, paths)))
 
 
 FileFormat = Callable[[FileSelection], Records]

@@ -29,13 +29,12 @@ def read_lines(selection: FileSelection, whole_file_bytes: int = WHOLE_FILE_BYTE
     is_small = (F.col("size_bytes") <= whole_file_bytes) & ~F.col("file_path").rlike(_COMPRESSED)
     parts = [constant_rows(spark, [], "file_id string, line_no bigint, line_text string")]
 
-    whole = spark.read.format("text").option("wholetext", True)
-    if (texts := selection.where(is_small).load(whole, _FILE_ID, "value")) is not None:
+    small, large = selection.where(is_small), selection.where(~is_small)
+    if (texts := small.load_text(_FILE_ID, "value", wholetext=True)) is not None:
         parts.append(_split_texts(texts))
 
-    by_line = spark.read.format("text").option("lineSep", "\n")
     place = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS serial")
-    if (lines := selection.where(~is_small).load(by_line, _FILE_ID, *place, "value")) is not None:
+    if (lines := large.load_text(_FILE_ID, *place, "value", lineSep="\n")) is not None:
         parts.append(_number_blocks(lines))
     return reduce(DataFrame.unionByName, parts)
 

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 S3_SCHEMES = ("s3", "s3a")
 
@@ -108,6 +108,13 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(f",{listed[1:-1]}".split(f",{qualified(spark, folder)}/")[1:])
 
 
+def files_read_by(scan: DataFrame) -> set[str]:
+    """Like ``scan.inputFiles()``, but all URIs cross from the JVM in one call."""
+    files = scan._jdf.inputFiles()
+    listed = _java(scan.sparkSession, "org.apache.hadoop.util.StringUtils").join("\n", files)
+    return set(listed.split("\n")) - {""}
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a glob pattern."""
     fs, location = _locate(spark, pattern)

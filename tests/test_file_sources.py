@@ -22,7 +22,7 @@ from lakeweir.sources.folder import FileSelection, FolderStore
 from lakeweir.sources.formats import SparkFormat
 from lakeweir.sources.lines import read_lines
 from lakeweir.workspace import SHARED_FOLDER_SETTING
-from tests.support import bag, frame, plan_of, session_settings
+from tests.support import bag, frame, plan_of, session_settings, stages_of
 
 LINES = "file_id int, line_no int, line_text string"
 INVENTORY = "file_id bigint, file_path string, size_bytes bigint, modified_at timestamp_ntz"
@@ -192,3 +192,23 @@ def test_a_task_joins_the_ledger_once_for_all_its_files(spark, tmp_path):
 
     assert [row.file_path for row in unread.collect()] == [f"file:{tmp_path}/in/new.csv"]
     assert plan_of(unread).index("LeftAnti") < plan_of(unread).index("Coalesce")
+
+
+def many_files(spark, folder: Path, count: int) -> FileSelection:
+    folder.mkdir()
+    for n in range(count):
+        (folder / f"{n}.csv").write_text(str(n))
+    return FileSelection(pin(listing_of(spark, folder)))
+
+
+def test_many_files_are_looked_up_by_their_folder_and_later_ones_stay_unread(spark, tmp_path):
+    folder = tmp_path / "a b+[é]%20"
+    selection, expected = many_files(spark, folder, 40), bag((str(n),) for n in range(40))
+
+    stages = stages_of(spark, lambda: read_lines(selection))
+    assert not [s for s in stages if "Listing leaf files" in s.description().toString()]
+
+    opened_before = read_lines(selection)
+    (folder / "late.csv").write_text("late")
+    assert bag(opened_before.select("line_text")) == expected
+    assert bag(read_lines(selection).select("line_text")) == expected
