@@ -14,6 +14,8 @@ from lakeweir.workspace import with_fixed_partitions
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_TASK_BYTES, _OPEN_COST_BYTES = 64 * 1024 * 1024, 16 * 1024
+
 # The extensions under which Spark decompresses a text file, so that its size says little.
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 _FILE_ID = "_metadata.file_path AS file_id"
@@ -31,7 +33,7 @@ def read_lines(selection: FileSelection, whole_file_bytes: int = WHOLE_FILE_BYTE
 
     small, large = selection.where(is_small), selection.where(~is_small)
     if (texts := small.load_text(_FILE_ID, "value", wholetext=True)) is not None:
-        parts.append(_split_texts(texts))
+        parts.append(_split_texts(texts.coalesce(_tasks_for(small.files))))
 
     place = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS serial")
     if (lines := large.load_text(_FILE_ID, *place, "value", lineSep="\n")) is not None:
@@ -39,6 +41,12 @@ def read_lines(selection: FileSelection, whole_file_bytes: int = WHOLE_FILE_BYTE
     return reduce(DataFrame.unionByName, parts)
 
 
+def _tasks_for(files: DataFrame) -> int:
+    """Spark reckons 4 MiB for opening a file, so it would start a task for every 32 small ones."""
+    (work,) = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
+    return max(files.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES + 1)
+
+
 def _split_texts(texts: DataFrame) -> DataFrame:
     body = without_ending(F.col("value"), "\n")
     lines = texts.select("file_id", F.posexplode(F.split(body, "\n", -1)))

@@ -212,3 +212,10 @@ def test_many_files_are_looked_up_by_their_folder_and_later_ones_stay_unread(spa
     (folder / "late.csv").write_text("late")
     assert bag(opened_before.select("line_text")) == expected
     assert bag(read_lines(selection).select("line_text")) == expected
+
+
+def test_tasks_follow_the_bytes_of_small_files_and_not_their_number(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    lines = read_lines(many_files(spark, tmp_path / "in", 70 * cores))
+
+    assert (lines.rdd.getNumPartitions(), lines.count()) == (cores, 70 * cores)
