@@ -22,7 +22,7 @@ from lakeweir.sinks.folders import TableFolders, gather
 from lakeweir.sinks.partitions import partition_path
 from lakeweir.workspace import staging
 
-_IS_CHANGED = "action IS NOT NULL"
+_IS_CHANGED, _IS_SPARED = "action IS NOT NULL", "action IS NULL"
 
 
 def store_merge(folders: TableFolders, draft: Commit, merge: BoundMerge) -> Commit:
@@ -99,7 +99,8 @@ def _merge_on_read(
     rewritten = outcomes.where(_IS_CHANGED)
     retired = folders.write_keys(_keys_of(rewritten, merge), draft)
     if not merge.rule.changes_exactly_the_matches:
-        rewritten = _with_keys(outcomes, folders.read_keys(retired, draft.definition))
+        spared, keys = outcomes.where(_IS_SPARED), folders.read_keys(retired, draft.definition)
+        rewritten = rewritten.unionByName(_with_keys(spared, keys))
     draft = draft.retiring(retired)
     return draft.adding(folders.write_rows(surviving(rewritten).unionByName(inserts), draft))
 

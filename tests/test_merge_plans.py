@@ -187,3 +187,12 @@ def test_merge_on_read_does_not_shuffle_the_values_that_it_overwrites(spark, tmp
 
     assert bytes_shuffled_by(spark, lambda: table.merge(batch, upsert(["id"]))) < 500_000
     assert table.read().exceptAll(batch).isEmpty() and table.read().count() == 1_000
+
+
+def test_rows_that_a_condition_changes_are_not_joined_with_the_retired_keys(spark, tmp_path):
+    table, batch = merge_on_read_table(tmp_path, notes(spark, 1, 1)), notes(spark, 2_000, 2)
+    if_newer = Clause(UPDATE, condition="source.version > target.version")
+    rule = Merge("target.id = source.id", [if_newer])
+
+    assert bytes_shuffled_by(spark, lambda: table.merge(batch, rule)) < 3_000_000
+    assert table.read().exceptAll(batch).isEmpty() and table.read().count() == 1_000
