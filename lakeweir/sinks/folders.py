@@ -77,10 +77,16 @@ class TableFolders:
     def read(self, commit: Commit, key_filter: KeyFilter | None = None) -> DataFrame:
         """The rows of a version: those in its folders whose key was not retired since.
 
-        A filter cuts down both the rows and the retired keys before they are joined.
+        A filter cuts down both the rows and the retired keys before they are joined. No key can
+        hide a row of the newest generation, so these rows are not joined at all.
         """
-        rows = self._scan_rows(commit.data, commit.definition)
-        rows = key_filter.passing(rows) if key_filter else rows
+        scan = self._scan_rows(commit.data, commit.definition)
+        scan = key_filter.passing(scan) if key_filter else scan
+        names = quoted(commit.definition.schema.names)
+        if not commit.retired:
+            return scan.select(*names)
+        is_newest = F.col(_GENERATION.name) == commit.generation
+        rows = scan.where(~is_newest)
         for columns in sorted({tuple(keys.columns) for keys in commit.retired}):
             folders = [keys for keys in commit.retired if tuple(keys.columns) == columns]
             retired = self._scan_keys(folders, commit.definition)
@@ -89,7 +95,7 @@ class TableFolders:
             same = same_key("stored", "retired", columns, null_safe=True)
             is_outdated = F.expr(f"{same} AND stored._generation < retired._generation")
             rows = rows.alias("stored").join(retired.alias("retired"), is_outdated, "anti")
-        return rows.select(*quoted(commit.definition.schema.names))
+        return rows.unionByName(scan.where(is_newest)).select(*names)
 
     def read_rows(self, folders: Sequence[RowFolder], definition: TableDefinition) -> DataFrame:
         """The rows in some folders, as they were written."""

@@ -196,3 +196,11 @@ def test_rows_that_a_condition_changes_are_not_joined_with_the_retired_keys(spar
 
     assert bytes_shuffled_by(spark, lambda: table.merge(batch, rule)) < 3_000_000
     assert table.read().exceptAll(batch).isEmpty() and table.read().count() == 1_000
+
+
+def test_a_reader_does_not_shuffle_the_rows_of_the_last_merge(spark, tmp_path):
+    table, batch = merge_on_read_table(tmp_path, notes(spark, 1, 1)), notes(spark, 2_000, 2)
+    table.merge(batch, upsert(["id"]))
+
+    assert bytes_shuffled_by(spark, lambda: table.read().collect()) < 500_000
+    assert table.read().exceptAll(batch).isEmpty() and table.read().count() == 1_000
