@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeweir.functions.columns import quote
 
-_WORD_BITS = 22
+_MIN_WORDS, _MAX_WORDS = 2**16, 2**22
+_KEYS_PER_WORD = 5
 _BITS_PER_KEY = 4
 
 
 class KeyFilter:
     """A Bloom filter of some keys, held as its non-zero 64-bit words.
 
-    There are at most 2 ** 22 of them however many keys there are, so the filter can always be
-    broadcast. Every row with one of the keys passes it, nulls counting as values. Of all other rows
-    almost none pass at a million keys, 3 % at 32 million, and ever more from there on.
+    There is a word for every five keys, but at least 2 ** 16 and at most 2 ** 22, so the filter can
+    always be broadcast. Every row with one of the keys passes it, nulls counting as values. Of all
+    other rows almost none pass for a small batch, about 1 % at up to 20 million keys, 3 % at 32
+    million, and ever more from there on. The keys are counted, so pass a scan or a staged frame.
 
     Columns whose equal values may hash differently are left out. With none left, all rows pass.
     """
@@ -34,6 +38,10 @@ class KeyFilter:
         """All other rows."""
         return self._join(rows, "anti") if self.columns else rows.limit(0)
 
+    @cached_property
+    def _word_count(self) -> int:
+        return min(max(self._keys.count() // _KEYS_PER_WORD, _MIN_WORDS), _MAX_WORDS)
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         word, mask = self._slot(self._keys)
         words = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
@@ -50,7 +58,8 @@ class KeyFilter:
         ]
         code = f"xxhash64({', '.join(values)})"
         bits = [f"shiftleft(1L, int(({code} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY)]
-        return F.expr(f"{code} >>> {64 - _WORD_BITS}"), F.expr(" | ".join(bits))
+        word = f"({code} >>> {6 * _BITS_PER_KEY}) % {self._word_count}"
+        return F.expr(word), F.expr(" | ".join(bits))
 
 
 def _hashes_exactly(kind: T.DataType) -> bool:

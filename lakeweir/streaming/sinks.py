@@ -21,6 +21,7 @@ from lakeweir.sinks.definition import MERGE_ON_READ, TableDefinition
 from lakeweir.sinks.table import Table
 from lakeweir.sources.delimited import TAB, split_valid
 from lakeweir.streaming.runner import MicroBatch
+from lakeweir.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -129,14 +130,14 @@ class LiveTotalsSink:
             F.coalesce(F.sum(F.when(is_live, F.expr(share))), F.lit(0)).alias(name)
             for name, share in self.sums.items()
         ]
-        touched = batch.rows.select(*quoted(self.group_by)).distinct()
-        fresh = (
-            self.latest.table.read_keys(touched)
-            .groupBy(*quoted(self.group_by))
-            .agg(F.count_if(is_live).alias(self.count_as), *sums)
-        )
         rule = upsert(self.group_by, delete_when=f"source.{quote(self.count_as)} = 0")
-        batch.merge(_ready(self.totals, fresh), fresh, replace(rule, unique_source=True))
+        with staged(batch.rows.select(*quoted(self.group_by)).distinct()) as touched:
+            fresh = (
+                self.latest.table.read_keys(touched)
+                .groupBy(*quoted(self.group_by))
+                .agg(F.count_if(is_live).alias(self.count_as), *sums)
+            )
+            batch.merge(_ready(self.totals, fresh), fresh, replace(rule, unique_source=True))
 
 
 def _ready(table: Table, rows: DataFrame) -> Table:

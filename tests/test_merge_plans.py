@@ -204,3 +204,12 @@ def test_a_reader_does_not_shuffle_the_rows_of_the_last_merge(spark, tmp_path):
 
     assert bytes_shuffled_by(spark, lambda: table.read().collect()) < 500_000
     assert table.read().exceptAll(batch).isEmpty() and table.read().count() == 1_000
+
+
+def test_a_key_filter_takes_a_few_bytes_per_key_and_still_keeps_others_out(spark):
+    keys = spark.range(500_000)
+    key_filter = KeyFilter(keys)
+
+    assert sum(s.resultSize() for s in stages_of(spark, key_filter.passing(keys).count)) < 2_000_000
+    assert key_filter.failing(keys).isEmpty()
+    assert key_filter.passing(spark.range(500_000, 1_000_000)).count() < 10_000
