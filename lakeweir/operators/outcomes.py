@@ -173,7 +173,7 @@ class BoundMerge:
         ]
 
     def _join(self, target: DataFrame, how: str) -> DataFrame:
-        source = self.source.withColumn(_IN_SOURCE, F.lit(True)).alias(self.rule.source_alias)
+        source = self.source.alias(self.rule.source_alias).withColumn(_IN_SOURCE, F.lit(True))
         return target.alias(self.rule.target_alias).join(source, F.expr(self.rule.on), how)
 
     def _of_unmatched(self, target: DataFrame) -> DataFrame:
