@@ -4,31 +4,33 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeweir.functions.columns import quote
 
-_MIN_WORDS, _MAX_WORDS = 2**16, 2**22
-_KEYS_PER_WORD = 5
-_BITS_PER_KEY = 4
+_MIN_BLOCKS, _MAX_BLOCKS = 2**13, 2**20
+_KEYS_PER_BLOCK = 38
+_WORDS_PER_BLOCK = 6
 
 
 class KeyFilter:
-    """A Bloom filter of some keys, held as its non-zero 64-bit words.
+    """A Bloom filter of some keys, held as its non-zero blocks of six 64-bit words.
 
-    There is a word for every five keys, but at least 2 ** 16 and at most 2 ** 22, so the filter can
+    There is a block for every 38 keys, but at least 2 ** 13 and at most 2 ** 20, so the filter can
     always be broadcast. Every row with one of the keys passes it, nulls counting as values. Of all
-    other rows almost none pass for a small batch, about 1 % at up to 20 million keys, 3 % at 32
-    million, and ever more from there on. The keys are counted, so pass a scan or a staged frame.
+    other rows almost none pass for a small batch, about 1 % at up to 40 million keys, and ever more
+    from there on. Unless their number is ``expected``, the keys are counted, so pass a scan or a
+    staged frame.
 
     Columns whose equal values may hash differently are left out. With none left, all rows pass.
     """
 
-    def __init__(self, keys: DataFrame):
+    def __init__(self, keys: DataFrame, expected: int | None = None):
         self.columns = [field.name for field in keys.schema if _hashes_exactly(field.dataType)]
         self._keys = keys
+        self._expected = expected
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """The rows that may have one of the keys."""
@@ -39,27 +41,29 @@ class KeyFilter:
         return self._join(rows, "anti") if self.columns else rows.limit(0)
 
     @cached_property
-    def _word_count(self) -> int:
-        return min(max(self._keys.count() // _KEYS_PER_WORD, _MIN_WORDS), _MAX_WORDS)
+    def key_count(self) -> int:
+        """The number of keys that the filter is sized for."""
+        return self._keys.count() if self._expected is None else self._expected
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        word, mask = self._slot(self._keys)
-        words = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        word, mask = self._slot(rows)
-        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-        return rows.join(F.broadcast(words), is_set, how)
-
-    def _slot(self, rows: DataFrame) -> tuple[Column, Column]:
-        """The word of a row's key, and its bits in that word. Integers of any width hash alike."""
+        block, bits = self._slot(self._keys)
+        words = [F.expr(f"bit_or({bit}) AS _word{n}") for n, bit in enumerate(bits)]
+        blocks = self._keys.groupBy(F.expr(block).alias("_block")).agg(*words)
+        block, bits = self._slot(rows)
+        are_set = " AND ".join(f"(_word{n} & {bit}) != 0" for n, bit in enumerate(bits))
+        return rows.join(F.broadcast(blocks), F.expr(f"{block} = _block AND {are_set}"), how)
+
+    def _slot(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """SQL for a key's block and for its bit in each word. Integers of any width hash alike."""
         fields = rows.select(*map(quote, self.columns)).schema
         values = [
             f"bigint({quote(f.name)})" if isinstance(f.dataType, T.IntegralType) else quote(f.name)
             for f in fields
         ]
         code = f"xxhash64({', '.join(values)})"
-        bits = [f"shiftleft(1L, int(({code} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY)]
-        word = f"({code} >>> {6 * _BITS_PER_KEY}) % {self._word_count}"
-        return F.expr(word), F.expr(" | ".join(bits))
+        bits = [f"shiftleft(1L, int(({code} >> {6 * n}) & 63))" for n in range(_WORDS_PER_BLOCK)]
+        blocks = min(max(self.key_count // _KEYS_PER_BLOCK, _MIN_BLOCKS), _MAX_BLOCKS)
+        return f"({code} >>> {6 * _WORDS_PER_BLOCK}) % {blocks}", bits
 
 
 def _hashes_exactly(kind: T.DataType) -> bool:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ from lakeweir.schemas.conform import conversion
 
 BEFORE, AFTER = "before", "after"
 
-_IN_SOURCE, _CLAUSE = "_in_source", "_clause"
+_IN_SOURCE, _CLAUSE, _SOURCE_ROW = "_in_source", "_clause", "_number_in_merge_source"
+_MOST_BITS_TO_BROADCAST = 2**28
 
 
 def merge_rows(target: DataFrame, batch: DataFrame, rule: Merge) -> DataFrame:
@@ -94,6 +95,23 @@ class BoundMerge:
         used = _named_in(sql, self.source.columns)
         return self.source.select(*quoted(used)) if used and "*" not in sql else self.source
 
+    def numbered_source(self) -> DataFrame:
+        """:meth:`used_source` for staging, its rows numbered if outcomes can name their match."""
+        if self.rule.not_matched_by_source or not self.rule.reads_matches:
+            return self.used_source()
+        return self.used_source().withColumn(_SOURCE_ROW, F.monotonically_increasing_id())
+
+    @property
+    def is_numbered(self) -> bool:
+        """Whether the source rows have numbers, which the outcomes then carry."""
+        return _SOURCE_ROW in self.source.columns
+
+    def reaching(self, target: DataFrame, expected: int) -> BoundMerge:
+        """The merge of just the source rows that may match, given how many matches are expected."""
+        pairs = {source: stored for stored, source in self._join_columns()}
+        keys = [F.col(quote(stored)).alias(source) for source, stored in pairs.items()]
+        return replace(self, source=KeyFilter(target.select(*keys), expected).passing(self.source))
+
     def key_filter(self) -> KeyFilter:
         """A filter that passes every target row to which a clause can apply."""
         pairs = [] if self.rule.not_matched_by_source else self._join_columns()
@@ -141,8 +159,23 @@ class BoundMerge:
 
     def inserts_beside(self, present: DataFrame) -> DataFrame:
         """Like :meth:`inserts`, given the distinct :attr:`keys` of all rows that may match."""
-        source = self.source.alias(self.rule.source_alias)
+        source = self.source.drop(_SOURCE_ROW).alias(self.rule.source_alias)
         unmatched = source.join(present.alias(self.rule.target_alias), F.expr(self.rule.on), "anti")
+        return self._inserted(unmatched)
+
+    def inserts_after(self, outcomes: DataFrame, source_count: int) -> DataFrame:
+        """Like :meth:`inserts`, given the outcomes of all matches of a numbered source.
+
+        A bit per source row tells whether it has a match, so the rows need not be shuffled.
+        """
+        word, bit = f"({_SOURCE_ROW} >> 6)", f"shiftleft(1L, int({_SOURCE_ROW} & 63))"
+        words = outcomes.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+        words = F.broadcast(words) if source_count <= _MOST_BITS_TO_BROADCAST else words
+        has_match = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+        unmatched = self.source.join(words, has_match, "anti").drop(_SOURCE_ROW)
+        return self._inserted(unmatched.alias(self.rule.source_alias))
+
+    def _inserted(self, unmatched: DataFrame) -> DataFrame:
         decided = self._decide(unmatched, self.rule.not_matched, has_target=False)
         return decided.where("action IS NOT NULL").select(f"{AFTER}.*")
 
@@ -174,6 +207,9 @@ class BoundMerge:
 
     def _join(self, target: DataFrame, how: str) -> DataFrame:
         source = self.source.alias(self.rule.source_alias).withColumn(_IN_SOURCE, F.lit(True))
+        if self.is_numbered:
+            # Set anew behind the alias, the number is no part of ``source.*``.
+            source = source.withColumn(_SOURCE_ROW, F.col(_SOURCE_ROW))
         return target.alias(self.rule.target_alias).join(source, F.expr(self.rule.on), how)
 
     def _of_unmatched(self, target: DataFrame) -> DataFrame:
@@ -190,6 +226,7 @@ class BoundMerge:
         """Turn joined rows into outcomes, by the first clause that holds for each."""
         outcome = self._outcome(rows, clauses, has_target=has_target)
         columns = [f"{value} AS {name}" for name, value in outcome.items()]
+        columns += [name for name in rows.columns if name == _SOURCE_ROW]
         return _choose_clause(rows, clauses, only_where).selectExpr(*columns)
 
     def _outcome(

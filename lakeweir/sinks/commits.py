@@ -27,6 +27,11 @@ class RowFolder(NamedTuple):
     path: str
     partitions: Sequence[str]
 
+    @property
+    def generation(self) -> int:
+        """The generation in which the rows were written, as their path names it."""
+        return int(self.path.split("/")[1].partition("=")[2])
+
 
 class Piece(NamedTuple):
     """The files that one write put into one partition."""

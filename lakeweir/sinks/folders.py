@@ -27,6 +27,9 @@ from lakeweir.sinks import partitions
 from lakeweir.sinks.commits import Commit, KeyFolder, RowFolder
 from lakeweir.sinks.definition import TableDefinition
 
+# Spark broadcasts retired keys of up to this size as they are, so a filter would gain nothing.
+FEW_KEY_BYTES = 1024 * 1024
+
 _GENERATION = StructField("_generation", LongType())
 _VERSION = StructField("_version", LongType())
 _WRITE = StructField("_write", StringType())
@@ -39,6 +42,13 @@ def gather(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     return rows.hint("rebalance", *quoted(names)) if names else rows
 
 
+def _in_older_generations(retired: DataFrame, commit: Commit) -> DataFrame:
+    """Each retired key with every generation of a version's rows in which it hides a row."""
+    stored = F.lit(sorted({folder.generation for folder in commit.data})).cast("array<bigint>")
+    older = F.filter(stored, lambda generation: generation < F.col(_GENERATION.name))
+    return retired.drop(_WRITE.name).withColumn(_GENERATION.name, F.explode(older))
+
+
 class TableFolders:
     """The data of the table in a folder."""
 
@@ -78,7 +88,8 @@ class TableFolders:
         """The rows of a version: those in its folders whose key was not retired since.
 
         A filter cuts down both the rows and the retired keys before they are joined. No key can
-        hide a row of the newest generation, so these rows are not joined at all.
+        hide a row of the newest generation, so these rows are not joined at all. If many keys are
+        retired, only the older rows that may have one of them are.
         """
         scan = self._scan_rows(commit.data, commit.definition)
         scan = key_filter.passing(scan) if key_filter else scan
@@ -94,7 +105,12 @@ class TableFolders:
                 retired = key_filter.passing(retired)
             same = same_key("stored", "retired", columns, null_safe=True)
             is_outdated = F.expr(f"{same} AND stored._generation < retired._generation")
+            clear = []
+            if not key_filter and sum(map(self.size_of, folders)) > FEW_KEY_BYTES:
+                outdated = KeyFilter(_in_older_generations(retired, commit))
+                rows, clear = outdated.passing(rows), [outdated.failing(rows)]
             rows = rows.alias("stored").join(retired.alias("retired"), is_outdated, "anti")
+            rows = reduce(DataFrame.unionByName, clear, rows)
         return rows.unionByName(scan.where(is_newest)).select(*names)
 
     def read_rows(self, folders: Sequence[RowFolder], definition: TableDefinition) -> DataFrame:
@@ -112,7 +128,7 @@ class TableFolders:
             "_version AS commit_version", "change_type", *quoted(definition.schema.names)
         )
 
-    def size_of(self, folder: RowFolder) -> int:
+    def size_of(self, folder: RowFolder | KeyFolder) -> int:
         """The bytes that a write stored."""
         return storage.size_of(self._spark, f"{self._table_path}/{folder.path}")
 

@@ -20,25 +20,32 @@ from lakeweir.operators.outcomes import AFTER, BEFORE, BoundMerge, change_feed,
 from lakeweir.sinks.commits import Commit
 from lakeweir.sinks.folders import TableFolders, gather
 from lakeweir.sinks.partitions import partition_path
-from lakeweir.workspace import staging
+from lakeweir.workspace import Stage, staging
+
+# Up to this many source rows cost less to join than to filter by another pass over the stored keys.
+FEW_SOURCE_ROWS = 250_000
 
 _IS_CHANGED, _IS_SPARED = "action IS NOT NULL", "action IS NULL"
 
 
-def store_merge(folders: TableFolders, draft: Commit, merge: BoundMerge) -> Commit:
-    """Check a merge and store it. The plan is the same at every size.
+def store_merge(
+    folders: TableFolders, draft: Commit, merge: BoundMerge, stage_source: Stage
+) -> Commit:
+    """Check a merge and store it. The joins are the same at every size.
 
     A filter of the source's keys picks the stored rows that may match, where they are scanned.
     Only these are joined, once, and all that is written is cut from the result of that join. So
     what is shuffled grows with the batch and not with the table. The exception is a merge that can
     change any row: one with clauses for rows that the source lacks, or with no equal columns.
+
+    :param stage_source: makes the copy of the source rows, which may outlast this attempt.
     """
     definition = draft.definition
     if not draft.data and not definition.change_feed:
         return draft.adding(folders.write_rows(merge.inserts(folders.read(draft)), draft))
 
     with staging() as stage:
-        merge = replace(merge, source=stage(merge.used_source()))
+        merge = replace(merge, source=stage_source(merge.numbered_source()))
         key_filter = merge.key_filter()
         near = folders.read(draft, key_filter)
         merge.check_matches(near)
@@ -47,9 +54,13 @@ def store_merge(folders: TableFolders, draft: Commit, merge: BoundMerge) -> Comm
 
         retires_keys = definition.merges_on_read and merge.keys
         if key_filter.columns:
-            decided = merge.matches(near) if retires_keys else merge.outcomes(near)
+            joined = _without_new_keys(folders, draft, merge, key_filter)
+            decided = joined.matches(near) if retires_keys else joined.outcomes(near)
             outcomes = stage(_without_old_values(decided, merge, draft))
-            inserts = merge.inserts_beside(_keys_of(outcomes, merge))
+            if merge.is_numbered:
+                inserts = merge.inserts_after(outcomes, key_filter.key_count)
+            else:
+                inserts = merge.inserts_beside(_keys_of(outcomes, merge))
         else:
             outcomes, inserts = merge.outcomes(near), merge.inserts(near)
         if definition.change_feed:
@@ -75,6 +86,19 @@ def store_row_changes(folders: TableFolders, draft: Commit, merge: BoundMerge) -
     return draft.without(touched).adding(folders.write_gathered(rows, draft))
 
 
+def _without_new_keys(
+    folders: TableFolders, draft: Commit, merge: BoundMerge, key_filter: KeyFilter
+) -> BoundMerge:
+    """Keep a large source's rows out of the join if no stored row has their key.
+
+    A small filter will do: the more keys match and fill it, the fewer rows there are to keep out.
+    """
+    if key_filter.key_count <= FEW_SOURCE_ROWS:
+        return merge
+    stored = key_filter.passing(folders.read_rows(draft.data, draft.definition))
+    return merge.reaching(stored, expected=key_filter.key_count // 3)
+
+
 def _copy_on_write(
     folders: TableFolders,
     draft: Commit,

@@ -26,7 +26,7 @@ from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.folders import TableFolders
 from lakeweir.sinks.partitions import partition_path
 from lakeweir.sinks.strategies import store_merge, store_row_changes
-from lakeweir.workspace import require_shared
+from lakeweir.workspace import require_shared, staging
 
 COMMIT_ATTEMPTS = 20
 MAX_FOLDERS = 32
@@ -164,14 +164,24 @@ class Table:
         return self._commit("overwrite", None, swap)
 
     def merge(self, batch: DataFrame, rule: Merge, receipt: Receipt | None = None) -> int:
-        """Merge a batch, by copy-on-write or merge-on-read as the table is defined."""
+        """Merge a batch, by copy-on-write or merge-on-read as the table is defined.
+
+        A merge that is overtaken joins again, but reuses its copy of the source rows.
+        """
         source = rule.source_rows(batch)
+        copies: dict[tuple[str, ...], DataFrame] = {}
+
+        def stage_once(rows: DataFrame) -> DataFrame:
+            if (columns := tuple(rows.columns)) not in copies:
+                copies[columns] = stage(rows)
+            return copies[columns]
 
         def apply(draft: Commit) -> Commit:
             merge = BoundMerge(rule, source, draft.definition.schema)
-            return store_merge(self.folders, draft, merge)
+            return store_merge(self.folders, draft, merge, stage_once)
 
-        return self._commit("merge", receipt, apply)
+        with staging() as stage:
+            return self._commit("merge", receipt, apply)
 
     def update(self, values: Mapping[str, str], where: str | None = None) -> int:
         """Set columns to SQL expressions, rewriting only partitions that lose or gain rows."""

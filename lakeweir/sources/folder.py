@@ -46,15 +46,15 @@ class FileSelection:
         paths = self._paths()
         return _scan(reader, paths).selectExpr(*columns) if paths else None
 
-    def load_text(self, *columns: str, **options: Any) -> DataFrame | None:
-        """Like :meth:`load` for the text format, in which no file can affect another.
+    def load_raw(self, format_name: str, *columns: str, **options: Any) -> DataFrame | None:
+        """Like :meth:`load` for ``text`` or ``binaryFile``, in which no file can affect another.
 
         Spark looks up named files one by one, but lists a folder at once. So many files are opened
         by their folders if these turn out to hold nothing else. A scan keeps the files that it
         found, so one that lands later is not read.
         """
         paths, spark = self._paths(), self.files.sparkSession
-        reader = spark.read.format("text").options(recursiveFileLookup=True, **options)
+        reader = spark.read.format(format_name).options(recursiveFileLookup=True, **options)
         if len(paths) > MANY_FILES:
             scan = _scan(reader, {path.rpartition("/")[0] + "/" for path in paths})
             found = {unquote(uri).replace(":///", ":/", 1) for uri in storage.files_read_by(scan)}
@@ -107,7 +107,7 @@ class FolderStore:
     def _patterns(self) -> list[str]:
         """Globs for all files. Spark enters a folder named ``_*`` or ``.*`` only if it is told."""
         patterns, level = [self._root], self._root.rstrip("/")
-        while storage.has_match(self.spark, f"{level}/*/*"):
+        while storage.has_folder(self.spark, f"{level}/*"):
             patterns.append(f"{level}/[_.]*/[^_.]*")
             level += "/*"
         return [pattern for pattern in patterns if storage.has_match(self.spark, pattern)]

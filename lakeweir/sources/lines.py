@@ -17,7 +17,7 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _TASK_BYTES, _OPEN_COST_BYTES = 64 * 1024 * 1024, 16 * 1024
 
 # The extensions under which Spark decompresses a text file, so that its size says little.
-_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)\z"
 _FILE_ID = "_metadata.file_path AS file_id"
 
 
@@ -32,11 +32,12 @@ def read_lines(selection: FileSelection, whole_file_bytes: int = WHOLE_FILE_BYTE
     parts = [constant_rows(spark, [], "file_id string, line_no bigint, line_text string")]
 
     small, large = selection.where(is_small), selection.where(~is_small)
-    if (texts := small.load_text(_FILE_ID, "value", wholetext=True)) is not None:
+    # The text reader copies the whole Hadoop configuration for every file that it opens.
+    if (texts := small.load_raw("binaryFile", _FILE_ID, "string(content) AS value")) is not None:
         parts.append(_split_texts(texts.coalesce(_tasks_for(small.files))))
 
     place = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS serial")
-    if (lines := large.load_text(_FILE_ID, *place, "value", lineSep="\n")) is not None:
+    if (lines := large.load_raw("text", _FILE_ID, *place, "value", lineSep="\n")) is not None:
         parts.append(_number_blocks(lines))
     return reduce(DataFrame.unionByName, parts)
 

@@ -121,6 +121,21 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return len(fs.globStatus(location) or ()) > 0
 
 
+def has_folder(spark: SparkSession, pattern: str) -> bool:
+    """Whether any folder matches a glob pattern. The matches are tested in the JVM, in one call."""
+    fs, location = _locate(spark, pattern)
+    if not (matches := fs.globStatus(location)):
+        return False
+    named = _java(spark, "java.lang.Class").forName
+    method = named("org.apache.hadoop.fs.FileStatus").getMethod("isDirectory", None)
+    is_folder = _java(spark, "java.lang.invoke.MethodHandleProxies").asInterfaceInstance(
+        named("org.apache.commons.collections4.Predicate"),
+        _java(spark, "java.lang.invoke.MethodHandles").publicLookup().unreflect(method),
+    )
+    iterators = _java(spark, "org.apache.commons.collections4.IteratorUtils")
+    return iterators.matchesAny(iterators.arrayIterator(matches), is_folder)
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes of all files below a folder."""
     fs, location = _locate(spark, folder)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeweir import storage
 from lakeweir.errors import SpecError
 from lakeweir.functions.text import parse_strictly
 from lakeweir.operators.bounded import is_among, pin
@@ -227,3 +228,27 @@ def test_a_large_export_is_cut_into_files_that_tasks_can_share(spark, tmp_path):
 
     assert [len(lines) - 1 for lines in files] == [250_000, 250_000, 100_000]
     assert {lines[0] for lines in files} == {"id"}
+
+
+def test_the_search_for_hidden_folders_does_not_look_below_files(spark, tmp_path, monkeypatch):
+    (tmp_path / "day").mkdir()
+    (tmp_path / "day" / "a.csv").write_text("x")
+    asked, locate = [], storage._locate
+
+    def record(session, path):
+        asked.append(path)
+        return locate(session, path)
+
+    monkeypatch.setattr(storage, "_locate", record)
+    assert listing_of(spark, tmp_path).count() == 1
+    assert max(len(Path(path).relative_to(tmp_path).parts) for path in asked) == 2
+
+
+def test_small_files_are_read_as_bytes_and_keep_every_one(spark, tmp_path):
+    # The third line is corrupted on purpose.
+    texts = [b"\xef\xbb\xbfid\r", b"", b"caf\xc3\xa9 \x00", b"a\rb"]
+    (tmp_path / "a.csv").write_bytes(b"\n".join(texts))
+    lines = read_lines(FileSelection(pin(listing_of(spark, tmp_path))))
+
+    assert bag(lines.selectExpr("line_no", "binary(line_text)")) == bag(enumerate(texts, 1))
+    assert "FileScan binaryFile" in plan_of(lines) and "FileScan text" not in plan_of(lines)

@@ -213,3 +213,66 @@ def test_a_key_filter_takes_a_few_bytes_per_key_and_still_keeps_others_out(spark
     assert sum(s.resultSize() for s in stages_of(spark, key_filter.passing(keys).count)) < 2_000_000
     assert key_filter.failing(keys).isEmpty()
     assert key_filter.passing(spark.range(500_000, 1_000_000)).count() < 10_000
+
+
+def test_a_large_key_filter_sends_the_driver_under_two_bytes_per_key(spark):
+    keys = spark.range(2_000_000)
+    key_filter = KeyFilter(keys)
+
+    assert sum(s.resultSize() for s in stages_of(spark, key_filter.passing(keys).count)) < 4_000_000
+    assert key_filter.failing(keys).isEmpty()
+    assert key_filter.passing(spark.range(2_000_000, 3_000_000)).count() < 15_000
+
+
+@pytest.mark.parametrize("table_type", ["COW", "MOR"])
+def test_a_large_batch_shuffles_only_its_matches_and_those_once(
+    spark, tmp_path, monkeypatch, table_type
+):
+    monkeypatch.setattr("lakeweir.sinks.strategies.FEW_SOURCE_ROWS", 100, raising=False)
+    stored, batch = notes(spark, 1, 1).where("id % 4 = 0"), notes(spark, 2_000, 2)
+    definition = TableDefinition(stored.schema, table_type=table_type)
+    table = Table(spark, str(tmp_path / "notes")).create(definition, stored.union(stored))
+
+    assert bytes_shuffled_by(spark, lambda: table.merge(batch, upsert(["id"]))) < 750_000
+    assert bag(table.read()) == bag(batch) + bag(batch.where("id % 4 = 0"))
+
+
+def test_a_reader_does_not_shuffle_older_rows_that_no_key_hides(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakeweir.sinks.folders.FEW_KEY_BYTES", 0, raising=False)
+    table = merge_on_read_table(tmp_path, notes(spark, 1, 1))
+    second, third = notes(spark, 2_000, 2), notes(spark, 1, 3).where("id < 50")
+    table.merge(second, upsert(["id"]))
+    table.merge(third, upsert(["id"]))
+
+    assert bytes_shuffled_by(spark, lambda: table.read().collect()) < 500_000
+    assert bag(table.read()) == bag(second.where("id >= 50")) + bag(third)
+
+
+def test_the_filters_for_large_tables_keep_null_and_repeated_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakeweir.sinks.folders.FEW_KEY_BYTES", 0)
+    monkeypatch.setattr("lakeweir.sinks.strategies.FEW_SOURCE_ROWS", 0)
+    stored = frame(spark, LAYOUT, (None, "A", 1), (1, "A", 1), (1, None, 9), (2, "", 1))
+    definition = TableDefinition(stored.schema, ["state"], "MOR")
+    table = Table(spark, str(tmp_path / "items")).create(definition, stored)
+    changes = [(None, "B", 2), (1, "B", 2), (3, "C", 2)]
+    rule = upsert(["id"], null_safe=True, only_if_newer=["units"])
+
+    table.merge(frame(spark, "id bigint, state string, units int", *changes), rule)
+    table.overwrite_keys(frame(spark, "state string", ("",)), frame(spark, LAYOUT, (4, "", 4)))
+    assert bag(table.read()) == bag([*changes, (1, None, 9), (4, "", 4)])
+
+
+def test_a_merge_that_is_overtaken_does_not_read_its_batch_again(spark, tmp_path, monkeypatch):
+    table = merge_on_read_table(tmp_path, frame(spark, LAYOUT, (1, "A", 1)))
+    landed, publish = tmp_path / "batch.csv", table.log.publish
+    landed.write_text("1,B,2\n2,B,2\n")
+
+    def publish_too_late(commit):
+        if commit.version == 1:
+            Table(spark, table.path).append(frame(spark, LAYOUT, (2, "A", 1), (3, "A", 1)))
+            landed.write_text("1,C,3\n2,C,3\n")
+        return publish(commit)
+
+    monkeypatch.setattr(table.log, "publish", publish_too_late)
+    assert table.merge(spark.read.csv(str(landed), LAYOUT), upsert(["id"])) == 2
+    assert bag(table.read()) == bag([(1, "B", 2), (2, "B", 2), (3, "A", 1)])
