@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 from urllib.parse import unquote
@@ -14,6 +14,7 @@ from lakeweir import storage
 from lakeweir.functions.paths import is_marker, is_unfinished, scheme_of
 from lakeweir.functions.times import to_utc
 from lakeweir.operators.bounded import constant_rows
+from lakeweir.sessions import session_with
 
 MANY_FILES = 32
 
@@ -46,14 +47,24 @@ class FileSelection:
         paths = self._paths()
         return _scan(reader, paths).selectExpr(*columns) if paths else None
 
-    def load_raw(self, format_name: str, *columns: str, **options: Any) -> DataFrame | None:
+    def load_raw(
+        self,
+        format_name: str,
+        *columns: str,
+        settings: Mapping[str, Any] | None = None,
+        **options: Any,
+    ) -> DataFrame | None:
         """Like :meth:`load` for ``text`` or ``binaryFile``, in which no file can affect another.
 
         Spark looks up named files one by one, but lists a folder at once. So many files are opened
         by their folders if these turn out to hold nothing else. A scan keeps the files that it
         found, so one that lands later is not read.
+
+        :param settings: read in a copy of the session with these settings. The scan cuts its tasks
+            by them, also as a part of another session's frame.
         """
         paths, spark = self._paths(), self.files.sparkSession
+        spark = session_with(spark, settings) if settings else spark
         reader = spark.read.format(format_name).options(recursiveFileLookup=True, **options)
         if len(paths) > MANY_FILES:
             scan = _scan(reader, {path.rpartition("/")[0] + "/" for path in paths})

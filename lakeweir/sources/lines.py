@@ -14,7 +14,11 @@ from lakeweir.workspace import with_fixed_partitions
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-_TASK_BYTES, _OPEN_COST_BYTES = 64 * 1024 * 1024, 16 * 1024
+# Spark reckons 4 MiB for opening a file, so it would start a task for every 32 small ones.
+_PACKED_BY_BYTES = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "16k",
+}
 
 # The extensions under which Spark decompresses a text file, so that its size says little.
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)\z"
@@ -33,8 +37,9 @@ def read_lines(selection: FileSelection, whole_file_bytes: int = WHOLE_FILE_BYTE
 
     small, large = selection.where(is_small), selection.where(~is_small)
     # The text reader copies the whole Hadoop configuration for every file that it opens.
-    if (texts := small.load_raw("binaryFile", _FILE_ID, "string(content) AS value")) is not None:
-        parts.append(_split_texts(texts.coalesce(_tasks_for(small.files))))
+    whole = (_FILE_ID, "string(content) AS value")
+    if (texts := small.load_raw("binaryFile", *whole, settings=_PACKED_BY_BYTES)) is not None:
+        parts.append(_split_texts(texts))
 
     place = ("_metadata.file_block_start AS block", "monotonically_increasing_id() AS serial")
     if (lines := large.load_raw("text", _FILE_ID, *place, "value", lineSep="\n")) is not None:
@@ -42,12 +47,6 @@ def read_lines(selection: FileSelection, whole_file_bytes: int = WHOLE_FILE_BYTE
     return reduce(DataFrame.unionByName, parts)
 
 
-def _tasks_for(files: DataFrame) -> int:
-    """Spark reckons 4 MiB for opening a file, so it would start a task for every 32 small ones."""
-    (work,) = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
-    return max(files.sparkSession.sparkContext.defaultParallelism, work // _TASK_BYTES + 1)
-
-
 def _split_texts(texts: DataFrame) -> DataFrame:
     body = without_ending(F.col("value"), "\n")
     lines = texts.select("file_id", F.posexplode(F.split(body, "\n", -1)))

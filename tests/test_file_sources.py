@@ -252,3 +252,16 @@ def test_small_files_are_read_as_bytes_and_keep_every_one(spark, tmp_path):
 
     assert bag(lines.selectExpr("line_no", "binary(line_text)")) == bag(enumerate(texts, 1))
     assert "FileScan binaryFile" in plan_of(lines) and "FileScan text" not in plan_of(lines)
+
+
+def test_the_largest_of_many_small_files_are_spread_over_the_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for n in range(70 * cores):
+        (tmp_path / f"{n}.csv").write_text(f"{n:099}\n" * (20_000 if n < cores else 1))
+    lines = read_lines(FileSelection(pin(listing_of(spark, tmp_path))))
+    tasks = lines.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [count for _, count in tasks.collect()]
+
+    assert sum(counts) == (20_000 + 69) * cores and max(counts) < 40_000
+    assert lines.sparkSession is spark
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
