@@ -150,9 +150,16 @@ def _keys_of(changes: DataFrame, merge: BoundMerge) -> DataFrame:
 
 
 def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose ``before`` columns hold one of the keys."""
+    """The rows whose ``before`` columns hold one of the keys.
+
+    Only the keys that some row may hold are joined. Stored keys compress so well that Spark would
+    otherwise broadcast millions of them.
+    """
+    held = KeyFilter(rows.select(fields_of(BEFORE, keys.columns).alias("key")).select("key.*"))
+    if not held.key_count:
+        return rows.limit(0)
     is_listed = F.expr(same_key(BEFORE, "listed", keys.columns, null_safe=True))
-    return rows.join(keys.alias("listed"), is_listed, "semi")
+    return rows.join(held.passing(keys).alias("listed"), is_listed, "semi")
 
 
 def _touched_partitions(changes: DataFrame, draft: Commit) -> set[str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql.types import StructType
@@ -276,3 +277,18 @@ def test_a_merge_that_is_overtaken_does_not_read_its_batch_again(spark, tmp_path
     monkeypatch.setattr(table.log, "publish", publish_too_late)
     assert table.merge(spark.read.csv(str(landed), LAYOUT), upsert(["id"])) == 2
     assert bag(table.read()) == bag([(1, "B", 2), (2, "B", 2), (3, "A", 1)])
+
+
+def test_a_few_spared_rows_are_not_joined_with_all_retired_keys(spark, tmp_path):
+    stored = spark.range(50_000).selectExpr("id", "1 AS version")
+    spared = frame(spark, "id bigint, version int", (7, 3), (7, 3), (None, 3), (-1, 3))
+    unkeyed = frame(spark, "id bigint, version int", (None, 1))
+    table = merge_on_read_table(tmp_path, stored.union(spared).union(unkeyed))
+    batch = spark.range(-2, 50_000).selectExpr("nullif(id, -2) AS id", "2 AS version")
+    rule = replace(upsert(["id"], null_safe=True, only_if_newer=["version"]), unique_source=True)
+
+    # Both sides of the match and the keys to retire are shuffled once each.
+    with session_settings(spark, AS_IF_LARGE):
+        stages = stages_of(spark, lambda: table.merge(batch, rule))
+    assert sum(stage.shuffleWriteRecords() >= 50_000 for stage in stages) == 3
+    assert bag(table.read()) == bag(batch.where("id IS DISTINCT FROM -1")) + bag(spared)
