@@ -19,6 +19,11 @@ from lakeweir.sessions import session_with
 MANY_FILES = 32
 
 _LISTING = "file_id string, file_path string, size_bytes bigint, modified_at timestamp_ntz"
+_PACKED_BY_COUNT = {
+    "spark.sql.files.maxPartitionBytes": "10000g",
+    "spark.sql.files.openCostInBytes": "1g",
+    "spark.sql.sources.ignoreDataLocality": "true",
+}
 
 
 class Records(NamedTuple):
@@ -94,9 +99,12 @@ class FolderStore:
 
     def listing(self) -> DataFrame:
         """The data files that are there now, without markers, unfinished and empty files."""
+        no_files = constant_rows(self.spark, [], _LISTING)
         if not (patterns := self._patterns()):
-            return constant_rows(self.spark, [], _LISTING)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            return no_files
+        # Spark sizes and places its tasks by the files' bytes, although none of these is read here.
+        lister = session_with(self.spark, _PACKED_BY_COUNT)
+        reader = lister.read.format("binaryFile").option("recursiveFileLookup", True)
         path, root = F.col("path"), storage.qualified(self.spark, self.path)
         is_data = ~is_marker(path) & ~is_unfinished(F.substr(path, F.lit(len(root))))
         entries = reader.load(patterns).where(is_data).select(
@@ -105,8 +113,8 @@ class FolderStore:
             F.col("length").alias("size_bytes"),
             to_utc(F.col("modificationTime")).alias("modified_at"),
         )
-        # Spark sizes its tasks by the files' bytes, although none of these is read here.
-        entries = entries.coalesce(self.spark.sparkContext.defaultParallelism)
+        # The union hands the scan back to the caller's session.
+        entries = no_files.union(entries).coalesce(self.spark.sparkContext.defaultParallelism)
         # A join on the id stops at the generator. Spark would otherwise push it under the coalesce,
         # where a task sets up the other side anew for every few files.
         return entries.withColumn("file_id", F.explode(F.array("file_id")))
@@ -118,7 +126,7 @@ class FolderStore:
     def _patterns(self) -> list[str]:
         """Globs for all files. Spark enters a folder named ``_*`` or ``.*`` only if it is told."""
         patterns, level = [self._root], self._root.rstrip("/")
-        while storage.has_folder(self.spark, f"{level}/*"):
+        for _ in range(storage.folder_depth(self.spark, self._root)):
             patterns.append(f"{level}/[_.]*/[^_.]*")
             level += "/*"
         return [pattern for pattern in patterns if storage.has_match(self.spark, pattern)]

@@ -14,10 +14,12 @@ from lakeweir.workspace import with_fixed_partitions
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-# Spark reckons 4 MiB for opening a file, so it would start a task for every 32 small ones.
+# Spark reckons 4 MiB for opening a file, so it would start a task for every 32 small ones. The
+# hundreds that share a task lie on many machines, so it is no use asking where each one is.
 _PACKED_BY_BYTES = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "16k",
+    "spark.sql.sources.ignoreDataLocality": "true",
 }
 
 # The extensions under which Spark decompresses a text file, so that its size says little.

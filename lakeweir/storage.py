@@ -136,6 +136,21 @@ def has_folder(spark: SparkSession, pattern: str) -> bool:
     return iterators.matchesAny(iterators.arrayIterator(matches), is_folder)
 
 
+def folder_depth(spark: SparkSession, pattern: str) -> int:
+    """How many levels of folders lie below the paths that match a glob pattern.
+
+    A mounted disk tells folders from files as it lists them, whereas Hadoop looks up every entry.
+    """
+    fs, location = _locate(spark, pattern)
+    if _scheme(fs) == "file":
+        folders = [match for match in fs.globStatus(location) or () if match.isDirectory()]
+        return max((_depth_on_disk(f.getPath().toUri().getPath()) for f in folders), default=0)
+    depth = 0
+    while has_folder(spark, pattern.rstrip("/") + "/*" * (depth + 1)):
+        depth += 1
+    return depth
+
+
 def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes of all files below a folder."""
     fs, location = _locate(spark, folder)
@@ -164,6 +179,16 @@ def _scheme(fs) -> str:
     return fs.getUri().getScheme()
 
 
+def _depth_on_disk(folder: str) -> int:
+    """A folder that a writer has removed in the meantime counts as empty."""
+    try:
+        with os.scandir(folder) as entries:
+            inner = [entry.path for entry in entries if entry.is_dir()]
+    except FileNotFoundError:
+        return 0
+    return max((1 + _depth_on_disk(path) for path in inner), default=0)
+
+
 def _fill(stream, content: bytes) -> None:
     try:
         stream.write(content)

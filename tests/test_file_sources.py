@@ -265,3 +265,21 @@ def test_the_largest_of_many_small_files_are_spread_over_the_tasks(spark, tmp_pa
     assert sum(counts) == (20_000 + 69) * cores and max(counts) < 40_000
     assert lines.sparkSession is spark
     assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_the_search_for_hidden_folders_looks_up_no_file_on_a_disk(spark, tmp_path, monkeypatch):
+    day = tmp_path / "a b+[é]%20" / "_late" / "day"
+    day.mkdir(parents=True)
+    for n in range(40):
+        (day / f"{n}.csv").write_text("x")
+    looked_up, locate = [], storage._locate
+
+    def record(session, path):
+        fs, location = locate(session, path)
+        looked_up.append(len(fs.globStatus(location) or ()))
+        return fs, location
+
+    monkeypatch.setattr(storage, "_locate", record)
+    listing = listing_of(spark, day.parents[1])
+    assert listing.count() == 40 and max(looked_up) == 1
+    assert listing.sparkSession is spark
