@@ -59,6 +59,13 @@ class Merge:
         has_catch_all = any(clause.condition is None for clause in self.matched)
         return has_catch_all and not self.not_matched_by_source
 
+    @property
+    def writes_whole_source_rows(self) -> bool:
+        """Whether a source row is stored as it is, unless a condition spares its match."""
+        replaces = all(clause.action == UPDATE and not clause.values for clause in self.matched)
+        inserts_all = list(self.not_matched) == [Clause(INSERT)]
+        return bool(self.matched) and replaces and inserts_all and not self.not_matched_by_source
+
     @property
     def reads_matches(self) -> bool:
         """False if it does not matter which source row, or how many, a target row matches."""

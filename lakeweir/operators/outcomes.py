@@ -31,6 +31,7 @@ from lakeweir.schemas.conform import conversion
 BEFORE, AFTER = "before", "after"
 
 _IN_SOURCE, _CLAUSE, _SOURCE_ROW = "_in_source", "_clause", "_number_in_merge_source"
+_STORED_ROWS = "_stored_rows_of_key"
 _MOST_BITS_TO_BROADCAST = 2**28
 
 
@@ -148,6 +149,23 @@ class BoundMerge:
         matches = self._join(target, "inner" if self.rule.reads_matches else "semi")
         return self._decide(matches, self.rule.matched)
 
+    def key_matches(self, target: DataFrame) -> DataFrame:
+        """Each ``key`` that a numbered source matches, with the count of its ``stored_rows``.
+
+        For a key with one row, ``is_changed`` tells whether a clause holds. Only the columns that
+        the conditions read are shuffled.
+        """
+        keys, alias = quoted(self.keys), quote(self.rule.target_alias)
+        others = [name for name in quoted(self.schema.names) if name not in keys]
+        values = [F.expr(f"first({name}) AS {name}") for name in others]
+        by_key = target.groupBy(*keys).agg(F.count("*").alias(_STORED_ROWS), *values)
+        return _choose_clause(self._join(by_key, "inner"), self.rule.matched, "true").select(
+            fields_of(alias, self.keys).alias("key"),
+            F.col(_STORED_ROWS).alias("stored_rows"),
+            F.isnotnull(_CLAUSE).alias("is_changed"),
+            _SOURCE_ROW,
+        )
+
     def changes(self, target: DataFrame) -> DataFrame:
         """The outcome of every target row that is updated or deleted."""
         decide = self.outcomes if self.rule.not_matched_by_source else self.matches
@@ -164,16 +182,21 @@ class BoundMerge:
         return self._inserted(unmatched)
 
     def inserts_after(self, outcomes: DataFrame, source_count: int) -> DataFrame:
-        """Like :meth:`inserts`, given the outcomes of all matches of a numbered source.
+        """Like :meth:`inserts`, given the outcomes of all matches of a numbered source."""
+        unmatched = self._by_number(outcomes, source_count, "anti").drop(_SOURCE_ROW)
+        return self._inserted(unmatched.alias(self.rule.source_alias))
 
-        A bit per source row tells whether it has a match, so the rows need not be shuffled.
-        """
+    def limited_to(self, matches: DataFrame, source_count: int) -> BoundMerge:
+        """The merge of just those rows of a numbered source that take part in some matches."""
+        return replace(self, source=self._by_number(matches, source_count, "semi"))
+
+    def _by_number(self, outcomes: DataFrame, source_count: int, how: str) -> DataFrame:
+        """A bit per source row tells whether it has a match, so the rows need not be shuffled."""
         word, bit = f"({_SOURCE_ROW} >> 6)", f"shiftleft(1L, int({_SOURCE_ROW} & 63))"
         words = outcomes.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
         words = F.broadcast(words) if source_count <= _MOST_BITS_TO_BROADCAST else words
         has_match = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
-        unmatched = self.source.join(words, has_match, "anti").drop(_SOURCE_ROW)
-        return self._inserted(unmatched.alias(self.rule.source_alias))
+        return self.source.join(words, has_match, how)
 
     def _inserted(self, unmatched: DataFrame) -> DataFrame:
         decided = self._decide(unmatched, self.rule.not_matched, has_target=False)

@@ -55,6 +55,9 @@ def store_merge(
         retires_keys = definition.merges_on_read and merge.keys
         if key_filter.columns:
             joined = _without_new_keys(folders, draft, merge, key_filter)
+            if retires_keys and _is_decided_by_keys(draft, merge, key_filter):
+                matches = stage(joined.key_matches(near))
+                return _replace_on_read(folders, draft, merge, matches, key_filter.key_count, stage)
             decided = joined.matches(near) if retires_keys else joined.outcomes(near)
             outcomes = stage(_without_old_values(decided, merge, draft))
             if merge.is_numbered:
@@ -116,12 +119,56 @@ def _copy_on_write(
     return draft.without(touched).adding(folders.write_gathered(rows, draft))
 
 
+def _is_decided_by_keys(draft: Commit, merge: BoundMerge, key_filter: KeyFilter) -> bool:
+    """Whether a source is large, and each of its rows is stored whole or not, under one key."""
+    rule = merge.rule
+    conditions = [rule.on, *(clause.condition or "" for clause in rule.matched)]
+    return (
+        key_filter.key_count > FEW_SOURCE_ROWS
+        and rule.writes_whole_source_rows
+        and set(merge.keys) == set(key_filter.columns)
+        and "*" not in " ".join(conditions)
+        and not draft.definition.change_feed
+    )
+
+
+def _replace_on_read(
+    folders: TableFolders,
+    draft: Commit,
+    merge: BoundMerge,
+    matches: DataFrame,
+    source_count: int,
+    stage: Stage,
+) -> Commit:
+    """A row that replaces a key's only row is written like an insert, and its values meet no join.
+
+    Only the keys that are stored several times are joined with all their columns.
+    """
+    replaced = matches.where("stored_rows = 1 AND is_changed").select("key.*")
+    inserts = merge.inserts_after(matches.where("stored_rows > 1 OR NOT is_changed"), source_count)
+    repeated = matches.where("stored_rows > 1")
+    key_filter = KeyFilter(repeated.select("key.*"))
+    near = folders.read(draft if key_filter.key_count else draft.emptied(), key_filter)
+    decided = merge.limited_to(repeated, source_count).matches(near)
+    outcomes = stage(_without_old_values(decided, merge, draft))
+    return _merge_on_read(folders, draft, merge, outcomes, inserts, replaced)
+
+
 def _merge_on_read(
-    folders: TableFolders, draft: Commit, merge: BoundMerge, outcomes: DataFrame, inserts: DataFrame
+    folders: TableFolders,
+    draft: Commit,
+    merge: BoundMerge,
+    outcomes: DataFrame,
+    inserts: DataFrame,
+    replaced: DataFrame | None = None,
 ) -> Commit:
-    """A key is retired as a whole, so its rows that a condition spared are written again too."""
+    """A key is retired as a whole, so its rows that a condition spared are written again too.
+
+    :param replaced: further keys to retire, whose new rows are among the inserts.
+    """
     rewritten = outcomes.where(_IS_CHANGED)
-    retired = folders.write_keys(_keys_of(rewritten, merge), draft)
+    changed = _keys_of(rewritten, merge)
+    retired = folders.write_keys(changed if replaced is None else changed.union(replaced), draft)
     if not merge.rule.changes_exactly_the_matches:
         spared, keys = outcomes.where(_IS_SPARED), folders.read_keys(retired, draft.definition)
         rewritten = rewritten.unionByName(_with_keys(spared, keys))

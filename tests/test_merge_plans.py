@@ -14,7 +14,7 @@ from lakeweir.errors import MergeError
 from lakeweir.operators.key_filter import KeyFilter
 from lakeweir.operators.merge import DELETE, UPDATE, Clause, Merge, upsert
 from lakeweir.operators.merge_statement import read_merge_statement
-from lakeweir.operators.outcomes import BoundMerge
+from lakeweir.operators.outcomes import BoundMerge, merge_rows
 from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.table import Table
 from tests.support import AS_IF_LARGE, bag, frame, rows_shuffled_by, session_settings, stages_of
@@ -292,3 +292,30 @@ def test_a_few_spared_rows_are_not_joined_with_all_retired_keys(spark, tmp_path)
         stages = stages_of(spark, lambda: table.merge(batch, rule))
     assert sum(stage.shuffleWriteRecords() >= 50_000 for stage in stages) == 3
     assert bag(table.read()) == bag(batch.where("id IS DISTINCT FROM -1")) + bag(spared)
+
+
+@pytest.mark.parametrize("version", [[], ["version"]])
+def test_a_large_upsert_shuffles_no_values(spark, tmp_path, monkeypatch, version):
+    monkeypatch.setattr("lakeweir.sinks.strategies.FEW_SOURCE_ROWS", 100)
+    table, batch = merge_on_read_table(tmp_path, notes(spark, 2_000, 1)), notes(spark, 2_000, 2)
+    rule = upsert(["id"], only_if_newer=version)
+
+    assert bytes_shuffled_by(spark, lambda: table.merge(batch, rule)) < 500_000
+    assert bag(table.read()) == bag(batch)
+
+
+@pytest.mark.parametrize(("version", "null_safe"), [([], False), (["units"], True)])
+def test_a_large_upsert_keeps_repeated_spared_and_unkeyed_rows(
+    spark, tmp_path, monkeypatch, version, null_safe
+):
+    monkeypatch.setattr("lakeweir.sinks.strategies.FEW_SOURCE_ROWS", 0)
+    chance, rule = random.Random(3), upsert(["id"], null_safe=null_safe, only_if_newer=version)
+    expected = random_rows(chance, [0] * 15 + [None] * 3 + [*range(1, 30), *range(10)])
+    table = merge_on_read_table(tmp_path, frame(spark, LAYOUT, *expected))
+
+    for _ in range(2):
+        keys = [None, 0, *chance.sample(range(1, 40), 30)]
+        batch = frame(spark, LAYOUT, *random_rows(chance, keys))
+        table.merge(batch, rule)
+        expected = merge_rows(frame(spark, LAYOUT, *expected), batch, rule).collect()
+    assert bag(table.read()) == bag(expected)
