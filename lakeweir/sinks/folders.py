@@ -49,6 +49,12 @@ def _in_older_generations(retired: DataFrame, commit: Commit) -> DataFrame:
     return retired.drop(_WRITE.name).withColumn(_GENERATION.name, F.explode(older))
 
 
+def _not_retired(rows: DataFrame, retired: DataFrame, columns: Sequence[str]) -> DataFrame:
+    same = same_key("stored", "retired", columns, null_safe=True)
+    is_outdated = F.expr(f"{same} AND stored._generation < retired._generation")
+    return rows.alias("stored").join(retired.alias("retired"), is_outdated, "anti")
+
+
 class TableFolders:
     """The data of the table in a folder."""
 
@@ -89,7 +95,8 @@ class TableFolders:
 
         A filter cuts down both the rows and the retired keys before they are joined. No key can
         hide a row of the newest generation, so these rows are not joined at all. If many keys are
-        retired, only the older rows that may have one of them are.
+        retired, only the older rows that may have one of them are. Nearly all of those are hidden,
+        so their keys are joined first, and the other columns only for the few that stay.
         """
         scan = self._scan_rows(commit.data, commit.definition)
         scan = key_filter.passing(scan) if key_filter else scan
@@ -103,14 +110,14 @@ class TableFolders:
             retired = self._scan_keys(folders, commit.definition)
             if key_filter and set(key_filter.columns) <= set(columns):
                 retired = key_filter.passing(retired)
-            same = same_key("stored", "retired", columns, null_safe=True)
-            is_outdated = F.expr(f"{same} AND stored._generation < retired._generation")
             clear = []
             if not key_filter and sum(map(self.size_of, folders)) > FEW_KEY_BYTES:
                 outdated = KeyFilter(_in_older_generations(retired, commit))
                 rows, clear = outdated.passing(rows), [outdated.failing(rows)]
-            rows = rows.alias("stored").join(retired.alias("retired"), is_outdated, "anti")
-            rows = reduce(DataFrame.unionByName, clear, rows)
+                kept = _not_retired(rows, retired, columns).select(*quoted(columns))
+                staying = KeyFilter(kept, expected=outdated.key_count // 10)
+                rows, retired = staying.passing(rows), staying.passing(retired)
+            rows = reduce(DataFrame.unionByName, clear, _not_retired(rows, retired, columns))
         return rows.unionByName(scan.where(is_newest)).select(*names)
 
     def read_rows(self, folders: Sequence[RowFolder], definition: TableDefinition) -> DataFrame:

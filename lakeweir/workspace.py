@@ -70,7 +70,7 @@ def require_shared(spark: SparkSession, path: str) -> None:
 
 
 def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
     return reader.read.schema(rows.schema).parquet(storage.literal(folder))
 
 

@@ -249,6 +249,21 @@ def test_a_reader_does_not_shuffle_older_rows_that_no_key_hides(spark, tmp_path,
     assert bag(table.read()) == bag(second.where("id >= 50")) + bag(third)
 
 
+def test_a_reader_shuffles_only_the_keys_of_hidden_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakeweir.sinks.folders.FEW_KEY_BYTES", 0)
+    first, second = notes(spark, 2_000, 1), notes(spark, 1, 2).where("id >= 50")
+    table = merge_on_read_table(tmp_path, first)
+    table.merge(second, upsert(["id"]))
+    expected = bag(first.where("id < 50")) + bag(second)
+
+    assert bytes_shuffled_by(spark, lambda: table.read().collect()) < 500_000
+    assert bag(table.read()) == expected
+
+    # A filter of one block is full, and passes the rows that stay too.
+    monkeypatch.setattr("lakeweir.operators.key_filter._MAX_BLOCKS", 1)
+    assert bag(table.read()) == expected
+
+
 def test_the_filters_for_large_tables_keep_null_and_repeated_keys(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("lakeweir.sinks.folders.FEW_KEY_BYTES", 0)
     monkeypatch.setattr("lakeweir.sinks.strategies.FEW_SOURCE_ROWS", 0)
