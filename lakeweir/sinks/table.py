@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 from typing import Any
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,14 @@ _CHANGES_NO_ROW = ("alter", "compact")
 
 logger = logging.getLogger(__name__)
 
+_merge_turns: WeakValueDictionary[str, threading.RLock] = WeakValueDictionary()
+_merge_turns_lock = threading.Lock()
+
+
+def _turn_to_merge(path: str) -> threading.RLock:
+    with _merge_turns_lock:
+        return _merge_turns.setdefault(path, threading.RLock())
+
 
 class Table:
     """The table in a folder.
@@ -166,7 +176,9 @@ class Table:
     def merge(self, batch: DataFrame, rule: Merge, receipt: Receipt | None = None) -> int:
         """Merge a batch, by copy-on-write or merge-on-read as the table is defined.
 
-        A merge that is overtaken joins again, but reuses its copy of the source rows.
+        The source rows are copied before the version to merge into is chosen, so a write in the
+        meantime costs nothing. Merges of one process then take turns, since all but one of them
+        would join and write in vain. One that is still overtaken joins again with the same copy.
         """
         source = rule.source_rows(batch)
         copies: dict[tuple[str, ...], DataFrame] = {}
@@ -181,7 +193,10 @@ class Table:
             return store_merge(self.folders, draft, merge, stage_once)
 
         with staging() as stage:
-            return self._commit("merge", receipt, apply)
+            if (start := self.log.read().successor("merge", receipt)).data:
+                stage_once(BoundMerge(rule, source, start.definition.schema).numbered_source())
+            with _turn_to_merge(self.path):
+                return self._commit("merge", receipt, apply)
 
     def update(self, values: Mapping[str, str], where: str | None = None) -> int:
         """Set columns to SQL expressions, rewriting only partitions that lose or gain rows."""

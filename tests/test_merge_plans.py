@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -294,6 +295,19 @@ def test_a_merge_that_is_overtaken_does_not_read_its_batch_again(spark, tmp_path
     assert bag(table.read()) == bag([(1, "B", 2), (2, "B", 2), (3, "A", 1)])
 
 
+def test_merges_that_start_together_each_write_once(spark, tmp_path):
+    table = merge_on_read_table(tmp_path, frame(spark, LAYOUT, (0, "A", 0)))
+    rule = upsert(["id"], only_if_newer=["units"])
+
+    def merge(n: int) -> int:
+        return Table(spark, table.path).merge(frame(spark, LAYOUT, (0, "B", n), (n, "B", n)), rule)
+
+    with ThreadPoolExecutor(2) as pool:
+        assert sorted(pool.map(merge, [1, 2])) == [1, 2]
+    assert bag(table.read()) == bag([(0, "B", 2), (1, "B", 1), (2, "B", 2)])
+    assert table.obsolete_files(keep_from=0).isEmpty()
+
+
 def test_a_few_spared_rows_are_not_joined_with_all_retired_keys(spark, tmp_path):
     stored = spark.range(50_000).selectExpr("id", "1 AS version")
     spared = frame(spark, "id bigint, version int", (7, 3), (7, 3), (None, 3), (-1, 3))
