@@ -23,13 +23,16 @@ from lakeweir.functions.columns import quoted, same_key
 from lakeweir.functions.times import to_utc
 from lakeweir.operators.bounded import no_rows
 from lakeweir.operators.key_filter import KeyFilter
+from lakeweir.sessions import session_with
 from lakeweir.sinks import partitions
 from lakeweir.sinks.commits import Commit, KeyFolder, RowFolder
 from lakeweir.sinks.definition import TableDefinition
 
 # Spark broadcasts retired keys of up to this size as they are, so a filter would gain nothing.
 FEW_KEY_BYTES = 1024 * 1024
+MAX_OPEN_FILES = 32
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _GENERATION = StructField("_generation", LongType())
 _VERSION = StructField("_version", LongType())
 _WRITE = StructField("_write", StringType())
@@ -42,6 +45,18 @@ def gather(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     return rows.hint("rebalance", *quoted(names)) if names else rows
 
 
+def _with_open_files(rows: DataFrame) -> DataFrame:
+    """The rows in a session whose tasks write each one straight to the file of its partition.
+
+    A task would otherwise hold all its rows, uncompressed, to sort them by partition. Now it sorts
+    only what is left once it has met ``MAX_OPEN_FILES`` partitions.
+    """
+    if rows.sparkSession.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        return rows
+    writer = session_with(rows.sparkSession, {_OPEN_FILES_SETTING: MAX_OPEN_FILES})
+    return no_rows(writer, rows.schema).union(rows)
+
+
 def _in_older_generations(retired: DataFrame, commit: Commit) -> DataFrame:
     """Each retired key with every generation of a version's rows in which it hides a row."""
     stored = F.lit(sorted({folder.generation for folder in commit.data})).cast("array<bigint>")
@@ -74,7 +89,8 @@ class TableFolders:
             self._write(rows, path, commit.definition)
             return RowFolder(path, [""])
         labels = partitions.labels(fields)
-        self._write(rows.withColumns(labels), path, commit.definition, list(labels))
+        labelled = _with_open_files(rows.withColumns(labels))
+        self._write(labelled, path, commit.definition, list(labels))
         pattern = "/".join(f"{name}=*" for name in labels)
         return RowFolder(path, storage.matching(self._spark, f"{self._table_path}/{path}", pattern))
 

@@ -25,13 +25,19 @@ _INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp")
 _FIELDS, _PLACES, _WIDTH, _FAULT = "_fields", "_places", "_width", "_fault"
 
 
+def is_record() -> Column:
+    """Whether a line holds a record: it follows the header and is not empty."""
+    return (F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r")
+
+
 def parse_by_position(lines: DataFrame, schema: StructType, sep: str = TAB) -> DataFrame:
     """One record per non-empty line after the header, whose names are ignored.
 
     Surplus fields are dropped. A missing, empty or ill-formatted field is null and leaves the
     other fields of its record intact.
     """
-    return _record_lines(lines, sep).select(*LINE_ID, *_values(schema, by_header=False))
+    records = _record_lines(lines, sep, limit=len(schema) + 1)
+    return records.select(*LINE_ID, *_values(schema, by_header=False))
 
 
 def parse_by_header(lines: DataFrame, schema: StructType, sep: str = TAB) -> DataFrame:
@@ -159,14 +165,13 @@ def _as_bits(*types: str) -> int:
     return sum(1 << _INFERRED_TYPES.index(name) for name in types)
 
 
-def _split(text: Column, sep: str) -> Column:
-    return F.split(without_ending(text, "\r"), re.escape(sep), -1)
+def _split(text: Column, sep: str, limit: int = -1) -> Column:
+    """With a ``limit``, the last of that many fields holds the rest of the line."""
+    return F.split(without_ending(text, "\r"), re.escape(sep), limit)
 
 
-def _record_lines(lines: DataFrame, sep: str) -> DataFrame:
-    text = F.col("line_text")
-    records = lines.where((F.col("line_no") > 1) & ~text.isin("", "\r"))
-    return records.withColumn(_FIELDS, _split(text, sep))
+def _record_lines(lines: DataFrame, sep: str, limit: int = -1) -> DataFrame:
+    return lines.where(is_record()).withColumn(_FIELDS, _split(F.col("line_text"), sep, limit))
 
 
 def _headers(lines: DataFrame, sep: str, *, lower: bool = False) -> DataFrame:
