@@ -35,6 +35,8 @@ THREE_RUNS = (MARCH_11, MARCH_21, None)
 
 Schedule = Sequence[datetime | None]
 
+MOST_FILES_TO_BROADCAST = 2**21
+
 _RECORD = """op string, replicadmstimestamp timestamp_ntz, invoiceid bigint, itemid bigint,
     category string, price double, quantity int, orderdate date, destinationstate string,
     shippingtype string, referral string"""
@@ -125,11 +127,13 @@ class OrderFeed:
         """For each run, the content of the files modified since the run before.
 
         The content is by default the Parquet records. Files that are not listed are left out.
+        It streams past a hash table of the file ids, so no task holds it to sort it for the join.
         """
         content, inventory = self.changes() if content is None else content, self.inventory()
         cutoffs = [F.lit(False), *(until("modified_at", moment) for moment in schedule)]
+        strategy = "broadcast" if inventory.count() <= MOST_FILES_TO_BROADCAST else "shuffle_hash"
         return [
-            content.join(inventory.where(by_now & ~by_last_run), "file_id", "semi")
+            content.join(inventory.where(by_now & ~by_last_run).hint(strategy), "file_id", "semi")
             for by_last_run, by_now in pairwise(cutoffs)
         ]
 

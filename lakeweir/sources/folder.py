@@ -19,10 +19,7 @@ from lakeweir.sessions import session_with
 MANY_FILES = 32
 
 _LISTING = "file_id string, file_path string, size_bytes bigint, modified_at timestamp_ntz"
-# Spark has the driver look up every file of up to 32 folders, however many files they hold.
-_LISTED_BY_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "3"}
 _PACKED_BY_COUNT = {
-    **_LISTED_BY_TASKS,
     "spark.sql.files.maxPartitionBytes": "10000g",
     "spark.sql.files.openCostInBytes": "1g",
     "spark.sql.sources.ignoreDataLocality": "true",
@@ -72,8 +69,6 @@ class FileSelection:
             by them, also as a part of another session's frame.
         """
         paths, spark = self._paths(), self.files.sparkSession
-        if len(paths) > MANY_FILES:
-            settings = {**_LISTED_BY_TASKS, **(settings or {})}
         spark = session_with(spark, settings) if settings else spark
         reader = spark.read.format(format_name).options(recursiveFileLookup=True, **options)
         if len(paths) > MANY_FILES:

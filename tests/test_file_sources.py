@@ -295,3 +295,12 @@ def test_the_search_for_hidden_folders_looks_up_no_file_on_a_disk(spark, tmp_pat
     listing = listing_of(spark, day.parents[1])
     assert listing.count() == 40 and max(looked_up) == 1
     assert listing.sparkSession is spark
+
+
+def test_a_few_folders_are_listed_without_tasks_that_send_back_every_file(spark, tmp_path):
+    for n in range(40):
+        (tmp_path / str(n % 8)).mkdir(exist_ok=True)
+        (tmp_path / str(n % 8) / f"{n}.csv").write_text("x")
+
+    assert not stages_of(spark, lambda: listing_of(spark, tmp_path))
+    assert listing_of(spark, tmp_path).count() == 40

@@ -12,7 +12,7 @@ from lakeweir.orders.feed import LAYOUTS, THREE_RUNS, TWO_RUNS, OrderFeed
 from lakeweir.orders.lake import OrderLake, conf_schema, target_rows
 from lakeweir.orders.repairs import backfill_missed_files
 from tests.odd_feed import march
-from tests.support import bag, frame
+from tests.support import AS_IF_LARGE, bag, frame, plan_of, session_settings
 
 
 def change(file_id: int, invoice: int, op: str, category: str) -> tuple:
@@ -101,3 +101,14 @@ def test_invoice_numbers_run_on_over_all_ids_and_survive_a_replay(spark, tmp_pat
 
     numbered = lake.table("invoices").read().select("invoice_key", "invoiceid")
     assert bag(numbered) == bag(enumerate([*sorted(first), -1, 2**42], start=1))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "ShuffledHashJoin")])
+def test_records_are_dealt_to_runs_without_being_sorted(spark, tied_feed, monkeypatch, limit, join):
+    monkeypatch.setattr("lakeweir.orders.feed.MOST_FILES_TO_BROADCAST", limit, raising=False)
+    with session_settings(spark, AS_IF_LARGE):
+        parts = OrderFeed(spark, tied_feed).deliveries(THREE_RUNS)
+        files = [[row.file_id for row in part.collect()] for part in parts]
+
+    assert files == [[2, 2], [3, 3], [1]]
+    assert all(join in plan and "Sort" not in plan for plan in map(plan_of, parts))

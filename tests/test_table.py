@@ -16,7 +16,7 @@ from lakeweir.operators.merge import insert_new, upsert
 from lakeweir.sinks.commits import Receipt
 from lakeweir.sinks.definition import TableDefinition
 from lakeweir.sinks.table import Table
-from tests.support import bag, file_names, frame, plan_of
+from tests.support import bag, file_names, frame, plan_of, stages_of
 
 LAYOUT = "id int, state string, units int"
 OPENING = [(1, "A", 1), (1, "B", 2), (2, "B", 3), (3, "C", 4), (4, "D", 5), (None, "D", 6)]
@@ -295,3 +295,23 @@ def test_missing_tables_and_versions_are_errors(spark, create, tmp_path):
             attempt()
     with pytest.raises(SchemaError):
         replace(table.definition, partition_by=["nowhere"])
+
+
+def test_a_partitioned_overwrite_does_not_hold_its_rows_to_sort_them(spark, create):
+    table = create()
+    batch = spark.range(200_000).selectExpr(
+        "int(id) AS id", "string(id % 5) AS state", "int(id % 7) AS units"
+    )
+    stages = stages_of(spark, lambda: table.overwrite(batch))
+
+    assert max(stage.peakExecutionMemory() for stage in stages) == 0
+    assert bag(table.read().groupBy("state").count()) == bag((str(n), 40_000) for n in range(5))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_more_partitions_than_open_files_still_get_one_file_each(create):
+    values = [(n, f"S{n % 80}", n) for n in range(400)]
+    table = create(values)
+
+    assert bag(table.read()) == bag(values)
+    assert len(file_names(table.read())) == 80
