merge_version_history: stage and slice only the changes of hot keys

Symptom: Every change was shuffled to settle ties, staged, scanned five times and shuffled again for its period, though only very long histories need slicing.
Evidence: At 10 times sf0.1 the query read 56,570,356 rows for 4,081,009 changes and shuffled 922 MB, in 146 CPU seconds with up to 134 MB in a task.
Fix: Count changes per key while collecting a batch's keys. Ordinary keys take one shuffle for both ties and periods; hot keys keep the sliced window. An empty journal is not searched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1453 -> 1281 s, shuffle 9.76 -> 7.04 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 4.33 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 573 -> 436 MB; at 6 GB of input CPU 6134 -> 4562 s, shuffle 59.74 -> 42.72 GB, spill 7.84 -> 0.01 GB, read 36.46 -> 26.23 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 1242 -> 1309 MB; with hot keys, at 1 GB of input CPU 1349 -> 1179 s, shuffle 9.96 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 4.48 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 512 -> 436 MB.

@@ -18,18 +18,23 @@ def version_periods(
     values: Sequence[str],
     is_delete: Column,
     *,
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int | None = SLICE_ROWS,
 ) -> DataFrame:
     """Turn changes, one per key and time, into rows with ``valid_from`` and ``valid_to``.
 
     A change that repeats the values before it starts no version. A delete ends a version and
     starts none. The changes are scanned more than once, so pass a scan or a staged frame.
+
+    :param slice_rows: None if no key has too many changes for one task. They are then read once.
     """
     changed_at = F.col(quote(time))
     state = F.when(~is_delete.eqNullSafe(True), F.struct(*quoted(values)))
+    if slice_rows is None:
+        window = SlicedWindow(changes, keys, [time], is_sliced=False)
+    else:
+        window = SlicedWindow.over(changes, keys, [time], slice_rows=slice_rows)
     return (
-        SlicedWindow.over(changes, keys, [time], slice_rows=slice_rows)
-        .lag("_previous", state)
+        window.lag("_previous", state)
         .where(~state.eqNullSafe(F.col("_previous")))
         .lead("valid_to", changed_at)
         .result()

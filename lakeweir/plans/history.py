@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import all_present, quoted
-from lakeweir.operators.bounded import is_among
+from lakeweir.operators.bounded import is_among, pin
 from lakeweir.operators.latest import latest_per_key
 from lakeweir.operators.versions import version_periods
+from lakeweir.operators.windows import MAX_CUTS, SLICE_ROWS
 from lakeweir.sinks.definition import MERGE_ON_READ, TableDefinition
 from lakeweir.sinks.table import Table
-from lakeweir.workspace import staged
+from lakeweir.workspace import staged, staging
 
-_RANGE = "key_range"
+_RANGE, _COUNT, _IS_DELETE = "key_range", "_changes_of_key", "_is_delete"
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class VersionHistory:
     :param delete_when: SQL that marks a change as a delete.
     :param key_range: SQL that gives neighbouring keys the same integer. The journal is partitioned
         by it, and a batch reads only the ranges of its own keys.
+    :param slice_rows: about how many changes of one key a task may have to put in order.
     """
 
     versions: Table
@@ -41,6 +43,7 @@ class VersionHistory:
     values: Sequence[str]
     delete_when: str = "false"
     key_range: str = "0"
+    slice_rows: int = SLICE_ROWS
 
     def apply(self, batch: DataFrame) -> None:
         """Take in a batch. Changes without a whole key or without a time are dropped."""
@@ -49,17 +52,47 @@ class VersionHistory:
         self.journal.create_if_missing(TableDefinition(batch.schema, [_RANGE]))
         version = self.journal.append(batch)
         arrived = self.journal.read_appended(version - 1, version)
-        # Staged, the keys are a plain scan, so Spark can split a hot key in the join with them.
-        with staged(arrived.select(*quoted(self.keys)).distinct()) as touched:
-            is_near = is_among(_RANGE, touched.selectExpr(self.key_range).distinct())
-            earlier = self.journal.read_keys(touched, version - 1).where(is_near)
-            known = latest_per_key(arrived.unionByName(earlier), moment, self.tie_breakers)
-            self._replace_versions(touched, known)
-
-    def _replace_versions(self, touched: DataFrame, known: DataFrame) -> None:
-        columns = quoted([*self.keys, self.time, *self.values])
-        with staged(known.selectExpr(*columns, f"({self.delete_when}) AS _is_delete")) as changes:
-            is_delete = F.col("_is_delete")
-            periods = version_periods(changes, self.keys, self.time, self.values, is_delete)
+        with staging() as stage:
+            # Staged, the keys are a plain scan, so Spark can split a hot key in the join with them.
+            counts = stage(self._count_per_key(arrived))
+            touched, known = counts.drop(_COUNT), arrived
+            if self.journal.log.read(version - 1).data:
+                is_near = is_among(_RANGE, touched.selectExpr(self.key_range).distinct())
+                earlier = stage(self.journal.read_keys(touched, version - 1).where(is_near))
+                known = arrived.unionByName(earlier)
+                counts = counts.unionByName(self._count_per_key(earlier))
+            self._replace_versions(touched, known, self._hot_keys(counts))
+
+    def _count_per_key(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*quoted(self.keys)).agg(F.count("*").alias(_COUNT))
+
+    def _hot_keys(self, counts: DataFrame) -> DataFrame:
+        """The keys that may overfill a slice: over half of one is new, or over half is earlier.
+
+        A window has at most ``MAX_CUTS`` cuts, so only that many of the largest are worth slicing.
+        """
+        large = counts.where(F.col(_COUNT) > self.slice_rows // 2)
+        largest = large.orderBy(F.desc(_COUNT)).limit(MAX_CUTS)
+        return F.broadcast(pin(largest, MAX_CUTS).drop(_COUNT))
+
+    def _replace_versions(self, touched: DataFrame, known: DataFrame, hot: DataFrame) -> None:
+        """One shuffle by key serves both to settle ties and to find the periods.
+
+        It would send all changes of a ``hot`` key to one task, so those are staged and sliced.
+        """
+        usual = known.join(hot, list(self.keys), "anti").repartition(*quoted(self.keys))
+        whole = self._periods(self._without_ties(usual), slice_rows=None)
+        with staged(self._without_ties(known.join(hot, list(self.keys), "semi"))) as changes:
+            periods = whole.unionByName(self._periods(changes, self.slice_rows))
             definition = TableDefinition(periods.schema, table_type=MERGE_ON_READ)
             self.versions.create_if_missing(definition).overwrite_keys(touched, periods)
+
+    def _without_ties(self, changes: DataFrame) -> DataFrame:
+        latest = latest_per_key(changes, [*self.keys, self.time], self.tie_breakers)
+        columns = quoted([*self.keys, self.time, *self.values])
+        return latest.selectExpr(*columns, f"({self.delete_when}) AS {_IS_DELETE}")
+
+    def _periods(self, changes: DataFrame, slice_rows: int | None) -> DataFrame:
+        return version_periods(
+            changes, self.keys, self.time, self.values, F.col(_IS_DELETE), slice_rows=slice_rows
+        )
