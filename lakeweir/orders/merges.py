@@ -38,7 +38,7 @@ from lakeweir.plans.history import VersionHistory
 from lakeweir.plans.summary import Summary
 from lakeweir.sinks.definition import MERGE_ON_READ
 from lakeweir.streaming.runner import MicroBatch
-from lakeweir.workspace import materialize
+from lakeweir.workspace import materialize, staged
 
 INVOICES_PER_JOURNAL_PARTITION = 10_000_000
 
@@ -141,8 +141,10 @@ def merge_null_safe_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all changes and then replay them. Null keys match, so the replay adds no rows."""
     feed = OrderFeed(spark, data_dir)
     orders = OrderLake(spark).create_orders(feed.opening_orders())
-    for _ in ("first", "replay"):
-        orders.merge(feed.changes(), upsert(KEY, FILE_ORDER, null_safe=True))
+    rule = upsert(KEY, FILE_ORDER, null_safe=True)
+    with staged(rule.source_rows(feed.changes()).select(*KEY, *VALUES)) as newest:
+        for _ in ("first", "replay"):
+            orders.merge(newest, replace(rule, using=None))
     return orders.read()
 
 

@@ -12,7 +12,7 @@ from lakeweir.orders.feed import LAYOUTS, THREE_RUNS, TWO_RUNS, OrderFeed
 from lakeweir.orders.lake import OrderLake, conf_schema, target_rows
 from lakeweir.orders.repairs import backfill_missed_files
 from tests.odd_feed import march
-from tests.support import AS_IF_LARGE, bag, frame, plan_of, session_settings
+from tests.support import AS_IF_LARGE, bag, frame, plan_of, session_settings, stages_of
 
 
 def change(file_id: int, invoice: int, op: str, category: str) -> tuple:
@@ -112,3 +112,23 @@ def test_records_are_dealt_to_runs_without_being_sorted(spark, tied_feed, monkey
 
     assert files == [[2, 2], [3, 3], [1]]
     assert all(join in plan and "Sort" not in plan for plan in map(plan_of, parts))
+
+
+@pytest.mark.parametrize("copies", [0, 25])
+def test_a_replay_with_null_keys_scans_the_changes_once_and_adds_no_rows(spark, tmp_path, copies):
+    def line(invoice: int | None, item: int | None, category: str | None) -> tuple:
+        return (invoice, item, category, *[None] * 6)
+
+    stored = [line(None, 5, "old"), line(None, 5, "old"), line(None, 6, "")]
+    newest = [line(None, 5, None), line(None, None, ""), line(1, 5, "new")]
+    changes = [(1, n, "D", march(1), *row) for n, row in enumerate(newest)]
+    changes = [*changes, (2, 1, "U", None, *line(None, 5, "loses"))] * copies
+    for name, rows in {"order_changes": changes, "silver_orders": stored}.items():
+        frame(spark, LAYOUTS[name], *rows).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    merged = []
+    stages = stages_of(
+        spark, lambda: merged.extend(merges.merge_null_safe_keys(spark, str(tmp_path)).collect())
+    )
+    assert bag(merged) == bag([*newest, newest[0], stored[2]] if copies else stored)
+    assert sum(stage.inputRecords() >= 100 for stage in stages) == (1 if copies else 0)
