@@ -129,11 +129,15 @@ class BoundMerge:
         if clashes := counts.where("source_rows > 1").take(1):
             raise MergeError(f"several source rows match one target row: {clashes[0].asDict()}")
 
-    def matched_keys(self, target: DataFrame) -> DataFrame:
-        """The :attr:`keys` of the target rows that have a match, each once."""
+    def matched_keys(self, target: DataFrame, *, exact: bool = True) -> DataFrame:
+        """The :attr:`keys` of the target rows that have a match, each once.
+
+        :param exact: False lets keys without a match stay, which saves a join with the source.
+        """
+        keys = target.select(*quoted(self.keys)).distinct()
         # With a small source Spark filters first and then drops repeats, so the target is not
         # shuffled. With a large one, dropping repeats first flattens the target's hot keys.
-        return self._join(target.select(*quoted(self.keys)).distinct(), "semi")
+        return self._join(keys, "semi") if exact else keys
 
     def outcomes(self, target: DataFrame) -> DataFrame:
         """The outcome of every target row."""
@@ -171,9 +175,13 @@ class BoundMerge:
         decide = self.outcomes if self.rule.not_matched_by_source else self.matches
         return decide(target).where("action IS NOT NULL")
 
-    def inserts(self, target: DataFrame) -> DataFrame:
-        """The rows that are inserted. Only the key columns of the target are read."""
-        return self.inserts_beside(self.matched_keys(target))
+    def inserts(self, target: DataFrame, *, is_filtered: bool = False) -> DataFrame:
+        """The rows that are inserted. Only the key columns of the target are read.
+
+        :param is_filtered: the target has passed the :meth:`key_filter`. Its few keys without a
+            match keep no row out, and are not worth another pass over the source.
+        """
+        return self.inserts_beside(self.matched_keys(target, exact=not is_filtered))
 
     def inserts_beside(self, present: DataFrame) -> DataFrame:
         """Like :meth:`inserts`, given the distinct :attr:`keys` of all rows that may match."""

@@ -50,7 +50,8 @@ def store_merge(
         near = folders.read(draft, key_filter)
         merge.check_matches(near)
         if merge.rule.only_inserts and not definition.change_feed:
-            return draft.adding(folders.write_rows(merge.inserts(near), draft))
+            inserts = merge.inserts(near, is_filtered=bool(key_filter.columns))
+            return draft.adding(folders.write_rows(inserts, draft))
 
         retires_keys = definition.merges_on_read and merge.keys
         if key_filter.columns:

@@ -72,7 +72,8 @@ class DistinctLogSink:
         rows = batch.rows.withColumn("change_date", F.col(quote(self.time)).cast("date"))
         self.table.create_if_missing(TableDefinition(rows.schema, ["change_date"]))
         is_repeat = same_key("target", "source", batch.rows.columns, null_safe=True)
-        if days := collect_if_small(rows.select("change_date").distinct().dropna()):
+        has_rows = bool(self.table.log.read().data)
+        if has_rows and (days := collect_if_small(rows.select("change_date").distinct().dropna())):
             listed = ", ".join(f"DATE '{day}'" for (day,) in days)
             is_repeat += f" AND (target.change_date IS NULL OR target.change_date IN ({listed}))"
         rule = Merge(on=is_repeat, not_matched=[Clause(INSERT)], using=DataFrame.distinct)

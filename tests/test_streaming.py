@@ -13,7 +13,7 @@ from lakeweir.streaming import runner
 from lakeweir.streaming.runner import MicroBatch, file_stream, run_available
 from lakeweir.streaming.sinks import AccumulatingSink, DistinctLogSink, LiveTotalsSink, UpsertSink
 from tests.odd_feed import march
-from tests.support import AS_IF_LARGE, bag, frame, rows_shuffled_by, session_settings
+from tests.support import AS_IF_LARGE, bag, frame, rows_shuffled_by, session_settings, stages_of
 
 LAYOUT = "invoice int, item int, at timestamp_ntz, units int"
 
@@ -72,6 +72,28 @@ def test_the_log_holds_each_record_once(spark, table):
     assert bag(sink.table.read().drop("change_date")) == bag(records)
 
 
+def test_the_log_takes_empty_batches_and_records_of_nulls(spark, table):
+    sink = DistinctLogSink(table("log"), "at")
+    records = [(None, None, None, None), (1, None, march(9), None), (None, 1, march(9), None)]
+    with session_settings(spark, AS_IF_LARGE):
+        feed(spark, sink, [], records[:2] * 2, [], records * 2)
+
+    assert bag(sink.table.read().drop("change_date")) == bag(records)
+
+
+def test_a_batch_is_joined_with_the_log_once(spark, table):
+    sink = DistinctLogSink(table("log"), "at")
+    records = [(invoice, 1, march(9), 1) for invoice in range(20_000)]
+    feed(spark, sink, records[:100])
+    batch = MicroBatch(frame(spark, LAYOUT, *records), "stream", 1)
+
+    # The whole batch is shuffled once to drop its own repeats, and once for the join.
+    with session_settings(spark, AS_IF_LARGE):
+        stages = stages_of(spark, lambda: sink(batch))
+    assert sum(stage.shuffleWriteRecords() == len(records) for stage in stages) == 2
+    assert bag(sink.table.read().drop("change_date")) == bag(records)
+
+
 def test_totals_take_back_what_was_superseded_or_deleted(spark, table):
     latest = UpsertSink(table("latest"), ["invoice", "item"], ["at"])
     sums = {"units": "units"}
